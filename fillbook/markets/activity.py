@@ -45,8 +45,10 @@ def daily_trader_sketches(fills: DataFrame, log2_entries: int = 12) -> DataFrame
     relative error near ``2**(-log2_entries / 2)`` for more, and is blind to repeats.
     """
     known = fills.dropna(subset=["user_id", "instrument_id", "traded_at"])
+    # The sketch is given hashes because it would skip an empty id.
+    traders = F.theta_sketch_agg(F.xxhash64("user_id"), log2_entries)
     return known.groupBy("instrument_id", F.to_date("traded_at").alias("trade_date")).agg(
-        F.count("*").alias("fills"), F.theta_sketch_agg("user_id", log2_entries).alias("traders")
+        F.count("*").alias("fills"), traders.alias("traders")
     )
 
 

@@ -40,10 +40,10 @@ def with_running(
         is_hot = F.xxhash64(*keys).isin(hot)
         sliced = _cut_into_slices(steps.where(is_hot), [*keys, *order])
         per_slice = sliced.groupBy(*keys, "_slice").agg(*measures.per_slice(order))
-        openings = per_slice.withColumns(measures.of_other_slices(Window.partitionBy(*keys).orderBy("_slice")))
+        openings = per_slice.withColumns(measures.opening(Window.partitionBy(*keys).orderBy("_slice")))
         steps = union_all([steps.where(~is_hot), sliced, openings.withColumn("_opening", F.lit(True))])
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(F.desc("_opening"), *order)
-    return steps.withColumns(measures.over(in_slice)).where(~F.col("_opening")).drop("_slice", "_opening")
+    return steps.withColumns(measures.within(in_slice)).where(~F.col("_opening")).drop("_slice", "_opening")
 
 
 def as_of_join(probes: DataFrame, states: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -103,16 +103,21 @@ class _Measures:
         added = [F.sum(name).alias(name) for name in (*self.sums, *self.totals)]
         return added + [F.max_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias(name) for name in self.latest]
 
-    def of_other_slices(self, slices: WindowSpec) -> dict[str, Column]:
-        """A slice's opening row: running values from the slices before it, totals from all but itself."""
-        opening = self.over(slices, last_row=-1)
-        return opening | {name: opening[name] - zero_if_null(name) for name in self.totals}
+    def opening(self, slices: WindowSpec) -> dict[str, Column]:
+        """A slice's opening row: running values from the slices before it, and the totals of them all."""
+        whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return self._running(slices, last_row=-1) | {name: F.sum(name).over(whole) for name in self.totals}
+
+    def within(self, in_slice: WindowSpec) -> dict[str, Column]:
+        """The results for the rows of one slice. A key without an opening row is all in this slice."""
+        whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        totals = {
+            name: F.coalesce(F.max(F.when(F.col("_opening"), F.col(name))).over(whole), F.sum(name).over(whole))
+            for name in self.totals
+        }
+        return self._running(in_slice, last_row=Window.currentRow) | totals
 
-    def over(self, ordered: WindowSpec, last_row: int = Window.currentRow) -> dict[str, Column]:
+    def _running(self, ordered: WindowSpec, last_row: int) -> dict[str, Column]:
         so_far = ordered.rowsBetween(Window.unboundedPreceding, last_row)
-        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return {
-            **{name: F.sum(name).over(so_far) for name in self.sums},
-            **{name: F.last(name, ignorenulls=True).over(so_far) for name in self.latest},
-            **{name: F.sum(name).over(whole) for name in self.totals},
-        }
+        sums = {name: F.sum(name).over(so_far) for name in self.sums}
+        return sums | {name: F.last(name, ignorenulls=True).over(so_far) for name in self.latest}

@@ -55,6 +55,14 @@ def publish_views(warehouse: Warehouse, rules: Rules = STANDARD_RULES) -> Book:
     return book
 
 
+def open_warehouse(spark: SparkSession, path: str, prefix: str = "") -> Warehouse:
+    """The warehouse at ``path`` with its stored tables and, once it has raw tables, the views over them."""
+    warehouse = Warehouse(spark, path, prefix)
+    if all(warehouse.exists(entity.table) for entity in ENTITIES):
+        publish_views(warehouse)
+    return warehouse
+
+
 def relations_of(book: Book) -> Callable[[str], DataFrame]:
     """Look up raw tables and models by their published names, without publishing anything."""
     definitions = {model.name: model.definition for model in MODELS}

@@ -45,7 +45,7 @@ class LoadReport:
 
 def belongs_to(name: str, entity: Entity) -> bool:
     """Whether a file or folder holds that entity: trades.csv, trades_0007.csv, trades/ and entity=trades/ do."""
-    return re.fullmatch(rf"(entity=)?{entity.name}(([_-].*)?\.csv(\.\w+)?)?", name) is not None
+    return re.fullmatch(rf"(entity=)?{entity.name}(([_-].*)?\.csv(\.(gz|bz2|zst))?)?", name) is not None
 
 
 def find_files(spark: SparkSession, folder: str, entity: Entity) -> list[str]:

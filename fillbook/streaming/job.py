@@ -43,9 +43,11 @@ class StreamingJob(ABC):
         self.start(*streams).awaitTermination()
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
+        # This coalesce merges nothing. It drops the batch's sort order, which Spark 4.1 fails to carry into a cache.
+        rows = rows.coalesce(2**31 - 1).persist()
         # A stateful stream's own session has adaptive execution off, so the batch is handed to the job's session.
         view = f"batch_{uuid4().hex}"
-        rows.persist().createGlobalTempView(view)
+        rows.createGlobalTempView(view)
         try:
             # Stateful operators commit only once all their output has been read, even if the tables skip the batch.
             rows.write.format("noop").mode("append").save()

@@ -14,7 +14,7 @@ from fillbook.sources.scratch import materialize, materialize_measured
 from fillbook.sources.tables import Table
 from fillbook.sources.warehouse import Warehouse
 from fillbook.summary.bundle import CUSTOMERS, INSTRUMENTS, RISKS, Section, Summary, has_content, outline
-from fillbook.summary.context import REPLY_REQUEST, NothingToSummarize, entry_json, introduction, list_opening
+from fillbook.summary.context import REPLY_REQUEST, entry_json, introduction, list_opening
 from fillbook.summary.rankings import POSITION
 from fillbook.summary.replies import INSIGHT_KEYS, with_insights
 from fillbook.summary.service import LanguageModel, ask
@@ -29,6 +29,11 @@ def insight_log(warehouse: Warehouse) -> Table:
     return Table(warehouse.spark, f"{warehouse.path}/insights")
 
 
+def latest_insight(warehouse: Warehouse) -> DataFrame:
+    """The newest kept record that has texts. A later failed attempt does not hide it."""
+    return insight_log(warehouse).read().dropna(subset=INSIGHT_KEYS).orderBy(F.desc("generated_at")).limit(1)
+
+
 def generate_insights(
     summary: Summary,
     execution_date: str,
@@ -40,16 +45,17 @@ def generate_insights(
     """One record with the three insight texts, the tokens spent and a ``status``.
 
     The status is 'answered'; 'invalid_reply' if some page never got a usable answer; 'unreachable',
-    which is only logged as a warning; or 'not_configured' without a ``model``, in which case the
-    texts just state the leading figures. Raises :class:`NothingToSummarize` if both marts were empty.
+    which is only logged as a warning; 'refused' if both marts were empty; or 'not_configured'
+    without a ``model``, in which case the texts just state the leading figures.
     """
     if page_size < 1 or merge_size < 2:
         raise ValueError("a page holds at least one entry, and a merge at least two insights")
     if not has_content(summary):
-        raise NothingToSummarize(f"no customers and no risk signals on {execution_date}")
-    if model is None:
+        logger.warning("No insight is requested for %s, as there are no customers and no risk signals", execution_date)
+        record = _record_without_model(summary, "refused", [F.lit(None).cast("string")] * len(INSIGHT_KEYS))
+    elif model is None:
         logger.warning("No language model is configured; the insight of %s only states figures", execution_date)
-        record = _figures_only(summary)
+        record = _record_without_model(summary, "not_configured", _leading_figures())
     else:
         prompts = page_prompts(summary, execution_date, page_size)
         record = _converse(prompts, execution_date, model, merge_size, concurrency)
@@ -125,24 +131,28 @@ def _ask_until_valid(prompts: DataFrame, model: LanguageModel, concurrency: int)
     return attempts, "invalid_reply", answered
 
 
-def _figures_only(summary: Summary) -> DataFrame:
-    """A record that names the leaders of the three lists and counts the urgent cases."""
+def _record_without_model(summary: Summary, status: str, texts: list[Column]) -> DataFrame:
+    """A record for which nothing was asked. ``texts`` are aggregates over the summary's outline."""
+    return outline(summary).agg(
+        F.lit(status).alias("status"),
+        *(text.alias(key) for key, text in zip(INSIGHT_KEYS, texts)),
+        F.lit(None).cast("string").alias("model"),
+        *(F.lit(0).cast("bigint").alias(name) for name in ("replies", "prompt_tokens", "completion_tokens")),
+    )
+
+
+def _leading_figures() -> list[Column]:
+    """Three texts that name the leaders of the lists and count the urgent cases."""
 
     def leader(section: Section) -> Column:
         is_first = (F.col("section") == section.name) & (F.col(POSITION) == 1)
-        described = F.concat_ws(", ", "entry_id", "entry_class", F.coalesce(F.col("metric").cast("string"), F.lit("unpriced")))
-        return F.coalesce(F.max(F.when(is_first, described)), F.lit("none"))
+        metric = F.coalesce(F.col("metric").cast("string"), F.lit("unpriced"))
+        return F.coalesce(F.max(F.when(is_first, F.concat_ws(", ", "entry_id", "entry_class", metric))), F.lit("none"))
 
     is_flagged = F.col("section") == RISKS.name
     critical, elevated = (F.count_if(is_flagged & (F.col("entry_class") == tier)) for tier in ("critical", "elevated"))
-    texts = (
+    return [
         F.format_string("First by notional: customer %s; instrument %s.", leader(CUSTOMERS), leader(INSTRUMENTS)),
         F.format_string("%d customers have risk events. First by score: %s.", F.count_if(is_flagged), leader(RISKS)),
         F.format_string("Look into the %d critical customers, then the %d elevated ones.", critical, elevated),
-    )
-    return outline(summary).agg(
-        F.lit("not_configured").alias("status"),
-        *(text.alias(key) for key, text in zip(INSIGHT_KEYS, texts)),
-        F.lit(None).cast("string").alias("model"),
-        *(F.lit(0).cast("bigint").alias(name) for name in ("replies", "prompt_tokens", "completion_tokens")),
-    )
+    ]
