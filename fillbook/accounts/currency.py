@@ -3,39 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillbook.functions.money import sum_or_zero
+from fillbook.functions.money import sum_or_zero, sum_where
 from fillbook.models.staging import attribute_per_id
 from fillbook.operators.frames import union_all
 from fillbook.operators.joins import lookup
 from fillbook.operators.running import as_of_join
+from fillbook.sources.scratch import materialize
 
 
 def exchange_quotes(fills: DataFrame, instruments: DataFrame) -> DataFrame:
-    """The dollar ``rate`` of a ``currency`` at each time that anyone traded its forex pair, such as CHF/USD."""
+    """The dollar ``rate`` of a ``currency`` whenever a pair such as CHF/USD traded: that moment's highest price."""
     pairs = instruments.where((F.col("instrument_type") == "forex") & F.col("symbol").endswith("/USD")).select(
         "instrument_id", F.left("symbol", F.length("symbol") - len("/USD")).alias("currency")
     )
-    ticks = fills.where(F.col("price") > 0).select("instrument_id", "traded_at", F.col("price").alias("rate"))
-    return lookup(ticks, pairs.distinct(), "instrument_id", "inner").drop("instrument_id")
+    ticks = lookup(fills.where(F.col("price") > 0), pairs.distinct(), "instrument_id", "inner")
+    return ticks.groupBy("currency", "traded_at").agg(F.max("price").alias("rate"))
 
 
 def usd_notional_by_customer(fills: DataFrame, instruments: DataFrame) -> DataFrame:
     """Each account's notional in dollars, at the latest quote at or before each fill.
 
     Fills that lack a currency, a rate, a quantity or a price are counted as unconverted. No inverse
-    or cross rates are derived. Dollar fills skip the as-of join.
+    or cross rates are derived. Dollar fills are totalled at once and skip the as-of join.
     """
-    owned = fills.dropna(subset=["user_id"]).select(
-        "user_id", "instrument_id", "traded_at", F.col("notional_value").cast("double").alias("notional")
-    )
     currencies = attribute_per_id(instruments, "instrument_id", "currency")
-    priced = lookup(owned, currencies, "instrument_id").drop("instrument_id")
+    priced = lookup(fills.dropna(subset=["user_id"]), currencies, "instrument_id")
     in_dollars = F.col("currency").eqNullSafe("USD")
-    foreign = as_of_join(priced.where(~in_dollars), exchange_quotes(fills, instruments), ["currency"], "traded_at")
-    rated = union_all([priced.where(in_dollars).withColumn("rate", F.lit(1)), foreign])
-    dollars = F.col("notional") * F.col("rate")
-    return rated.groupBy("user_id").agg(
+    amounts = priced.groupBy("user_id", "currency", F.when(~in_dollars, F.col("traded_at")).alias("traded_at")).agg(
         F.count("*").alias("fills"),
-        F.count_if(dollars.isNull()).alias("unconverted_fills"),
-        sum_or_zero(dollars).alias("usd_notional"),
+        F.count("notional_value").alias("priced_fills"),
+        F.sum("notional_value").cast("double").alias("notional"),
+    )
+    amounts, quotes = materialize(amounts), materialize(exchange_quotes(fills, instruments))
+    foreign = as_of_join(amounts.where(~in_dollars), quotes, ["currency"], "traded_at")
+    rated = union_all([amounts.where(in_dollars).withColumn("rate", F.lit(1)), foreign])
+    return rated.groupBy("user_id").agg(
+        F.sum("fills").alias("fills"),
+        (F.sum("fills") - sum_where("priced_fills", F.isnotnull("rate"))).alias("unconverted_fills"),
+        sum_or_zero(F.col("notional") * F.col("rate")).alias("usd_notional"),
     )

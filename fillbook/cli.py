@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
 from importlib.util import find_spec
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from fillbook.summary.bundle import outline, read_summary
 from fillbook.summary.insights import generate_insights, insight_log, latest_insight
 from fillbook.summary.service import ChatService
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 # What a command has to show, and whether it succeeded.
 Outcome = tuple[DataFrame, bool]
 
@@ -65,15 +68,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0 if succeeded else 1
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every subpackage's ``queries`` module, by name."""
+def named_queries() -> dict[str, Query]:
+    """The queries of every subpackage's ``queries`` module, by name."""
     candidates = (f"fillbook.{found.name}.queries" for found in pkgutil.iter_modules(fillbook.__path__) if found.ispkg)
-    return {
-        name: function
-        for module in filter(find_spec, candidates)
-        for name, function in inspect.getmembers(import_module(module), inspect.isfunction)
-        if function.__module__ == module and not name.startswith("_")
-    }
+    modules = map(import_module, filter(find_spec, candidates))
+    return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines, by name."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: query for name, query in functions if query.__module__ == module.__name__ and name[0] != "_"}
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> Outcome:

@@ -54,7 +54,7 @@ class CustomerMart:
         """Upsert the customers for whom a changed trade was or is a fill, and delete those left without any."""
         customers = materialize(filled_trades(touched).select("user_id").dropna().distinct())
         inputs = (filled_trades(trades), self.book.users, self.book.transactions, self.book.risk_events)
-        theirs = (rows.join(customers, "user_id", "left_semi") for rows in inputs)
+        theirs = (lookup(rows, customers, "user_id", "left_semi") for rows in inputs)
         self.table.upsert(customer_mart(*theirs, self.book.rules), removed=customers)
 
 

@@ -7,7 +7,7 @@ from fillbook.functions.calendar import month_start
 from fillbook.functions.text import normalize_lower
 from fillbook.operators.frames import union_all
 from fillbook.operators.ranking import top_rows_per_group
-from fillbook.operators.running import as_of_join
+from fillbook.sources.scratch import materialize
 from fillbook.sources.tables import KeyedTable
 
 _SETTINGS = ["risk_profile", "account_type"]
@@ -42,10 +42,15 @@ class ProfileHistory:
 
 
 def volume_by_profile(fills: DataFrame, history: DataFrame) -> DataFrame:
-    """Monthly trading by the risk profile that each customer had at the time of the fill."""
-    timed = fills.dropna(subset=["traded_at"]).select("user_id", "traded_at", "notional_value")
-    versions = history.select("user_id", F.col("valid_from").alias("traded_at"), "version_no", "risk_profile")
-    profiled = as_of_join(timed, versions, ["user_id"], "traded_at")
+    """Monthly trading by the risk profile that each customer had at the time of the fill.
+
+    A fill meets only its own customer's few versions. The history is stored first, so that Spark
+    knows its size and can either broadcast it or split the busiest customer's side of the join.
+    """
+    versions = materialize(history.withColumnRenamed("user_id", "customer"))
+    time = F.col("traded_at")
+    in_force = (F.col("valid_from") <= time) & (F.col("is_current") | (time < F.col("valid_to")))
+    profiled = fills.dropna(subset=["traded_at"]).join(versions, (F.col("user_id") == F.col("customer")) & in_force, "left")
     return profiled.groupBy(
         month_start("traded_at").alias("month_start"), F.isnotnull("version_no").alias("has_version"), "risk_profile"
     ).agg(

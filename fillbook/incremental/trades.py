@@ -38,7 +38,7 @@ class TradeStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, key=["trade_id"], partition_by="trade_week")
+        self.table = KeyedTable(spark, path, key=["trade_id"], partition_by="trade_week", rebalance=False)
 
     def load(self, trades: DataFrame) -> None:
         """Start from a full set of cleaned trades."""

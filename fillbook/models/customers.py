@@ -1,7 +1,7 @@
 """Trading, cash and value segment per customer.
 
 Every fact table is reduced to one row per user before anything is joined, so the busiest account
-weighs no more in a join than any other, and all joins share one partitioning by ``user_id``.
+weighs no more in a join than any other, and those totals meet without a further shuffle.
 """
 
 from datetime import datetime
@@ -22,6 +22,7 @@ from fillbook.functions.money import (
 )
 from fillbook.functions.rules import STANDARD_RULES, Rules
 from fillbook.models.risk import risk_counts
+from fillbook.operators.joins import lookup
 
 _PROFILE = ["user_id", "name", "email", "country", "account_type", "risk_profile"]
 _COUNTS = ["total_trades", "total_buys", "total_sells", "distinct_instruments"]
@@ -35,7 +36,7 @@ def customer_activity(fills: DataFrame, users: DataFrame, transactions: DataFram
     each identical user row. ``net_pnl_estimate`` is a cash flow, sold minus bought: it ignores
     fees and open positions.
     """
-    return _activity(fills, users, transactions).select(
+    return _per_profile(_user_totals(fills, transactions), users).select(
         *_PROFILE,
         *_COUNTS,
         *_VALUES,
@@ -62,8 +63,8 @@ def customer_mart(
 
     The segment follows the unrounded notional: 399999.995 shows as 400000.00 and is not a whale.
     """
-    joined = _activity(fills, users, transactions).join(risk_counts(events, "user_id"), "user_id", "left")
-    return joined.select(
+    totals = _user_totals(fills, transactions).join(risk_counts(events, "user_id"), "user_id", "left")
+    return _per_profile(totals, users).select(
         *(name for name in _PROFILE if name != "email"),
         *_COUNTS,
         *(round_money(name).alias(name) for name in _VALUES),
@@ -85,14 +86,13 @@ def customer_mart(
 def user_trading(fills: DataFrame) -> DataFrame:
     """Trading totals per user id.
 
-    The two distinct counts are taken in separate aggregations. In one, Spark would expand every
-    fill into three wide rows; apart, the shuffle that has a row per trade carries just two ids.
+    The distinct counts are taken apart from the sums. Together, Spark would shuffle a full set of
+    decimal sums for every trade; apart, the shuffle that has a row per trade carries just two ids.
     """
     buy, sell = F.col("trade_type") == "buy", F.col("trade_type") == "sell"
     totals = fills.groupBy("user_id").agg(
         F.count_if(buy).alias("total_buys"),
         F.count_if(sell).alias("total_sells"),
-        F.count_distinct("instrument_id").alias("distinct_instruments"),
         F.sum("notional_value").alias("total_notional"),
         sum_where("notional_value", buy).alias("total_bought_value"),
         sum_where("notional_value", sell).alias("total_sold_value"),
@@ -100,8 +100,11 @@ def user_trading(fills: DataFrame) -> DataFrame:
         F.min("traded_at").alias("first_trade_at"),
         F.max("traded_at").alias("last_trade_at"),
     )
-    trades = fills.groupBy("user_id").agg(F.count_distinct("trade_id").alias("total_trades"))
-    return totals.join(trades, "user_id", "left")
+    ids = fills.selectExpr("user_id", "stack(2, true, trade_id, false, instrument_id) AS (is_trade, id)")
+    distinct_counts = ids.dropna().distinct().groupBy("user_id").agg(
+        F.count_if("is_trade").alias("total_trades"), F.count_if(~F.col("is_trade")).alias("distinct_instruments")
+    )
+    return totals.join(distinct_counts, "user_id", "left")
 
 
 def user_transactions(transactions: DataFrame) -> DataFrame:
@@ -114,9 +117,14 @@ def user_transactions(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _activity(fills: DataFrame, users: DataFrame, transactions: DataFrame) -> DataFrame:
+def _user_totals(fills: DataFrame, transactions: DataFrame) -> DataFrame:
+    return user_trading(fills).join(user_transactions(transactions), "user_id", "left")
+
+
+def _per_profile(totals: DataFrame, users: DataFrame) -> DataFrame:
+    """Give each distinct profile of a user that user's totals, and derive the remaining measures."""
     profiles = users.groupBy(*_PROFILE).agg(F.count("*").alias("copies"))
-    joined = user_trading(fills).join(profiles, "user_id").join(user_transactions(transactions), "user_id", "left")
+    joined = lookup(profiles, totals, "user_id", "inner")
     return joined.withColumns(_scaled_by(F.col("copies"))).withColumns(
         {
             "total_fees_paid": zero_if_null("total_fees_paid").cast(MONEY),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fillbook.functions.calendar import refresh_stamp
 from fillbook.functions.money import round_money, zero_if_null
 from fillbook.functions.rules import STANDARD_RULES, Rules
+from fillbook.operators.joins import lookup
 
 _PROFILE = ["user_id", "name", "country", "account_type", "risk_profile"]
 _SEVERITIES = ("high", "medium", "low")
@@ -54,7 +55,8 @@ def risk_mart(
     type_counts = [f"{kind}_flags" for kind in _COUNTED_TYPES]
     scaled = {name: F.col(name) * F.col("copies") for name in ("total_events", *SCORED_COUNTS, *type_counts)}
     profiles = users.groupBy(*_PROFILE).agg(F.count("*").alias("copies"))
-    joined = per_user.join(profiles, "user_id").withColumns(scaled).join(user_fill_totals(fills), "user_id", "left")
+    totals = per_user.join(user_fill_totals(fills), "user_id", "left")
+    joined = lookup(profiles, totals, "user_id", "inner").withColumns(scaled)
 
     high, medium, low, flags = map(F.col, SCORED_COUNTS)
     return joined.select(

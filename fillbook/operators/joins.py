@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(facts: DataFrame, per_key: DataFrame, keys: str | list[str], how: str = "left") -> DataFrame:
-    """Join fact rows to an aggregate that has one row per key, letting Spark split hot keys.
+def lookup(facts: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join fact rows to a frame that has one row per key, such that Spark can split hot keys.
 
-    Adaptive execution broadcasts ``per_key`` if its measured size is small, and otherwise cuts an
-    oversized join partition into several tasks. It can do the latter only when both sides come
-    straight from a shuffle, which an aggregate already partitioned by ``keys`` does not; hence the
-    rebalance of the small side.
+    Nothing is forced: Spark broadcasts a side that it finds small, and otherwise cuts an oversized
+    join partition into several tasks. It refuses that cut, though, if an aggregation before or after
+    the join shares the join's partitioning. So the join is on copies of the keys, ``least(key, key)``,
+    which the planner does not recognize as the same columns.
     """
-    return facts.join(per_key.hint("rebalance"), keys, how)
+    keys = [keys] if isinstance(keys, str) else keys
+    copies = {f"_copy_of_{key}": F.least(key, key) for key in keys}
+    return facts.withColumns(copies).join(per_key.withColumns(copies).drop(*keys), list(copies), how).drop(*copies)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,4 +1,16 @@
-"""Finding members that meet repeatedly, without pairing up everyone in a crowd."""
+"""Finding members that meet repeatedly, without pairing up everyone in a crowd.
+
+Two exact filters thin out crowded occasions before any pair is formed:
+
+* Prefix filtering (Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning",
+  2006). Members who share k occasions must meet at one that is among the k - 1 most crowded of
+  neither. So those propose no pairs, and are only looked up for pairs that met elsewhere. This
+  disposes of a few huge crowds.
+* Signatures (Deng et al., "Overlap Set Similarity Joins with Theoretical Guarantees", 2018). For a
+  member with few occasions, it is cheaper to list its combinations of two than to meet its crowds.
+  Two such members need only meet where both have a combination that someone else has too. This
+  disposes of many chance crowds.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,41 +22,69 @@ from fillbook.sources.scratch import materialize, materialize_measured
 
 _PRESENCE = ["member", "occasion"]
 
+# A member with more occasions than this always meets its crowds, which bounds the combinations of one member.
+_MAX_SIGNED_OCCASIONS = 1_000
+
 
 def shared_occasions(presence: DataFrame, min_shared: int, crowd_size: int = 64) -> DataFrame:
     """Rows ``(a, b, occasion)``, with ``a < b``, from rows that place a ``member`` at an ``occasion``.
 
     Any two members who share at least ``min_shared`` occasions are listed with all of them, once
-    each. Pairs that share fewer may appear too; the caller drops them when it counts.
-
-    Occasions with more than ``crowd_size`` members are pruned by prefix filtering (Chaudhuri et al.,
-    "A Primitive Operator for Similarity Joins in Data Cleaning", 2006). Two members who share
-    ``min_shared`` occasions must meet at one that is among the ``min_shared - 1`` most crowded of
-    neither. So those propose no pairs, and are only looked up for pairs that met elsewhere.
+    each. Pairs that share fewer may appear too; the caller drops them when it counts. The filters
+    are skipped if no occasion has more than ``crowd_size`` members.
     """
+    if min_shared < 2:
+        raise ValueError("meeting repeatedly takes at least two occasions")
     present = presence.select(_PRESENCE).distinct()
     crowds = present.groupBy("occasion").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     company, measured = materialize_measured(lookup(present, crowds, "occasion", "inner"), largest=F.max("crowd"))
     if (measured["largest"] or 0) <= crowd_size:
-        return _meetings(company, crowd_size)
+        return _among(company, crowd_size)
 
     crowded = company.where(F.col("crowd") > crowd_size)
     busiest_first = [F.desc("crowd"), F.desc("occasion")]
-    withheld = materialize(top_rows_per_group(crowded, ["member"], busiest_first, min_shared - 1, "place"))
-    meetings = materialize(_meetings(company.join(withheld, _PRESENCE, "left_anti"), crowd_size))
+    withheld = materialize(top_rows_per_group(crowded, ["member"], busiest_first, min_shared - 1, "place").drop("crowd"))
+    meetings = materialize(_proposed_meetings(lookup(company, withheld, _PRESENCE), crowd_size))
 
     pairs = meetings.select("a", "b").distinct()
     sides = pairs.select("a", "b", F.stack(F.lit(2), "a", "b", "b", "a").alias("member", "partner"))
     to_look_up = sides.join(withheld, "member").select("a", "b", F.col("partner").alias("member"), "occasion")
-    confirmed = to_look_up.join(crowded, _PRESENCE, "left_semi").select("a", "b", "occasion").distinct()
+    confirmed = lookup(to_look_up, crowded, _PRESENCE, "left_semi").select("a", "b", "occasion").distinct()
     return union_all([meetings, confirmed])
 
 
-def _meetings(company: DataFrame, block_size: int) -> DataFrame:
+def _proposed_meetings(company: DataFrame, block_size: int) -> DataFrame:
+    """The meetings at occasions that are not withheld (have no ``place``), less those that signatures rule out."""
+    proposes, occasions = F.isnull("place"), F.count("*")
+    is_cheaper = occasions * (occasions - 1) < F.sum(F.when(proposes, F.col("crowd") - 1))
+    choices = company.groupBy("member").agg(F.when(occasions <= _MAX_SIGNED_OCCASIONS, is_cheaper).alias("signs"))
+    company = materialize(lookup(company, choices, "member").fillna({"signs": False}))
+
+    signers, others = company.where("signs"), company.where(~F.col("signs") & proposes)
+    repeaters = materialize(signers.where(proposes).join(_in_shared_signatures(signers), _PRESENCE, "left_semi"))
+    mixed = _between(signers.where(proposes), others, block_size).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "occasion"
+    )
+    return union_all([_among(repeaters, block_size), _among(others, block_size), mixed])
+
+
+def _in_shared_signatures(signers: DataFrame) -> DataFrame:
+    """The presences that are part of a combination of two occasions at which more than one signer was."""
+    first, second = (signers.select("member", F.col("occasion").alias(name)) for name in ("first", "second"))
+    signatures = first.join(second, "member").where(F.col("first") < F.col("second"))
+    shared = signatures.groupBy("first", "second").count().where(F.col("count") > 1)
+    kept = lookup(signatures, shared, ["first", "second"], "left_semi")
+    return kept.select("member", F.explode(F.array("first", "second")).alias("occasion"))
+
+
+def _among(company: DataFrame, block_size: int) -> DataFrame:
+    return _between(company, company, block_size).where(F.col("a") < F.col("b"))
+
+
+def _between(left: DataFrame, right: DataFrame, block_size: int) -> DataFrame:
     """Join members on their occasion. A crowd is cut into blocks, so that many tasks share its work."""
     blocks = F.ceil(F.col("crowd") / block_size)
-    left = company.select(F.col("member").alias("a"), "occasion", F.pmod(F.xxhash64("member"), blocks).alias("block"))
-    right = company.select(
-        F.col("member").alias("b"), "occasion", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-    )
-    return left.join(right, ["occasion", "block"]).where(F.col("a") < F.col("b")).select("a", "b", "occasion")
+    own_block, every_block = F.pmod(F.xxhash64("member"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    placed = left.select(F.col("member").alias("a"), "occasion", own_block.alias("block"))
+    spread = right.select(F.col("member").alias("b"), "occasion", every_block.alias("block"))
+    return placed.join(spread, ["occasion", "block"]).select("a", "b", "occasion")

@@ -19,7 +19,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column], position: str) -> Data
     are collected, to shift those local numbers into place.
     """
     local = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-    ordered = materialize(rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_local": local}))
+    # Sorting last by input partition spreads even identical rows, and is the same when a task is retried.
+    in_order = rows.withColumn("_part", F.spark_partition_id()).orderBy(*order, "_part")
+    ordered = materialize(in_order.withColumns({"_part": F.spark_partition_id(), "_local": local}))
     sizes = dict(ordered.groupBy("_part").count().collect())
     firsts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
     first_of_part = F.lit(list(firsts)).cast("array<bigint>")[F.col("_part")]

@@ -1,4 +1,4 @@
-"""Running totals and as-of lookups per key that do not put a hot key's history in one task.
+"""Running totals, as-of joins and trailing windows that never put a hot key's history in one task.
 
 A window partitioned by key sorts each key in a single task. Here the rows of hot keys are first
 cut into consecutive slices by a range shuffle. Each slice is given one opening row that sums up
@@ -53,22 +53,32 @@ def as_of_join(probes: DataFrame, states: DataFrame, keys: Sequence[str], time:
     for a probe without an earlier state, a key or a time.
     """
     values = [column for column in states.columns if column not in (*keys, time)]
-    winners = states.dropna(subset=[*keys, time]).groupBy(*keys, time).agg(F.max(F.struct(*values)).alias("_state"))
-    timeline = union_all([probes.withColumn("_probe", F.lit(True)), winners.withColumn("_probe", F.lit(False))])
-    joined = with_running(timeline, keys, [time, "_probe"], latest={"_state": F.col("_state")})
-    return joined.where("_probe").select(*probes.columns, "_state.*")
+    known = states.dropna(subset=[*keys, time]).select(*keys, time, F.struct(*values).alias("_state"))
+    joined = with_running(_timeline(probes, known), keys, [time, "_probe", "_state"], latest={"_found": F.col("_state")})
+    return joined.where("_probe").select(*probes.columns, "_found.*")
 
 
-def enter_and_expire(rows: DataFrame, time: str, span: timedelta, amounts: Sequence[str]) -> DataFrame:
-    """Each row twice: as it is, and ``span`` later with negated ``amounts`` and ``expired`` true.
+def trailing_totals(
+    probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, span: timedelta, latest_time: str | None = None
+) -> DataFrame:
+    """Give every probe row the sums of the facts' other columns over its key's facts in ``(time - span, time]``.
 
-    A running total over the result is the total over the trailing ``span``, open at its start. That
-    takes linear time however many rows one window holds.
+    Each fact enters a running total and leaves it ``span`` later, so the work is linear however many
+    facts a window holds; a range join would pair each probe with all of them. Sums of nothing are 0.
+    ``latest_time`` names an extra column for the time of the last fact, even one before the window.
     """
-    expired = F.col("expired")
-    changes = {name: F.when(expired, -F.col(name)).otherwise(F.col(name)) for name in amounts}
-    changes[time] = F.when(expired, F.col(time) + F.lit(span)).otherwise(F.col(time))
-    return rows.withColumn("expired", F.explode(F.lit([False, True]))).withColumns(changes)
+    amounts = [column for column in facts.columns if column not in (*keys, time)]
+    leaves, moment = F.col("_leaves"), F.col(time)
+    changes = facts.dropna(subset=[*keys, time]).withColumn("_leaves", F.explode(F.lit([False, True])))
+    timeline = _timeline(probes, changes.withColumn(time, F.when(leaves, moment + F.lit(span)).otherwise(moment)))
+    sums = {name: F.when(leaves, -F.col(name)).otherwise(F.col(name)) for name in amounts}
+    latest = {latest_time: F.when(~leaves, moment)} if latest_time else {}
+    totals = with_running(timeline, keys, [time, "_probe"], sums, latest).where("_probe")
+    return totals.select(*probes.columns, *(zero_if_null(name).alias(name) for name in amounts), *latest)
+
+
+def _timeline(probes: DataFrame, others: DataFrame) -> DataFrame:
+    return union_all([probes.withColumn("_probe", F.lit(True)), others.withColumn("_probe", F.lit(False))])
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:

@@ -26,6 +26,10 @@ class Check(ABC):
     relation: str
     column: str
 
+    def label(self, findings: DataFrame) -> DataFrame:
+        """``findings``, led by this check's relation and column."""
+        return findings.select(F.lit(self.relation).alias("relation"), F.lit(self.column).alias("column_name"), "*")
+
     @abstractmethod
     def violations(self, relations: Relations) -> DataFrame:
         """One row per failure; none if the check passes."""
@@ -117,12 +121,7 @@ class Relationship(Check):
 
 def list_violations(relations: Relations, checks: Iterable[Check]) -> DataFrame:
     """The violations of several checks, each led by its relation and column."""
-    return union_all(
-        check.violations(relations).select(
-            F.lit(check.relation).alias("relation"), F.lit(check.column).alias("column_name"), "*"
-        )
-        for check in checks
-    )
+    return union_all(check.label(check.violations(relations)) for check in checks)
 
 
 def _tally(rows: DataFrame, value: Column) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillbook.functions.money import exact_multiple, sum_or_zero, zero_if_null
@@ -66,3 +66,48 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.when(F.col("is_text"), zero_if_null("padded_count")).alias("padded_count"),
         F.when(F.col("is_text"), F.col("max_length")).alias("max_length"),
     )
+
+
+def repairable_links(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Orphaned ids that would match exactly one parent if case and white space were ignored.
+
+    Ids are never cleaned, so these are the relationship failures that the sender can fix by rule.
+    """
+
+    def loose(column: str) -> Column:
+        return F.upper(F.regexp_replace(column, r"[\s\p{Z}]", "")).alias("loose_id")
+
+    spellings = parents.groupBy(loose(key)).agg(F.min(key).alias("suggested_value"), F.max(key).alias("other"))
+    unambiguous = spellings.where(F.col("suggested_value") == F.col("other"))
+    used = children.groupBy(F.col(key).alias("field_value")).agg(F.count("*").alias("occurrences"))
+    matched = used.select("*", loose("field_value")).join(unambiguous, "loose_id")
+    misspelt = matched.where(F.col("field_value") != F.col("suggested_value"))
+    return misspelt.select("field_value", "suggested_value", "occurrences")
+
+
+def feed_health(feeds: Mapping[str, DataFrame], weeks: int = 4, factor: int = 2) -> DataFrame:
+    """Rows per feed and calendar day against the same weekday of the ``weeks`` before.
+
+    Each feed is a frame with one time column. A missing file loads as an empty table and breaks no
+    declared check, so days are graded here: 'missing', 'low' or 'high' beyond ``factor``, 'normal',
+    or 'no_baseline' in the first weeks. All feeds are held to the span of days that any of them covers.
+    """
+    days = union_all(
+        times.select(F.lit(feed).alias("feed"), F.to_date(times.columns[0]).alias("day")) for feed, times in feeds.items()
+    )
+    counts = days.dropna().groupBy("feed", "day").agg(F.count("*").alias("row_count"))
+    span = counts.agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
+    calendar = span.select(F.explode(F.lit(list(feeds))).alias("feed"), "days").select("feed", F.explode("days").alias("day"))
+    filled = calendar.join(counts, ["feed", "day"], "left").fillna({"row_count": 0})
+
+    before = Window.partitionBy("feed", F.weekday("day")).orderBy("day").rowsBetween(-weeks, -1)
+    rows, usual = F.col("row_count"), F.col("usual_count")
+    status = (
+        F.when(usual.isNull(), "no_baseline")
+        .when((rows == 0) & (usual > 0), "missing")
+        .when(rows * factor < usual, "low")
+        .when(rows > usual * factor, "high")
+        .otherwise("normal")
+    )
+    baseline = F.when(F.count("*").over(before) == weeks, F.avg(rows).over(before))
+    return filled.withColumn("usual_count", baseline).withColumn("status", status)

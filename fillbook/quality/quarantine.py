@@ -32,13 +32,17 @@ def judge_trades(raw_trades: DataFrame, users: DataFrame, instruments: DataFrame
         .when(F.isnull("known_user_id"), "unknown_user")
         .when(F.isnull("known_instrument_id"), "unknown_instrument")
     )
-    judged = _mark_repeats(trades.select(*TRADES.columns, fault.alias("verdict")))
-    return judged.withColumn("verdict", F.coalesce("verdict", F.lit("accepted")))
+    # Most rows are sound and alone with their id. Only the others are shuffled and sorted.
+    repeated = raw_trades.groupBy("trade_id").agg((F.count("*") > 1).alias("is_repeated")).where("is_repeated")
+    screened = lookup(trades.withColumn("verdict", fault), materialize(repeated), "trade_id")
+    is_plain = F.isnull("verdict") & F.isnull("is_repeated")
+    plain, suspect = (screened.where(side).select(*TRADES.columns, "verdict") for side in (is_plain, ~is_plain))
+    decided = materialize(_mark_repeats(suspect).fillna({"verdict": "accepted"}))
+    return plain.withColumn("verdict", F.lit("accepted")).unionByName(decided)
 
 
 def split_trades(judged: DataFrame, warehouse: Warehouse) -> None:
     """Store the rows of :func:`judge_trades` as an accepted table and a quarantine, replacing both together."""
-    judged = materialize(judged)
     accepted = F.col("verdict") == "accepted"
     warehouse.store("quality", {ACCEPTED_TABLE: judged.where(accepted), QUARANTINE_TABLE: judged.where(~accepted)})
 

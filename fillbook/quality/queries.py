@@ -7,7 +7,7 @@ from fillbook.models.book import Book
 from fillbook.operators.frames import union_all
 from fillbook.plans.build import build_from_folder, relations_of
 from fillbook.quality.checks import AcceptedValues, Check, NotNull, Relationship, Unique, list_violations
-from fillbook.quality.diagnosis import profile_columns, reconcile_notional
+from fillbook.quality.diagnosis import feed_health, profile_columns, reconcile_notional, repairable_links
 from fillbook.quality.gate import run_gate
 from fillbook.quality.quarantine import ACCEPTED_TABLE, QUARANTINE_TABLE, judge_trades, split_trades
 from fillbook.quality.suite import DECLARED_CHECKS
@@ -63,6 +63,28 @@ def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile_columns({entity.table: book.raw(entity.table) for entity in ENTITIES})
 
 
+def link_repair_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each declared relationship, the orphaned ids that differ from one known id only in case or spacing."""
+    relations = relations_of(Book.from_folder(spark, folder))
+    return union_all(
+        check.label(repairable_links(relations(check.relation), relations(check.parent), check.column))
+        for check in DECLARED_CHECKS
+        if isinstance(check, Relationship)
+    )
+
+
+def daily_feed_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily row counts of trades, transactions and risk events, with gaps, dips and surges marked."""
+    book = Book.from_folder(spark, folder)
+    return feed_health(
+        {
+            "trades": book.trades.select("traded_at"),
+            "transactions": book.transactions.select("transacted_at"),
+            "risk_events": book.risk_events.select("event_occurred_at"),
+        }
+    )
+
+
 def _violations(spark: SparkSession, folder: str, kind: type[Check]) -> DataFrame:
     checks = [check for check in DECLARED_CHECKS if isinstance(check, kind)]
     return list_violations(relations_of(Book.from_folder(spark, folder)), checks)

@@ -19,43 +19,39 @@ _TIME = r"\A *(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})? *\z"
 def convert(scan: CsvScan, entity: Entity) -> DataFrame:
     """The scan's records with the entity's typed columns, and ``faults``: null if the record is sound.
 
-    A fault has a ``column_name``, the ``field_value`` and one of 'too_long', 'bad_number', 'overflow'
-    and 'bad_time'. Surplus decimals are rounded, and spaces beyond a length limit are cut.
+    Otherwise ``faults`` has an entry per column, with ``column_name``, ``field_value`` and ``fault``:
+    'too_long', 'bad_number', 'overflow', 'bad_time' or null. Surplus decimals are rounded, and spaces
+    beyond a length limit are cut.
     """
     bound = scan.bind(entity.columns)
     typed = bound.withColumns({f"_typed_{field.name}": _typed(field) for field in entity.fields})
     faults = {field.name: _fault(field, F.col(f"_typed_{field.name}")) for field in entity.fields}
-    described = (
-        F.struct(F.lit(name).alias("column_name"), fault.alias("fault"), F.col(name).alias("field_value"))
-        for name, fault in faults.items()
-    )
+    entries = F.array(*(_entry(F.lit(name), fault, F.col(name)) for name, fault in faults.items()))
     return typed.select(
         *(name for name in bound.columns if name not in entity.columns),
         *(F.col(f"_typed_{name}").alias(name) for name in entity.columns),
-        F.when(F.coalesce(*faults.values()).isNotNull(), F.array(*described)).alias("faults"),
-    ).withColumn("faults", F.filter("faults", lambda entry: entry["fault"].isNotNull()))
+        F.when(F.coalesce(*faults.values()).isNotNull(), entries).alias("faults"),
+    )
 
 
 def list_faults(scan: CsvScan, entity: Entity) -> DataFrame:
     """One row per faulty field, and per header name that the entity lacks ('unknown_column')."""
     place = [name for name in scan.headers.columns if name != "names"]
-    in_fields = convert(scan, entity).select(*place, F.inline("faults"))
+    in_fields = convert(scan, entity).select(*place, F.inline_outer("faults")).dropna(subset=["fault"])
     in_headers = scan.unknown_columns(entity.columns).withColumn("fault", F.lit("unknown_column"))
     return union_all([in_fields, in_headers])
 
 
 def split_records(scan: CsvScan, entity: Entity) -> tuple[DataFrame, DataFrame]:
     """The sound records, typed, and the others with their ``faults``. An unknown column spoils its whole file."""
-    header_fault = F.struct(
-        "column_name", F.lit("unknown_column").alias("fault"), F.lit(None).cast("string").alias("field_value")
-    )
+    header_fault = _entry(F.col("column_name"), F.lit("unknown_column"), F.lit(None).cast("string"))
     unknown = scan.unknown_columns(entity.columns).groupBy(scan.file_key)
     spoiled = unknown.agg(F.sort_array(F.collect_list(header_fault)).alias("header_faults"))
     judged = lookup(convert(scan, entity), spoiled, scan.file_key)
     is_sound = F.isnull("faults") & F.isnull("header_faults")
-    all_faults = F.flatten(F.array_compact(F.array("header_faults", "faults")))
-    rejected = judged.where(~is_sound).withColumn("faults", all_faults).drop("header_faults", *entity.columns)
-    return judged.where(is_sound).drop("faults", "header_faults"), rejected
+    entries = F.flatten(F.array_compact(F.array("header_faults", "faults")))
+    rejected = judged.where(~is_sound).withColumn("faults", F.filter(entries, lambda entry: entry["fault"].isNotNull()))
+    return judged.where(is_sound).drop("faults", "header_faults"), rejected.drop("header_faults", *entity.columns)
 
 
 def _typed(field: Field) -> Column:
@@ -75,3 +71,7 @@ def _fault(field: Field, typed: Column) -> Column:
     if field.max_length is not None:
         return F.when(F.length(F.rtrim(text)) > field.max_length, "too_long")
     return F.lit(None).cast("string")
+
+
+def _entry(column_name: Column, fault: Column, field_value: Column) -> Column:
+    return F.struct(column_name.alias("column_name"), fault.alias("fault"), field_value.alias("field_value"))

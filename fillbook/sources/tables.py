@@ -6,9 +6,9 @@ A write that carries a ``batch`` number is skipped if that number has been appli
 replayed streaming batch harmless.
 """
 
+import secrets
 from collections.abc import Collection, Sequence
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +26,17 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class _ManifestTable:
-    """The layout that both kinds of table share: ``data/write=<version>/[<partition_by>=<date>/]``."""
+    """The layout that both kinds of table share: ``data/write=<version>/[<partition_by>=<date>/]``.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    With ``rebalance``, rows are shuffled into few files per date, a very large date being shared by
+    several tasks. Rows that already come roughly in date order do not need that shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, rebalance: bool = True):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self.rebalance = rebalance
         self._manifest = Manifest(spark, f"{path}/manifest")
 
     @property
@@ -57,7 +62,7 @@ class _ManifestTable:
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """The rows of ``folders``, with a column ``write`` that grows from each write to the next."""
-        with_write = StructType(list(schema)).add("write", "string")
+        with_write = StructType(list(schema)).add("write", "long")
         reader = self.spark.read.schema(with_write)
         if folders:
             reader = reader.option("basePath", f"{self.path}/data")
@@ -65,13 +70,14 @@ class _ManifestTable:
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
         """Write ``rows`` where no reader looks yet, and return the folders that hold them."""
-        folder = f"write=v{self._manifest.version() + 1:010d}-{uuid4().hex[:8]}"
+        # The random digits keep this write apart from an interrupted one of the same version.
+        folder = f"write={self._manifest.version() + 1}{secrets.randbelow(10**9):09d}"
         location = f"{self.path}/data/{folder}"
         if partition_by is None:
             rows.write.parquet(location)
             return [folder]
-        # Rebalancing gives few files per date, yet lets several tasks share a date that is very large.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(location)
+        arranged = rows.hint("rebalance", partition_by) if self.rebalance else rows
+        arranged.write.partitionBy(partition_by).parquet(location)
         return [f"{folder}/{name}" for name in visible_names(self.spark, location)]
 
     def _commit(self, schema: StructType, batch: int | None, **contents: list[str]) -> None:
@@ -125,9 +131,10 @@ class KeyedTable(_ManifestTable):
         path: str,
         key: Sequence[str],
         partition_by: str | None = None,
+        rebalance: bool = True,
         max_change_sets: int = 8,
     ):
-        super().__init__(spark, path, partition_by)
+        super().__init__(spark, path, partition_by, rebalance)
         self.key = list(key)
         self.max_change_sets = max_change_sets
 

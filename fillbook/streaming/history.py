@@ -14,7 +14,7 @@ from fillbook.functions.calendar import time_slot, week_start
 from fillbook.functions.money import sum_or_zero
 from fillbook.models.staging import clean_trades, clean_transactions, filled_trades, settlements
 from fillbook.operators.frames import distinct_dates, union_all
-from fillbook.operators.joins import join_null_safe, lookup
+from fillbook.operators.joins import lookup
 from fillbook.sources.tables import KeyedTable, Table
 from fillbook.streaming.job import StreamingJob
 
@@ -30,13 +30,14 @@ class DistinctTradeStream(StreamingJob):
         return clean_trades(trades).withColumn("trade_week", week_start("traded_at"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        fresh = rows.distinct()
+        seen = [rows.withColumn("is_new", F.lit(True))]
         if self.trades.exists:
             # Narrowing the history to the batch's ids first spares it a shuffle whenever the batch is small.
             history = self.trades.read(distinct_dates(rows, "trade_week"))
             namesakes = lookup(history, rows.select("trade_id").distinct(), "trade_id", "left_semi")
-            fresh = join_null_safe(fresh, namesakes, rows.columns, "left_anti")
-        self.trades.append(fresh, batch)
+            seen.append(namesakes.withColumn("is_new", F.lit(False)))
+        distinct = union_all(seen).groupBy(rows.columns).agg(F.bool_and("is_new").alias("is_new"))
+        self.trades.append(distinct.where("is_new").drop("is_new"), batch)
 
     def result(self) -> DataFrame:
         return self.trades.read().drop("trade_week")
@@ -55,7 +56,7 @@ class SettlementStream(StreamingJob):
             raise ValueError("the settlement deadline must be between a second and a week")
         super().__init__(spark, folder)
         self.within = within
-        self.legs = Table(spark, f"{folder}/legs", partition_by="fill_week")
+        self.legs = Table(spark, f"{folder}/legs", partition_by="fill_week", rebalance=False)
         self.matches = KeyedTable(spark, f"{folder}/matches", key=self._KEY, partition_by="fill_week")
 
     def transform(self, trades: DataFrame, transactions: DataFrame) -> DataFrame:

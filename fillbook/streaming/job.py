@@ -42,6 +42,15 @@ class StreamingJob(ABC):
         """Work off what has arrived, and return when it is stored."""
         self.start(*streams).awaitTermination()
 
+    def _on_batch(self, rows: DataFrame, batch: int) -> None:
+        self.store(rows, batch)
+
+
+class AggregatingJob(StreamingJob):
+    """A job whose plan aggregates in Spark's state store. Each batch holds the groups that changed."""
+
+    output_mode = "update"
+
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
         # This coalesce merges nothing. It drops the batch's sort order, which Spark 4.1 fails to carry into a cache.
         rows = rows.coalesce(2**31 - 1).persist()

@@ -13,14 +13,12 @@ from fillbook.models.risk import SCORED_COUNTS, risk_counts, user_fill_totals
 from fillbook.models.staging import clean_risk_events, clean_trades, filled_trades
 from fillbook.models.volume import daily_totals, describe_volume
 from fillbook.sources.tables import KeyedTable, Table
-from fillbook.streaming.job import StreamingJob
+from fillbook.streaming.job import AggregatingJob
 
 
-class VolumeStream(StreamingJob):
+class VolumeStream(AggregatingJob):
     """Daily trading volume from a stream of raw trades. A late trade updates its own day, however old."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, instruments: DataFrame):
         super().__init__(spark, folder)
         self.instruments = instruments
@@ -36,11 +34,9 @@ class VolumeStream(StreamingJob):
         return self.volume.read()
 
 
-class SegmentStream(StreamingJob):
+class SegmentStream(AggregatingJob):
     """Each known customer's fills, notional and value segment from a stream of raw trades."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame, rules: Rules = STANDARD_RULES):
         super().__init__(spark, folder)
         self.known_users = users.select("user_id").distinct()
@@ -63,11 +59,9 @@ class SegmentStream(StreamingJob):
         return self.customers.read()
 
 
-class RiskAlertStream(StreamingJob):
+class RiskAlertStream(AggregatingJob):
     """Each known customer's tier and score from a stream of raw risk events, and one alert on turning critical."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame, rules: Rules = STANDARD_RULES):
         super().__init__(spark, folder)
         self.known_users = users.select("user_id").distinct()
@@ -97,11 +91,9 @@ class RiskAlertStream(StreamingJob):
         return self.scores.read().join(raised, "user_id", "left").fillna({"alerts": 0})
 
 
-class OrderStateStream(StreamingJob):
+class OrderStateStream(AggregatingJob):
     """The current state of every amended order, from updates that come out of order and sometimes twice."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.orders = KeyedTable(spark, f"{folder}/orders", key=["trade_id"])

@@ -76,3 +76,9 @@ def parse_insights(spark: SparkSession, folder: str) -> DataFrame:
 def latest_insights(spark: SparkSession, folder: str) -> DataFrame:
     """The last usable insight of each run date, with failed attempts and tokens spent."""
     return replies.latest_insights(parse_insights(spark, folder))
+
+
+def insight_fact_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stored insights name accounts that do not exist, or blame accounts that have no risk event."""
+    book = Book.from_folder(spark, folder)
+    return replies.fact_check(parse_insights(spark, folder), book.users, book.risk_mart)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.functions.money import sum_or_zero
+from fillbook.operators.joins import lookup
 
 # The texts that a reply should hold, and what is shown for one that it leaves out.
 INSIGHT_KEYS = ("anomaly_summary", "risk_explanation", "operational_insight")
@@ -47,6 +48,35 @@ def latest_insights(insights: DataFrame) -> DataFrame:
     return per_date.withColumns({name: F.col("latest")[name] for name in shown}).drop("latest")
 
 
+def fact_check(
+    insights: DataFrame, users: DataFrame, risk_mart: DataFrame, account_pattern: str = r"\b[A-Z]{1,3}\d{3,}\b"
+) -> DataFrame:
+    """Per valid insight, how many of the accounts that it names do not bear it out.
+
+    ``unknown_accounts`` do not exist, and ``unflagged_accounts`` are named in the risk explanation
+    without having any risk event. An insight with neither is ``grounded``.
+    """
+
+    def accounts_in(text: Column | str) -> Column:
+        return F.array_distinct(F.regexp_extract_all(text, F.lit(account_pattern), 0))
+
+    mentions = insights.where("valid").select(
+        "reply_id",
+        "execution_date",
+        accounts_in("risk_explanation").alias("blamed"),
+        F.explode_outer(accounts_in(F.concat_ws(" ", *INSIGHT_KEYS))).alias("user_id"),
+    )
+    flagged = risk_mart.select("user_id", F.lit(True).alias("is_flagged")).distinct()
+    accounts = users.select("user_id").distinct().join(flagged, "user_id", "left").fillna({"is_flagged": False})
+    is_flagged = F.col("is_flagged")
+    counted = lookup(mentions, accounts, "user_id").groupBy("reply_id", "execution_date").agg(
+        F.count("user_id").alias("named_accounts"),
+        (F.count("user_id") - F.count(is_flagged)).alias("unknown_accounts"),
+        F.count_if(~is_flagged & F.array_contains("blamed", F.col("user_id"))).alias("unflagged_accounts"),
+    )
+    return counted.withColumn("grounded", F.col("unknown_accounts") + F.col("unflagged_accounts") == 0)
+
+
 def _parse_with_end_mark(text: Column) -> Column:
     """Parse ``[text, {"end_mark": <hash of text>}]``.
 

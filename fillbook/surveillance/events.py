@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.functions.calendar import month_start
-from fillbook.functions.money import zero_if_null
 from fillbook.functions.rules import STANDARD_RULES, Rules
 from fillbook.models.risk import SCORED_COUNTS, risk_counts
 from fillbook.models.staging import attribute_per_id
 from fillbook.operators.frames import union_all
 from fillbook.operators.joins import join_null_safe, lookup
 from fillbook.operators.ranking import top_rows_per_group
-from fillbook.operators.running import enter_and_expire, with_running
+from fillbook.operators.running import trailing_totals, with_running
 
 
 def risk_events_by_asset_class(events: DataFrame, trades: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -43,34 +42,15 @@ def risk_events_by_asset_class(events: DataFrame, trades: DataFrame, instruments
 
 
 def trading_before_risk_events(events: DataFrame, fills: DataFrame, span: timedelta = timedelta(hours=72)) -> DataFrame:
-    """Each event with its customer's fills in the ``span`` up to it, and the time of their last fill before it.
-
-    Fills and events are laid on one timeline per customer, on which a fill enters the totals and
-    later expires. A range join would instead pair each event with every fill in its window.
-    """
-    shown = ["event_id", "user_id", "severity", "event_occurred_at"]
-    amounts = ["window_fills", "window_notional"]
-    flagged = lookup(fills.dropna(subset=["traded_at"]), events.select("user_id").distinct(), "user_id", "left_semi")
-    entries = flagged.select(
+    """Each event with its customer's fills in the ``span`` up to it, and the time of their last fill before it."""
+    trading = fills.select(
         "user_id",
-        F.col("traded_at").alias("at"),
+        F.col("traded_at").alias("event_occurred_at"),
         F.lit(1).alias("window_fills"),
         F.col("notional_value").alias("window_notional"),
     )
-    timeline = union_all(
-        [
-            enter_and_expire(entries, "at", span, amounts).withColumn("is_event", F.lit(False)),
-            events.select(*shown, F.col("event_occurred_at").alias("at"), F.lit(True).alias("is_event")),
-        ]
-    )
-    totals = with_running(
-        timeline,
-        ["user_id"],
-        ["at", "is_event"],
-        sums={name: F.col(name) for name in amounts},
-        latest={"last_fill_at": F.when(~F.col("expired"), F.col("at"))},
-    )
-    return totals.where("is_event").select(*shown, *(zero_if_null(n).alias(n) for n in amounts), "last_fill_at")
+    shown = events.select("event_id", "user_id", "severity", "event_occurred_at")
+    return trailing_totals(shown, trading, ["user_id"], "event_occurred_at", span, latest_time="last_fill_at")
 
 
 def risk_tier_changes(events: DataFrame, users: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:

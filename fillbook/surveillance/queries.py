@@ -24,6 +24,18 @@ def quick_reversals(spark: SparkSession, folder: str) -> DataFrame:
     return signals.quick_reversals(Book.from_folder(spark, folder).fills)
 
 
+def dormant_account_wakeups(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that trade again after 45 quiet days or more, and whether monitoring reported it."""
+    book = Book.from_folder(spark, folder)
+    return signals.dormant_wakeups(book.fills, book.risk_events)
+
+
+def pass_through_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
+    """Withdrawals of money that was deposited in the week before and hardly traded."""
+    book = Book.from_folder(spark, folder)
+    return signals.pass_through_withdrawals(book.transactions, book.fills)
+
+
 def risk_events_by_asset_class(spark: SparkSession, folder: str) -> DataFrame:
     """Which asset classes draw which kinds of alert."""
     book = Book.from_folder(spark, folder)

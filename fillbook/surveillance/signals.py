@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillbook.functions.money import ratio
+from fillbook.functions.money import exact_multiple, ratio, round_money, sum_or_zero
 from fillbook.markets.prices import priced_fills
-from fillbook.operators.running import as_of_join, enter_and_expire, with_running
+from fillbook.operators.frames import union_all
+from fillbook.operators.running import as_of_join, trailing_totals
 from fillbook.schemas import QUANTITY
 
 
@@ -18,21 +19,14 @@ def rapid_trading_signals(
 
     ``reported`` tells whether monitoring raised a 'rapid_trading' event for that account and day.
     """
-    ticks = fills.select("user_id", "traded_at", F.lit(1).alias("change")).dropna()
-    moments = (
-        enter_and_expire(ticks, "traded_at", span, ["change"])
-        .groupBy("user_id", "traded_at")
-        .agg(F.sum("change").alias("change"), F.count_if(~F.col("expired")).alias("fills"))
-    )
-    bursts = with_running(moments, ["user_id"], ["traded_at"], sums={"burst": F.col("change")})
-    rapid = bursts.where((F.col("fills") > 0) & (F.col("burst") >= min_burst))
-    days = rapid.groupBy("user_id", F.to_date("traded_at").alias("trade_date")).agg(
-        F.sum("fills").alias("rapid_fills"),
+    ticks = fills.select("user_id", "traded_at").dropna()
+    bursts = trailing_totals(ticks, ticks.withColumn("burst", F.lit(1)), ["user_id"], "traded_at", span)
+    days = bursts.where(F.col("burst") >= min_burst).groupBy("user_id", F.to_date("traded_at").alias("trade_date")).agg(
+        F.count("*").alias("rapid_fills"),
         F.max("burst").alias("peak_burst"),
         F.min("traded_at").alias("first_rapid_at"),
     )
-    dated_events = events.withColumn("trade_date", F.to_date("event_occurred_at"))
-    return _with_reported(days, dated_events, "rapid_trading", ["user_id", "trade_date"])
+    return _with_reported(days, events, "rapid_trading", ["user_id", "trade_date"])
 
 
 def concentration_signals(positions: DataFrame, events: DataFrame) -> DataFrame:
@@ -87,6 +81,51 @@ def quick_reversals(fills: DataFrame, within: timedelta = timedelta(minutes=10))
     )
 
 
+def dormant_wakeups(fills: DataFrame, events: DataFrame, min_quiet_days: int = 45) -> DataFrame:
+    """The days on which an account traded again after at least ``min_quiet_days`` without a fill.
+
+    ``size_ratio`` compares the day's notional with the mean of the account's earlier trading days, since a
+    taken-over account tends to come back large. ``reported`` tells whether monitoring raised a
+    'dormant_wakeup' event that day.
+    """
+    dated = fills.select("user_id", F.to_date("traded_at").alias("trade_date"), "notional_value")
+    days = dated.dropna(subset=["user_id", "trade_date"]).groupBy("user_id", "trade_date").agg(
+        F.count("*").alias("fills"), sum_or_zero("notional_value").alias("notional")
+    )
+    history = Window.partitionBy("user_id").orderBy("trade_date")
+    usual = F.avg("notional").over(history.rowsBetween(Window.unboundedPreceding, -1))
+    compared = days.withColumns(
+        {
+            "quiet_days": F.datediff("trade_date", F.lag("trade_date").over(history)) - 1,
+            "size_ratio": ratio(F.col("notional"), usual),
+        }
+    )
+    wakeups = compared.where(F.col("quiet_days") >= min_quiet_days)
+    return _with_reported(wakeups, events, "dormant_wakeup", ["user_id", "trade_date"])
+
+
+def pass_through_withdrawals(
+    transactions: DataFrame, fills: DataFrame, span: timedelta = timedelta(days=7), max_traded_percent: int = 10
+) -> DataFrame:
+    """Withdrawals of money that came in during the ``span`` before and was hardly traded, a sign of layering.
+
+    The recent deposits must cover the withdrawal, which must take at least half of them, and the
+    account's fills in that time must stay within ``max_traded_percent`` of them.
+    """
+    kind, amount = F.col("transaction_type"), F.col("amount")
+    moved = transactions.where(amount > 0)
+    deposits = moved.where(kind == "deposit").select("user_id", "transacted_at", amount.alias("deposited"))
+    trading = fills.select("user_id", F.col("traded_at").alias("transacted_at"), F.abs("notional_value").alias("traded"))
+    withdrawals = moved.where(kind == "withdrawal").select("transaction_id", "user_id", "transacted_at", "amount")
+    recent = trailing_totals(withdrawals, union_all([deposits, trading]), ["user_id"], "transacted_at", span)
+
+    deposited = F.col("deposited")
+    is_idle = exact_multiple(F.col("traded"), F.lit(100)) <= exact_multiple(deposited, F.lit(max_traded_percent))
+    suspect = recent.where(deposited.between(amount, 2 * amount) & is_idle)
+    return suspect.withColumns({name: round_money(name) for name in ("deposited", "traded")})
+
+
 def _with_reported(signals: DataFrame, events: DataFrame, event_type: str, keys: list[str]) -> DataFrame:
-    reports = events.where(F.col("event_type") == event_type).select(*keys).distinct()
+    dated = events.withColumn("trade_date", F.to_date("event_occurred_at"))
+    reports = dated.where(F.col("event_type") == event_type).select(*keys).distinct()
     return signals.join(reports.withColumn("reported", F.lit(True)), keys, "left").fillna({"reported": False})

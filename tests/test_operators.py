@@ -4,7 +4,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from decimal import Decimal
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,9 +95,10 @@ def test_numbering_has_no_gaps_across_partitions(spark, as_if_large):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_lets_spark_split_a_hot_key(spark, as_if_large, how):
+def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, as_if_large, how):
     facts = spark.range(60_000, numPartitions=12).select("id", F.expr("if(id % 3 = 0, 0, id)").alias("key"))
     per_key = spark.range(30_000).groupBy((F.col("id") % 20_000).alias("key")).count()
+    carried = ["id", "count"] if how in ("inner", "left") else ["id"]
     small_thresholds = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -105,7 +106,7 @@ def test_lookup_lets_spark_split_a_hot_key(spark, as_if_large, how):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
     }
     with configured(spark, small_thresholds):
-        joined = lookup(facts, per_key, "key", how)
+        joined = lookup(facts, per_key, "key", how).groupBy("key").agg(*(F.max(name) for name in carried))
         joined.collect()
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
@@ -164,6 +165,15 @@ def test_a_crowd_alone_proposes_no_pairs(spark):
     assert_same_rows(listed.collect(), [(5, 6, 0), (5, 6, 1), (5, 6, 2)])
 
 
+def test_crowds_that_meet_only_once_propose_no_pairs(spark):
+    # The rows, columns and diagonals of a grid with a prime side: any two members share at most one line.
+    side = 41
+    lines = [(x * side + y, slope * side + (y + slope * x) % side) for x, y, slope in product(range(side), range(side), range(6))]
+    twin = [(-1, occasion) for member, occasion in lines if member == 0]
+    listed = shared_occasions(frame(spark, lines + twin, "member int, occasion int"), 3, crowd_size=8)
+    assert_same_rows(listed.collect(), [(-1, 0, occasion) for _, occasion in twin])
+
+
 @pytest.mark.parametrize("block_size", [3, 128])
 def test_series_correlation(spark, block_size):
     rng = random.Random(6)

@@ -1,9 +1,10 @@
 from collections import Counter
+from datetime import date, timedelta
 
 from fillbook.models.book import Book
 from fillbook.plans.build import relations_of
 from fillbook.quality.checks import AcceptedValues, NotNull, Relationship, Unique
-from fillbook.quality.diagnosis import profile_columns
+from fillbook.quality.diagnosis import feed_health, profile_columns
 from fillbook.quality.gate import quality_report
 from fillbook.quality.quarantine import ACCEPTED_TABLE, QUARANTINE_TABLE, judge_trades, split_trades
 from fillbook.quality.queries import notional_reconciliation
@@ -64,3 +65,11 @@ def test_dropped_and_extra_fills_explain_the_whole_difference(spark, odd_folder)
 def test_an_empty_table_is_profiled_too(spark):
     profile = profile_columns({"t": frame(spark, [], "name string, n int")})
     assert rows_of(profile) == [("t", "name", 0, 0, 0, 0, 0, None), ("t", "n", 0, 0, 0, 0, None, None)]
+
+
+def test_a_feed_that_stops_early_is_missing(spark):
+    days = [(date(2025, 3, 1) + timedelta(days=offset),) for offset in range(31)]
+    feeds = {"steady": days * 3, "fading": days[:29] * 3 + [days[29]]}
+    health = feed_health({name: frame(spark, rows, "time date") for name, rows in feeds.items()})
+    unusual = health.where("status not in ('normal', 'no_baseline')").select("feed", "day", "status")
+    assert rows_of(unusual) == [("fading", date(2025, 3, 30), "low"), ("fading", date(2025, 3, 31), "missing")]

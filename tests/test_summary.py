@@ -12,9 +12,9 @@ from fillbook.sources.warehouse import Warehouse
 from fillbook.summary.bundle import CUSTOMERS, INSTRUMENTS, RISKS, SECTIONS, list_lengths, read_summary, store_summary
 from fillbook.summary.context import NothingToSummarize, render_entries, write_context
 from fillbook.summary.insights import generate_insights, insight_log, latest_insight
-from fillbook.summary.replies import ABSENT_TEXT, INSIGHT_KEYS
+from fillbook.summary.replies import ABSENT_TEXT, INSIGHT_KEYS, fact_check, parse_insights
 from fillbook.summary.service import ChatService, Reply
-from tests.builders import book_of, configured, event, trade, user
+from tests.builders import book_of, configured, event, table, trade, user
 
 AWKWARD_NAME = 'Zoë "Z" O\'Neil\\\n😀'
 FLAGGED = [f"U{number}" for number in range(1, 8)]
@@ -110,6 +110,14 @@ def test_failed_attempts_are_kept_but_do_not_hide_the_last_insight(summary, ware
     assert latest_insight(warehouse).first().risk_explanation.startswith("7 customers")
 
 
+def test_invented_and_wrongly_blamed_accounts_are_counted(spark):
+    texts = [{}, {"anomaly_summary": "U002, U002", "risk_explanation": "U001."}, {"risk_explanation": "U002 and U999"}]
+    replies = [{"reply_id": number, "reply_text": json.dumps(text)} for number, text in enumerate(texts)]
+    book = book_of(spark, users=[user("U001"), user("U002")], risk_events=[event(user_id="U001")])
+    checked = fact_check(parse_insights(table(spark, "insight_replies", replies)), book.users, book.risk_mart)
+    assert [row[2:] for row in sorted(checked.collect())] == [(0, 0, 0, True), (2, 0, 0, True), (2, 1, 1, False)]
+
+
 def test_the_chat_service_sends_the_prompt_and_reads_the_reply(monkeypatch):
     def answer(call, timeout):
         assert json.loads(call.data)["messages"][0]["content"] == "hello"

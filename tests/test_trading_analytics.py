@@ -9,8 +9,8 @@ from fillbook.markets.prices import off_market_fills
 from fillbook.models.book import Book
 from fillbook.surveillance.events import trading_before_risk_events
 from fillbook.surveillance.networks import risk_propagation
-from fillbook.surveillance.signals import rapid_trading_signals
-from tests.builders import at, book_of, event, trade
+from fillbook.surveillance.signals import dormant_wakeups, pass_through_withdrawals, rapid_trading_signals
+from tests.builders import at, book_of, event, trade, transaction
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -56,6 +56,26 @@ def test_the_window_before_an_event_is_open_at_its_start(spark):
     assert [row[4:] for row in rows_of(windows)] == [(2, 20, at(times[2])), (0, 0, None)]
 
 
+def test_a_wakeup_needs_forty_five_days_without_a_fill(spark):
+    trades = [trade(time="2025-01-01"), trade(time="2025-02-15"), trade(time="2025-04-02", price="50")]
+    book = book_of(spark, trades=trades)
+    assert [row[2:] for row in rows_of(dormant_wakeups(book.fills, book.risk_events))] == [(1, 50, 45, 5.0, False)]
+
+
+def test_money_passes_through_only_if_it_is_recent_and_hardly_traded(spark):
+    deposits = {"idle": "2025-03-01", "trader": "2025-03-01", "saver": "2025-02-01"}
+    book = book_of(
+        spark,
+        transactions=[
+            *(transaction("deposit", "100", time=time, user_id=name) for name, time in deposits.items()),
+            *(transaction("withdrawal", "90", user_id=name) for name in deposits),
+        ],
+        trades=[trade(price="10", user_id="idle"), trade(price="10.01", user_id="trader")],
+    )
+    found = pass_through_withdrawals(book.transactions, book.fills).select("user_id", "deposited", "traded")
+    assert rows_of(found) == [("idle", 100, 10)]
+
+
 def test_risk_propagation_equals_a_plain_loop(spark, odd_folder, as_if_large):
     book = Book.from_folder(spark, odd_folder)
     weights = Counter(map(tuple, book.fills.select("user_id", "instrument_id").dropna().collect()))
