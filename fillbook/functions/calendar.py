@@ -51,7 +51,8 @@ def refresh_stamp(as_of: datetime | None = None) -> Column:
 
 def seconds_since_epoch(time: Column) -> Column:
     """Whole seconds from the start of 1970 on the same clock, rounded down."""
-    return F.unix_date(F.to_date(time)).cast("bigint") * 86_400 + F.hour(time) * 3_600 + F.minute(time) * 60 + F.second(time)
+    midnight = F.unix_date(F.to_date(time)).cast("bigint") * 86_400
+    return midnight + F.hour(time) * 3_600 + F.minute(time) * 60 + F.second(time)
 
 
 def time_slot(time: Column, length: timedelta) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fillbook.functions.calendar import month_start
 from fillbook.functions.text import normalize_lower
 from fillbook.operators.frames import union_all
+from fillbook.operators.joins import lookup
 from fillbook.operators.ranking import top_rows_per_group
-from fillbook.sources.scratch import materialize
 from fillbook.sources.tables import KeyedTable
 
 _SETTINGS = ["risk_profile", "account_type"]
@@ -42,15 +42,10 @@ class ProfileHistory:
 
 
 def volume_by_profile(fills: DataFrame, history: DataFrame) -> DataFrame:
-    """Monthly trading by the risk profile that each customer had at the time of the fill.
-
-    A fill meets only its own customer's few versions. The history is stored first, so that Spark
-    knows its size and can either broadcast it or split the busiest customer's side of the join.
-    """
-    versions = materialize(history.withColumnRenamed("user_id", "customer"))
+    """Monthly trading by the risk profile that each customer had at the time of the fill."""
     time = F.col("traded_at")
     in_force = (F.col("valid_from") <= time) & (F.col("is_current") | (time < F.col("valid_to")))
-    profiled = fills.dropna(subset=["traded_at"]).join(versions, (F.col("user_id") == F.col("customer")) & in_force, "left")
+    profiled = lookup(fills.dropna(subset=["traded_at"]), history, "user_id", also=in_force)
     return profiled.groupBy(
         month_start("traded_at").alias("month_start"), F.isnotnull("version_no").alias("has_version"), "risk_profile"
     ).agg(
@@ -73,7 +68,8 @@ def _versions(observations: DataFrame, *carried: str) -> DataFrame:
     """Number the changes of each user, going on from the ``version_no`` of their first row if it has one."""
     in_time = Window.partitionBy("user_id").orderBy("valid_from")
     settings = F.struct(*_SETTINGS)
-    starts = observations.withColumn("is_change", ~settings.eqNullSafe(F.lag(settings).over(in_time))).where("is_change")
+    is_change = ~settings.eqNullSafe(F.lag(settings).over(in_time))
+    starts = observations.withColumn("is_change", is_change).where("is_change")
     first_number = F.coalesce(F.first("version_no").over(in_time), F.lit(1))
     valid_to = F.lead("valid_from").over(in_time)
     return starts.select(

@@ -58,9 +58,9 @@ def trade_anomaly_scores(fills: DataFrame, users: DataFrame, instruments: DataFr
     scores = [f"{trait}_score" for trait in TRAITS]
     ranked = (F.struct(zero_if_null(f"{trait}_score"), F.lit(trait).alias("trait")) for trait in TRAITS)
     total = sum(map(zero_if_null, scores))
-    return normed.withColumns({"size_score": _size_score(), "price_score": _price_score()}).select(
-        *shown, *scores, total.alias("anomaly_score"), F.when(total > 0, F.greatest(*ranked)["trait"]).alias("main_trait")
-    )
+    main_trait = F.when(total > 0, F.greatest(*ranked)["trait"])
+    scored = normed.withColumns({"size_score": _size_score(), "price_score": _price_score()})
+    return scored.select(*shown, *scores, total.alias("anomaly_score"), main_trait.alias("main_trait"))
 
 
 def _habits(facts: DataFrame, users: DataFrame) -> DataFrame:
@@ -127,7 +127,8 @@ def _habit_scores(habits: DataFrame, choice: str) -> DataFrame:
     peer_shares = among_peers.select(
         "peers", choice, (F.col("fills") / F.sum("fills").over(Window.partitionBy("peers"))).alias("peer_share")
     )
-    own = lookup(chosen.groupBy("customer", "peers", choice).agg(F.sum("fills").alias("fills")), peer_shares, ["peers", choice])
+    per_customer = chosen.groupBy("customer", "peers", choice).agg(F.sum("fills").alias("fills"))
+    own = lookup(per_customer, peer_shares, ["peers", choice])
     customer, fills = Window.partitionBy("customer"), F.col("fills")
     chance = (fills - 1 + _PEER_FILLS * F.col("peer_share")) / (F.sum(fills).over(customer) - 1 + _PEER_FILLS)
     rated = own.withColumn("rarity", -F.log(chance))

@@ -36,7 +36,8 @@ def event_type_from_description(events: DataFrame, train_before: date) -> DataFr
     is_example = (F.col("event_occurred_at") < start_of(train_before)) & (F.col("event_type") != "")
     examples, others = described.where(is_example), described.where(~is_example.eqNullSafe(True))
     if examples.isEmpty():
-        judged = others.withColumns({"predicted_type": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
+        unknown = F.lit(None)
+        judged = others.withColumns({"predicted_type": unknown.cast("string"), "confidence": unknown.cast("double")})
     else:
         predicted = train_type_model(examples).transform(others)
         judged = predicted.withColumn("confidence", F.array_max(vector_to_array("probability")))

@@ -57,7 +57,10 @@ def rolling_traders(sketches: DataFrame, days: int = 30, log2_entries: int = 12)
     window = _calendar_days(1 - days, 0)
     traders = F.theta_sketch_estimate(F.theta_union_agg("traders", log2_entries).over(window))
     return sketches.select(
-        "instrument_id", "trade_date", F.sum("fills").over(window).alias("window_fills"), traders.alias("approx_traders")
+        "instrument_id",
+        "trade_date",
+        F.sum("fills").over(window).alias("window_fills"),
+        traders.alias("approx_traders"),
     )
 
 

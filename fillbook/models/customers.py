@@ -104,7 +104,7 @@ def user_trading(fills: DataFrame) -> DataFrame:
     distinct_counts = ids.dropna().distinct().groupBy("user_id").agg(
         F.count_if("is_trade").alias("total_trades"), F.count_if(~F.col("is_trade")).alias("distinct_instruments")
     )
-    return totals.join(distinct_counts, "user_id", "left")
+    return totals.join(distinct_counts, "user_id", "left").fillna(0, ["total_trades", "distinct_instruments"])
 
 
 def user_transactions(transactions: DataFrame) -> DataFrame:

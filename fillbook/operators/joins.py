@@ -2,21 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(facts: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join fact rows to a frame that has one row per key, such that Spark can split hot keys.
+def lookup(
+    facts: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "left", also: Column | None = None
+) -> DataFrame:
+    """Join fact rows to a frame with one or a few rows per key, such that Spark can split hot keys.
 
-    Nothing is forced: Spark broadcasts a side that it finds small, and otherwise cuts an oversized
-    join partition into several tasks. It refuses that cut, though, if an aggregation before or after
-    the join shares the join's partitioning. So the join is on copies of the keys, ``least(key, key)``,
-    which the planner does not recognize as the same columns.
+    ``also`` is a further join condition. Nothing is forced: Spark broadcasts a side that it finds
+    small, and otherwise cuts an oversized join partition into several tasks. It refuses that cut,
+    though, if an aggregation before or after the join shares the join's partitioning. So the join is
+    on ``least(key, key)``, the same value, which the planner does not take for the same column.
     """
-    keys = [keys] if isinstance(keys, str) else keys
-    copies = {f"_copy_of_{key}": F.least(key, key) for key in keys}
-    return facts.withColumns(copies).join(per_key.withColumns(copies).drop(*keys), list(copies), how).drop(*copies)
+    renamed = {key: f"_right_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
+    conditions = [F.least(key, key) == F.least(other, other) for key, other in renamed.items()]
+    if also is not None:
+        conditions.append(also)
+    return facts.join(per_key.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

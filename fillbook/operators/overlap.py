@@ -43,7 +43,8 @@ def shared_occasions(presence: DataFrame, min_shared: int, crowd_size: int = 64)
 
     crowded = company.where(F.col("crowd") > crowd_size)
     busiest_first = [F.desc("crowd"), F.desc("occasion")]
-    withheld = materialize(top_rows_per_group(crowded, ["member"], busiest_first, min_shared - 1, "place").drop("crowd"))
+    busiest = top_rows_per_group(crowded, ["member"], busiest_first, min_shared - 1, "place")
+    withheld = materialize(busiest.drop("crowd"))
     meetings = materialize(_proposed_meetings(lookup(company, withheld, _PRESENCE), crowd_size))
 
     pairs = meetings.select("a", "b").distinct()

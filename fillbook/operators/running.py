@@ -54,7 +54,8 @@ def as_of_join(probes: DataFrame, states: DataFrame, keys: Sequence[str], time:
     """
     values = [column for column in states.columns if column not in (*keys, time)]
     known = states.dropna(subset=[*keys, time]).select(*keys, time, F.struct(*values).alias("_state"))
-    joined = with_running(_timeline(probes, known), keys, [time, "_probe", "_state"], latest={"_found": F.col("_state")})
+    order = [time, "_probe", "_state"]
+    joined = with_running(_timeline(probes, known), keys, order, latest={"_found": F.col("_state")})
     return joined.where("_probe").select(*probes.columns, "_found.*")
 
 

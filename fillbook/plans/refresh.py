@@ -157,7 +157,7 @@ class _Refresh:
             except _Rejected:
                 raise
             except Exception:
-                logger.exception("Step %s failed; trying again in %s s", step.__name__, self.options.retry_delay_seconds)
+                logger.exception("The step %s failed and will be tried again", step.__name__)
                 time.sleep(self.options.retry_delay_seconds)
         return step()
 

@@ -93,11 +93,12 @@ def feed_health(feeds: Mapping[str, DataFrame], weeks: int = 4, factor: int = 2)
     or 'no_baseline' in the first weeks. All feeds are held to the span of days that any of them covers.
     """
     days = union_all(
-        times.select(F.lit(feed).alias("feed"), F.to_date(times.columns[0]).alias("day")) for feed, times in feeds.items()
+        times.select(F.lit(feed).alias("feed"), F.to_date(times.columns[0]).alias("day"))
+        for feed, times in feeds.items()
     )
     counts = days.dropna().groupBy("feed", "day").agg(F.count("*").alias("row_count"))
     span = counts.agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
-    calendar = span.select(F.explode(F.lit(list(feeds))).alias("feed"), "days").select("feed", F.explode("days").alias("day"))
+    calendar = span.withColumn("feed", F.explode(F.lit(list(feeds)))).select("feed", F.explode("days").alias("day"))
     filled = calendar.join(counts, ["feed", "day"], "left").fillna({"row_count": 0})
 
     before = Window.partitionBy("feed", F.weekday("day")).orderBy("day").rowsBetween(-weeks, -1)

@@ -65,8 +65,9 @@ class SettlementStream(StreamingJob):
         )
         # A settlement early in a week may belong to a fill of the week before, so it is filed under both.
         weeks = F.array(week_start("transacted_at"), week_start(F.col("transacted_at") - F.lit(self.within)))
+        fill_week = F.explode(F.array_distinct(weeks)).alias("fill_week")
         settled = settlements(clean_transactions(transactions)).select(
-            "trade_id", "transaction_id", "transacted_at", "amount", F.explode(F.array_distinct(weeks)).alias("fill_week")
+            "trade_id", "transaction_id", "transacted_at", "amount", fill_week
         )
         return union_all([fills, settled]).dropna(subset=["fill_week"])
 
@@ -145,7 +146,7 @@ class SessionStream(StreamingJob):
         reach = orders.groupBy("user_id").agg(reach_from.alias("reach_from"), reach_to.alias("reach_to"))
         recent = self.sessions.read().where(F.col("last_week") >= F.lit(first_week))
         is_near = (F.col("last_order_at") >= F.col("reach_from")) & (F.col("first_order_at") <= F.col("reach_to"))
-        return recent.join(reach, "user_id").where(is_near).select(recent.columns)
+        return lookup(recent, reach, "user_id", "left_semi", also=is_near)
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("user_id").orderBy("first_order_at", "last_order_at")

@@ -33,7 +33,7 @@ class StreamingJob(ABC):
         """The current result, read from the job's tables."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at the interval ``every``, such as '1 minute'; without one, work off what has arrived and stop."""
+        """Run a batch at the interval ``every``, such as '1 minute', or else work off what has arrived and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._on_batch).start()

@@ -59,8 +59,8 @@ def generate_insights(
     else:
         prompts = page_prompts(summary, execution_date, page_size)
         record = _converse(prompts, execution_date, model, merge_size, concurrency)
-    stamped = record.select(F.lit(execution_date).alias("execution_date"), F.localtimestamp().alias("generated_at"), "*")
-    return materialize(stamped)
+    stamps = [F.lit(execution_date).alias("execution_date"), F.current_timestamp().alias("generated_at")]
+    return materialize(record.select(*stamps, "*"))
 
 
 def page_prompts(summary: Summary, execution_date: str, page_size: int) -> DataFrame:

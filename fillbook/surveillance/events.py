@@ -9,10 +9,10 @@ from fillbook.functions.calendar import month_start
 from fillbook.functions.rules import STANDARD_RULES, Rules
 from fillbook.models.risk import SCORED_COUNTS, risk_counts
 from fillbook.models.staging import attribute_per_id
-from fillbook.operators.frames import union_all
 from fillbook.operators.joins import join_null_safe, lookup
 from fillbook.operators.ranking import top_rows_per_group
 from fillbook.operators.running import trailing_totals, with_running
+from fillbook.sources.scratch import materialize
 
 
 def risk_events_by_asset_class(events: DataFrame, trades: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -23,10 +23,9 @@ def risk_events_by_asset_class(events: DataFrame, trades: DataFrame, instruments
     """
     named = lookup(trades, events.select("trade_id").distinct(), "trade_id", "left_semi")
     classed = lookup(named, attribute_per_id(instruments, "instrument_id", "instrument_type"), "instrument_id")
-    owned = classed.groupBy("trade_id", "user_id").agg(
-        F.min("instrument_type").alias("instrument_type"), F.lit(True).alias("is_own")
-    )
-    known = named.select("trade_id", F.lit(True).alias("is_known")).distinct()
+    per_owner = classed.groupBy("trade_id", "user_id").agg(F.min("instrument_type").alias("instrument_type"))
+    owned = materialize(per_owner).withColumn("is_own", F.lit(True))
+    known = owned.select("trade_id", F.lit(True).alias("is_known")).distinct()
     followed = lookup(lookup(events, known, "trade_id"), owned, ["trade_id", "user_id"])
     link = (
         F.when(F.isnull("trade_id"), "no_trade")

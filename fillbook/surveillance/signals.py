@@ -115,7 +115,7 @@ def pass_through_withdrawals(
     kind, amount = F.col("transaction_type"), F.col("amount")
     moved = transactions.where(amount > 0)
     deposits = moved.where(kind == "deposit").select("user_id", "transacted_at", amount.alias("deposited"))
-    trading = fills.select("user_id", F.col("traded_at").alias("transacted_at"), F.abs("notional_value").alias("traded"))
+    trading = fills.select("user_id", "traded_at", F.abs("notional_value")).toDF("user_id", "transacted_at", "traded")
     withdrawals = moved.where(kind == "withdrawal").select("transaction_id", "user_id", "transacted_at", "amount")
     recent = trailing_totals(withdrawals, union_all([deposits, trading]), ["user_id"], "transacted_at", span)
 

@@ -195,7 +195,7 @@ def _csv_records(rng: random.Random) -> list[dict]:
                 texts = [_csv_line(header), *lines[:5], "", *lines[5:], *[" "] * bool(lines)]
                 name = f"{entity.name} {day}+{part}%é.csv"
                 file = {"file_name": name, "delivery_date": date(2025, 7, day), "entity": entity.name}
-                records += [file | {"record_no": 10 + 2 * index, "record_text": text} for index, text in enumerate(texts)]
+                records += [file | {"record_no": 10 + 2 * n, "record_text": text} for n, text in enumerate(texts)]
     rng.shuffle(records)
     return records
 

@@ -66,14 +66,16 @@ def test_byte_order_marks_and_compression(spark, tmp_path):
 
 
 def test_numbers_are_rounded_and_surplus_spaces_cut(spark, tmp_path):
-    (tmp_path / "t.csv").write_text(f"fee,amount,user_id,transaction_timestamp\n1.005, -2.345 ,U1{' ' * 30},{trade()['trade_timestamp']}")
+    record = f"1.005, -2.345 ,{'U1'.ljust(30)},2025-03-04 12:00:00"
+    (tmp_path / "t.csv").write_text(f"fee,amount,user_id,transaction_timestamp\n{record}")
     row = convert(scan_files(spark, [str(tmp_path)]), TRANSACTIONS).first()
     assert (row.fee, row.amount, row.user_id) == (Decimal("1.01"), Decimal("-2.35"), "U1".ljust(20))
     assert (row.transaction_timestamp, row.transaction_id, row.faults) == (at("2025-03-04 12:00:00"), None, None)
 
 
 def test_each_fault_is_named_and_every_record_accounted_for(spark, tmp_path):
-    records = ["ok,1,", f"{'x' * 21},1,", "ok,ten,", "ok,12345678901,", "ok,9999999999.999999995,", "ok,1,2025-02-30 00:00:00"]
+    prices = ["1", "ten", "12345678901", "9999999999.999999995"]
+    records = [*(f"ok,{price}," for price in prices), f"{'x' * 21},1,", "ok,1,2025-02-30 00:00:00"]
     (tmp_path / "a.csv").write_text("\n".join(["trade_id,price,trade_timestamp", *records]))
     (tmp_path / "b.csv").write_text("trade_id,desk,\nok,7")
     scan = scan_files(spark, [str(tmp_path)])

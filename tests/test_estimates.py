@@ -75,7 +75,8 @@ def test_the_audit_sample_is_repeatable_and_even_over_time(spark, large_folder):
     drawn = Counter((row.month_start, row.severity) for row in sample)
     for row in sample:
         assert drawn[row.month_start, row.severity] == row.sample_size == min(25, row.stratum_size)
-    first_seen = dict(events.dropna(subset="event_occurred_at").groupBy("event_id").agg(F.min("event_occurred_at")).collect())
+    timed = events.dropna(subset="event_occurred_at")
+    first_seen = dict(timed.groupBy("event_id").agg(F.min("event_occurred_at")).collect())
     assert sum(row.weight for row in sample) == pytest.approx(len(first_seen))
     is_early = [first_seen[row.event_id].day <= 15 for row in sample if row.stratum_size > 100]
     assert 0.38 <= sum(is_early) / len(is_early) <= 0.62

@@ -22,7 +22,8 @@ MAY = date(2025, 5, 1)
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_clusters_explain_half_of_the_variance(spark, data_root, size):
     rows = queries.customer_clusters(spark, f"{data_root}/{size}").toPandas()
-    points = np.column_stack([rows.sell_share, np.log(rows.fills), np.log(rows.avg_trade_size), np.log1p(rows.instruments)])
+    logarithms = np.log([rows.fills, rows.avg_trade_size, rows.instruments + 1])
+    points = np.column_stack([rows.sell_share, *logarithms])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     ids, own = np.unique(rows.cluster_id, return_inverse=True)
     centres = np.array([points[own == index].mean(axis=0) for index in range(len(ids))])

@@ -69,7 +69,8 @@ def test_the_segment_is_chosen_before_rounding(spark):
 def test_a_customer_without_a_priced_trade_is_light_and_listed_first(spark):
     book = book_of(spark, users=[user(), user("U2")], trades=[trade(), trade(user_id="U2", price=None)])
     first = top_customers(book.customer_mart).first()
-    assert (first.list_position, first.user_id, first.total_notional, first.customer_segment) == (1, "U2", None, "light")
+    assert (first.list_position, first.user_id) == (1, "U2")
+    assert (first.total_notional, first.customer_segment) == (None, "light")
 
 
 def test_cash_flow_day_span_and_unknown_sides(spark):

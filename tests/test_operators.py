@@ -71,9 +71,8 @@ def test_as_of_join(spark, either_path):
         earlier = [(t, v) for k, t, v in states if None not in (k, t, time) and k == key and t <= time]
         return max(earlier)[1] if earlier else None
 
-    joined = as_of_join(
-        frame(spark, probes, "key string, time int"), frame(spark, states, "key string, time int, v int"), ["key"], "time"
-    )
+    schema = "key string, time int"
+    joined = as_of_join(frame(spark, probes, schema), frame(spark, states, f"{schema}, v int"), ["key"], "time")
     assert_same_rows(joined.collect(), [(key, time, state_at(key, time)) for key, time in probes])
 
 
@@ -168,7 +167,8 @@ def test_a_crowd_alone_proposes_no_pairs(spark):
 def test_crowds_that_meet_only_once_propose_no_pairs(spark):
     # The rows, columns and diagonals of a grid with a prime side: any two members share at most one line.
     side = 41
-    lines = [(x * side + y, slope * side + (y + slope * x) % side) for x, y, slope in product(range(side), range(side), range(6))]
+    cells = product(range(side), repeat=2)
+    lines = [(x * side + y, slope * side + (y + slope * x) % side) for x, y in cells for slope in range(6)]
     twin = [(-1, occasion) for member, occasion in lines if member == 0]
     listed = shared_occasions(frame(spark, lines + twin, "member int, occasion int"), 3, crowd_size=8)
     assert_same_rows(listed.collect(), [(-1, 0, occasion) for _, occasion in twin])
@@ -177,7 +177,8 @@ def test_crowds_that_meet_only_once_propose_no_pairs(spark):
 @pytest.mark.parametrize("block_size", [3, 128])
 def test_series_correlation(spark, block_size):
     rng = random.Random(6)
-    series = {f"s{n}": {step: rng.gauss(0, 1) for step in rng.sample(range(14), rng.randrange(2, 14))} for n in range(12)}
+    steps = {f"s{number}": rng.sample(range(14), rng.randrange(2, 14)) for number in range(12)}
+    series = {name: {step: rng.gauss(0, 1) for step in chosen} for name, chosen in steps.items()}
     series["flat"] = dict.fromkeys(range(13), 0.1) | {13: 1e9}
     expected = []
     for a, b in combinations(sorted(series), 2):

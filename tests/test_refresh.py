@@ -31,7 +31,8 @@ def test_what_each_outcome_leaves_in_the_warehouse(warehouse, sound_delivery, tm
     with_model = RefreshOptions(language_model=lambda prompt: Reply('{"anomaly_summary": "calm"}', "stub"))
     assert totals(sound_delivery, with_model) == ("summarized", 0, 4, 1, 1, 10)
     assert latest_insight(warehouse).first().anomaly_summary == "calm"
-    assert totals(write_delivery(tmp_path / "a", trades=[trade() | {"price": "?"}])) == ("load_failed", None, 4, 1, 1, 10)
+    unreadable = write_delivery(tmp_path / "a", trades=[trade() | {"price": "?"}])
+    assert totals(unreadable) == ("load_failed", None, 4, 1, 1, 10)
     assert totals(write_delivery(tmp_path / "b", trades=[trade("BUY", price="7")])) == ("gate_failed", 1, 3, 1, 0, 7)
     assert totals(write_delivery(tmp_path / "c")) == ("nothing_to_summarize", 0, 2, 0, 0, 0)
     assert warehouse.table("summary_customer_activity").first().total_notional == 10

@@ -75,7 +75,8 @@ def test_upserts_and_removals_match_a_dictionary(spark, tmp_path, base_rows):
     ballast = spark.range(base_rows).select(F.col("id").cast("string").alias("key"), F.lit(-1).alias("v"))
     table.replace(frame(spark, [("a", 1), ("a", 2), ("b", 3), (None, 4)], schema).union(ballast))
     expected = {"a": [1, 2], "b": [3], None: [4]}
-    for rows, removed in [({"a": [5]}, ["b"]), ({None: [6, 6], "c": [7]}, ["c"]), ({"d": [8]}, ["a"]), ({"a": [9]}, [])]:
+    changes = [({"a": [5]}, ["b"]), ({None: [6, 6], "c": [7]}, ["c"]), ({"d": [8]}, ["a"]), ({"a": [9]}, [])]
+    for rows, removed in changes:
         pairs = [(key, value) for key, values in rows.items() for value in values]
         table.upsert(frame(spark, pairs, schema), removed=frame(spark, zip(removed), "key string"))
         expected = {key: values for key, values in expected.items() if key not in removed} | rows

@@ -58,7 +58,8 @@ def replay(job: StreamingJob, landing: Path, **waves: list[list[dict]]) -> list:
 
 def test_volume_equals_the_batch_model(spark, book, tmp_path):
     job = VolumeStream(spark, str(tmp_path / "job"), book.instruments)
-    assert_same_rows(replay(job, tmp_path, raw_trades=shuffled_waves(book, "raw_trades")), book.trading_volume.collect())
+    streamed = replay(job, tmp_path, raw_trades=shuffled_waves(book, "raw_trades"))
+    assert_same_rows(streamed, book.trading_volume.collect())
 
 
 def test_segments_follow_the_unrounded_running_total(spark, tmp_path):
@@ -69,7 +70,8 @@ def test_segments_follow_the_unrounded_running_total(spark, tmp_path):
 
 
 def test_one_alert_is_raised_in_the_batch_where_a_customer_turns_critical(spark, tmp_path):
-    waves = [[event("high")] * 2, [event(" HIGH", time=None)], [event("high"), *[event("high", user_id="stranger")] * 3]]
+    of_a_stranger = [event("high", user_id="stranger")] * 3
+    waves = [[event("high")] * 2, [event(" HIGH", time=None)], [event("high"), *of_a_stranger]]
     job = RiskAlertStream(spark, str(tmp_path / "job"), book_of(spark).users)
     assert replay(job, tmp_path, raw_risk_events=waves) == [("U1", 4, 4, 0, 0, 0, "critical", 100, 1)]
     assert rows_of(job.alerts.read().select("user_id", "batch", "high_events")) == [("U1", 1, 3)]
@@ -78,13 +80,14 @@ def test_one_alert_is_raised_in_the_batch_where_a_customer_turns_critical(spark,
 def test_order_state_follows_the_order_of_receipt(spark, book, tmp_path):
     histories = defaultdict(list)
     for row in sorted(set(book.raw("trade_updates").collect()), key=lambda row: (row.received_at, row.update_id)):
-        histories[row.trade_id].append((row, row.status and row.status.strip(" ").lower()))
-    expected = [
-        (trade_id, last.update_id, last.received_at, last.user_id, last.quantity, last.price, status, rows[0][1], len(rows))
-        for trade_id, rows in histories.items()
-        for last, status in rows[-1:]
-        if trade_id is not None
-    ]
+        histories[row.trade_id].append(row)
+
+    def describe(updates):
+        last = updates[-1]
+        statuses = [row.status and row.status.strip(" ").lower() for row in (last, updates[0])]
+        return last.update_id, last.received_at, last.user_id, last.quantity, last.price, *statuses, len(updates)
+
+    expected = [(trade_id, *describe(updates)) for trade_id, updates in histories.items() if trade_id is not None]
     job = OrderStateStream(spark, str(tmp_path / "job"))
     assert_same_rows(replay(job, tmp_path, trade_updates=shuffled_waves(book, "trade_updates")), expected)
 
@@ -104,7 +107,8 @@ def test_settlements_match_whichever_side_comes_first(spark, book, tmp_path):
             for row in paid
             if row.trade_id == fill.trade_id and fill.traded_at <= row.transacted_at <= deadline
         ]
-        expected += [(fill.trade_id, fill.user_id, fill.traded_at, *rest) for rest in found or [(None, None, None, True)]]
+        outcomes = found or [(None, None, None, True)]
+        expected += [(fill.trade_id, fill.user_id, fill.traded_at, *outcome) for outcome in outcomes]
     waves = {name: shuffled_waves(book, name) for name in ("raw_trades", "raw_transactions")}
     assert_same_rows(replay(SettlementStream(spark, str(tmp_path / "job")), tmp_path, **waves), expected)
 
@@ -126,8 +130,8 @@ def test_the_settlement_deadline_is_inclusive_and_crosses_weeks(spark, tmp_path)
 def test_late_orders_extend_and_join_sessions(spark, book, tmp_path):
     sessions = []
     for order in book.trades.dropna(subset=["user_id", "traded_at"]).orderBy("user_id", "traded_at").collect():
-        previous = sessions[-1][-1] if sessions else None
-        if previous and previous.user_id == order.user_id and order.traded_at - previous.traded_at <= timedelta(minutes=30):
+        last = sessions[-1][-1] if sessions else None
+        if last and last.user_id == order.user_id and order.traded_at - last.traded_at <= timedelta(minutes=30):
             sessions[-1].append(order)
         else:
             sessions.append([order])
@@ -135,7 +139,8 @@ def test_late_orders_extend_and_join_sessions(spark, book, tmp_path):
     def describe(orders):
         fills = [order.notional_value or 0 for order in orders if order.status == "filled"]
         cancelled = sum(order.status == "cancelled" for order in orders)
-        return orders[0].user_id, orders[0].traded_at, orders[-1].traded_at, len(orders), len(fills), cancelled, sum(fills)
+        first, last = orders[0], orders[-1]
+        return first.user_id, first.traded_at, last.traded_at, len(orders), len(fills), cancelled, sum(fills)
 
     job = SessionStream(spark, str(tmp_path / "job"))
     assert_same_rows(replay(job, tmp_path, raw_trades=shuffled_waves(book, "raw_trades")), map(describe, sessions))

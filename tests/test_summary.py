@@ -93,7 +93,8 @@ def test_every_flagged_customer_reaches_the_final_insight(summary):
         return Reply(json.dumps({"risk_explanation": " ".join(flagged + merged)}), "echo", 10, None)
 
     record = generate_insights(summary, "2025-07-01", echo, page_size=2, merge_size=3).first()
-    assert (record.status, record.risk_explanation, record.anomaly_summary) == ("answered", " ".join(FLAGGED), ABSENT_TEXT)
+    assert record.status == "answered"
+    assert (record.risk_explanation, record.anomaly_summary) == (" ".join(FLAGGED), ABSENT_TEXT)
     assert (record.model, record.replies, record.prompt_tokens) == ("echo", 4 + 2 + 1, 70)
     assert generate_insights(emptied(summary, RISKS), "2025-07-01", echo).first().replies == 1
 
