@@ -13,7 +13,12 @@ _BASELINE_DAYS = 28
 
 
 def volume_forecast(
-    fills: DataFrame, start: date, days: int = 14, half_life_weeks: float = 8, pooling_fills: float = 100
+    fills: DataFrame,
+    start: date,
+    days: int = 14,
+    half_life_weeks: float = 8,
+    pooling_fills: float = 100,
+    additive: bool = False,
 ) -> DataFrame:
     """For the ``days`` from ``start``: the forecast, a flat four-week baseline, and the fills that did occur.
 
@@ -21,6 +26,9 @@ def volume_forecast(
     weights that halve every ``half_life_weeks``. An instrument's own weekday shares are blended with
     the market's as if ``pooling_fills`` of its fills had followed the market, which steadies thin
     instruments and lets busy ones, such as those that trade at weekends, differ.
+
+    Each forecast is a median, the best guess for its own row. Medians of thin instruments add up to
+    too little, so pass ``additive`` to get means that can be summed into a capacity figure.
     """
     dated = fills.select("instrument_id", F.to_date("traded_at").alias("day")).dropna()
     daily = materialize(dated.groupBy("instrument_id", "day").agg(F.count("*").alias("fills")))
@@ -43,12 +51,13 @@ def volume_forecast(
     ahead = fitted.withColumn("day", F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))))
     weekday, total = F.weekday("day"), F.col("weighted_fills")
     share = (F.col("by_weekday")[weekday] + pooling_fills * market_shares[weekday]) / (total + pooling_fills)
+    mean = total / F.col("weighted_weeks") * share
     return ahead.join(daily, ["instrument_id", "day"], "left").select(
         "instrument_id",
         F.col("day").alias("forecast_date"),
         zero_if_null("fills").alias("actual_fills"),
         "baseline_fills",
-        _poisson_median(total / F.col("weighted_weeks") * share).alias("predicted_fills"),
+        (mean if additive else _poisson_median(mean)).alias("predicted_fills"),
     )
 
 

@@ -15,6 +15,7 @@ Result = TypeVar("Result")
 TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,6 +29,7 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     local = {
         "spark.master": f"local[{local_cores}]",
         "spark.sql.shuffle.partitions": str(local_cores),
+        "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "2048",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -4,6 +4,8 @@ Nothing here raises on bad data. Each fault is reported as a value, so that the
 whether it costs the record, the file or the whole delivery.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +26,9 @@ def convert(scan: CsvScan, entity: Entity) -> DataFrame:
     beyond a length limit are cut.
     """
     bound = scan.bind(entity.columns)
-    typed = bound.withColumns({f"_typed_{field.name}": _typed(field) for field in entity.fields})
-    faults = {field.name: _fault(field, F.col(f"_typed_{field.name}")) for field in entity.fields}
-    entries = F.array(*(_entry(F.lit(name), fault, F.col(name)) for name, fault in faults.items()))
-    return typed.select(
-        *(name for name in bound.columns if name not in entity.columns),
-        *(F.col(f"_typed_{name}").alias(name) for name in entity.columns),
-        F.when(F.coalesce(*faults.values()).isNotNull(), entries).alias("faults"),
-    )
+    attempts, results = _conversion(entity)
+    carried = [name for name in bound.columns if name not in entity.columns]
+    return bound.select("*", *attempts).select(*carried, *results)
 
 
 def list_faults(scan: CsvScan, entity: Entity) -> DataFrame:
@@ -54,6 +51,16 @@ def split_records(scan: CsvScan, entity: Entity) -> tuple[DataFrame, DataFrame]:
     return judged.where(is_sound).drop("faults", "header_faults"), rejected.drop("header_faults", *entity.columns)
 
 
+@cache
+def _conversion(entity: Entity) -> tuple[list[Column], list[Column]]:
+    """Two projections: one that tries every conversion once, and one that names the results and the faults."""
+    attempts = [_typed(field).alias(f"_typed_{field.name}") for field in entity.fields]
+    faults = {field.name: _fault(field, F.col(f"_typed_{field.name}")) for field in entity.fields}
+    entries = F.array(*(_entry(F.lit(name), fault, F.col(name)) for name, fault in faults.items()))
+    values = [F.col(f"_typed_{name}").alias(name) for name in entity.columns]
+    return attempts, [*values, F.when(F.coalesce(*faults.values()).isNotNull(), entries).alias("faults")]
+
+
 def _typed(field: Field) -> Column:
     text = F.col(field.name)
     if field.type == "string":

@@ -64,11 +64,22 @@ class Manifest:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._seen = 0
 
     def version(self) -> int:
-        """The number of the current version, 0 before the first."""
-        names = visible_names(self._spark, self._folder)
-        return int(names[-1].removesuffix(".json")) if names else 0
+        """The number of the current version, 0 before the first.
+
+        Versions have no gaps, so the last is found by bisection rather than by listing a folder to
+        which a stream adds a file with every batch.
+        """
+        step = 1
+        while exists(self._spark, self._file(self._seen + step)):
+            self._seen += step
+            step *= 2
+        while step := step // 2:
+            if exists(self._spark, self._file(self._seen + step)):
+                self._seen += step
+        return self._seen
 
     def read(self) -> dict:
         """The current document, empty before the first version."""

@@ -32,6 +32,9 @@ class _ManifestTable:
     several tasks. Rows that already come roughly in date order do not need that shuffle.
     """
 
+    # How many appends or change sets may pile up before they are merged.
+    max_small_writes = 16
+
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, rebalance: bool = True):
         self.spark = spark
         self.path = path
@@ -50,7 +53,7 @@ class _ManifestTable:
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, which a retention policy may clear."""
         state = self._manifest.read()
-        current = {folder.split("/")[0] for folder in (*state.get("folders", []), *state.get("changes", []))}
+        current = set(map(_write_of, state.get("folders", []) + state.get("changes", [])))
         written = visible_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in written if name not in current]
 
@@ -103,15 +106,17 @@ class Table(_ManifestTable):
         self._commit(rows.schema, None, folders=kept + self._write(rows, self.partition_by))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add ``rows`` to the table."""
-        if not self.has_batch(batch):
-            earlier = self._manifest.read().get("folders", [])
-            self._commit(rows.schema, batch, folders=earlier + self._write(rows, self.partition_by))
-
-    def compact(self, partitions: Partitions | None = None) -> None:
-        """Rewrite the small files that many appends leave, in the whole table or in some partitions."""
-        rows = self.read(partitions)
-        self.replace(rows if self.partition_by else rows.hint("rebalance"), partitions)
+        """Add ``rows`` to the table. Once there are too many recent appends, they are rewritten as one."""
+        if self.has_batch(batch):
+            return
+        state = self._manifest.read()
+        written = self._write(rows, self.partition_by)
+        folders, recent = state.get("folders", []) + written, state.get("recent", []) + written
+        self._commit(rows.schema, batch, folders=folders, recent=recent)
+        if len(set(map(_write_of, recent))) > self.max_small_writes:
+            merged = self._scan(recent, rows.schema).drop("write")
+            settled = folders[: -len(recent)]
+            self._commit(rows.schema, None, folders=settled + self._write(merged, self.partition_by))
 
     def _lies_in(self, folder: str, partitions: Partitions) -> bool:
         return folder.endswith(tuple(f"/{self.partition_by}={value or _NULL_PARTITION}" for value in partitions))
@@ -121,22 +126,13 @@ class KeyedTable(_ManifestTable):
     """A table in which all rows of a ``key`` are replaced together, at a cost that follows the size of the change.
 
     An upsert only writes its own rows, as a change set that overrides the base rows when the table
-    is read. More than ``max_change_sets`` are folded into one, or into the base once they have grown
-    to a quarter of its size. Null is a key value like any other.
+    is read. Change sets that pile up are folded into one, or into the base once they have grown to
+    a quarter of its size. Null is a key value like any other.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        partition_by: str | None = None,
-        rebalance: bool = True,
-        max_change_sets: int = 8,
-    ):
-        super().__init__(spark, path, partition_by, rebalance)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], **layout):
+        super().__init__(spark, path, **layout)
         self.key = list(key)
-        self.max_change_sets = max_change_sets
 
     def read(self) -> DataFrame:
         """The current rows. Filters reach the base files, so a filter on ``partition_by`` prunes them."""
@@ -165,7 +161,7 @@ class KeyedTable(_ManifestTable):
             change = union_all([change, removed.select(*self.key, F.lit(True).alias("_removed"))])
         changes = state["changes"] + self._write(change, None)
         self._commit(schema, batch, folders=state["folders"], changes=changes)
-        if len(changes) > self.max_change_sets:
+        if len(changes) > self.max_small_writes:
             self._fold(state["folders"], changes, schema)
 
     def compact(self) -> None:
@@ -190,5 +186,9 @@ class KeyedTable(_ManifestTable):
         return changes.drop("write")
 
 
+def _write_of(folder: str) -> str:
+    return folder.split("/")[0]
+
+
 def _all_nullable(schema: StructType) -> StructType:
     return StructType([StructField(field.name, field.dataType) for field in schema])

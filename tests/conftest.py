@@ -15,6 +15,8 @@ from tests.odd_book import write_odd_book
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Hundreds of tiny jobs gain nothing from the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving shows up any expression that depends on the session's zone.

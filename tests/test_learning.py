@@ -103,6 +103,12 @@ def test_the_forecast_beats_the_flat_baseline(spark, large_folder):
     assert learned <= 0.92 * flat
 
 
+def test_additive_forecasts_sum_to_the_actual_total(spark, large_folder):
+    forecast = volume_forecast(Book.from_folder(spark, large_folder).fills, date(2025, 6, 17), additive=True)
+    predicted, actual = forecast.agg(F.sum("predicted_fills"), F.sum("actual_fills")).first()
+    assert predicted == pytest.approx(actual, rel=0.15)
+
+
 def test_the_forecast_learns_weekdays_and_ignores_later_fills(spark):
     start = date(2025, 6, 17)
     mondays = [trade(time=str(start - timedelta(days=1 + 7 * week))) for week in range(5)] * 14

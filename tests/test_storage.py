@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fillbook.accounts.cash import monthly_statements, write_statements
+from fillbook.sources.files import Manifest
 from fillbook.sources.scratch import materialize
 from fillbook.sources.tables import KeyedTable, Table
 from fillbook.sources.warehouse import Warehouse
@@ -58,20 +59,28 @@ def test_replacing_partitions_leaves_the_other_files_alone(spark, tmp_path):
     assert table.read([TUESDAY]).isEmpty()
 
 
-def test_a_numbered_batch_is_appended_once_even_after_compaction(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
-    for batch in (0, 1, 1, 0):
-        table.append(spark.range(2), batch)
-    table.compact()
-    table.append(spark.range(2), 1)
-    assert table.read().count() == 4
-    assert len(table.unused_folders()) == 2
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_a_numbered_batch_is_appended_once_even_after_appends_are_merged(spark, tmp_path, partition_by):
+    table = Table(spark, str(tmp_path), partition_by)
+    table.max_small_writes = 1
+    for batch in (0, 1, 1, 0, 2, 3, 3, 4):
+        table.append(frame(spark, [(MONDAY, batch), (None, batch)], "day date, v int"), batch)
+    assert rows_of(table.read()) == [(day, batch) for day in (MONDAY, None) for batch in range(5)]
+    assert len(table.unused_folders()) == 4
+
+
+def test_a_new_reader_finds_the_last_version_of_a_manifest(spark, tmp_path):
+    writer = Manifest(spark, str(tmp_path))
+    for number in range(1, 20):
+        writer.write({"number": number})
+        assert Manifest(spark, str(tmp_path)).read() == {"number": number}
 
 
 @pytest.mark.parametrize("base_rows", [0, 200_000], ids=["folded into the base", "folded into one change set"])
 def test_upserts_and_removals_match_a_dictionary(spark, tmp_path, base_rows):
     schema = "key string, v int"
-    table = KeyedTable(spark, str(tmp_path), key=["key"], max_change_sets=2)
+    table = KeyedTable(spark, str(tmp_path), key=["key"])
+    table.max_small_writes = 2
     ballast = spark.range(base_rows).select(F.col("id").cast("string").alias("key"), F.lit(-1).alias("v"))
     table.replace(frame(spark, [("a", 1), ("a", 2), ("b", 3), (None, 4)], schema).union(ballast))
     expected = {"a": [1, 2], "b": [3], None: [4]}
