@@ -2,7 +2,7 @@
 
 Spark caps decimals at 38 digits and, when a result type would be wider, silently gives up
 decimal places. Totals are already 38 digits wide, so a plain ``a - b`` or ``a * n`` on them
-rounds. The helpers here keep all 16 places of a notional.
+is inexact. The helpers here keep all 16 places of a notional.
 """
 
 from decimal import Decimal

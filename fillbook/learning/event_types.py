@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,19 +15,25 @@ from fillbook.functions.calendar import start_of
 _WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[\p{L}\p{M}]+"
 
 
-def train_type_model(examples: DataFrame, hashed_words: int = 1 << 14) -> PipelineModel:
-    """Fit a model that adds ``predicted_type`` and ``probability`` to rows with a ``description``.
+def commonest_types(examples: DataFrame, count: int = 256) -> list[str]:
+    """The types worth learning. The list of types is open, and a model holds a weight per type and word."""
+    ranked = examples.groupBy("event_type").count().orderBy(F.desc("count"), "event_type")
+    return [row.event_type for row in ranked.limit(count).collect()]
+
+
+def train_type_model(examples: DataFrame, types: list[str], hashed_words: int = 1 << 14) -> PipelineModel:
+    """Fit a model that adds one of ``types`` as ``predicted_type``, and ``probability``, to a ``description``.
 
     A word counts once per text, so a long note cannot drown its own first line in repeated filler.
     """
-    types = StringIndexer(inputCol="event_type", outputCol="label").fit(examples)
+    labeller = StringIndexerModel.from_labels(types, "event_type", "label", handleInvalid="skip")
     stages = [
         RegexTokenizer(inputCol="description", outputCol="words", pattern=_WORD, gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=hashed_words, binary=True),
         NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels),
+        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
     ]
-    return Pipeline(stages=stages).fit(types.transform(examples))
+    return Pipeline(stages=stages).fit(labeller.transform(examples))
 
 
 def event_type_from_description(events: DataFrame, train_before: date) -> DataFrame:
@@ -35,10 +41,11 @@ def event_type_from_description(events: DataFrame, train_before: date) -> DataFr
     described = events.where(F.col("description") != "")
     is_example = (F.col("event_occurred_at") < start_of(train_before)) & (F.col("event_type") != "")
     examples, others = described.where(is_example), described.where(~is_example.eqNullSafe(True))
-    if examples.isEmpty():
+    types = commonest_types(examples)
+    if not types:
         unknown = F.lit(None)
         judged = others.withColumns({"predicted_type": unknown.cast("string"), "confidence": unknown.cast("double")})
     else:
-        predicted = train_type_model(examples).transform(others)
+        predicted = train_type_model(examples, types).transform(others)
         judged = predicted.withColumn("confidence", F.array_max(vector_to_array("probability")))
     return judged.select("event_id", "event_occurred_at", "event_type", "predicted_type", "confidence")

@@ -22,8 +22,7 @@ from fillbook.summary.service import LanguageModel
 
 logger = logging.getLogger(__name__)
 
-# The steps in order, each with the outcome of a run that it ends by failing.
-STEPS = {"load": "load_failed", "build": "build_failed", "check": "gate_failed", "summarize": "nothing_to_summarize"}
+STEPS = ("load", "build", "check", "summarize")
 
 
 @dataclass(frozen=True)
@@ -46,7 +45,8 @@ class Run:
     """The journal of one run, kept in the warehouse folder so that it outlives the process.
 
     ``status`` is 'done', 'failed' or 'skipped' for each step that has ended, and ``notes`` says what
-    came of it. ``attempts`` lists, for each start of the run, the steps that it began.
+    came of it (for 'summarize', the document's folder). ``attempts`` lists, for each start of the
+    run, the steps that it began.
     """
 
     run_date: str
@@ -87,6 +87,10 @@ def _journal(warehouse: Warehouse) -> Manifest:
 class _Rejected(Exception):
     """A step found the data unfit. Trying again would not help."""
 
+    def __init__(self, outcome: str, reason: str):
+        super().__init__(reason)
+        self.outcome = outcome
+
 
 class _Refresh:
     """One start of a run. Each step returns a note, and can be repeated without doubling anything."""
@@ -111,7 +115,7 @@ class _Refresh:
                     self.run.status[step] = "done"
             self.run.outcome = "summarized"
         except _Rejected as rejection:
-            self.run.outcome, self.run.notes[step] = STEPS[step], str(rejection)
+            self.run.outcome, self.run.notes[step] = rejection.outcome, str(rejection)
             self.run.status = dict.fromkeys(STEPS, "skipped") | self.run.status | {step: "failed"}
             logger.error("The run of %s ended with %s: %s", self.run.run_date, self.run.outcome, rejection)
         self._save()
@@ -124,7 +128,7 @@ class _Refresh:
             return "copied from Parquet"
         report = load_delivery(self.warehouse, source)
         if report.failed:
-            raise _Rejected(f"faulty headers and records: {report.faulty}")
+            raise _Rejected("load_failed", f"faulty headers and records: {report.faulty}")
         return f"records: {report.records}"
 
     def build(self) -> str:
@@ -135,13 +139,13 @@ class _Refresh:
         verdict = run_gate(self.warehouse)
         self.run.failed_checks = len(verdict.failed)
         if not verdict.passed:
-            raise _Rejected("; ".join(verdict.failed))
+            raise _Rejected("gate_failed", "; ".join(verdict.failed))
         return "all checks passed"
 
     def summarize(self) -> str:
         summary = read_summary(self.warehouse)
         if not has_content(summary):
-            raise _Rejected("both marts are empty")
+            raise _Rejected("nothing_to_summarize", "both marts are empty")
         summary = store_summary(self.warehouse, summary)
         document = f"{self.warehouse.path}/context/{self.run.run_date}/{uuid4().hex}"
         write_context(summary, self.run.run_date, document)

@@ -103,16 +103,28 @@ class Warehouse:
         return unused
 
     def _register(self, table: StagedTable) -> None:
-        database = self.prefix + table.layer
-        name = f"{database}.{table.name}"
-        location = f"{self.path}/{table.folder}".replace("\\", "\\\\").replace("'", "\\'")
+        name = f"{self._database(table.layer)}.{table.name}"
+        location = _quoted(f"{self.path}/{table.folder}")
         if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         else:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location.rsplit('/', 2)[0]}'")
-            self.spark.sql(f"CREATE TABLE {name} ({table.schema}) USING parquet LOCATION '{location}'")
+            self.spark.sql(f"CREATE TABLE {name} ({table.schema}) USING parquet LOCATION {location}")
         self._catalog_names[table.name] = name
 
+    def _database(self, layer: str) -> str:
+        """The layer's database, created if absent. One that lies elsewhere is someone else's, and is refused."""
+        database, location = self.prefix + layer, f"{self.path}/{layer}"
+        if not self.spark.catalog.databaseExists(database):
+            self.spark.sql(f"CREATE DATABASE {database} LOCATION {_quoted(location)}")
+        elif (other := self.spark.catalog.getDatabase(database).locationUri) != location:
+            raise ValueError(f"the database {database} belongs to {other}; give this warehouse another prefix")
+        return database
+
+
+def _quoted(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
 
 def _new_folder(layer: str, name: str) -> str:
     return f"{layer}/{name}/{uuid4().hex}"

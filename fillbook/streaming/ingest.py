@@ -71,7 +71,7 @@ class CsvIngestStream(StreamingJob):
         return ledger.join(counts, "file", "left").fillna({"stored_rows": 0})
 
     def _ingest(self, entity: Entity, paths: list[str], batch: int) -> DataFrame:
-        """Judge an entity's files, append the rows of the sound ones, and return their ledger entries."""
+        """Validate an entity's files, append the rows of the sound ones, and return their ledger entries."""
         scan = scan_files(self.spark, paths)
         records = convert(scan, entity)
         findings = union_all(

@@ -100,7 +100,9 @@ class OrderStateStream(AggregatingJob):
 
     def transform(self, updates: DataFrame) -> DataFrame:
         sequence, state = ["received_at", "update_id"], ["user_id", "quantity", "price", "status"]
-        once = clean_trades(updates, *sequence).dropDuplicates(["update_id"])
+        # Streaming deduplication combines nothing before its shuffle, so copies first meet per input partition.
+        cleaned = clean_trades(updates, *sequence).withColumn("origin", F.spark_partition_id())
+        once = cleaned.dropDuplicates(["update_id", "origin"]).dropDuplicates(["update_id"])
         first, last = F.min(F.struct(*sequence, "status")), F.max(F.struct(*sequence, *state))
         return once.groupBy("trade_id").agg(
             *(last[name].alias(name) for name in ("update_id", "received_at", *state)),

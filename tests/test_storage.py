@@ -34,7 +34,7 @@ def test_warehouse_tables_are_replaced_together_or_not_at_all(spark, warehouse):
 
 def test_a_warehouse_is_found_again_from_its_folder(spark, tmp_path):
     path = str(tmp_path / "it's a warehouse")
-    Warehouse(spark, path, prefix="first_").store("marts", {"numbers": spark.range(3)})
+    Warehouse(spark, path, prefix="first_").store("marts", {"numbers": spark.range(3), "more": spark.range(4)})
     reopened = Warehouse(spark, path, prefix="second_")
     assert reopened.table("numbers").count() == 3
     assert not reopened.exists("other")
@@ -42,6 +42,13 @@ def test_a_warehouse_is_found_again_from_its_folder(spark, tmp_path):
         reopened.table("other")
 
 
+def test_two_warehouses_cannot_share_their_names(spark, warehouse, tmp_path):
+    warehouse.store("marts", {"numbers": spark.range(3)})
+    with pytest.raises(ValueError, match="another prefix"):
+        Warehouse(spark, str(tmp_path), warehouse.prefix).store("marts", {"numbers": spark.range(9)})
+    assert warehouse.table("numbers").count() == 3
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
