@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from fillbook.sources.scratch import materialize
 
 _WEEKDAYS = range(7)
 _BASELINE_DAYS = 28
+_MIN_TREND_WEEKS = 4
 
 
 def volume_forecast(
@@ -22,10 +24,10 @@ def volume_forecast(
 ) -> DataFrame:
     """For the ``days`` from ``start``: the forecast, a flat four-week baseline, and the fills that did occur.
 
-    The forecast is a level times a weekday share, both learned from the weeks before ``start`` with
-    weights that halve every ``half_life_weeks``. An instrument's own weekday shares are blended with
-    the market's as if ``pooling_fills`` of its fills had followed the market, which steadies thin
-    instruments and lets busy ones, such as those that trade at weekends, differ.
+    The forecast is the instrument's weekly level times the market's growth times a weekday share,
+    all learned from the weeks before ``start`` with weights that halve every ``half_life_weeks``. An
+    instrument's own weekday shares are blended with the market's as if ``pooling_fills`` of its fills
+    had followed the market, which steadies thin instruments and lets busy ones differ.
 
     Each forecast is a median, the best guess for its own row. Medians of thin instruments add up to
     too little, so pass ``additive`` to get means that can be summed into a capacity figure.
@@ -39,8 +41,10 @@ def volume_forecast(
     weighted = F.col("fills") * F.pow(F.lit(decay), week)
     by_weekday = F.array(*(sum_where(weighted, F.weekday("day") == weekday) for weekday in _WEEKDAYS))
     history = daily.where(age > 0)
-    (market,) = history.agg(by_weekday).first()
-    market_shares = F.lit([total / sum(market) for total in market] if any(market) else [0.0] * 7)
+    market = history.groupBy(week.alias("week")).agg(F.sum("fills").alias("fills"), by_weekday.alias("days")).collect()
+    weekday_totals = sum((np.array(row.days) for row in market), np.zeros(len(_WEEKDAYS)))
+    market_shares = F.lit((weekday_totals / (weekday_totals.sum() or 1)).tolist())
+    growth = _market_growth({row.week: row.fills for row in market}, decay, weeks_ahead=(1 + days / 7) / 2)
 
     fitted = history.groupBy("instrument_id").agg(
         by_weekday.alias("by_weekday"),
@@ -51,7 +55,7 @@ def volume_forecast(
     ahead = fitted.withColumn("day", F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))))
     weekday, total = F.weekday("day"), F.col("weighted_fills")
     share = (F.col("by_weekday")[weekday] + pooling_fills * market_shares[weekday]) / (total + pooling_fills)
-    mean = total / F.col("weighted_weeks") * share
+    mean = total / F.col("weighted_weeks") * growth * share
     return ahead.join(daily, ["instrument_id", "day"], "left").select(
         "instrument_id",
         F.col("day").alias("forecast_date"),
@@ -61,6 +65,20 @@ def volume_forecast(
     )
 
 
+def _market_growth(fills_by_week: dict[int, int], decay: float, weeks_ahead: float) -> float:
+    """A weighted trend line through the weekly totals, carried ``weeks_ahead``, over their weighted mean.
+
+    Weeks count back from 0, and the oldest is left out as it may be incomplete. The result is held
+    between a half and double, so that a short or erratic history cannot run away with the forecast.
+    """
+    ages = np.arange(max(fills_by_week, default=0))
+    totals, weights = np.array([fills_by_week.get(age, 0) for age in ages]), decay**ages
+    if len(ages) < _MIN_TREND_WEEKS or not totals @ weights:
+        return 1.0
+    trend = np.polyval(np.polyfit(ages, totals, deg=1, w=np.sqrt(weights)), -weeks_ahead)
+    return float(np.clip(trend / np.average(totals, weights=weights), 0.5, 2))
+
+
 def _poisson_median(mean: Column) -> Column:
     """The count that is as often exceeded as not, which makes the absolute error least."""
     return F.when(mean > 0.5, F.floor(mean + 1 / 3 - 0.02 / mean)).otherwise(0).cast("double")

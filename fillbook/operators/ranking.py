@@ -30,8 +30,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column], position: str) -> Data
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int, position: str) -> DataFrame:
     """The first ``count`` rows in ``order``, numbered from 1. Each task hands on only its own best."""
-    number = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return rows.orderBy(*order).limit(count).select(number.alias(position), "*")
+    best = rows.orderBy(*order).limit(count)
+    # Only ``count`` rows are left. In one partition, the generated ids are their row numbers.
+    in_order = best.coalesce(1).sortWithinPartitions(*order)
+    return in_order.select((F.monotonically_increasing_id() + 1).alias(position), "*")
 
 
 def top_rows_per_group(

@@ -4,10 +4,9 @@ import os
 
 import pytest
 
-from fillbook.operators.running import HOT_KEY_ROWS_SETTING
 from fillbook.session import build_session
 from fillbook.sources.warehouse import Warehouse
-from tests.builders import configured
+from tests.builders import AS_IF_LARGE, configured
 from tests.odd_book import write_odd_book
 
 
@@ -56,11 +55,5 @@ def warehouse(spark) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small data take the paths of large data: hot keys are sliced, nothing is coalesced or broadcast."""
-    settings = {
-        HOT_KEY_ROWS_SETTING: "3",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with configured(spark, settings):
+    with configured(spark, AS_IF_LARGE):
         yield

@@ -1,5 +1,6 @@
 """Every query that SQL can state returns what DuckDB computes, on realistic data and on odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,17 +8,30 @@ import pytest
 import fillbook
 from fillbook.cli import named_queries
 from fillbook.crosscheck import expected_sql
+from tests.builders import AS_IF_LARGE, configured
 from tests.comparison import assert_matches_sql
 
 QUERIES = named_queries()
 STATED = sorted(QUERIES.keys() & {path.stem for path in Path(fillbook.__file__).parent.rglob("*.sql")})
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_realistic_data(spark, sample_folder, name):
-    assert_matches_sql(QUERIES[name](spark, sample_folder), expected_sql(name), sample_folder)
+@pytest.fixture(
+    scope="module", params=[("sample_folder", {}), ("odd_folder", AS_IF_LARGE)], ids=["realistic", "odd, as if large"]
+)
+def comparisons(request, spark):
+    """The pending comparison of each selected query. Small jobs mostly wait, so several run at once."""
+    folder_fixture, settings = request.param
+    folder = request.getfixturevalue(folder_fixture)
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), expected_sql(name), folder)
+
+    with configured(spark, settings), ThreadPoolExecutor(max_workers=5) as pool:
+        yield {name: pool.submit(compare, name) for name in sorted(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_odd_rows_on_the_paths_of_large_data(spark, odd_folder, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, odd_folder), expected_sql(name), odd_folder)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
