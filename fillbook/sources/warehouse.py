@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from threading import Lock
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,7 +117,7 @@ class Warehouse:
         database, location = self.prefix + layer, f"{self.path}/{layer}"
         if not self.spark.catalog.databaseExists(database):
             self.spark.sql(f"CREATE DATABASE {database} LOCATION {_quoted(location)}")
-        elif (other := self.spark.catalog.getDatabase(database).locationUri) != location:
+        elif (other := unquote(self.spark.catalog.getDatabase(database).locationUri)) != location:
             raise ValueError(f"the database {database} belongs to {other}; give this warehouse another prefix")
         return database
 

@@ -6,6 +6,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fillbook.session import configured
+
 
 class StreamingJob(ABC):
     """A stream that keeps tables under ``folder`` current, and resumes from there after a stop.
@@ -32,15 +34,20 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The current result, read from the job's tables."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at the interval ``every``, such as '1 minute', or else work off what has arrived and stop."""
+    def start(self, *streams: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Run a batch at the interval ``every``, such as '1 minute', or else work off what has arrived and stop.
+
+        ``partitions`` overrides the session's shuffle partitions for this stream. Spark fixes the number
+        of state stores to it at the first start, and commits every one of them in every batch.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._on_batch).start()
+        with configured(self.spark, {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._on_batch).start()
 
-    def catch_up(self, *streams: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame, partitions: int | None = None) -> None:
         """Work off what has arrived, and return when it is stored."""
-        self.start(*streams).awaitTermination()
+        self.start(*streams, partitions=partitions).awaitTermination()
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
         self.store(rows, batch)

@@ -2,7 +2,6 @@
 
 import csv
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from itertools import count
@@ -120,19 +119,3 @@ def write_delivery(folder: Path, **entities: list[dict]) -> str:
             writer.writeheader()
             writer.writerows(rows[entity.name])
     return str(folder)
-
-
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

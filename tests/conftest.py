@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from fillbook.session import build_session
+from fillbook.session import build_session, configured
 from fillbook.sources.warehouse import Warehouse
-from tests.builders import AS_IF_LARGE, configured
+from tests.builders import AS_IF_LARGE
 from tests.odd_book import write_odd_book
 
 

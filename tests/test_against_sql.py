@@ -8,7 +8,8 @@ import pytest
 import fillbook
 from fillbook.cli import named_queries
 from fillbook.crosscheck import expected_sql
-from tests.builders import AS_IF_LARGE, configured
+from fillbook.session import configured
+from tests.builders import AS_IF_LARGE
 from tests.comparison import assert_matches_sql
 
 QUERIES = named_queries()

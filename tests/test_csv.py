@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from fillbook.schemas import ENTITIES, TRADES, TRANSACTIONS
+from fillbook.session import configured
 from fillbook.sources.csv_files import WHOLE_FILE_BYTES, scan_files
 from fillbook.sources.csv_types import convert, list_faults, split_records
 from fillbook.sources.delivery import (
@@ -20,7 +21,7 @@ from fillbook.sources.delivery import (
     load_receipt,
 )
 from fillbook.sources.parquet import read_input
-from tests.builders import at, configured, trade, transaction, write_delivery
+from tests.builders import at, trade, transaction, write_delivery
 from tests.comparison import assert_same_rows, rows_of
 
 ON_ONE_LINE = ["plain", " padded ", "a,b", 'say "hi"', '"', "back\\", '\\"', "NULL", "#1", "日本😀", "\t", " ", ""]
@@ -59,6 +60,16 @@ def test_a_large_file_is_read_in_many_splits(spark, tmp_path, as_if_large, text)
         assert_same_rows(records.drop("file").collect(), rows)
 
 
+def test_a_stray_quote_never_swallows_records_silently(spark, tmp_path):
+    long_field = "x" * 50_000
+    (tmp_path / "sound.csv").write_text(f'a,b\n"{long_field}","{long_field}\nmore"\n')
+    (tmp_path / "stray.csv").write_text('a,b\n1,5" disk\n2,cable\n3,8" disk\n')
+    assert scan_files(spark, [str(tmp_path)]).bind(["a"]).count() == 4
+    assert len(scan_files(spark, [str(tmp_path / "sound.csv")], whole_file_bytes=0).bind(["a"]).collect()) == 1
+    with pytest.raises(Exception, match="quote outside a quoted field"):
+        scan_files(spark, [str(tmp_path)], whole_file_bytes=0).bind(["a"]).collect()
+
+
 def test_byte_order_marks_and_compression(spark, tmp_path):
     (tmp_path / "marked.csv").write_bytes("﻿a,b\n1,2\n".encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"b,a\n4,3\n"))

@@ -16,7 +16,8 @@ from fillbook.operators.median import exact_median
 from fillbook.operators.overlap import shared_occasions
 from fillbook.operators.ranking import number_rows
 from fillbook.operators.running import as_of_join, with_running
-from tests.builders import configured, frame
+from fillbook.session import configured
+from tests.builders import frame
 from tests.comparison import assert_same_rows
 
 KEYS = ["hot"] * 4 + ["a", "b", "c", "d", "e", "f", None]

@@ -6,7 +6,7 @@ import pytest
 
 from fillbook.cli import named_queries
 from fillbook.models.book import Book
-from tests.builders import configured
+from fillbook.session import configured
 
 
 def plan_of(frame) -> str:

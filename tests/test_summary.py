@@ -8,13 +8,14 @@ from urllib import error, request
 
 import pytest
 
+from fillbook.session import configured
 from fillbook.sources.warehouse import Warehouse
 from fillbook.summary.bundle import CUSTOMERS, INSTRUMENTS, RISKS, SECTIONS, list_lengths, read_summary, store_summary
 from fillbook.summary.context import NothingToSummarize, render_entries, write_context
 from fillbook.summary.insights import generate_insights, insight_log, latest_insight
 from fillbook.summary.replies import ABSENT_TEXT, INSIGHT_KEYS, fact_check, parse_insights
 from fillbook.summary.service import ChatService, Reply
-from tests.builders import book_of, configured, event, table, trade, user
+from tests.builders import book_of, event, table, trade, user
 
 AWKWARD_NAME = 'Zoë "Z" O\'Neil\\\n😀'
 FLAGGED = [f"U{number}" for number in range(1, 8)]
