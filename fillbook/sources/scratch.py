@@ -16,14 +16,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
+    """The configured folder. Only a session that runs on a single machine may do without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fillbook-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 @cache
