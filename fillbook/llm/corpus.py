@@ -74,6 +74,11 @@ def attach(docs: DataFrame, table: DataFrame, entries: int, keys: str | Sequence
     return lookup(docs, F.broadcast(table) if entries <= most else table, keys, how)
 
 
+def parts_needed(rows: DataFrame, group: str, weight: Column, limit: int) -> DataFrame:
+    """Each ``group`` with the number of ``parts`` that keeps the ``weight`` of a part near or below ``limit``."""
+    return rows.groupBy(group).agg(F.ceil(F.sum(weight) / limit).alias("parts"))
+
+
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose :func:`row_key` is not in ``unwanted``."""
     keys, count = store(unwanted.select("row_key").distinct())

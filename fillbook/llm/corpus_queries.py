@@ -5,16 +5,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillbook.llm.corpus import read_table
+from fillbook.llm.corpus import in_fold, read_table
+from fillbook.llm.decontamination import find_contamination
 from fillbook.llm.html_text import extract_main_text
+from fillbook.llm.jaccard_join import near_duplicate_groups
+from fillbook.llm.lm_scoring import score_documents
 from fillbook.llm.mixing import mix_sources
 from fillbook.llm.quality_rules import judge_documents
 from fillbook.llm.sharding import Layout, document_size, reshard
+from fillbook.llm.substring_dedup import remove_repeats
 from fillbook.llm.token_counts import count_tokens
+from fillbook.llm.toxicity import score_toxicity
 from fillbook.sources.scratch import scratch_path
 
 CONTEXT_TOKENS = 512
 SHARDS = 40
+TOXIC_SCORE = 0.3
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
@@ -23,6 +29,19 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document contains an item of the benchmark, and which."""
+    return find_contamination(_documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned without the labels of a held-out quarter."""
+    held_out = in_fold(4, 2)
+    scores = score_toxicity(_documents(spark, folder), read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each document after its files are resharded into 40 shards of nearly equal bytes."""
     resharded = reshard(Layout.of(_documents(spark, folder)), SHARDS, scratch_path(spark, "shards"))
@@ -49,6 +68,23 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(_documents(spark, folder))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document, where documents link if three quarters of their five-word shingles agree."""
+    return near_duplicate_groups(_documents(spark, folder))
+
+
+def language_model_scores(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """The log10 probability of each document under models of four fifths of the corpus."""
+    vocabulary = _tokenizer_file(tokenizer_folder, "byte_bpe_multi_50k.tiktoken")
+    return score_documents(_documents(spark, folder), in_fold(5, 1), vocabulary)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses as passages of 50 words seen earlier, and a digest of the rest."""
+    cleaned = remove_repeats(_documents(spark, folder))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     pages = extract_main_text(read_table(spark, folder, "pages"))

@@ -4,6 +4,7 @@ import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -101,6 +102,21 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], counts) + np.arange(bounds[-1])
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order. For hashes, sorting is several times faster than ``np.unique``."""
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered
+
+
+def ranked(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes in order, and the place of each given hash among them."""
+    codes, unordered = pd.factorize(hashes)
+    order = np.argsort(unordered)
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return unordered[order], places[codes]
+
+
 def joined_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[pa.Buffer, np.ndarray]:
     """The bytes of all values in one buffer, and the bounds of each value in it."""
     values = values.cast(pa.large_binary())
