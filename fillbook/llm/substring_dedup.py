@@ -147,7 +147,7 @@ def _symbols(numbers: pa.Array, words: Words) -> np.ndarray:
 
 
 def _earliest(prints: np.ndarray, ids: np.ndarray, sections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The entry of least id for each fingerprint, and the routes that lead the later sections to those entries."""
+    """For each fingerprint, an entry per section of its least id; and routes from the other ids' sections there."""
     codes, kinds = pd.factorize(prints)
     least, firsts = np.full(len(kinds), np.iinfo(np.int64).max), np.empty(len(kinds), np.int64)
     np.minimum.at(least, codes, ids)
@@ -158,7 +158,10 @@ def _earliest(prints: np.ndarray, ids: np.ndarray, sections: np.ndarray) -> tupl
     leaders = np.maximum.accumulate(np.arange(len(ids)) * is_new)
     pairs = distinct(leaders[~is_first] << 32 | leaders[firsts[codes[~is_first]]])
     reader, source = pairs >> 32, pairs & 0xFFFFFFFF
-    return firsts, np.column_stack([ids[reader], sections[reader], ids[source], sections[source]])
+    routes = np.column_stack([ids[reader], sections[reader], ids[source], sections[source]])
+    further = np.flatnonzero(is_first & (sections != sections[firsts][codes]))
+    _, once = np.unique(codes[further] << 32 | sections[further], return_index=True)
+    return np.concatenate([firsts, further[once]]), routes
 
 
 def _route_bucket(bucket: pa.Table) -> pa.Table:
