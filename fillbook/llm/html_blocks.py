@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -48,6 +49,13 @@ class Element:
     hidden: bool = False
     parent: "Element | None" = None
 
+    def lineage(self) -> Iterator["Element"]:
+        """This element and the block elements around it, from the inside out."""
+        element = self
+        while element is not None:
+            yield element
+            element = element.parent
+
 
 @dataclass(slots=True)
 class Block:

@@ -12,7 +12,7 @@ Paths that the markup itself declares to be page furniture score nothing.
 """
 
 import re
-from collections.abc import Iterator
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -24,24 +24,24 @@ from fillbook.llm.html_blocks import HEADINGS, Block, Element, read_page
 # Tags, and words in a class, id or role, by which pages mark what is not their article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs complementary consent "
-    "contentinfo cookie cookies copyright dialog foot footer gdpr login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo search share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget widgets".split()
-)
-# Words that mark other people's or other pages' text, which may well be laid out like an article.
-_FOREIGN_WORDS = frozenset(
-    "comment commentlist comments discussion disqus recommended related replies reply respond responses teaser".split()
+    "ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment commentlist "
+    "comments complementary consent contentinfo cookie cookies copyright dialog discussion foot footer gdpr login "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
+    "replies reply respond responses search share sharing side sidebar signup social sponsor sponsored subscribe "
+    "teaser toolbar topbar widget widgets".split()
 )
 _PUNCTUATION = ".,;:!?。，、；：！？،؟।"
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+\b")
+_LAYOUT_TAGS = frozenset("article body div form main section td".split())
+_STRUCTURE_TAGS = frozenset("blockquote dl figure ol pre table ul".split())
 
-# Prose in the headline's own container counts this many times.
-_HEADLINE_BONUS = 3.0
-# The part of a score that is passed on for each step out of the container where it was earned.
+# Text counts this many times if it lies in the story, and again if it lies in <article> or <main>.
+_BONUS = 3.0
+# The part of a score that is passed on for a step out of a layout element.
 _DECAY = 0.25
 _MAX_LINK_SHARE = 0.6
+_MIN_LEAD_CHARS = 80
 
 
 @dataclass(eq=False, slots=True)
@@ -50,34 +50,35 @@ class _Path:
 
     parent: "_Path | None"
     tag: str
-    is_furniture: bool
-    in_article: bool
+    has_class: bool = False
+    in_story: bool = False
+    in_article: bool = False
     nodes: int = 0
     chars: int = 0
     link_chars: int = 0
     punctuation: int = 0
-    containers: set = field(default_factory=set)
+    elements: set = field(default_factory=set)
 
     def add(self, block: Block) -> None:
         self.nodes += 1
         self.chars += len(block.text)
         self.link_chars += block.link_chars
         self.punctuation += sum(map(block.text.count, _PUNCTUATION))
-        self.containers.add(block.element.parent)
+        self.elements.add(block.element)
 
-    def may_be_content(self) -> bool:
-        is_link_list = self.link_chars > _MAX_LINK_SHARE * self.chars and self.tag != "h1"
-        return self.nodes > 0 and not self.is_furniture and not is_link_list
+    def has_prose(self) -> bool:
+        is_linked_title = self.tag in HEADINGS and self.in_article and self.nodes == 1
+        return is_linked_title or self.link_chars < _MAX_LINK_SHARE * self.chars
 
     def fused_score(self) -> float:
         """The geometric mean of length and of punctuation, each in total, per node and per container."""
         evidence = ((self.chars - self.link_chars + 1) * (self.punctuation + 1)) ** 0.5
-        return evidence / (self.nodes * len(self.containers)) ** (1 / 3)
+        containers = len({element.parent for element in self.elements})
+        return evidence / (self.nodes * containers) ** (1 / 3) * _BONUS ** (self.in_story + self.in_article)
 
     def container(self) -> "_Path":
-        """The path that this one's text vouches for. Bare text in a layout element vouches for that element alone."""
-        is_layout = self.tag in ("article", "main", "section", "td") or (self.tag == "div" and self.nodes == 1)
-        return self if is_layout or self.parent is None else self.parent
+        """The path that this one's text vouches for. Bare text in a single layout element vouches for that alone."""
+        return self if self.tag in _LAYOUT_TAGS and len(self.elements) == 1 else self.parent
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -99,99 +100,119 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The main text of one page."""
     elements, blocks = read_page(html)
-    path_of = _paths(elements, blocks)
+    furniture = _furniture(elements, blocks)
+    blocks = [block for block in blocks if block.element not in furniture]
+    path_of = _paths(elements, _story(blocks))
     for block in blocks:
         path_of[block.element].add(block)
-    candidates = [block for block in blocks if path_of[block.element].may_be_content()]
-    if not candidates:
-        return ""
-    paths = list(dict.fromkeys(path_of.values()))
-    headline = next((path_of[block.element] for block in reversed(candidates) if block.element.tag == "h1"), None)
-    scores = _scores(paths, headline)
-    smoothed, best = _smooth(paths, scores), max(scores.values())
-    chosen = [smoothed[path_of[block.element]] >= threshold * best for block in candidates]
-    # A heading has too little text to score, so it is kept with the content that it introduces.
-    first = chosen.index(True)
-    titles = [at for at in range(first) if path_of[candidates[at].element] is headline]
-    for at in titles[-1:] or [at for at in range(first)[-1:] if candidates[at].element.tag in HEADINGS]:
-        chosen[at] = candidates[at].link_chars == 0 or path_of[candidates[at].element].in_article
-    return "\n\n".join(block.text for block, keep in zip(candidates, chosen) if keep)
-
-
-def _paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _Path]:
-    """The path of each element. A step is a tag with its first class, which tells a layout's many divs apart."""
-    wrappers = _wrappers(elements, blocks)
-    path_of, known = {elements[0]: _Path(None, "body", False, False)}, {}
+    support = _smoothed_scores(list(dict.fromkeys(path_of.values())))
+    least, content, has_begun = threshold * max(support.values()), [], False
+    for block in blocks:
+        path = path_of[block.element]
+        # Headline and lead have too little text to score, so they are kept for introducing the story.
+        introduces = not has_begun and path.in_story and (path.tag in HEADINGS or len(block.text) >= _MIN_LEAD_CHARS)
+        if path.has_prose() and (support[path] >= least or introduces):
+            content.append(block.text)
+            has_begun |= support[path] >= least and path.tag not in HEADINGS
+    return "\n\n".join(content)
+
+
+def _paths(elements: list[Element], story: Element | None) -> dict[Element, _Path]:
+    """The path of each element. A step is a tag with its first class; the story is told apart from its like."""
+    path_of, known = {elements[0]: _Path(None, "body")}, {}
     for element in elements[1:]:
         parent = path_of[element.parent]
-        is_furniture = parent.is_furniture or (element not in wrappers and _is_furniture(element, parent.in_article))
         kind = _SERIAL_NUMBER.sub("", element.classes).split()[:1] if element.classes and element.tag != "p" else ()
-        step = (parent, element.tag, is_furniture, *kind)
+        step = (parent, element.tag, element is story, *kind)
         if step not in known:
             in_article = parent.in_article or element.tag in ("article", "main")
-            known[step] = _Path(parent, element.tag, is_furniture, in_article)
+            known[step] = _Path(parent, element.tag, bool(kind), parent.in_story or element is story, in_article)
         path_of[element] = known[step]
     return path_of
 
 
-def _name_words(element: Element) -> set[str]:
-    return {word.lower() for word in _NAME_WORD.findall(element.names)}
-
+def _smoothed_scores(paths: list[_Path]) -> dict[_Path, float]:
+    """Each path's best support. A score holds throughout its container, and fades with each step out of the layout.
 
-def _is_furniture(element: Element, in_article: bool) -> bool:
-    words = _name_words(element) if element.names else set()
-    if element.tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or words & _FOREIGN_WORDS:
-        return True
-    heads_article = in_article or not words.isdisjoint(("article", "entry", "post", "story"))
-    return (element.tag == "header" or "header" in words) and not heads_article
+    A named box of plain text within the container, which is how inserts look, must partly support itself.
+    """
+    support, structured = dict.fromkeys(paths, 0.0), set()
+    for path in filter(_Path.has_prose, paths):
+        support[path.container()] = max(support[path.container()], path.fused_score())
+    for path in reversed(paths[1:]):
+        is_region = path.tag in _LAYOUT_TAGS and path.tag != "section" and path.parent.tag != "article"
+        leaves = is_region or path.in_story != path.parent.in_story or path.parent.tag == "body"
+        support[path.parent] = max(support[path.parent], support[path] * (_DECAY if leaves else 1))
+        if path.tag in _STRUCTURE_TAGS:
+            structured.add(path.parent)
+    for path in paths[1:]:
+        own, around = support[path], support[path.parent]
+        is_box = path.tag == "div" and path.has_class and path not in structured
+        support[path] = max(own, (own * around) ** 0.5 if is_box else around)
+    return support
 
 
-def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """Elements that only sound like furniture, such as ``<div class="has-sidebar">`` or a form around the whole page.
+def _story(blocks: list[Block]) -> Element | None:
+    """The innermost element around the likeliest headline and the prose that it introduces.
 
-    They give themselves away by holding ``<main>``, or a headline and most of the text.
+    That is the most prose in one container, counted double under an ``<h2>`` and fourfold under an ``<h1>``.
+    """
+    prose = Counter()
+    for block in blocks:
+        prose[_holder(block)] += len(block.text) - block.link_chars
+    least, heading, stories = max(prose.values(), default=0) / _BONUS**2, None, []
+    for block in blocks:
+        if block.element.tag in HEADINGS:
+            is_subtitle = heading is not None and heading.tag < block.element.tag and heading.parent is _holder(block)
+            heading = heading if is_subtitle else block.element
+        elif prose[_holder(block)] >= least and (heading or not stories):
+            weight = {"h1": 4, "h2": 2}.get(heading and heading.tag, 1)
+            stories.append((weight * prose[_holder(block)], heading or _holder(block), _holder(block)))
+            heading = None
+    if not stories:
+        return None
+    _, heading, holder = max(stories, key=lambda story: story[0])
+    around_heading = set(heading.lineage())
+    common = next(element for element in holder.lineage() if element in around_heading)
+    return common if common.parent else holder
+
+
+def _holder(block: Block) -> Element:
+    return block.element if block.element.tag in _LAYOUT_TAGS else block.element.parent
+
+
+def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The elements that the markup sets apart from the article, lists of links, and all that lies in either.
+
+    Some only sound like furniture, such as ``<div class="has-sidebar">`` or a form around the whole page. They give
+    themselves away by holding ``<main>``, or an ``<h1>`` and most of the text.
     """
-    chars = dict.fromkeys(elements, 0)
+    chars, link_chars, holding = Counter(), Counter(), {"main": set(), "h1": set()}
     for block in blocks:
-        chars[block.element] += len(block.text) - block.link_chars
-    with_main, with_headline = set(), set()
+        chars[block.element] += len(block.text)
+        link_chars[block.element] += block.link_chars
     for element in reversed(elements[1:]):
         chars[element.parent] += chars[element]
-        for tag, holders in (("main", with_main), ("h1", with_headline)):
+        link_chars[element.parent] += link_chars[element]
+        for tag, holders in holding.items():
             if element.tag == tag or element in holders:
                 holders.update((element, element.parent))
-    layouts = (element for element in with_headline if element.tag in ("article", "div", "form", "section"))
-    return with_main | {element for element in layouts if 2 * chars[element] > chars[elements[0]]}
-
-
-def _scores(paths: list[_Path], headline: _Path | None) -> dict[_Path, float]:
-    """Fused scores, raised within the innermost element that holds both the headline and some prose."""
-    scores = {path: path.fused_score() for path in paths if path.may_be_content()}
-    prose = {path: score for path, score in scores.items() if path.tag not in HEADINGS}
-    least = max(prose.values(), default=0) / _HEADLINE_BONUS**2
-    with_prose = {path for path, score in prose.items() if score >= least}
-    for path in reversed(paths):
-        if path in with_prose:
-            with_prose.add(path.parent)
-    story = headline
-    while story is not None and story not in with_prose and story.tag != "article":
-        story = story.parent
-    inside = {story}
-    for path in paths[1:]:
-        if path.parent in inside:
-            inside.add(path)
-    return {path: score * _HEADLINE_BONUS ** ((path in inside) + path.in_article) for path, score in scores.items()}
 
-
-def _smooth(paths: list[_Path], scores: dict[_Path, float]) -> dict[_Path, float]:
-    """Each path's best support: a score holds throughout its container and fades with each step out of it."""
-    support = dict.fromkeys(paths, 0.0)
-    for path, score in scores.items():
-        support[path.container()] = max(support[path.container()], score)
-    for path in reversed(paths[1:]):
-        is_part = path.tag not in ("article", "div", "main", "td", "form") and path.parent.parent is not None
-        decay = 1.0 if is_part or path.parent.tag == "article" else _DECAY
-        support[path.parent] = max(support[path.parent], decay * support[path])
-    for path in paths[1:]:
-        support[path] = max(support[path], support[path.parent])
-    return support
+    furniture, in_article = set(), set()
+    for element in elements[1:]:
+        if element.tag in ("article", "main") or element.parent in in_article:
+            in_article.add(element)
+        holds_story = element in holding["h1"] and element.tag in _LAYOUT_TAGS and 2 * chars[element] > chars[elements[0]]
+        is_marked = not (holds_story or element in holding["main"]) and _is_marked(element, element in in_article)
+        is_link_list = element.tag in ("ul", "ol") and link_chars[element] > _MAX_LINK_SHARE * chars[element]
+        if is_marked or is_link_list or element.parent in furniture:
+            furniture.add(element)
+    return furniture
+
+
+def _is_marked(element: Element, in_article: bool) -> bool:
+    words = {word.lower() for word in _NAME_WORD.findall(element.names)} if element.names else set()
+    if element.tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS):
+        return True
+    heads_article = in_article or not words.isdisjoint(("article", "entry", "post", "story"))
+    return (element.tag == "header" or "header" in words) and not heads_article
