@@ -92,8 +92,9 @@ class AttentionModel:
         }
         self._bounds = bounds_of([np.prod(dimensions) for dimensions in self._shapes.values()])
         self.weights = np.random.default_rng(seed).normal(0, 0.1, self._bounds[-1]).astype(np.float32)
-        self.parts(self.weights)["output"][:] = 0
-        self.parts(self.weights)["bias"][:] = np.log(class_counts / class_counts.mean())
+        parts = self.parts(self.weights)
+        parts["value"][:], parts["output"][:] = np.eye(shape.width), 0
+        parts["bias"][:] = np.log(class_counts / class_counts.mean())
 
     def parts(self, weights: np.ndarray) -> dict[str, np.ndarray]:
         """The parameters, by name, as views of ``weights``."""
@@ -138,23 +139,24 @@ class _Pass:
         self._query, self._key, self._value = (
             (self._inputs @ parts[name]).reshape(self._cube) for name in ("query", "key", "value")
         )
+        self._query *= width**-0.5
         self._attention = _exponentiate(self._query @ _transposed(self._key))
         self._attention *= np.tri(window, dtype=self._inputs.dtype)
         self._attention /= _row_sums(self._attention)[..., None]
-        self._hidden = np.tanh(self._inputs + (self._attention @ self._value).reshape(-1, width))
+        self._hidden = self._inputs + (self._attention @ self._value).reshape(-1, width)
         logits = self._hidden @ parts["output"]
         logits += parts["bias"]
         self.odds = _exponentiate(logits)
         self.total_odds = _row_sums(self.odds)
 
     def backward(self, parts: dict[str, np.ndarray], d_logits: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        d_inputs = (d_logits @ parts["output"].T) * (1 - self._hidden**2)
+        d_inputs = d_logits @ parts["output"].T
         d_context = d_inputs.reshape(self._cube)
         d_scores = d_context @ _transposed(self._value)
         d_scores -= _row_sums(d_scores * self._attention)[..., None]
         d_scores *= self._attention
         projected = {
-            "query": d_scores @ self._key,
+            "query": d_scores @ self._key * self._cube[-1] ** -0.5,
             "key": _transposed(d_scores) @ self._query,
             "value": _transposed(self._attention) @ d_context,
         }
@@ -175,6 +177,10 @@ class Trainer:
         self._parts = model.parts(self.weights)
         self._mean, self._square = np.zeros((2, self.weights.size - self._parts["embeddings"].size), np.float32)
         self._row_squares = np.ones(len(self._parts["embeddings"]), np.float32)
+        # At the full rate, attention fixes on one position before the values have become worth looking at.
+        self._rates = np.full_like(self.weights, rate)
+        for name in ("query", "key"):
+            model.parts(self._rates)[name] /= 20
 
     def learn(self, tokens: np.ndarray, lengths: np.ndarray, random: np.random.Generator) -> None:
         """Take one step for each batch of windows of these texts."""
@@ -184,7 +190,7 @@ class Trainer:
             self._steps += 1
             self._mean += (dense - self._mean) / min(self._steps, 10)
             self._square += (dense**2 - self._square) / min(self._steps, 200)
-            self.weights[: len(dense)] -= self._rate * self._mean / (np.sqrt(self._square) + 1e-3)
+            self.weights[: len(dense)] -= self._rates[: len(dense)] * self._mean / (np.sqrt(self._square) + 1e-3)
             self._row_squares[rows] += _row_sums(sparse**2)
             self._parts["embeddings"][rows] -= sparse * (100 * self._rate / np.sqrt(self._row_squares[rows]))[:, None]
 

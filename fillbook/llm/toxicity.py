@@ -7,7 +7,7 @@
    voter knows. It alone gives the score, from the text alone.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,7 +94,7 @@ def train_classifier(
         return np.where(np.isnan(known), label_model.posterior(voters.vote(batch["text"], words)), known)
 
     lexicon = Lexicon(np.concatenate([voters.lexicon.terms, _telling_terms(sample, posterior, options).term]))
-    return _fit_classifier(sample, lexicon, posterior, options.penalty)
+    return _fit_classifier(sample, lexicon, voters, posterior, options.penalty)
 
 
 _Target = Callable[[pa.RecordBatch, Words], np.ndarray]
@@ -152,22 +152,33 @@ def _fit_label_model(voters: Voters, texts: DataFrame) -> LabelModel:
     return LabelModel.fit(votes, counts, labels, guesses=np.clip(votes.sum(axis=1) / 8, 0.01, 0.99))
 
 
-def _features(lexicon: Lexicon, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A sparse matrix as its rows (in order), columns and values."""
+def _features(lexicon: Lexicon, words: Words, hidden: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A sparse matrix as its rows (in order), columns and values. The words at the places ``hidden`` do not count."""
     places, terms = lexicon.hits(words)
     rows = np.searchsorted(words.bounds, places, "right") - 1
-    cells, counts = np.unique(rows * len(lexicon.terms) + terms, return_counts=True)
+    cells, counts = np.unique((rows * len(lexicon.terms) + terms)[~np.isin(places, hidden)], return_counts=True)
     return *np.divmod(cells, len(lexicon.terms)), np.log2(1 + counts)
 
 
-def _fit_classifier(sample: DataFrame, lexicon: Lexicon, target: _Target, penalty: float) -> ToxicityClassifier:
+def _cases(features: tuple[np.ndarray, ...], targets: np.ndarray) -> pa.RecordBatch:
+    rows, *columns = features
+    bounds = np.searchsorted(rows, np.arange(len(targets) + 1)).astype(np.int32)
+    terms, values = (pa.ListArray.from_arrays(bounds, column) for column in columns)
+    return pa.record_batch({"terms": terms, "values": values, "target": targets})
+
+
+def _fit_classifier(
+    sample: DataFrame, lexicon: Lexicon, voters: Voters, target: _Target, penalty: float
+) -> ToxicityClassifier:
+    """Each text is shown a second time without the words that the voters know, or the fit would just copy them."""
+
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             words = Words.plain(batch["text"])
-            rows, *columns = _features(lexicon, words)
-            bounds = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
-            terms, values = (pa.ListArray.from_arrays(bounds, column) for column in columns)
-            yield pa.record_batch({"terms": terms, "values": values, "target": target(batch, words)})
+            targets, (voted_on, _) = target(batch, words), voters.lexicon.hits(words)
+            whole, masked = (_cases(_features(lexicon, words, hidden), targets) for hidden in ((), voted_on))
+            all_terms, other_terms = (pc.list_value_length(cases["terms"]).to_numpy() for cases in (whole, masked))
+            yield from (whole, masked.filter((0 < other_terms) & (other_terms < all_terms)))
 
     encoded = sample.mapInArrow(encode, "terms array<long>, values array<double>, target double")
     cases = encoded.groupBy("terms", "values").agg(F.count("*").alias("texts"), F.sum("target").alias("toxic")).toArrow()
