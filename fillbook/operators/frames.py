@@ -5,8 +5,11 @@ from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -21,6 +24,12 @@ def literal_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(parsed["rows"]))
 
 
+def local_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
+    """A frame of more rows than a literal should hold, such as one per file. Join planning knows its size."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows, which the optimizer knows to be empty."""
     return literal_frame(spark, [], schema).where(F.lit(False))

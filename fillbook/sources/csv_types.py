@@ -32,18 +32,17 @@ def convert(scan: CsvScan, entity: Entity) -> DataFrame:
 
 
 def list_faults(scan: CsvScan, entity: Entity) -> DataFrame:
-    """One row per faulty field, and per header name that the entity lacks ('unknown_column')."""
-    place = [name for name in scan.headers.columns if name != "names"]
+    """One row per faulty field, and per fault of a whole file: an unknown column or broken quoting."""
+    place = scan.headers.drop("names", "broken").columns
     in_fields = convert(scan, entity).select(*place, F.inline_outer("faults")).dropna(subset=["fault"])
-    in_headers = scan.unknown_columns(entity.columns).withColumn("fault", F.lit("unknown_column"))
-    return union_all([in_fields, in_headers])
+    return union_all([in_fields, scan.file_faults(entity.columns)])
 
 
 def split_records(scan: CsvScan, entity: Entity) -> tuple[DataFrame, DataFrame]:
-    """The sound records, typed, and the others with their ``faults``. An unknown column spoils its whole file."""
-    header_fault = _entry(F.col("column_name"), F.lit("unknown_column"), F.lit(None).cast("string"))
-    unknown = scan.unknown_columns(entity.columns).groupBy(scan.file_key)
-    spoiled = unknown.agg(F.sort_array(F.collect_list(header_fault)).alias("header_faults"))
+    """The sound records, typed, and the others with their ``faults``. A file's fault spoils all its records."""
+    header_fault = _entry(F.col("column_name"), F.col("fault"), F.lit(None).cast("string"))
+    by_file = scan.file_faults(entity.columns).groupBy(scan.file_key)
+    spoiled = by_file.agg(F.sort_array(F.collect_list(header_fault)).alias("header_faults"))
     judged = lookup(convert(scan, entity), spoiled, scan.file_key)
     is_sound = F.isnull("faults") & F.isnull("header_faults")
     entries = F.flatten(F.array_compact(F.array("header_faults", "faults")))

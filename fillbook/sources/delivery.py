@@ -111,4 +111,4 @@ def _stage(warehouse: Warehouse, folder: str, entity: Entity) -> tuple[StagedTab
     counts = Observation()
     rows = convert(scan, entity).observe(counts, F.count("*").alias("records"), F.count("faults").alias("faulty"))
     staged = warehouse.stage(RAW_LAYER, entity.table, rows.select(entity.columns))
-    return staged, counts.get["records"], counts.get["faulty"] + scan.unknown_columns(entity.columns).count()
+    return staged, counts.get["records"], counts.get["faulty"] + scan.file_faults(entity.columns).count()

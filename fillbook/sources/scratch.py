@@ -1,18 +1,34 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fillbook.sources.files import make_temporary_folder
+from fillbook.sources.files import make_temporary_folder, temporary_folder
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path under ``spark.checkpoint.dir``. What is written there lasts until the application ends."""
-    return f"{_run_folder(spark, _checkpoint_folder(spark))}/{label}-{uuid4().hex[:12]}"
+    """A new path under ``spark.checkpoint.dir``. What is written there lasts until the application or scope ends."""
+    return f"{_scope.get() or _run_folder(spark, _checkpoint_folder(spark))}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Scratch tables that this thread makes within the block go at its end, so a stream does not pile them up."""
+    with temporary_folder(spark, _run_folder(spark, _checkpoint_folder(spark))) as folder:
+        entered = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(entered)
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -37,19 +53,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage. Unlike a checkpoint, the table has a true size for join planning, and
     its readers can prune columns.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored_at(scratch_path(rows.sparkSession, "rows"), rows)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """:func:`materialize`, together with aggregates that are taken during the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
+    return _measured_at(scratch_path(rows.sparkSession, "rows"), rows, measures)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """:func:`materialize`, together with the number of rows."""
     stored, measured = materialize_measured(rows, rows_written=F.count("*"))
     return stored, measured["rows_written"]
+
+
+class ScratchLog:
+    """A scratch table that grows part by part, and is read in one scan however many parts it has."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, scratch_path(spark, "log")
+        self._parts, self._schema = 0, None
+
+    def add(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """Store one more part, and return it as :func:`materialize_measured` does."""
+        self._parts, self._schema = self._parts + 1, rows.schema
+        return _measured_at(f"{self._folder}/{self._parts}", rows, measures)
+
+    def read(self) -> DataFrame:
+        """The rows of all parts so far."""
+        return self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(self._folder)
+
+
+def _stored_at(path: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _measured_at(path: str, rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    stored = _stored_at(path, rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    return stored, observation.get

@@ -6,14 +6,14 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillbook.operators.frames import empty_frame, union_all
+from fillbook.operators.frames import empty_frame, local_frame, union_all
 from fillbook.schemas import ENTITIES, Entity
 from fillbook.session import concurrently
 from fillbook.sources.csv_files import scan_files
 from fillbook.sources.csv_types import convert
 from fillbook.sources.delivery import belongs_to
 from fillbook.sources.files import absolute_path
-from fillbook.sources.scratch import materialize
+from fillbook.sources.scratch import scratch_scope
 from fillbook.sources.tables import Table
 from fillbook.streaming.job import StreamingJob
 
@@ -59,7 +59,12 @@ class CsvIngestStream(StreamingJob):
                 paths[entities[0]].append(path)
             else:
                 logger.warning("Ignoring %s, whose name matches no entity", path)
-        entries = concurrently(self.spark, lambda entity: self._ingest(entity, paths[entity], batch), paths)
+
+        def ingest(entity: Entity) -> DataFrame:
+            with scratch_scope(self.spark):
+                return self._ingest(entity, paths[entity], batch)
+
+        entries = concurrently(self.spark, ingest, paths)
         self.ledger.append(union_all([empty_frame(self.spark, _LEDGER_SCHEMA), *entries]), batch)
 
     def result(self) -> DataFrame:
@@ -77,13 +82,14 @@ class CsvIngestStream(StreamingJob):
         findings = union_all(
             [
                 scan.headers.select("file"),
-                scan.unknown_columns(entity.columns).select("file", F.lit(True).alias("is_faulty")),
+                scan.file_faults(entity.columns).select("file", F.lit(True).alias("is_faulty")),
                 records.select("file", F.isnotnull("faults").alias("is_faulty"), F.lit(True).alias("is_record")),
             ]
         )
         count = F.count("is_record")
         status = F.when(F.bool_or("is_faulty"), "rejected").when(count == 0, "empty").otherwise("loaded")
-        entries = materialize(findings.groupBy("file").agg(status.alias("status"), count.alias("data_records")))
+        per_file = findings.groupBy("file").agg(status.alias("status"), count.alias("data_records")).collect()
+        entries = local_frame(self.spark, (row.asDict() | {"entity": entity.name} for row in per_file), _LEDGER_SCHEMA)
         sound = records.join(entries.where(F.col("status") == "loaded"), "file", "left_semi")
         self.tables[entity].append(sound.select(*entity.columns, "file"), batch)
-        return entries.withColumn("entity", F.lit(entity.name))
+        return entries

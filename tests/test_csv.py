@@ -10,7 +10,8 @@ import pytest
 
 from fillbook.schemas import ENTITIES, TRADES, TRANSACTIONS
 from fillbook.session import configured
-from fillbook.sources.csv_files import WHOLE_FILE_BYTES, scan_files
+from fillbook.sources import csv_lines
+from fillbook.sources.csv_files import scan_files
 from fillbook.sources.csv_types import convert, list_faults, split_records
 from fillbook.sources.delivery import (
     UNLIMITED_ENTITIES,
@@ -28,13 +29,13 @@ ON_ONE_LINE = ["plain", " padded ", "a,b", 'say "hi"', '"', "back\\", '\\"', "NU
 WRAPPED = ["two\nlines", "gap\n\nbetween", "windows\r\nbreak", "bare\rreturn", '\n"quoted"\n', "ends\r"]
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
-@pytest.mark.parametrize(
-    "fields, whole_file_bytes",
-    [(ON_ONE_LINE, 0), (ON_ONE_LINE + WRAPPED, WHOLE_FILE_BYTES), (ON_ONE_LINE + WRAPPED, 0)],
-    ids=["one line each", "wrapped in small files", "wrapped in large files"],
-)
-def test_fields_survive_any_quoting_and_column_order(spark, tmp_path, as_if_large, fields, whole_file_bytes, line_end):
+def in_splits_of(spark, size: int):
+    return configured(spark, {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.maxPartitionNum": "5"})
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"], ids=["LF", "CRLF", "CR"])
+@pytest.mark.parametrize("fields", [ON_ONE_LINE, ON_ONE_LINE + WRAPPED], ids=["one line each", "wrapped"])
+def test_fields_survive_any_quoting_and_column_order(spark, tmp_path, as_if_large, fields, line_end):
     rng, expected = random.Random(1), []
     for number, header in enumerate([["a", "b", "c"], ["c", "other", "a"], ["b"]]):
         rows = [[rng.choice(fields) for _ in range(rng.randrange(1, 5))] for _ in range(60)] + [header, [" "]]
@@ -45,9 +46,9 @@ def test_fields_survive_any_quoting_and_column_order(spark, tmp_path, as_if_larg
             lines.append(line.getvalue().removesuffix("\r\n"))
         (tmp_path / f"part [{number}].csv").write_bytes(line_end.join(lines).encode())
         expected += [tuple(dict(zip(header, row)).get(name) or None for name in "abc") for row in rows]
-    scan = scan_files(spark, [str(path) for path in tmp_path.iterdir()], whole_file_bytes)
+    scan = scan_files(spark, [str(path) for path in tmp_path.iterdir()])
     assert_same_rows(scan.bind(["a", "b", "c"]).drop("file").collect(), expected)
-    assert rows_of(scan.unknown_columns(["a", "b", "c"]).select("column_name")) == [("other",)]
+    assert rows_of(scan.file_faults(["a", "b", "c"]).select("column_name")) == [("other",)]
 
 
 @pytest.mark.parametrize("text", ["line", "first\nsecond\n\nthird"], ids=["one line each", "wrapped"])
@@ -55,25 +56,61 @@ def test_a_large_file_is_read_in_many_splits(spark, tmp_path, as_if_large, text)
     rows = [(str(number), f'{text} "{number}"') for number in range(400)]
     with open(tmp_path / "large.csv", "w", newline="") as file:
         csv.writer(file).writerows([("a", "b"), *rows])
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"}):
-        records = scan_files(spark, [str(tmp_path)], whole_file_bytes=500).bind(["a", "b"])
+    with in_splits_of(spark, 500):
+        records = scan_files(spark, [str(tmp_path)]).bind(["a", "b"])
         assert_same_rows(records.drop("file").collect(), rows)
 
 
-def test_a_stray_quote_never_swallows_records_silently(spark, tmp_path):
-    long_field = "x" * 50_000
-    (tmp_path / "sound.csv").write_text(f'a,b\n"{long_field}","{long_field}\nmore"\n')
-    (tmp_path / "stray.csv").write_text('a,b\n1,5" disk\n2,cable\n3,8" disk\n')
-    assert scan_files(spark, [str(tmp_path)]).bind(["a"]).count() == 4
-    assert len(scan_files(spark, [str(tmp_path / "sound.csv")], whole_file_bytes=0).bind(["a"]).collect()) == 1
-    with pytest.raises(Exception, match="quote outside a quoted field"):
-        scan_files(spark, [str(tmp_path)], whole_file_bytes=0).bind(["a"]).collect()
+@pytest.mark.parametrize("split_bytes", [9, 10**8])
+def test_any_mix_of_quotes_and_line_ends_reads_as_in_python(spark, tmp_path, split_bytes):
+    rng, pieces = random.Random(4), ["x", "y ", " ", ",", ",", '"', '""', ',"q"', "\n", "\n", "\r\n", "\r", "\\", "\0"]
+    texts = [f"a,b,c{end}" + "".join(rng.choices(pieces, k=size)) for end in ("\n", "\r\n", "\r") for size in range(45)]
+    texts += ['a,b\n1,a 5" screen\n2,cable\n3,8" disk', "a,b\r\n1,2\n \n3,4\n", "\n\r\nb,a\r1,2\r \r", 'a\n"x"y"z\n']
+    expected, unclosed = [], set()
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+        file = f"file:{tmp_path}/{number}.csv"
+        header, *rows, last = filter(None, csv.reader(io.StringIO(f"{text}\nend", newline="")))
+        if last == ["end"]:
+            expected += [(file, *(dict(zip(header, row)).get(name) or None for name in "abc")) for row in rows]
+        else:
+            unclosed.add(file)
+    with in_splits_of(spark, split_bytes):
+        scan = scan_files(spark, [str(tmp_path)])
+        assert_same_rows((row for row in scan.bind(["a", "b", "c"]).collect() if row.file not in unclosed), expected)
+    assert set(rows_of(scan.file_faults(["a", "b", "c"]))) == {(file, None, "broken_quoting") for file in unclosed}
+
+
+@pytest.mark.parametrize("split_bytes", [700, 10**8])
+def test_an_open_quote_spoils_only_its_own_file(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(csv_lines, "MAX_RECORD_LINES", 200)
+    long_field, lines = "x" * 20_000, "T,cable\n" * 199
+    (tmp_path / "sound.csv").write_text(f'trade_id,status\n"{long_field}","{lines}"\n')
+    (tmp_path / "late.csv").write_text(f'trade_id,status\nT1,ok\nT2,"{lines}\n"\n')
+    (tmp_path / "never.csv").write_text(f'trade_id,status\nT3,ok\nT4,"{lines[:900]}')
+    with in_splits_of(spark, split_bytes):
+        scan = scan_files(spark, [str(tmp_path)])
+        assert rows_of(scan.bind(["trade_id", "status"]).drop("file")) == [("T1", "ok"), ("T3", "ok"), (long_field, lines)]
+    broken = list_faults(scan, TRADES).where("fault = 'broken_quoting'").collect()
+    assert sorted(row.file.rsplit("/", 1)[1] for row in broken) == ["late.csv", "never.csv"]
+
+
+def test_only_wrapped_lines_are_shuffled(spark, tmp_path):
+    def shuffles() -> int:
+        return scan_files(spark, [str(tmp_path)]).records._jdf.queryExecution().toString().count("Exchange hashpart")
+
+    (tmp_path / "tidy.csv").write_text('a,b\n1,"2,3"\n')
+    assert shuffles() == 0
+    (tmp_path / "wrapped.csv").write_text('a,b\n1,"2\n3"\n')
+    assert shuffles() == 1
 
 
 def test_byte_order_marks_and_compression(spark, tmp_path):
     (tmp_path / "marked.csv").write_bytes("﻿a,b\n1,2\n".encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"b,a\n4,3\n"))
-    assert rows_of(scan_files(spark, [str(tmp_path)]).bind(["a", "b"]).drop("file")) == [("1", "2"), ("3", "4")]
+    (tmp_path / "both.csv.gz").write_bytes(gzip.compress('\ufeffa,b\r5,"6\r"\r'.encode()))
+    rows = rows_of(scan_files(spark, [str(tmp_path)]).bind(["a", "b"]).drop("file"))
+    assert rows == [("1", "2"), ("3", "4"), ("5", "6\r")]
 
 
 def test_numbers_are_rounded_and_surplus_spaces_cut(spark, tmp_path):
