@@ -1,39 +1,61 @@
-"""Telling a risk event's type from its free text, with naive Bayes over hashed words."""
+"""Telling a risk event's type from its free text, with naive Bayes kept as tables of counts.
+
+The list of types is open, so neither it nor the vocabulary is ever gathered in one place: texts are scored by a join.
+"""
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.functions.calendar import start_of
+from fillbook.operators.frames import union_all
+from fillbook.operators.joins import lookup
+from fillbook.sources.scratch import materialize
 
 # Runs of letters; scripts that are written without spaces are taken letter by letter.
 _WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[\p{L}\p{M}]+"
+# A word that every text is deemed to have. Its count for a type is the number of that type's examples.
+_ANY_TEXT = ""
+_SMOOTHING = 0.1
+
 
+def train_type_model(examples: DataFrame) -> DataFrame:
+    """A row for each ``word`` and each ``predicted_type`` seen with it.
 
-def commonest_types(examples: DataFrame, count: int = 256) -> list[str]:
-    """The types worth learning. The list of types is open, and a model holds a weight per type and word."""
-    ranked = examples.groupBy("event_type").count().orderBy(F.desc("count"), "event_type")
-    return [row.event_type for row in ranked.limit(count).collect()]
+    The log score of a type is its ``log_prior``, plus ``unseen`` for each known word of the text, plus the ``gain`` of
+    those that it was seen with. The commonest type also has a row that matches any text.
+    """
+    words = examples.select(F.col("event_type").alias("predicted_type"), F.explode(_words()).alias("word"))
+    counts = materialize(words.groupBy("word", "predicted_type").count())
+    is_word = F.col("word") != _ANY_TEXT
+    vocabulary = counts.where(is_word).select("word").distinct().count()
+    types = counts.groupBy("predicted_type").agg(
+        F.log(F.sum(F.when(~is_word, F.col("count")))).alias("log_prior"),
+        (-F.log(F.sum(F.col("count") * is_word.cast("int")) / _SMOOTHING + max(vocabulary, 1))).alias("unseen"),
+    )
+    gains = counts.where(is_word).withColumn("gain", F.log1p(F.col("count") / _SMOOTHING))
+    commonest = counts.where(~is_word).orderBy(F.desc("count"), "predicted_type").limit(1)
+    entries = union_all([gains, commonest.withColumn("gain", F.lit(0.0))]).drop("count")
+    return materialize(lookup(entries, types, "predicted_type"))
 
 
-def train_type_model(examples: DataFrame, types: list[str], hashed_words: int = 1 << 14) -> PipelineModel:
-    """Fit a model that adds one of ``types`` as ``predicted_type``, and ``probability``, to a ``description``.
+def predict_types(events: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``predicted_type``, and its ``confidence`` among the types that share a word with the ``description``.
 
-    A word counts once per text, so a long note cannot drown its own first line in repeated filler.
+    Texts with the same words are scored once. Both columns are null if the model is empty.
     """
-    labeller = StringIndexerModel.from_labels(types, "event_type", "label", handleInvalid="skip")
-    stages = [
-        RegexTokenizer(inputCol="description", outputCol="words", pattern=_WORD, gaps=False),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=hashed_words, binary=True),
-        NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
-    ]
-    return Pipeline(stages=stages).fit(labeller.transform(examples))
+    keyed = events.withColumn("wording", F.sha2(F.array_join(_words(), " "), 256))
+    words = keyed.select("wording", _words().alias("words")).distinct().select("wording", F.explode("words").alias("word"))
+    matches = lookup(words, model, "word", "inner")
+    known = lookup(words, model.select("word").distinct(), "word", "left_semi").groupBy("wording").count()
+    candidates = matches.groupBy("wording", "predicted_type", "log_prior", "unseen").agg(F.sum("gain").alias("gain"))
+    score = F.round(F.col("log_prior") + (F.col("count") - 1) * F.col("unseen") + F.col("gain"), 9)
+    scored = materialize(candidates.join(known, "wording").select("wording", "predicted_type", score.alias("score")))
+    best = scored.groupBy("wording").agg(F.max(F.struct("score", "predicted_type")).alias("best"))
+    verdicts = scored.join(best, "wording").groupBy("wording", F.col("best.predicted_type").alias("predicted_type"))
+    confidence = 1 / F.sum(F.exp(F.col("score") - F.col("best.score")))
+    return lookup(keyed, verdicts.agg(confidence.alias("confidence")), "wording").drop("wording")
 
 
 def event_type_from_description(events: DataFrame, train_before: date) -> DataFrame:
@@ -41,11 +63,10 @@ def event_type_from_description(events: DataFrame, train_before: date) -> DataFr
     described = events.where(F.col("description") != "")
     is_example = (F.col("event_occurred_at") < start_of(train_before)) & (F.col("event_type") != "")
     examples, others = described.where(is_example), described.where(~is_example.eqNullSafe(True))
-    types = commonest_types(examples)
-    if not types:
-        unknown = F.lit(None)
-        judged = others.withColumns({"predicted_type": unknown.cast("string"), "confidence": unknown.cast("double")})
-    else:
-        predicted = train_type_model(examples, types).transform(others)
-        judged = predicted.withColumn("confidence", F.array_max(vector_to_array("probability")))
+    judged = predict_types(others, train_type_model(examples))
     return judged.select("event_id", "event_occurred_at", "event_type", "predicted_type", "confidence")
+
+
+def _words() -> Column:
+    """Each word of the description once, so that a long note cannot drown its own first line in repeated filler."""
+    return F.sort_array(F.array_union(F.regexp_extract_all(F.lower("description"), F.lit(_WORD), 0), F.lit([_ANY_TEXT])))

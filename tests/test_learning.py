@@ -85,6 +85,15 @@ def test_event_types_are_told_from_unseen_texts(spark, sample_folder):
     assert typed.agg(F.avg((F.col("event_type") == F.col("predicted_type")).cast("int"))).first()[0] >= 0.7
 
 
+def test_hundreds_of_types_are_all_learned(spark):
+    kinds = ["".join(chr(ord("a") + int(digit)) for digit in f"{number:03d}") for number in range(400)]
+    texts = [(kind, f"please look at {kind} {filler}") for kind in kinds for filler in ("now", "today", "again")]
+    examples = [event(kind=kind, description=text) for kind, text in texts]
+    later = [event(kind=kind, description=f"look: {kind}, at once", time="2025-06-01 00:00:00") for kind in kinds]
+    predicted = event_type_from_description(book_of(spark, risk_events=examples + later).risk_events, MAY).collect()
+    assert sorted(row.predicted_type for row in predicted if row.predicted_type == row.event_type) == kinds
+
+
 def test_any_text_gets_a_type_once_there_are_examples(spark):
     examples = [event(kind="speed", description="orders came fast"), event(kind="size", description="a huge holding")]
     texts = ["HUGE Holding", "huge holding", "日本語", "42", "filler " * 5_000 + "came fast", " ", None]
