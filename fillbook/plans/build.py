@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from fillbook.functions.rules import STANDARD_RULES, Rules
 from fillbook.models.book import Book
+from fillbook.models.views import VIEW_QUERIES
 from fillbook.operators.frames import union_all
 from fillbook.schemas import ENTITIES
 from fillbook.session import concurrently
-from fillbook.sources.parquet import read_input
 from fillbook.sources.warehouse import Warehouse
 
 
@@ -42,17 +42,20 @@ MARTS = tuple(model for model in MODELS if model.materialized == "table")
 
 def build_models(warehouse: Warehouse, rules: Rules = STANDARD_RULES) -> None:
     """Publish the seven views over the warehouse's raw tables, and store both marts in place of earlier ones."""
-    book = publish_views(warehouse, rules)
-    marts = {model: getattr(book, model.definition) for model in MARTS}
-    concurrently(warehouse.spark, lambda model: warehouse.store(model.layer, {model.name: marts[model]}), MARTS)
+    publish_views(warehouse)
+    build_marts(warehouse, Book(warehouse.table, rules))
 
 
-def publish_views(warehouse: Warehouse, rules: Rules = STANDARD_RULES) -> Book:
-    """Publish the views in dependency order. They store nothing, so each new session does this again."""
-    book = Book(warehouse.table, rules)
+def publish_views(warehouse: Warehouse) -> None:
+    """Publish the missing views under their layer names, in dependency order. They follow every later load."""
     for model in VIEWS:
-        warehouse.publish_view(model.name, getattr(book, model.definition))
-    return book
+        if not warehouse.exists(model.name):
+            warehouse.create_view(model.layer, model.name, VIEW_QUERIES[model.name])
+
+
+def build_marts(warehouse: Warehouse, book: Book) -> None:
+    """Store the marts of ``book`` in place of earlier ones."""
+    concurrently(warehouse.spark, lambda mart: warehouse.store(mart.layer, {mart.name: getattr(book, mart.definition)}), MARTS)
 
 
 def open_warehouse(spark: SparkSession, path: str, prefix: str = "") -> Warehouse:
@@ -70,11 +73,14 @@ def relations_of(book: Book) -> Callable[[str], DataFrame]:
 
 
 def build_from_folder(spark: SparkSession, folder: str) -> Warehouse:
-    """A temporary warehouse with all models, built from raw Parquet inputs where they lie."""
-    warehouse = Warehouse.temporary(spark)
-    for entity in ENTITIES:
-        warehouse.publish_view(entity.table, read_input(spark, folder, entity.table))
-    build_models(warehouse)
+    """A temporary warehouse with all models, built from raw Parquet inputs where they lie, for this session."""
+    warehouse, book = Warehouse.temporary(spark), Book.from_folder(spark, folder)
+
+    def name_relations() -> None:
+        for name in [*(entity.table for entity in ENTITIES), *(view.name for view in VIEWS)]:
+            warehouse.publish_view(name, relations_of(book)(name))
+
+    concurrently(spark, lambda step: step(), [name_relations, lambda: build_marts(warehouse, book)])
     return warehouse
 
 

@@ -15,9 +15,10 @@ from fillbook.sources.delivery import RAW_LAYER, load_delivery
 from fillbook.sources.files import Manifest
 from fillbook.sources.parquet import read_input
 from fillbook.sources.warehouse import Warehouse
-from fillbook.summary.bundle import has_content, read_summary, store_summary
+from fillbook.summary.bundle import Summary, has_content, read_summary, store_summary
 from fillbook.summary.context import write_context
-from fillbook.summary.insights import generate_insights, insight_log
+from fillbook.summary.insights import CONCURRENCY, generate_insights, insight_log
+from fillbook.summary.replies import INSIGHT_KEYS
 from fillbook.summary.service import LanguageModel
 
 logger = logging.getLogger(__name__)
@@ -32,6 +33,7 @@ class RefreshOptions:
     source_format: str = "csv"
     rules: Rules = STANDARD_RULES
     language_model: LanguageModel | None = None
+    model_concurrency: int = CONCURRENCY
     retries: int = 2
     retry_delay_seconds: float = 180
 
@@ -46,13 +48,14 @@ class Run:
 
     ``status`` is 'done', 'failed' or 'skipped' for each step that has ended, and ``notes`` says what
     came of it (for 'summarize', the document's folder). ``attempts`` lists, for each start of the
-    run, the steps that it began.
+    run, the steps that it began. ``insight_status`` tells how asking the language model went.
     """
 
     run_date: str
     source: str
     outcome: str | None = None
     failed_checks: int | None = None
+    insight_status: str | None = None
     status: dict[str, str] = field(default_factory=dict)
     notes: dict[str, str] = field(default_factory=dict)
     attempts: list[list[str]] = field(default_factory=list)
@@ -149,11 +152,20 @@ class _Refresh:
         summary = store_summary(self.warehouse, summary)
         document = f"{self.warehouse.path}/context/{self.run.run_date}/{uuid4().hex}"
         write_context(summary, self.run.run_date, document)
-        if self.options.language_model:
-            insight = generate_insights(summary, self.run.run_date, self.options.language_model)
-            insight_log(self.warehouse).append(insight)
+        self.run.insight_status = self._get_insight(summary) if self.options.language_model else "not_configured"
+        logger.info("The insight of %s is %s", self.run.run_date, self.run.insight_status)
         return document
 
+    def _get_insight(self, summary: Summary) -> str:
+        model, concurrency = self.options.language_model, self.options.model_concurrency
+        record = generate_insights(summary, self.run.run_date, model, concurrency=concurrency)
+        insight_log(self.warehouse).append(record)
+        insight = record.first()
+        for key in INSIGHT_KEYS:
+            if insight[key] is not None:
+                logger.info("%s: %s", key, insight[key])
+        return insight.status
+
     def _with_retries(self, step: Callable[[], str]) -> str:
         for _ in range(self.options.retries):
             try:

@@ -30,8 +30,8 @@ class Warehouse:
     A table is an external Parquet table in the database of its layer, such as
     ``marts.mart_risk_signals``. Overwriting Parquet in place is not atomic, so new contents go to
     a new folder and the name is pointed at it afterwards. The current folders are also listed in a
-    manifest, from which a later application finds the tables even without a metastore. Views belong
-    to the session. ``prefix`` keeps the names of several warehouses in one catalog apart.
+    manifest, from which a later application finds the tables even without a metastore.
+    ``prefix`` keeps the names of several warehouses in one catalog apart.
     """
 
     def __init__(self, spark: SparkSession, path: str, prefix: str = ""):
@@ -43,6 +43,7 @@ class Warehouse:
         self._manifest = Manifest(spark, f"{self.path}/manifest")
         self._publishing = Lock()
         self._catalog_names: dict[str, str] = {}
+        self._own_databases: set[str] = set()
         for name, entry in self._manifest.read().items():
             self._register(StagedTable(name=name, **entry))
 
@@ -57,12 +58,22 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """The current rows of a table or view."""
+        return self.spark.table(self.sql_name(name))
+
+    def sql_name(self, name: str) -> str:
+        """How SQL refers to a table or view."""
         if name not in self._catalog_names:
             raise LookupError(f"the warehouse at {self.path} has no table or view named {name}")
-        return self.spark.table(self._catalog_names[name])
+        return self._catalog_names[name]
+
+    def create_view(self, layer: str, name: str, query: str) -> None:
+        """Publish a view that any session can read, and that follows the tables which ``query`` names in braces."""
+        view = f"{self._database(layer)}.{name}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query.format_map(self._catalog_names)}")
+        self._catalog_names[name] = view
 
     def publish_view(self, name: str, rows: DataFrame) -> None:
-        """Name a model without storing it."""
+        """Name a frame for this session, without storing it."""
         rows.createOrReplaceTempView(self.prefix + name)
         self._catalog_names[name] = self.prefix + name
 
@@ -81,8 +92,7 @@ class Warehouse:
 
     def stage(self, layer: str, name: str, rows: DataFrame) -> StagedTable:
         """Write the next contents of a table without showing them to readers."""
-        schema = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-        staged = StagedTable(layer, name, _new_folder(layer, name), schema)
+        staged = StagedTable(layer, name, _new_folder(layer, name), _columns_of(rows))
         rows.write.parquet(f"{self.path}/{staged.folder}")
         return staged
 
@@ -106,22 +116,33 @@ class Warehouse:
     def _register(self, table: StagedTable) -> None:
         name = f"{self._database(table.layer)}.{table.name}"
         location = _quoted(f"{self.path}/{table.folder}")
-        if self.spark.catalog.tableExists(name):
+        listed = self.spark.catalog.tableExists(name) and _columns_of(self.spark.table(name))
+        if listed and listed.replace("`", "") == table.schema.replace("`", ""):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         else:
+            if listed:
+                # The table is external, so this forgets its old columns and leaves its files.
+                self.spark.sql(f"DROP TABLE {name}")
             self.spark.sql(f"CREATE TABLE {name} ({table.schema}) USING parquet LOCATION {location}")
         self._catalog_names[table.name] = name
 
     def _database(self, layer: str) -> str:
         """The layer's database, created if absent. One that lies elsewhere is someone else's, and is refused."""
         database, location = self.prefix + layer, f"{self.path}/{layer}"
+        if database in self._own_databases:
+            return database
         if not self.spark.catalog.databaseExists(database):
             self.spark.sql(f"CREATE DATABASE {database} LOCATION {_quoted(location)}")
         elif (other := unquote(self.spark.catalog.getDatabase(database).locationUri)) != location:
             raise ValueError(f"the database {database} belongs to {other}; give this warehouse another prefix")
+        self._own_databases.add(database)
         return database
 
 
+def _columns_of(rows: DataFrame) -> str:
+    return ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+
+
 def _quoted(text: str) -> str:
     """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -117,6 +117,18 @@ def outline(summary: Summary) -> DataFrame:
     )
 
 
+def whole_summary(warehouse: Warehouse) -> DataFrame:
+    """The three lists as the models stand now, with every column; those of the other sections are null.
+
+    This needs no stored summary or passed gate, changes nothing in the warehouse and asks no language model.
+    """
+    kinds = {POSITION: "bigint"} | {name: kind for section in SECTIONS for name, kind in section.columns.items()}
+    return union_all(
+        entries.select(F.lit(section.name).alias("section"), *(F.col(name).cast(kinds[name]) for name in entries.columns))
+        for section, entries in read_summary(warehouse).items()
+    )
+
+
 def list_lengths(summary: Summary) -> DataFrame:
     """One row with the length of each list, and whether a request for an insight would be refused."""
     names = {CUSTOMERS: "customer_entries", RISKS: "risk_entries", INSTRUMENTS: "volume_entries"}

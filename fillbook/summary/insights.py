@@ -5,15 +5,16 @@ the two short lists, and the pages' insights are merged by further requests unti
 """
 
 import logging
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillbook.operators.frames import union_all
-from fillbook.sources.scratch import materialize, materialize_measured
+from fillbook.operators.frames import literal_frame, union_all
+from fillbook.sources.scratch import ScratchLog, materialize, materialize_counted
 from fillbook.sources.tables import Table
 from fillbook.sources.warehouse import Warehouse
-from fillbook.summary.bundle import CUSTOMERS, INSTRUMENTS, RISKS, Section, Summary, has_content, outline
+from fillbook.summary.bundle import CUSTOMERS, INSTRUMENTS, RISKS, Section, Summary, has_content
 from fillbook.summary.context import REPLY_REQUEST, entry_json, introduction, list_opening
 from fillbook.summary.rankings import POSITION
 from fillbook.summary.replies import INSIGHT_KEYS, with_insights
@@ -21,6 +22,8 @@ from fillbook.summary.service import LanguageModel, ask
 
 logger = logging.getLogger(__name__)
 
+CONCURRENCY = 32
+_PAGES_PER_TASK = 8
 _ATTEMPTS = 3
 
 
@@ -40,22 +43,23 @@ def generate_insights(
     model: LanguageModel | None,
     page_size: int = 200,
     merge_size: int = 20,
-    concurrency: int = 4,
+    concurrency: int = CONCURRENCY,
 ) -> DataFrame:
     """One record with the three insight texts, the tokens spent and a ``status``.
 
     The status is 'answered'; 'invalid_reply' if some page never got a usable answer; 'unreachable',
     which is only logged as a warning; 'refused' if both marts were empty; or 'not_configured'
-    without a ``model``, in which case the texts just state the leading figures.
+    without a ``model``. Only an answered record has texts. Up to ``concurrency`` requests run at once.
     """
-    if page_size < 1 or merge_size < 2:
-        raise ValueError("a page holds at least one entry, and a merge at least two insights")
+    if page_size < 1 or merge_size < 2 or concurrency < 1:
+        raise ValueError("a page holds at least one entry, a merge at least two insights, and a wave at least one task")
+    spark = summary[RISKS].sparkSession
     if not has_content(summary):
         logger.warning("No insight is requested for %s, as there are no customers and no risk signals", execution_date)
-        record = _record_without_model(summary, "refused", [F.lit(None).cast("string")] * len(INSIGHT_KEYS))
+        record = _record_without_model(spark, "refused")
     elif model is None:
-        logger.warning("No language model is configured; the insight of %s only states figures", execution_date)
-        record = _record_without_model(summary, "not_configured", _leading_figures())
+        logger.warning("No language model is configured, so there is no insight for %s", execution_date)
+        record = _record_without_model(spark, "not_configured")
     else:
         prompts = page_prompts(summary, execution_date, page_size)
         record = _converse(prompts, execution_date, model, merge_size, concurrency)
@@ -88,9 +92,9 @@ def _converse(prompts: DataFrame, date: str, model: LanguageModel, merge_size: i
     """Ask, and merge the answers level by level, until one insight is left or a page fails."""
     exchanges: list[DataFrame] = []
     while True:
-        attempts, status, answered = _ask_until_valid(prompts, model, concurrency)
-        exchanges += attempts
-        answers = union_all(attempts).where("valid")
+        replies, status, answered = _ask_until_valid(prompts, model, concurrency)
+        exchanges.append(replies)
+        answers = replies.where("valid")
         if status != "answered" or answered == 1:
             break
         partial = answers.select(F.col("page").alias("item"), F.to_json(F.struct(*INSIGHT_KEYS)).alias("text"))
@@ -109,50 +113,32 @@ def _converse(prompts: DataFrame, date: str, model: LanguageModel, merge_size: i
     )
 
 
-def _ask_until_valid(prompts: DataFrame, model: LanguageModel, concurrency: int) -> tuple[list[DataFrame], str, int]:
-    """The replies of each attempt, the status and the number of pages answered. Stored replies are never paid twice."""
-    attempts, answered = [], 0
-    for _ in range(_ATTEMPTS):
-        replies, seen = materialize_measured(
-            with_insights(ask(prompts, model, concurrency)),
-            usable=F.count_if("valid"),
-            unusable=F.count_if(~F.col("valid")),
-            reason=F.max("unreachable"),
-        )
-        attempts.append(replies)
-        answered += seen["usable"]
-        if seen["reason"]:
-            logger.warning("No insight was generated, as the language model is unreachable: %s", seen["reason"])
-            return attempts, "unreachable", answered
-        if not seen["unusable"]:
-            return attempts, "answered", answered
-        prompts = replies.where(~F.col("valid")).select("page", "prompt")
-    logger.error("The language model gave no usable reply in %d attempts", _ATTEMPTS)
-    return attempts, "invalid_reply", answered
-
-
-def _record_without_model(summary: Summary, status: str, texts: list[Column]) -> DataFrame:
-    """A record for which nothing was asked. ``texts`` are aggregates over the summary's outline."""
-    return outline(summary).agg(
-        F.lit(status).alias("status"),
-        *(text.alias(key) for key, text in zip(INSIGHT_KEYS, texts)),
-        F.lit(None).cast("string").alias("model"),
-        *(F.lit(0).cast("bigint").alias(name) for name in ("replies", "prompt_tokens", "completion_tokens")),
-    )
-
+def _ask_until_valid(prompts: DataFrame, model: LanguageModel, concurrency: int) -> tuple[DataFrame, str, int]:
+    """All replies, the status and the number of pages.
 
-def _leading_figures() -> list[Column]:
-    """Three texts that name the leaders of the lists and count the urgent cases."""
+    Pages go out in waves of ``concurrency`` small tasks, and each wave is stored. So a lost task costs few requests.
+    """
+    log = ScratchLog(prompts.sparkSession)
+    prompts, pages = materialize_counted(prompts)
+    unanswered = pages
+    for attempt in range(_ATTEMPTS):
+        waiting = materialize(prompts.join(log.read().where("valid"), "page", "left_anti")) if attempt else prompts
+        waves = math.ceil(unanswered / (concurrency * _PAGES_PER_TASK))
+        for wave in range(waves):
+            replies = with_insights(ask(waiting.where(F.col("page") % waves == wave), model, min(concurrency, unanswered)))
+            _, seen = log.add(replies, usable=F.count_if("valid"), reason=F.max("unreachable"))
+            if seen["reason"]:
+                logger.warning("No insight was generated, as the language model is unreachable: %s", seen["reason"])
+                return log.read(), "unreachable", pages
+            unanswered -= seen["usable"]
+            if not unanswered:
+                return log.read(), "answered", pages
+    logger.error("The language model gave no usable reply in %d attempts", _ATTEMPTS)
+    return log.read(), "invalid_reply", pages
 
-    def leader(section: Section) -> Column:
-        is_first = (F.col("section") == section.name) & (F.col(POSITION) == 1)
-        metric = F.coalesce(F.col("metric").cast("string"), F.lit("unpriced"))
-        return F.coalesce(F.max(F.when(is_first, F.concat_ws(", ", "entry_id", "entry_class", metric))), F.lit("none"))
 
-    is_flagged = F.col("section") == RISKS.name
-    critical, elevated = (F.count_if(is_flagged & (F.col("entry_class") == tier)) for tier in ("critical", "elevated"))
-    return [
-        F.format_string("First by notional: customer %s; instrument %s.", leader(CUSTOMERS), leader(INSTRUMENTS)),
-        F.format_string("%d customers have risk events. First by score: %s.", F.count_if(is_flagged), leader(RISKS)),
-        F.format_string("Look into the %d critical customers, then the %d elevated ones.", critical, elevated),
-    ]
+def _record_without_model(spark: SparkSession, status: str) -> DataFrame:
+    """A record for which nothing was asked."""
+    texts = ", ".join(f"{name} string" for name in ("status", *INSIGHT_KEYS, "model"))
+    counts = dict.fromkeys(("replies", "prompt_tokens", "completion_tokens"), 0)
+    return literal_frame(spark, [{"status": status, **counts}], f"{texts}, {' bigint, '.join(counts)} bigint")

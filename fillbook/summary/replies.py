@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.functions.money import sum_or_zero
+from fillbook.operators.frames import union_all
 from fillbook.operators.joins import lookup
 
 # The texts that a reply should hold, and what is shown for one that it leaves out.
@@ -11,6 +12,8 @@ INSIGHT_KEYS = ("anomaly_summary", "risk_explanation", "operational_insight")
 ABSENT_TEXT = "—"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"?'
+_MAYBE_ID = r"\b[A-Za-z]+[-_]?\d+\b"
 
 
 def with_insights(replies: DataFrame) -> DataFrame:
@@ -19,14 +22,17 @@ def with_insights(replies: DataFrame) -> DataFrame:
     A reply is valid if it is exactly one JSON object in which each insight key is absent or holds a
     string. The texts of an invalid reply are null; it never fails the job.
     """
-    parsed = replies.withColumn("_documents", _parse_with_end_mark(F.col("reply_text")))
+    parsed = replies.withColumns(
+        {"_documents": _parse_with_end_mark(F.col("reply_text")), "_keys": F.json_object_keys("reply_text")}
+    )
     reply, end = F.get("_documents", 0), F.get("_documents", 1)
-    valid = reply.isNotNull() & (end["end_mark"] == F.sha2("reply_text", 256))
+    valid = F.isnotnull("_keys") & (end["end_mark"] == F.sha2("reply_text", 256))
     for key in INSIGHT_KEYS:
-        valid &= reply[key].isNull() | (F.schema_of_variant(reply[key]) == "STRING")
-    texts = {key: F.coalesce(reply[key].cast("string"), F.lit(ABSENT_TEXT)) for key in INSIGHT_KEYS}
+        valid &= ~F.array_contains("_keys", key) | reply[key].startswith(":")
+    texts = {key: F.coalesce(F.substr(reply[key], F.lit(2)), F.lit(ABSENT_TEXT)) for key in INSIGHT_KEYS}
     judged = parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
-    return judged.withColumns({key: F.when(F.col("valid"), text) for key, text in texts.items()}).drop("_documents")
+    shown = {key: F.when(F.col("valid"), text) for key, text in texts.items()}
+    return judged.withColumns(shown).drop("_documents", "_keys")
 
 
 def parse_insights(replies: DataFrame) -> DataFrame:
@@ -48,41 +54,52 @@ def latest_insights(insights: DataFrame) -> DataFrame:
     return per_date.withColumns({name: F.col("latest")[name] for name in shown}).drop("latest")
 
 
-def fact_check(
-    insights: DataFrame, users: DataFrame, risk_mart: DataFrame, account_pattern: str = r"\b[A-Z]{1,3}\d{3,}\b"
-) -> DataFrame:
-    """Per valid insight, how many of the accounts that it names do not bear it out.
+def fact_check(insights: DataFrame, users: DataFrame, risk_mart: DataFrame) -> DataFrame:
+    """Per valid insight, the accounts that it names but that do not bear it out: their number, and their ids in order.
 
-    ``unknown_accounts`` do not exist, and ``unflagged_accounts`` are named in the risk explanation
-    without having any risk event. An insight with neither is ``grounded``.
+    A word names an account if it differs from some real id in its number at most, which leaves out tickers and
+    amounts. *Unknown* accounts do not exist, and *unflagged* ones are named in the risk explanation without having
+    any risk event. An insight with neither is ``grounded``.
     """
 
-    def accounts_in(text: Column | str) -> Column:
-        return F.array_distinct(F.regexp_extract_all(text, F.lit(account_pattern), 0))
+    def ids_in(text: Column | str) -> Column:
+        return F.array_distinct(F.regexp_extract_all(text, F.lit(_MAYBE_ID), 0))
+
+    def listed(condition: Column) -> Column:
+        return F.sort_array(F.collect_set(F.when(condition, F.col("user_id"))))
 
-    mentions = insights.where("valid").select(
+    shape, valid = F.regexp_replace("user_id", r"\d+", "0").alias("shape"), insights.where("valid")
+    words = valid.select(
         "reply_id",
         "execution_date",
-        accounts_in("risk_explanation").alias("blamed"),
-        F.explode_outer(accounts_in(F.concat_ws(" ", *INSIGHT_KEYS))).alias("user_id"),
+        ids_in("risk_explanation").alias("blamed"),
+        F.explode(ids_in(F.concat_ws(" ", *INSIGHT_KEYS))).alias("user_id"),
     )
+    mentions = lookup(words.select("*", shape), users.select(shape).distinct(), "shape", "left_semi")
     flagged = risk_mart.select("user_id", F.lit(True).alias("is_flagged")).distinct()
     accounts = users.select("user_id").distinct().join(flagged, "user_id", "left").fillna({"is_flagged": False})
-    is_flagged = F.col("is_flagged")
-    counted = lookup(mentions, accounts, "user_id").groupBy("reply_id", "execution_date").agg(
+    findings = union_all([valid.select("reply_id", "execution_date"), lookup(mentions, accounts, "user_id")])
+    unknown = listed(F.isnull("is_flagged"))
+    unflagged = listed(~F.col("is_flagged") & F.array_contains("blamed", F.col("user_id")))
+    return findings.groupBy("reply_id", "execution_date").agg(
         F.count("user_id").alias("named_accounts"),
-        (F.count("user_id") - F.count(is_flagged)).alias("unknown_accounts"),
-        F.count_if(~is_flagged & F.array_contains("blamed", F.col("user_id"))).alias("unflagged_accounts"),
+        F.size(unknown).cast("bigint").alias("unknown_accounts"),
+        F.size(unflagged).cast("bigint").alias("unflagged_accounts"),
+        (F.size(unknown) + F.size(unflagged) == 0).alias("grounded"),
+        F.array_join(unknown, ",").alias("unknown_ids"),
+        F.array_join(unflagged, ",").alias("unflagged_ids"),
     )
-    return counted.withColumn("grounded", F.col("unknown_accounts") + F.col("unflagged_accounts") == 0)
 
 
 def _parse_with_end_mark(text: Column) -> Column:
-    """Parse ``[text, {"end_mark": <hash of text>}]``.
+    """Parse ``[text, {"end_mark": <hash of text>}]``, after putting a colon at the start of every string member.
 
     ``from_json`` ignores whatever follows the first value. In this list the mark comes second only
-    if the text is one whole value, and a text cannot forge its own hash.
+    if the text is one whole value, and a text cannot forge its own hash. It also turns a member of
+    any type into text, and only that of a string then starts with a colon.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(', {"end_mark": "'), F.sha2(text, 256), F.lit('"}]'))
-    fields = ", ".join(f"{key}: variant" for key in INSIGHT_KEYS)
-    return F.from_json(wrapped, f"array<struct<{fields}, end_mark: string>>", _STANDARD_JSON)
+    member = rf'("{_REST_OF_STRING})(?:[ \t\r\n]*(:)[ \t\r\n]*(")({_REST_OF_STRING}))?'
+    marked = F.regexp_replace(text, member, "$1$2$3$2$4")
+    wrapped = F.concat(F.lit("["), marked, F.lit(', {"end_mark": "'), F.sha2(text, 256), F.lit('"}]'))
+    fields = ", ".join(f"{key}: string" for key in (*INSIGHT_KEYS, "end_mark"))
+    return F.from_json(wrapped, f"array<struct<{fields}>>", _STANDARD_JSON)

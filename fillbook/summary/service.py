@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -14,6 +15,10 @@ from fillbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Too many requests, bad gateway, service unavailable, gateway timeout.
+_BUSY_STATUSES = (429, 502, 503, 504)
+_LONGEST_PAUSE_SECONDS = 120
+
 
 class Reply(NamedTuple):
     """What a model answered, and the tokens that it counted."""
@@ -30,7 +35,11 @@ LanguageModel = Callable[[str], Reply]
 
 @dataclass(frozen=True)
 class ChatService:
-    """A :data:`LanguageModel` served over HTTP."""
+    """A :data:`LanguageModel` served over HTTP.
+
+    A request that finds the service busy or slow is sent again up to ``retries`` times, after pauses that double or
+    that the service asks for. If that does not help, the service counts as unreachable.
+    """
 
     url: str
     model: str
@@ -38,6 +47,8 @@ class ChatService:
     timeout_seconds: float = 120
     temperature: float = 0.3
     max_tokens: int = 600
+    retries: int = 5
+    first_pause_seconds: float = 2
 
     @classmethod
     def from_environment(cls) -> "ChatService | None":
@@ -56,20 +67,33 @@ class ChatService:
         call = request.Request(self.url, json.dumps(body).encode(), {"Content-Type": "application/json"})
         if self.api_key:
             call.add_unredirected_header("Authorization", f"Bearer {self.api_key}")
-        try:
-            with request.urlopen(call, timeout=self.timeout_seconds) as response:
-                answer = json.load(response)
-        except error.HTTPError:
-            raise
-        except error.URLError as failure:
-            raise ConnectionError(f"cannot reach {self.url}: {failure.reason}") from failure
+        answer = self._send(call)
         usage = answer.get("usage") or {}
         text = answer["choices"][0]["message"]["content"]
         return Reply(text, answer.get("model", self.model), usage.get("prompt_tokens"), usage.get("completion_tokens"))
 
+    def _send(self, call: request.Request) -> dict:
+        pause = 0.0
+        for attempt in range(self.retries + 1):
+            time.sleep(min(pause, _LONGEST_PAUSE_SECONDS))
+            pause = self.first_pause_seconds * 2**attempt
+            try:
+                with request.urlopen(call, timeout=self.timeout_seconds) as response:
+                    return json.load(response)
+            except error.HTTPError as failure:
+                if failure.code not in _BUSY_STATUSES:
+                    raise
+                asked_for = failure.headers.get("Retry-After", "")
+                pause = float(asked_for) if asked_for.isdigit() else pause
+            except error.URLError as failure:
+                raise ConnectionError(f"cannot reach {self.url}: {failure.reason}") from failure
+            except TimeoutError:
+                continue
+        raise ConnectionError(f"{self.url} was still busy after {self.retries} retries")
+
 
 def ask(prompts: DataFrame, model: LanguageModel, concurrency: int) -> DataFrame:
-    """Send each ``prompt`` of rows ``(page, prompt)`` from at most ``concurrency`` tasks, and add its reply.
+    """Send each ``prompt`` of rows ``(page, prompt)`` from at most ``concurrency`` tasks, and return its reply.
 
     Once a task finds the service unreachable, it gives that reason for its remaining rows in
     ``unreachable`` instead of waiting for each. Any other error fails the task.
@@ -85,11 +109,8 @@ def ask(prompts: DataFrame, model: LanguageModel, concurrency: int) -> DataFrame
                     reply = reply if unreachable else model(prompt)
                 except ConnectionError as failure:
                     unreachable = repr(failure)
-                rows.append((page, prompt, *reply, unreachable))
-            yield pd.DataFrame(rows, columns=["page", "prompt", *Reply._fields, "unreachable"], dtype=object)
-
-    schema = (
-        "page bigint, prompt string, reply_text string, model string, "
-        "prompt_tokens bigint, completion_tokens bigint, unreachable string"
-    )
-    return prompts.repartition(concurrency, "page").mapInPandas(answer, schema)
+                rows.append((page, *reply, unreachable))
+            yield pd.DataFrame(rows, columns=["page", *Reply._fields, "unreachable"], dtype=object)
+
+    reply = "reply_text string, model string, prompt_tokens bigint, completion_tokens bigint"
+    return prompts.repartition(concurrency).mapInPandas(answer, f"page bigint, {reply}, unreachable string")

@@ -6,14 +6,18 @@ from pathlib import Path
 import pytest
 
 from fillbook import cli
+from fillbook.models.book import Book
 from fillbook.plans import refresh
+from fillbook.plans.build import VIEWS, build_models, publish_views
 from fillbook.plans.refresh import RefreshOptions, daily_refresh, last_run
 from fillbook.plans.status import run_totals, step_report
+from fillbook.schemas import ENTITIES
+from fillbook.sources.delivery import load_delivery
 from fillbook.sources.warehouse import Warehouse
 from fillbook.summary.insights import latest_insight
 from fillbook.summary.service import Reply
 from tests.builders import event, trade, write_delivery
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 
 DAY = date(2025, 7, 1)
 AT_ONCE = RefreshOptions(retry_delay_seconds=0)
@@ -24,12 +28,14 @@ def sound_delivery(tmp_path) -> str:
     return write_delivery(tmp_path / "sound", trades=[trade()], risk_events=[event()])
 
 
-def test_what_each_outcome_leaves_in_the_warehouse(warehouse, sound_delivery, tmp_path):
+def test_what_each_outcome_leaves_in_the_warehouse(warehouse, sound_delivery, tmp_path, caplog):
     def totals(delivery: str, options: RefreshOptions = AT_ONCE) -> tuple:
         return run_totals(warehouse, daily_refresh(delivery, warehouse, DAY, options)).first()[1:]
 
     with_model = RefreshOptions(language_model=lambda prompt: Reply('{"anomaly_summary": "calm"}', "stub"))
-    assert totals(sound_delivery, with_model) == ("summarized", 0, 4, 1, 1, 10)
+    with caplog.at_level("INFO", "fillbook"):
+        assert totals(sound_delivery, with_model) == ("summarized", 0, 4, 1, 1, 10)
+    assert "anomaly_summary: calm" in caplog.text and last_run(warehouse).insight_status == "answered"
     assert latest_insight(warehouse).first().anomaly_summary == "calm"
     unreadable = write_delivery(tmp_path / "a", trades=[trade() | {"price": "?"}])
     assert totals(unreadable) == ("load_failed", None, 4, 1, 1, 10)
@@ -39,6 +45,28 @@ def test_what_each_outcome_leaves_in_the_warehouse(warehouse, sound_delivery, tm
     assert len(list(Path(warehouse.path.removeprefix("file:")).glob("context/*/*"))) == 1
 
 
+def test_views_follow_a_reload_in_any_session_and_marts_wait_for_a_build(spark, warehouse, sound_delivery, tmp_path):
+    def traded(name: str) -> int:
+        return spark.newSession().sql(f"SELECT sum(total_trades) FROM {warehouse.prefix}{name}").first()[0]
+
+    load_delivery(warehouse, sound_delivery)
+    build_models(warehouse)
+    assert warehouse.table("stg_trades").count() == 1
+    load_delivery(warehouse, write_delivery(tmp_path / "more", trades=[trade(), trade(), trade()]))
+    assert warehouse.table("stg_trades").count() == 3
+    assert (traded("intermediate.int_trading_volume"), traded("marts.mart_customer_activity")) == (3, 1)
+
+
+def test_each_view_has_the_types_and_rows_of_its_model(spark, warehouse, odd_folder):
+    book = Book.from_folder(spark, odd_folder)
+    warehouse.store("raw", {entity.table: book.raw(entity.table) for entity in ENTITIES})
+    publish_views(warehouse)
+    for view in VIEWS:
+        published, modelled = warehouse.table(view.name), getattr(book, view.definition)
+        assert published.dtypes == modelled.dtypes
+        assert_same_rows(published.collect(), modelled.collect())
+
+
 def test_a_stopped_run_resumes_in_a_new_application(spark, warehouse, sound_delivery, monkeypatch):
     def stop(*arguments):
         raise KeyboardInterrupt
@@ -80,6 +108,7 @@ def test_the_command_line(spark, sound_delivery, odd_folder, tmp_path, capsys, m
         (["faults", "--source", faulty], 1, "bad_number"),
         (["show", "customers", *target], 0, "Test Person"),
         (["show", "int_trading_volume", *target], 0, "AAA"),
+        (["show", "summary", *target], 0, "concentration_risk_flags"),
         (["insights", *target], 0, "not_configured"),
         (["stream", "csv", "--source", faulty, *target], 0, "rejected"),
         (["query", "fee_revenue", "--source", odd_folder, "--output", str(tmp_path / "fees")], 0, ""),

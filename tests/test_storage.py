@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fillbook.accounts.cash import monthly_statements, write_statements
 from fillbook.sources.files import Manifest
-from fillbook.sources.scratch import materialize
+from fillbook.sources.scratch import materialize, scratch_scope
 from fillbook.sources.tables import KeyedTable, Table
 from fillbook.sources.warehouse import Warehouse
 from tests.builders import book_of, frame, trade
@@ -49,10 +49,26 @@ def test_two_warehouses_cannot_share_their_names(spark, warehouse, tmp_path):
     assert warehouse.table("numbers").count() == 3
 
 
-def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
+def test_scratch_tables_lie_in_the_checkpoint_folder_and_leave_the_context_alone(spark, tmp_path, monkeypatch):
+    materialize(spark.range(1))
+    assert spark.sparkContext.getCheckpointDir() is None
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path))
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert folder.removeprefix("file:") in file
+    assert str(tmp_path) in file
+
+
+def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+        assert Path(file.removeprefix("file:")).exists()
+    assert not Path(file.removeprefix("file:")).exists() and earlier.count() == 3
+
+
+def test_a_table_can_be_replaced_with_other_columns(spark, warehouse):
+    warehouse.store("marts", {"mart": frame(spark, [(1,)], "a int")})
+    warehouse.store("marts", {"mart": frame(spark, [("x", 2)], "b string, c int")})
+    assert spark.newSession().table(f"{warehouse.prefix}marts.mart").first().asDict() == {"b": "x", "c": 2}
 
 
 def test_replacing_partitions_leaves_the_other_files_alone(spark, tmp_path):

@@ -4,18 +4,20 @@ import io
 import json
 import re
 from decimal import Decimal
+from types import SimpleNamespace
 from urllib import error, request
 
 import pytest
 
 from fillbook.session import configured
 from fillbook.sources.warehouse import Warehouse
+from fillbook.summary import insights
 from fillbook.summary.bundle import CUSTOMERS, INSTRUMENTS, RISKS, SECTIONS, list_lengths, read_summary, store_summary
 from fillbook.summary.context import NothingToSummarize, render_entries, write_context
 from fillbook.summary.insights import generate_insights, insight_log, latest_insight
-from fillbook.summary.replies import ABSENT_TEXT, INSIGHT_KEYS, fact_check, parse_insights
+from fillbook.summary.replies import ABSENT_TEXT, INSIGHT_KEYS, fact_check, latest_insights, parse_insights
 from fillbook.summary.service import ChatService, Reply
-from tests.builders import book_of, event, table, trade, user
+from tests.builders import at, book_of, event, table, trade, user
 
 AWKWARD_NAME = 'Zoë "Z" O\'Neil\\\n😀'
 FLAGGED = [f"U{number}" for number in range(1, 8)]
@@ -104,20 +106,78 @@ def test_failed_attempts_are_kept_but_do_not_hide_the_last_insight(summary, ware
     def offline(prompt: str) -> Reply:
         raise ConnectionError("no route")
 
-    for model in (None, offline, lambda prompt: Reply("not JSON", "rambler")):
+    models = [lambda prompt: Reply('{"risk_explanation": "calm"}', "stub"), None, offline]
+    for model in (*models, lambda prompt: Reply("not JSON", "rambler")):
         insight_log(warehouse).append(generate_insights(summary, "2025-07-01", model))
-    kept = insight_log(warehouse).read().select("status", "replies")
-    assert dict(kept.collect()) == {"not_configured": 0, "unreachable": 0, "invalid_reply": 3}
+    kept = insight_log(warehouse).read()
+    replies = dict(kept.select("status", "replies").collect())
+    assert replies == {"answered": 1, "not_configured": 0, "unreachable": 0, "invalid_reply": 3}
+    assert kept.dropna(how="all", subset=INSIGHT_KEYS).count() == 1
     assert "no route" in caplog.text
-    assert latest_insight(warehouse).first().risk_explanation.startswith("7 customers")
-
-
-def test_invented_and_wrongly_blamed_accounts_are_counted(spark):
-    texts = [{}, {"anomaly_summary": "U002, U002", "risk_explanation": "U001."}, {"risk_explanation": "U002 and U999"}]
+    assert latest_insight(warehouse).first().risk_explanation == "calm"
+
+
+def test_only_the_page_without_a_usable_reply_is_asked_again(summary, tmp_path, monkeypatch):
+    def stumbles_once(prompt: str) -> Reply:
+        if '"user_id":"U5"' in prompt and not (tmp_path / "stumbled").exists():
+            (tmp_path / "stumbled").touch()
+            return Reply("{", "stub")
+        return Reply("{}", "stub")
+
+    monkeypatch.setattr(insights, "_PAGES_PER_TASK", 2)
+    record = generate_insights(summary, "2025-07-01", stumbles_once, page_size=1, concurrency=2).first()
+    assert (record.status, record.replies) == ("answered", len(FLAGGED) + 1 + 1)
+
+
+def test_a_member_that_is_no_string_spoils_a_reply_and_displaces_nothing(spark):
+    twice = '{"a": 1, "a": 2}'
+    cases = {
+        f'{{"anomaly_summary": [{twice}], "anomaly_summary" : ":\\": \\"x", "other": {twice}}}': ':": "x',
+        f'{{"anomaly_summary": {twice}}}': None,
+        f'{{"anomaly_summary": [{twice}], "risk_explanation": "r"}}': None,
+        f'{{"anomaly_summary": "first", "anomaly_summary": {twice}}}': None,
+        '{"anomaly_summary": "first", "anomaly_summary": null}': None,
+    }
+    replies = [{"reply_id": n, "generated_at": at(f"2025-07-01 0{n}:00"), "reply_text": text} for n, text in enumerate(cases)]
+    parsed = parse_insights(table(spark, "insight_replies", replies))
+    assert [(row.anomaly_summary, row.valid) for row in sorted(parsed.collect())] == [(t, bool(t)) for t in cases.values()]
+    assert latest_insights(parsed).first().reply_id == 0
+
+
+def test_invented_and_wrongly_blamed_accounts_are_named_but_tickers_and_amounts_are_not(spark):
+    texts = [
+        {"anomaly_summary": "U001 bought SPX500 for USD400000"},
+        {"anomaly_summary": "U002, U002", "risk_explanation": "U001."},
+        {"risk_explanation": "U002, U999 and U77"},
+        {},
+    ]
     replies = [{"reply_id": number, "reply_text": json.dumps(text)} for number, text in enumerate(texts)]
     book = book_of(spark, users=[user("U001"), user("U002")], risk_events=[event(user_id="U001")])
     checked = fact_check(parse_insights(table(spark, "insight_replies", replies)), book.users, book.risk_mart)
-    assert [row[2:] for row in sorted(checked.collect())] == [(0, 0, 0, True), (2, 0, 0, True), (2, 1, 1, False)]
+    assert [row[2:] for row in sorted(checked.collect())] == [
+        (1, 0, 0, True, "", ""),
+        (2, 0, 0, True, "", ""),
+        (3, 2, 1, False, "U77,U999", "U002"),
+        (0, 0, 0, True, "", ""),
+    ]
+
+
+def test_a_busy_service_is_asked_again_after_growing_pauses(monkeypatch):
+    refusals, pauses = [(429, {"Retry-After": "7"}), (503, {}), (429, {})], []
+
+    def answer(call, timeout):
+        if refusals:
+            status, headers = refusals.pop(0)
+            raise error.HTTPError("", status, "busy", headers, None)
+        return io.StringIO(json.dumps({"choices": [{"message": {"content": "{}"}}]}))
+
+    monkeypatch.setattr(request, "urlopen", answer)
+    monkeypatch.setattr("fillbook.summary.service.time", SimpleNamespace(sleep=pauses.append))
+    assert ChatService("https://model.invalid/chat", "m")("hello").reply_text == "{}"
+    assert pauses == [0, 7, 4, 8]
+    refusals += [(429, {})] * 2
+    with pytest.raises(ConnectionError, match="still busy"):
+        ChatService("https://model.invalid/chat", "m", retries=1)("hello")
 
 
 def test_the_chat_service_sends_the_prompt_and_reads_the_reply(monkeypatch):
