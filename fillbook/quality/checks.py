@@ -1,8 +1,11 @@
 """The four kinds of data check. Values compare exactly, and a null fails only :class:`NotNull`."""
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +26,8 @@ class Check(ABC):
     """
 
     kind: ClassVar[str]
+    # Whether every row gives evidence, or only a faulty one.
+    tallies_all_rows: ClassVar[bool] = False
     relation: str
     column: str
 
@@ -30,6 +35,10 @@ class Check(ABC):
         """``findings``, led by this check's relation and column."""
         return findings.select(F.lit(self.relation).alias("relation"), F.lit(self.column).alias("column_name"), "*")
 
+    def stand_in(self) -> "Check":
+        """The check whose count of failures serves for this one."""
+        return self
+
     @abstractmethod
     def violations(self, relations: Relations) -> DataFrame:
         """One row per failure; none if the check passes."""
@@ -64,9 +73,17 @@ class NotNull(Check):
 
 @dataclass(frozen=True)
 class Unique(Check):
-    """Fails once per value that occurs more than once."""
+    """Fails once per value that occurs more than once.
+
+    ``same_in`` names a relation whose column has the very same non-null values; the report tallies them once for both.
+    """
 
     kind = "unique"
+    tallies_all_rows = True
+    same_in: str | None = None
+
+    def stand_in(self) -> Check:
+        return Unique(self.same_in or self.relation, self.column)
 
     def violations(self, relations: Relations) -> DataFrame:
         return _tally(relations(self.relation), self.evidence()).where(F.col("occurrences") > 1)
@@ -103,6 +120,7 @@ class Relationship(Check):
     """Fails once per row whose value is missing from the column of the same name in ``parent``."""
 
     kind = "relationships"
+    tallies_all_rows = True
     parent: str
     row_id: str
 
@@ -120,8 +138,19 @@ class Relationship(Check):
 
 
 def list_violations(relations: Relations, checks: Iterable[Check]) -> DataFrame:
-    """The violations of several checks, each led by its relation and column."""
-    return union_all(check.label(check.violations(relations)) for check in checks)
+    """The violations of several checks, each led by its relation and column. A relation's null checks share a scan."""
+    required, found = defaultdict(list), []
+    for check in checks:
+        if isinstance(check, NotNull):
+            required[check.relation, check.row_id].append(check.column)
+        else:
+            found.append(check.label(check.violations(relations)))
+    for (relation, row_id), columns in required.items():
+        nulls = [F.when(F.isnull(column), column) for column in columns]
+        faulty = relations(relation).where(reduce(or_, map(F.isnull, columns)))
+        column_name = F.explode(F.array_compact(F.array(nulls))).alias("column_name")
+        found.append(faulty.select(F.lit(relation).alias("relation"), column_name, F.col(row_id).alias("row_id")))
+    return union_all(found)
 
 
 def _tally(rows: DataFrame, value: Column) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fillbook.functions.money import exact_multiple, sum_or_zero, zero_if_null
 from fillbook.operators.frames import literal_frame, union_all
+from fillbook.sources.scratch import materialize
 
 
 def reconcile_notional(fills: DataFrame, parents: DataFrame, key: str, model: DataFrame) -> DataFrame:
@@ -85,30 +86,57 @@ def repairable_links(children: DataFrame, parents: DataFrame, key: str) -> DataF
     return misspelt.select("field_value", "suggested_value", "occurrences")
 
 
-def feed_health(feeds: Mapping[str, DataFrame], weeks: int = 4, factor: int = 2) -> DataFrame:
-    """Rows per feed and calendar day against the same weekday of the ``weeks`` before.
+def feed_health(feeds: Mapping[str, DataFrame], weeks: int = 4, factor: int = 2, stray_days: int = 366) -> DataFrame:
+    """Rows per feed and day, against the last ``weeks`` same weekdays on which the feed had rows.
 
     Each feed is a frame with one time column. A missing file loads as an empty table and breaks no
-    declared check, so days are graded here: 'missing', 'low' or 'high' beyond ``factor``, 'normal',
-    or 'no_baseline' in the first weeks. All feeds are held to the span of days that any of them covers.
+    declared check, so days are graded here: 'low' or 'high' beyond ``factor``, 'normal', or
+    'no_baseline' in the first weeks. A stretch without rows is one 'missing' row from ``day`` to
+    ``last_day``, however long. All feeds are held to the span that any of them covers; days that lie
+    over ``stray_days`` apart from the bulk of the rows are 'stray' and do not widen it.
     """
     days = union_all(
         times.select(F.lit(feed).alias("feed"), F.to_date(times.columns[0]).alias("day"))
         for feed, times in feeds.items()
     )
-    counts = days.dropna().groupBy("feed", "day").agg(F.count("*").alias("row_count"))
-    span = counts.agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
-    calendar = span.withColumn("feed", F.explode(F.lit(list(feeds)))).select("feed", F.explode("days").alias("day"))
-    filled = calendar.join(counts, ["feed", "day"], "left").fillna({"row_count": 0})
+    counts = materialize(days.dropna().groupBy("feed", "day").agg(F.count("*").alias("row_count")))
+    first, last = (F.date_from_unix_date(F.lit(bound).cast("int")) for bound in _busiest_span(counts, stray_days))
+    dated = counts.withColumn("last_day", F.col("day"))
+    regular = dated.where(F.col("day").between(first, last))
+
+    # A stretch is compared on each of its first seven days, and is expected to have the most usual on any of them.
+    compared_on = F.explode(F.sequence("day", F.least("last_day", F.date_add("day", 6))))
+    entries = union_all([regular, _empty_stretches(regular, list(feeds), first, last)]).withColumn("on", compared_on)
+    before = Window.partitionBy("feed", F.weekday("on")).orderBy("on")
+    earlier = [F.expr(f"lag(row_count, {back}) IGNORE NULLS").over(before) for back in range(1, weeks + 1)]
+    compared = entries.withColumn("usual", sum(earlier) / weeks).groupBy("feed", "day", "last_day", "row_count")
 
-    before = Window.partitionBy("feed", F.weekday("day")).orderBy("day").rowsBetween(-weeks, -1)
     rows, usual = F.col("row_count"), F.col("usual_count")
     status = (
         F.when(usual.isNull(), "no_baseline")
-        .when((rows == 0) & (usual > 0), "missing")
+        .when(rows.isNull(), "missing")
         .when(rows * factor < usual, "low")
         .when(rows > usual * factor, "high")
         .otherwise("normal")
     )
-    baseline = F.when(F.count("*").over(before) == weeks, F.avg(rows).over(before))
-    return filled.withColumn("usual_count", baseline).withColumn("status", status)
+    graded = compared.agg(F.max("usual").alias("usual_count")).withColumn("status", status).fillna({"row_count": 0})
+    return union_all([graded, dated.where(~F.col("day").between(first, last)).withColumn("status", F.lit("stray"))])
+
+
+def _busiest_span(counts: DataFrame, stray_days: int) -> tuple[int | None, int | None]:
+    """The first and last day, as numbers, of the run of days with most rows. The calendar bounds this window."""
+    in_order = Window.orderBy("day")
+    daily = counts.groupBy(F.unix_date("day").alias("day")).agg(F.sum("row_count").alias("rows"))
+    marked = daily.withColumn("leaps", F.col("day") - F.lag("day").over(in_order) > stray_days)
+    runs = marked.withColumn("run", F.count_if("leaps").over(in_order)).groupBy("run")
+    spans = runs.agg(F.struct(F.sum("rows"), F.min("day").alias("first"), F.max("day").alias("last")).alias("span"))
+    return tuple(spans.agg(F.max("span")["first"], F.max("span")["last"]).first())
+
+
+def _empty_stretches(counts: DataFrame, feeds: list[str], first: Column, last: Column) -> DataFrame:
+    """Each feed's ranges of days without rows between ``first`` and ``last``."""
+    named = literal_frame(counts.sparkSession, ({"feed": feed} for feed in feeds), "feed string")
+    ends = named.withColumn("day", F.explode(F.array(F.date_sub(first, 1), F.date_add(last, 1))))
+    following = F.lead("day").over(Window.partitionBy("feed").orderBy("day"))
+    gaps = union_all([counts.select("feed", "day"), ends]).withColumn("last_day", F.date_sub(following, 1))
+    return gaps.withColumn("day", F.date_add("day", 1)).where("day <= last_day")

@@ -1,13 +1,15 @@
 """The check report, and the verdict that decides whether a summary may be made."""
 
+import json
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillbook.operators.frames import literal_frame, union_all
+from fillbook.operators.frames import union_all
 from fillbook.quality.checks import Check, Relations, Relationship
 from fillbook.quality.suite import DECLARED_CHECKS
 from fillbook.sources.warehouse import Warehouse
@@ -41,41 +43,49 @@ def quality_report(relations: Relations, checks: Sequence[Check] = DECLARED_CHEC
     Each relation is scanned once however many checks it has, and all checks share one shuffle of
     pre-counted values. Parent keys join that same tally, so relationships need no join.
     """
-    evidence = _evidence(relations, checks)
-    tally = evidence.groupBy("check", "value").agg(
+    numbers = {check: number for number, check in enumerate(dict.fromkeys(check.stand_in() for check in checks))}
+    tally = _evidence(relations, list(numbers)).groupBy("check", "value").agg(
         F.count_if(~F.col("is_parent")).alias("occurrences"), F.bool_or("is_parent").alias("has_parent")
     )
-    found = tally.groupBy("check").agg(F.sum(_failures(checks)).alias("failures"))
-    declared = literal_frame(
-        evidence.sparkSession,
-        (
-            {"check": number, "relation": check.relation, "column_name": check.column, "check_name": check.kind}
-            for number, check in enumerate(checks)
-        ),
-        "check int, relation string, column_name string, check_name string",
+    found = tally.groupBy("check").agg(F.sum(_failures(list(numbers))).alias("failures")).where("failures > 0")
+    failed = found.agg(F.map_from_entries(F.collect_list(F.struct("check", "failures"))).alias("failed"))
+    lines = [[check.relation, check.column, check.kind, str(numbers[check.stand_in()])] for check in checks]
+    declared = failed.withColumn("line", F.explode(F.from_json(F.lit(json.dumps(lines)), "array<array<string>>")))
+    return declared.selectExpr(
+        "line[0] AS relation",
+        "line[1] AS column_name",
+        "line[2] AS check_name",
+        "coalesce(failed[int(line[3])], 0) AS failures",
+        "failed[int(line[3])] IS NULL AS passed",
+        "size(failed) = 0 AS gate_passed",
     )
-    failures = F.coalesce("failures", F.lit(0))
-    line = F.struct(*declared.columns, failures.alias("failures"), (failures == 0).alias("passed"))
-    report = declared.join(found, "check", "left").agg(
-        F.sort_array(F.collect_list(line)).alias("lines"), F.bool_and(failures == 0).alias("gate_passed")
-    )
-    return report.select(F.inline("lines"), "gate_passed").drop("check")
 
 
 def _evidence(relations: Relations, checks: Sequence[Check]) -> DataFrame:
     """A row for every value that some check has to tally, marked with the check's number."""
+    scans = (relations(name).select(F.inline(probes)) for name, probes in _probes(tuple(checks)).items())
+    return union_all(scans).where(F.isnotnull("value"))
+
+
+@cache
+def _probes(checks: tuple[Check, ...]) -> dict[str, Column]:
+    """For each relation, the evidence of one row. A sound row has entries only for the checks that tally all rows."""
 
     def probe(number: int, is_parent: bool) -> Column:
         value = checks[number].evidence().cast("string")
         return F.struct(F.lit(number).alias("check"), value.alias("value"), F.lit(is_parent).alias("is_parent"))
 
-    probes = defaultdict(list)
+    always, if_faulty, faults = defaultdict(list), defaultdict(list), defaultdict(lambda: F.lit(False))
     for number, check in enumerate(checks):
-        probes[check.relation].append(probe(number, is_parent=False))
+        (always if check.tallies_all_rows else if_faulty)[check.relation].append(probe(number, is_parent=False))
         if isinstance(check, Relationship):
-            probes[check.parent].append(probe(number, is_parent=True))
-    scans = (relations(name).select(F.inline(F.array(*columns))) for name, columns in probes.items())
-    return union_all(scans).where(F.isnotnull("value"))
+            always[check.parent].append(probe(number, is_parent=True))
+        if not check.tallies_all_rows:
+            faults[check.relation] |= check.evidence().isNotNull()
+    return {
+        name: F.when(faults[name], F.array(*always[name], *if_faulty[name])).otherwise(F.array(*always[name]))
+        for name in always | if_faulty
+    }
 
 
 def _failures(checks: Sequence[Check]) -> Column:

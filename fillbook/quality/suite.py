@@ -19,7 +19,8 @@ def _declare(
     """Checks for a relation with a filled and unique ``key``, and its required, category and link columns."""
     return [
         *(NotNull(relation, column, row_id=key) for column in (key, *required)),
-        Unique(relation, key),
+        # Staging drops rows without a key and leaves all other keys as they are.
+        Unique(relation, key, same_in=relation.replace("stg_", "raw_")),
         *(AcceptedValues(relation, column, _ACCEPTED[column]) for column in listed),
         *(Relationship(relation, column, _PARENTS[column], row_id=key) for column in linked),
     ]

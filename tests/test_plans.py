@@ -6,6 +6,9 @@ import pytest
 
 from fillbook.cli import named_queries
 from fillbook.models.book import Book
+from fillbook.plans.build import relations_of
+from fillbook.quality.gate import quality_report
+from fillbook.quality.suite import DECLARED_CHECKS
 from fillbook.session import configured
 
 
@@ -42,3 +45,15 @@ def test_limits_apply_before_rows_are_gathered(spark, sample_folder, name, opera
     plan = plan_of(named_queries()[name](spark, sample_folder))
     assert re.search(operator, plan)
     assert "rangepartitioning" not in plan
+
+
+def test_checks_share_their_scans_of_the_trades(spark, sample_folder):
+    def scans(frame) -> int:
+        with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            return len(re.findall(r"FileScan.*raw_trades", plan_of(frame)))
+
+    assert scans(named_queries()["check_not_null"](spark, sample_folder)) <= 8
+    relations = relations_of(Book.from_folder(spark, sample_folder))
+    on_trades = [check for check in DECLARED_CHECKS if check.relation.endswith("_trades")]
+    assert scans(quality_report(relations, on_trades)) == 2
+    assert scans(quality_report(relations, [check for check in on_trades if check.kind == "unique"])) == 1

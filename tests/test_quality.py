@@ -73,3 +73,15 @@ def test_a_feed_that_stops_early_is_missing(spark):
     health = feed_health({name: frame(spark, rows, "time date") for name, rows in feeds.items()})
     unusual = health.where("status not in ('normal', 'no_baseline')").select("feed", "day", "status")
     assert rows_of(unusual) == [("fading", date(2025, 3, 30), "low"), ("fading", date(2025, 3, 31), "missing")]
+
+
+def test_a_long_outage_is_missing_throughout_and_a_stray_date_is_one_row(spark):
+    days = [date(2025, 1, 1) + timedelta(days=offset) for offset in range(120)]
+    arrived = [*days[:35], *days[115:], date(9999, 12, 31)]
+    health = feed_health({"feed": frame(spark, zip(arrived), "time date")}).collect()
+    assert len(health) == len(arrived) + 1
+    assert sorted(row[1:] for row in health if row.day > days[34]) == [
+        (days[35], days[114], 0, 1, "missing"),
+        *((day, day, 1, 1, "normal") for day in days[115:]),
+        (arrived[-1], arrived[-1], 1, None, "stray"),
+    ]
