@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from fillbook.operators.frames import union_all
 from fillbook.operators.joins import lookup
-from fillbook.sources.scratch import materialize, materialize_counted, materialize_measured
+from fillbook.sources.scratch import ScratchLog, materialize, materialize_measured
+
+_FIRST_PRUNING = 4
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -39,20 +41,32 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
 
     A breadth-first search from all sources at once. A neighbour of the newest level lies in that
     level, the one before or the next, so only two levels are consulted to tell new nodes from seen.
+    The links stay partitioned by node from hop to hop, and lose those of settled nodes whenever
+    the number of hops has doubled.
     """
-    adjacent = materialize(both_directions(links))
+    levels, adjacent = ScratchLog(links.sparkSession), _held_by_node(both_directions(links))
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct()
-    frontier, size = materialize_counted(start)
-    levels = [frontier]
-    while size:
-        hops = len(levels)
-        reached = adjacent.join(frontier, "node").select(
-            F.col("neighbour").alias("node"), F.lit(hops).alias("hops"), "source"
-        )
-        best = union_all([reached, *levels[-2:]]).groupBy("node").agg(F.min(F.struct("hops", "source")).alias("path"))
-        frontier, size = materialize_counted(best.select("node", "path.*").where(F.col("hops") == hops))
-        levels.append(frontier)
-    return union_all(levels)
+    frontier, measured = levels.add(start, nodes=F.count("*"))
+    recent, hops = [frontier], 0
+    try:
+        while measured["nodes"]:
+            hops += 1
+            if hops >= _FIRST_PRUNING and hops.bit_count() == 1:
+                settled = levels.read().select(F.col("node").alias("neighbour"))
+                earlier, adjacent = adjacent, _held_by_node(lookup(adjacent, settled, "neighbour", "left_anti"))
+                earlier.unpersist()
+            reached = adjacent.join(frontier, "node").selectExpr("neighbour AS node", "hops + 1 AS hops", "source")
+            best = union_all([reached, *recent]).groupBy("node").agg(F.min(F.struct("hops", "source")).alias("path"))
+            frontier, measured = levels.add(best.select("node", "path.*").where(f"hops = {hops}"), nodes=F.count("*"))
+            recent = [recent[-1], frontier]
+    finally:
+        adjacent.unpersist()
+    return levels.read()
+
+
+def _held_by_node(adjacent: DataFrame) -> DataFrame:
+    """The links cached in join order. They are stored first, so a lost executor's share is simply read again."""
+    return materialize(adjacent).repartition("node").sortWithinPartitions("node").persist()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -19,10 +19,10 @@ def rapid_trading_signals(
 
     ``reported`` tells whether monitoring raised a 'rapid_trading' event for that account and day.
     """
-    ticks = fills.select("user_id", "traded_at").dropna()
-    bursts = trailing_totals(ticks, ticks.withColumn("burst", F.lit(1)), ["user_id"], "traded_at", span)
+    ticks = fills.select("user_id", "traded_at").dropna().groupBy("user_id", "traded_at").count()
+    bursts = trailing_totals(ticks, ticks.withColumnRenamed("count", "burst"), ["user_id"], "traded_at", span)
     days = bursts.where(F.col("burst") >= min_burst).groupBy("user_id", F.to_date("traded_at").alias("trade_date")).agg(
-        F.count("*").alias("rapid_fills"),
+        F.sum("count").alias("rapid_fills"),
         F.max("burst").alias("peak_burst"),
         F.min("traded_at").alias("first_rapid_at"),
     )

@@ -146,6 +146,13 @@ def test_nearest_sources(spark):
     assert_same_rows(found.collect(), [(node, *path) for node, path in best.items()])
 
 
+def test_a_long_chain_is_followed_to_its_end_and_read_in_one_scan(spark):
+    chain = frame(spark, [(node, node + 1) for node in range(18)], "a int, b int")
+    found = nearest_sources(chain, frame(spark, [(0,)], "node int"))
+    assert_same_rows(found.collect(), [(node, node, 0) for node in range(19)])
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
 @pytest.mark.parametrize("crowd_size", [2, 6, 100])
 def test_shared_occasions_are_complete_for_pairs_that_meet_often(spark, crowd_size):
     rng = random.Random(5)
