@@ -22,12 +22,12 @@ from fillbook.quality.gate import run_gate
 from fillbook.session import build_session
 from fillbook.sources.delivery import delivery_faults, load_delivery, load_receipt
 from fillbook.sources.parquet import read_input_stream
-from fillbook.streaming.history import DistinctTradeStream, SessionStream, SettlementStream
+from fillbook.streaming.history import DistinctTradeStream, OrderStateStream, SessionStream, SettlementStream
 from fillbook.streaming.ingest import CsvIngestStream, landed_files
-from fillbook.streaming.totals import OrderStateStream, RiskAlertStream, SegmentStream, VolumeStream
+from fillbook.streaming.totals import RiskAlertStream, SegmentStream, VolumeStream
 from fillbook.summary import rankings
-from fillbook.summary.bundle import outline, read_summary
-from fillbook.summary.insights import generate_insights, insight_log, latest_insight
+from fillbook.summary.bundle import read_summary, whole_summary
+from fillbook.summary.insights import CONCURRENCY, generate_insights, insight_log, latest_insight
 from fillbook.summary.service import ChatService
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -38,7 +38,7 @@ Outcome = tuple[DataFrame, bool]
 REPORTS = {
     "customers": lambda warehouse: rankings.customers_by_notional(warehouse.table("mart_customer_activity")),
     "risks": lambda warehouse: rankings.risk_by_event_count(warehouse.table("mart_risk_signals")),
-    "summary": lambda warehouse: outline(read_summary(warehouse)),
+    "summary": whole_summary,
     "insight": latest_insight,
 }
 
@@ -59,12 +59,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Returns 0, or 1 if the data was found unfit."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(fillbook.__name__).setLevel(logging.INFO)
     result, succeeded = options.command(build_session(options.local), options)
     if options.output:
         result.write.parquet(options.output)
     else:
-        ordered = result.orderBy(rankings.POSITION) if result.columns[0] == rankings.POSITION else result
-        ordered.show(options.rows, truncate=False)
+        order = [name for name in result.columns[:2] if name in ("section", rankings.POSITION)]
+        (result.orderBy(order) if order else result).show(options.rows, truncate=False)
     return 0 if succeeded else 1
 
 
@@ -84,7 +85,8 @@ def queries_in(module: ModuleType) -> dict[str, Query]:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Run or resume the daily job: load, build, check and summarize."""
     warehouse = open_warehouse(spark, options.warehouse, options.prefix)
-    settings = RefreshOptions(source_format=options.format, language_model=ChatService.from_environment())
+    model = ChatService.from_environment()
+    settings = RefreshOptions(options.format, language_model=model, model_concurrency=options.concurrency)
     run = daily_refresh(options.source, warehouse, options.date, settings)
     return run_totals(warehouse, run), run.succeeded
 
@@ -127,7 +129,8 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> Outcome:
 def _insights(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Ask the language model about the current marts, and keep its insight."""
     warehouse = open_warehouse(spark, options.warehouse, options.prefix)
-    record = generate_insights(read_summary(warehouse), str(options.date), ChatService.from_environment())
+    model = ChatService.from_environment()
+    record = generate_insights(read_summary(warehouse), str(options.date), model, concurrency=options.concurrency)
     insight_log(warehouse).append(record)
     return record, record.first().status not in ("refused", "invalid_reply")
 
@@ -163,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder")
     warehouse.add_argument("--prefix", default="", help="put before the warehouse's database and view names")
     dated.add_argument("--date", type=date.fromisoformat, default=date.today(), help="the run date (default: today)")
+    dated.add_argument("--concurrency", type=int, default=CONCURRENCY, help="requests to the language model at once")
 
     parser = argparse.ArgumentParser(prog="fillbook", description=fillbook.__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

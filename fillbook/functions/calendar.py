@@ -17,11 +17,6 @@ def week_start(time: Column | str) -> Column:
     return F.trunc(F.to_date(time), "week")
 
 
-def monday_of(day: date | None) -> date | None:
-    """:func:`week_start` for a Python date."""
-    return None if day is None else day - timedelta(days=day.weekday())
-
-
 def days_span(first: Column | str, last: Column | str) -> Column:
     """Difference of calendar days: 0 on the same day, 1 from 23:59 to 00:01."""
     return F.datediff(F.to_date(last), F.to_date(first))

@@ -7,11 +7,11 @@ and distinct counts cannot be corrected for a cancelled fill in any other way.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillbook.functions.calendar import is_one_of, monday_of
+from fillbook.functions.calendar import is_one_of
 from fillbook.functions.rules import SEGMENTS, STANDARD_RULES, Rules, place_in
-from fillbook.incremental.trades import latest_updates
+from fillbook.incremental.trades import ReadNear, latest_updates
 from fillbook.models.book import Book
-from fillbook.models.customers import customer_mart
+from fillbook.models.customers import cash_and_risk_totals, mart_from_totals
 from fillbook.models.staging import filled_trades
 from fillbook.models.volume import trading_volume
 from fillbook.operators.frames import distinct_dates, union_all
@@ -31,31 +31,41 @@ class DailyVolume:
         """Store all days."""
         self.table.replace(self.book.trading_volume)
 
-    def refresh(self, trades: DataFrame, touched: DataFrame) -> None:
+    def refresh(self, trades_near: ReadNear, touched: DataFrame) -> None:
         """Replace the days on which a changed trade was or is a fill. Only those days' weeks are read."""
-        if days := distinct_dates(filled_trades(touched), F.to_date("traded_at")):
-            in_weeks = is_one_of(F.col("trade_week"), {monday_of(day) for day in days})
-            fills = filled_trades(trades).where(in_weeks & is_one_of(F.to_date("traded_at"), days))
+        changed = filled_trades(touched)
+        if days := distinct_dates(changed, F.to_date("traded_at")):
+            fills = filled_trades(trades_near(changed.select("trade_week"))).where(is_one_of(F.to_date("traded_at"), days))
             self.table.replace(trading_volume(fills, self.book.instruments), partitions=days)
 
 
 class CustomerMart:
-    """The customer mart of a book, stored by customer."""
+    """The customer mart of a book, stored by customer.
+
+    What no trade update can change, the users and their cash and risk totals, is stored beside it in the same buckets.
+    """
 
     def __init__(self, book: Book, path: str):
         self.book = book
-        self.table = KeyedTable(book.users.sparkSession, path, key=["user_id"])
+        spark = book.users.sparkSession
+        self.table = KeyedTable(spark, f"{path}/mart", key=["user_id"])
+        self.users, self.totals = (Table(spark, f"{path}/{name}", bucket_by="user_id") for name in ("users", "totals"))
 
     def build(self) -> None:
         """Store all customers."""
-        self.table.replace(self.book.customer_mart)
+        self.users.replace(self.book.users)
+        self.totals.replace(cash_and_risk_totals(self.book.transactions, self.book.risk_events))
+        self.table.replace(mart_from_totals(self.book.fills, self.users.read(), self.totals.read(), self.book.rules))
+
+    def refresh(self, trades_near: ReadNear, touched: DataFrame) -> None:
+        """Upsert the customers for whom a changed trade was or is a fill, and delete those left without any.
 
-    def refresh(self, trades: DataFrame, touched: DataFrame) -> None:
-        """Upsert the customers for whom a changed trade was or is a fill, and delete those left without any."""
+        Only their buckets are read, and no transaction or risk event at all.
+        """
         customers = materialize(filled_trades(touched).select("user_id").dropna().distinct())
-        inputs = (filled_trades(trades), self.book.users, self.book.transactions, self.book.risk_events)
+        inputs = (filled_trades(trades_near(customers)), self.users.read(near=customers), self.totals.read(near=customers))
         theirs = (lookup(rows, customers, "user_id", "left_semi") for rows in inputs)
-        self.table.upsert(customer_mart(*theirs, self.book.rules), removed=customers)
+        self.table.upsert(mart_from_totals(*theirs, self.book.rules), removed=customers)
 
 
 def segment_changes(

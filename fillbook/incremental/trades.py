@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from fillbook.functions.calendar import seconds_since_epoch, week_start
 from fillbook.models.staging import clean_trades
+from fillbook.operators.joins import lookup
 from fillbook.sources.scratch import materialize, materialize_counted
 from fillbook.sources.tables import KeyedTable
 
-# Refreshes a derived table, given all trades after a merge and the old and new rows of those that it changed.
-Refresh = Callable[[DataFrame, DataFrame], None]
+# Given a frame of ``trade_week`` or of ``user_id``, reads the merged trades from just the folders of those values.
+ReadNear = Callable[[DataFrame], DataFrame]
+
+# Refreshes a derived table, given such a reader and the old and new rows of the trades that a merge changed.
+Refresh = Callable[[ReadNear, DataFrame], None]
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -31,14 +35,15 @@ def in_batches(updates: DataFrame, count: int) -> Iterator[DataFrame]:
 
 
 class TradeStore:
-    """Cleaned trades by week, each with the update that last changed it.
+    """Cleaned trades by week and bucket of users, each with the update that last changed it.
 
     Because a row remembers its update, batches may come in any order or twice: an update takes
     effect only if it is newer than the stored one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, key=["trade_id"], partition_by="trade_week", rebalance=False)
+        layout = {"partition_by": "trade_week", "bucket_by": "user_id", "rebalance": False}
+        self.table = KeyedTable(spark, path, key=["trade_id"], **layout)
 
     def load(self, trades: DataFrame) -> None:
         """Start from a full set of cleaned trades."""
@@ -55,21 +60,26 @@ class TradeStore:
         A winning update replaces all rows of its id. The ``dependents`` are refreshed before the
         trades are committed: after a crash in between, the batch still counts as new, and merging it
         again refreshes them again.
+
+        An update does not say where its trade is stored, so the id column is searched for the weeks that
+        hold it. Whole rows are read from those weeks only.
         """
-        stored = self.table.read()
+        candidates = materialize(_with_week(latest_updates(updates)))
+        ids = candidates.select("trade_id")
+        weeks = lookup(self.table.read().select("trade_id", "trade_week"), ids, "trade_id", "left_semi")
+        earlier = materialize(lookup(self.table.read(near=weeks), ids, "trade_id", "left_semi"))
         version = F.struct("received_at", "update_id")
-        applied = stored.where(F.isnotnull("update_id")).select("trade_id", version.alias("applied"))
-        candidates = _with_week(latest_updates(updates)).join(applied, "trade_id", "left")
-        changes, count = materialize_counted(
-            candidates.where(F.isnull("applied") | (version > F.col("applied"))).drop("applied")
-        )
+        applied = earlier.where(F.isnotnull("update_id")).select("trade_id", version.alias("applied"))
+        is_newer = F.isnull("applied") | (version > F.col("applied"))
+        changes, count = materialize_counted(candidates.join(applied, "trade_id", "left").where(is_newer).drop("applied"))
         if count == 0:
             return 0
-        if dependents:
-            merged = stored.join(changes, "trade_id", "left_anti").unionByName(changes)
-            touched = materialize(stored.join(changes, "trade_id", "left_semi").unionByName(changes))
-            for refresh in dependents:
-                refresh(merged, touched)
+
+        def merged_near(keys: DataFrame) -> DataFrame:
+            return self.table.read(near=keys).join(changes, "trade_id", "left_anti").unionByName(changes)
+
+        for refresh in dependents:
+            refresh(merged_near, earlier.join(changes, "trade_id", "left_semi").unionByName(changes))
         self.table.upsert(changes)
         return count
 

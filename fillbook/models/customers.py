@@ -64,6 +64,20 @@ def customer_mart(
     The segment follows the unrounded notional: 399999.995 shows as 400000.00 and is not a whale.
     """
     totals = _user_totals(fills, transactions).join(risk_counts(events, "user_id"), "user_id", "left")
+    return _mart_rows(totals, users, rules, as_of)
+
+
+def cash_and_risk_totals(transactions: DataFrame, events: DataFrame) -> DataFrame:
+    """What the customer mart needs of each user's transactions and risk events."""
+    return user_transactions(transactions).join(risk_counts(events, "user_id"), "user_id", "full")
+
+
+def mart_from_totals(fills: DataFrame, users: DataFrame, totals: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """:func:`customer_mart` from stored :func:`cash_and_risk_totals`."""
+    return _mart_rows(user_trading(fills).join(totals, "user_id", "left"), users, rules, None)
+
+
+def _mart_rows(totals: DataFrame, users: DataFrame, rules: Rules, as_of: datetime | None) -> DataFrame:
     return _per_profile(totals, users).select(
         *(name for name in _PROFILE if name != "email"),
         *_COUNTS,

@@ -7,10 +7,10 @@ replayed streaming batch harmless.
 """
 
 import secrets
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -24,9 +24,15 @@ Partitions = Collection[date | None]
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# How many buckets a new table gets. By default there is one for every so many shuffle partitions.
+KEY_BUCKETS_SETTING = "spark.fillbook.keyBuckets"
+_PARTITIONS_PER_BUCKET = 200
+
 
 class _ManifestTable:
-    """The layout that both kinds of table share: ``data/write=<version>/[<partition_by>=<date>/]``.
+    """The layout that both kinds of table share: ``data/write=<version>/[<partition_by>=<date>/][bucket=<n>/]``.
+
+    The bucket is a hash of the column ``bucket_by``. Their number is fixed by the table's first write.
 
     With ``rebalance``, rows are shuffled into few files per date, a very large date being shared by
     several tasks. Rows that already come roughly in date order do not need that shuffle.
@@ -35,12 +41,21 @@ class _ManifestTable:
     # How many appends or change sets may pile up before they are merged.
     max_small_writes = 16
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, rebalance: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        rebalance: bool = True,
+        bucket_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self.rebalance = rebalance
+        self.bucket_by = bucket_by
         self._manifest = Manifest(spark, f"{path}/manifest")
+        self._buckets = bucket_by and (self._manifest.read().get("buckets") or _configured_buckets(spark))
 
     @property
     def exists(self) -> bool:
@@ -71,31 +86,55 @@ class _ManifestTable:
             reader = reader.option("basePath", f"{self.path}/data")
         return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders)).select(with_write.names)
 
-    def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
+    def _write(self, rows: DataFrame, in_folders: bool = True) -> list[str]:
         """Write ``rows`` where no reader looks yet, and return the folders that hold them."""
         # The random digits keep this write apart from an interrupted one of the same version.
-        folder = f"write={self._manifest.version() + 1}{secrets.randbelow(10**9):09d}"
-        location = f"{self.path}/data/{folder}"
-        if partition_by is None:
-            rows.write.parquet(location)
-            return [folder]
-        arranged = rows.hint("rebalance", partition_by) if self.rebalance else rows
-        arranged.write.partitionBy(partition_by).parquet(location)
-        return [f"{folder}/{name}" for name in visible_names(self.spark, location)]
+        folders = [f"write={self._manifest.version() + 1}{secrets.randbelow(10**9):09d}"]
+        root, levels = f"{self.path}/data", self._levels(rows) if in_folders else {}
+        arranged = rows.withColumns(levels)
+        if levels and self.rebalance:
+            arranged = arranged.hint("rebalance", *levels)
+        arranged.write.partitionBy(*levels).parquet(f"{root}/{folders[0]}")
+        for _ in levels:
+            folders = [f"{folder}/{name}" for folder in folders for name in visible_names(self.spark, f"{root}/{folder}")]
+        return folders
+
+    def _levels(self, rows: DataFrame) -> dict[str, Column]:
+        """The value of each level of folders that the columns of ``rows`` determine."""
+        levels = {self.partition_by: F.col(self.partition_by)} if self.partition_by in rows.columns else {}
+        if self.bucket_by in rows.columns:
+            levels["bucket"] = F.pmod(F.xxhash64(self.bucket_by), F.lit(self._buckets))
+        return levels
+
+    def _folder_test(self, near: DataFrame | None) -> Callable[[str], bool]:
+        """Whether a folder is one that rows of ``near`` would go to. The folders bound what is collected."""
+        if near is None:
+            return lambda folder: True
+        levels = self._levels(near)
+        values = (F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION)) for value in levels.values())
+        touched = set(near.select(*values).distinct().collect())
+
+        def is_touched(folder: str) -> bool:
+            return tuple(map(dict(part.split("=") for part in folder.split("/")).get, levels)) in touched
+
+        return is_touched
 
     def _commit(self, schema: StructType, batch: int | None, **contents: list[str]) -> None:
         applied = self._manifest.read().get("batch", -1) if batch is None else batch
-        self._manifest.write({"schema": schema.jsonValue(), "batch": applied, **contents})
+        self._manifest.write({"schema": schema.jsonValue(), "batch": applied, "buckets": self._buckets, **contents})
 
 
 class Table(_ManifestTable):
     """A table that is appended to or replaced, optionally by value of the date column ``partition_by``."""
 
-    def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The current rows. Given ``partitions``, the files of the others are not even listed."""
+    def read(self, partitions: Partitions | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, those of ``partitions``, or those in the dates and buckets of the rows of ``near``.
+
+        The other files are not even listed.
+        """
         state, schema = self._state()
         folders = [folder for folder in state["folders"] if partitions is None or self._lies_in(folder, partitions)]
-        return self._scan(folders, schema).drop("write")
+        return self._scan(list(filter(self._folder_test(near), folders)), schema).drop("write")
 
     def replace(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Make ``rows`` the whole table, or just those ``partitions``; one that has no rows becomes empty."""
@@ -103,23 +142,23 @@ class Table(_ManifestTable):
         if partitions is not None:
             rows = rows.where(is_one_of(F.col(self.partition_by), partitions))
             kept = [f for f in self._manifest.read().get("folders", []) if not self._lies_in(f, partitions)]
-        self._commit(rows.schema, None, folders=kept + self._write(rows, self.partition_by))
+        self._commit(rows.schema, None, folders=kept + self._write(rows))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows`` to the table. Once there are too many recent appends, they are rewritten as one."""
         if self.has_batch(batch):
             return
         state = self._manifest.read()
-        written = self._write(rows, self.partition_by)
+        written = self._write(rows)
         folders, recent = state.get("folders", []) + written, state.get("recent", []) + written
         self._commit(rows.schema, batch, folders=folders, recent=recent)
         if len(set(map(_write_of, recent))) > self.max_small_writes:
             merged = self._scan(recent, rows.schema).drop("write")
             settled = folders[: -len(recent)]
-            self._commit(rows.schema, None, folders=settled + self._write(merged, self.partition_by))
+            self._commit(rows.schema, None, folders=settled + self._write(merged))
 
     def _lies_in(self, folder: str, partitions: Partitions) -> bool:
-        return folder.endswith(tuple(f"/{self.partition_by}={value or _NULL_PARTITION}" for value in partitions))
+        return folder.split("/")[1] in {f"{self.partition_by}={value or _NULL_PARTITION}" for value in partitions}
 
 
 class KeyedTable(_ManifestTable):
@@ -133,20 +172,23 @@ class KeyedTable(_ManifestTable):
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], **layout):
         super().__init__(spark, path, **layout)
         self.key = list(key)
+        # If a key can never move to another folder, change sets are divided like the base.
+        self._divides_changes = {self.partition_by, self.bucket_by} <= {None, *key}
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters reach the base files, so a filter on ``partition_by`` prunes them."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or at least those in the dates and buckets of the rows of ``near``."""
         state, schema = self._state()
-        base = self._scan(state["folders"], schema).drop("write")
-        if not state["changes"]:
+        is_touched = self._folder_test(near)
+        base = self._scan(list(filter(is_touched, state["folders"])), schema).drop("write")
+        folders = [folder for folder in state["changes"] if not self._divides_changes or is_touched(folder)]
+        if not folders:
             return base
-        changes = self._newest_changes(state["changes"], schema)
-        untouched = join_null_safe(base, self._scan(state["changes"], schema).select(self.key), self.key, "left_anti")
-        return untouched.unionByName(changes.where(~F.col("_removed")).drop("_removed"))
+        untouched = join_null_safe(base, self._scan(folders, schema).select(self.key), self.key, "left_anti")
+        return untouched.unionByName(self._newest_changes(folders, schema).where(~F.col("_removed")).drop("_removed"))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows.schema, batch, folders=self._write(rows, self.partition_by), changes=[])
+        self._commit(rows.schema, batch, folders=self._write(rows), changes=[])
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None, batch: int | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Keys in ``removed`` that have none are deleted."""
@@ -159,9 +201,9 @@ class KeyedTable(_ManifestTable):
         change = rows.to(_all_nullable(schema)).withColumn("_removed", F.lit(False))
         if removed is not None:
             change = union_all([change, removed.select(*self.key, F.lit(True).alias("_removed"))])
-        changes = state["changes"] + self._write(change, None)
+        changes = state["changes"] + self._write(change, self._divides_changes)
         self._commit(schema, batch, folders=state["folders"], changes=changes)
-        if len(changes) > self.max_small_writes:
+        if len(set(map(_write_of, changes))) > self.max_small_writes:
             self._fold(state["folders"], changes, schema)
 
     def compact(self) -> None:
@@ -170,22 +212,28 @@ class KeyedTable(_ManifestTable):
 
     def _fold(self, base: list[str], changes: list[str], schema: StructType) -> None:
         def size(folders: list[str]) -> int:
-            return sum(size_in_bytes(self.spark, f"{self.path}/data/{folder}") for folder in folders)
+            return sum(size_in_bytes(self.spark, f"{self.path}/data/{write}") for write in set(map(_write_of, folders)))
 
         if 4 * size(changes) >= size(base):
             self.compact()
         else:
-            self._commit(schema, None, folders=base, changes=self._write(self._newest_changes(changes, schema), None))
+            folded = self._write(self._newest_changes(changes, schema), self._divides_changes)
+            self._commit(schema, None, folders=base, changes=folded)
 
     def _newest_changes(self, folders: list[str], schema: StructType) -> DataFrame:
         """For each changed key, its rows and removal marks in the last change set that names it."""
         changes = self._scan(folders, StructType(list(schema)).add("_removed", "boolean"))
-        if len(folders) > 1:
+        if len(set(map(_write_of, folders))) > 1:
             newest = changes.groupBy(self.key).agg(F.max("write").alias("write"))
             changes = join_null_safe(changes, newest, [*self.key, "write"], "left_semi")
         return changes.drop("write")
 
 
+def _configured_buckets(spark: SparkSession) -> int:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(KEY_BUCKETS_SETTING, str(max(partitions // _PARTITIONS_PER_BUCKET, 1))))
+
+
 def _write_of(folder: str) -> str:
     return folder.split("/")[0]
 

@@ -2,7 +2,7 @@
 
 Without a watermark, Spark's own deduplication, joins and session windows would keep every row in
 the state store for ever. These jobs have no streaming state. They keep their history in tables
-partitioned by week, and each batch reads only the weeks that it can affect.
+divided by day and key bucket, and each batch reads only the pairs of the two that it touches.
 """
 
 from datetime import timedelta
@@ -10,37 +10,71 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fillbook.functions.calendar import time_slot, week_start
+from fillbook.functions.calendar import time_slot
 from fillbook.functions.money import sum_or_zero
 from fillbook.models.staging import clean_trades, clean_transactions, filled_trades, settlements
-from fillbook.operators.frames import distinct_dates, union_all
+from fillbook.operators.frames import union_all
 from fillbook.operators.joins import lookup
+from fillbook.sources.scratch import materialize, scratch_scope
 from fillbook.sources.tables import KeyedTable, Table
 from fillbook.streaming.job import StreamingJob
 
+# The fills of one id in one time slot are matched in blocks of about so many rows.
+_BLOCK_FILLS = 64
+
 
 class DistinctTradeStream(StreamingJob):
     """Stages raw trades from a feed that resends rows, storing each distinct cleaned row once."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.trades = Table(spark, f"{folder}/trades", partition_by="trade_week")
+        self.trades = Table(spark, f"{folder}/trades", partition_by="day", bucket_by="trade_id")
 
     def transform(self, trades: DataFrame) -> DataFrame:
-        return clean_trades(trades).withColumn("trade_week", week_start("traded_at"))
+        return clean_trades(trades).withColumn("day", F.to_date("traded_at"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        seen = [rows.withColumn("is_new", F.lit(True))]
-        if self.trades.exists:
-            # Narrowing the history to the batch's ids first spares it a shuffle whenever the batch is small.
-            history = self.trades.read(distinct_dates(rows, "trade_week"))
-            namesakes = lookup(history, rows.select("trade_id").distinct(), "trade_id", "left_semi")
-            seen.append(namesakes.withColumn("is_new", F.lit(False)))
-        distinct = union_all(seen).groupBy(rows.columns).agg(F.bool_and("is_new").alias("is_new"))
-        self.trades.append(distinct.where("is_new").drop("is_new"), batch)
+        self.trades.append(_unseen(rows, self.trades), batch)
 
     def result(self) -> DataFrame:
-        return self.trades.read().drop("trade_week")
+        return self.trades.read().drop("day")
+
+
+class OrderStateStream(StreamingJob):
+    """The current state of every amended order, from updates that come out of order and sometimes twice.
+
+    Each update's id is remembered once, under the day on which it was first received; a resent update is identical.
+    """
+
+    _SEQUENCE = ["received_at", "update_id"]
+    _STATE = ["user_id", "quantity", "price", "status"]
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.seen = Table(spark, f"{folder}/seen", partition_by="day", bucket_by="update_id")
+        self.orders = KeyedTable(spark, f"{folder}/orders", key=["trade_id"], bucket_by="trade_id")
+
+    def transform(self, updates: DataFrame) -> DataFrame:
+        day = F.to_date("received_at").alias("day")
+        return clean_trades(updates, *self._SEQUENCE).select("trade_id", *self._SEQUENCE, *self._STATE, day)
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        new_ids = _unseen(rows.select("update_id", "trade_id", "day"), self.seen)
+        first, last = F.struct(*self._SEQUENCE, "status"), F.struct(*self._SEQUENCE, *self._STATE)
+        parts = [
+            rows.select("trade_id", first.alias("first"), last.alias("last")),
+            new_ids.select("trade_id", F.lit(1).alias("update_count")),
+        ]
+        if self.orders.exists:
+            parts.append(_stored_namesakes(rows, self.orders))
+        combined = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("update_count").alias("update_count")]
+        # The ids are noted last: after a crash in between they still count as new, and the orders skip the batch.
+        self.orders.upsert(union_all(parts).groupBy("trade_id").agg(*combined), batch=batch)
+        self.seen.append(new_ids, batch)
+
+    def result(self) -> DataFrame:
+        latest = (f"last.{name}" for name in ("update_id", "received_at", *self._STATE))
+        return self.orders.read().select("trade_id", *latest, F.col("first.status").alias("first_status"), "update_count")
 
 
 class SettlementStream(StreamingJob):
@@ -49,72 +83,81 @@ class SettlementStream(StreamingJob):
     A fill is stored as overdue until a matching settlement arrives, and either may come first.
     """
 
-    _KEY = ["trade_id", "fill_week"]
+    _KEY = ["trade_id", "fill_day"]
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(hours=1)):
         if not timedelta(seconds=1) <= within <= timedelta(weeks=1):
             raise ValueError("the settlement deadline must be between a second and a week")
         super().__init__(spark, folder)
         self.within = within
-        self.legs = Table(spark, f"{folder}/legs", partition_by="fill_week", rebalance=False)
-        self.matches = KeyedTable(spark, f"{folder}/matches", key=self._KEY, partition_by="fill_week")
+        layout = {"partition_by": "fill_day", "bucket_by": "trade_id"}
+        self.legs = Table(spark, f"{folder}/legs", **layout)
+        self.matches = KeyedTable(spark, f"{folder}/matches", key=self._KEY, **layout)
 
     def transform(self, trades: DataFrame, transactions: DataFrame) -> DataFrame:
         fills = filled_trades(clean_trades(trades)).select(
-            "trade_id", "user_id", "traded_at", week_start("traded_at").alias("fill_week")
+            "trade_id", "user_id", "traded_at", F.to_date("traded_at").alias("fill_day")
         )
-        # A settlement early in a week may belong to a fill of the week before, so it is filed under both.
-        weeks = F.array(week_start("transacted_at"), week_start(F.col("transacted_at") - F.lit(self.within)))
-        fill_week = F.explode(F.array_distinct(weeks)).alias("fill_week")
+        # A settlement is filed under every day on which its fill may have been.
+        fill_day = _each_day(F.col("transacted_at") - F.lit(self.within), F.col("transacted_at")).alias("fill_day")
         settled = settlements(clean_transactions(transactions)).select(
-            "trade_id", "transaction_id", "transacted_at", "amount", fill_week
+            "trade_id", "transaction_id", "transacted_at", "amount", fill_day
         )
-        return union_all([fills, settled]).dropna(subset=["fill_week"])
+        return union_all([fills, settled]).dropna(subset=["fill_day"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.legs.append(rows, batch)
-        history = self.legs.read(distinct_dates(rows, "fill_week"))
-        touched = lookup(history, rows.select(self._KEY).distinct(), self._KEY, "left_semi")
-        self.matches.upsert(self._match(touched), batch=batch)
+        touched = lookup(self.legs.read(near=rows), rows.select(self._KEY).distinct(), self._KEY, "left_semi")
+        with scratch_scope(self.spark):
+            self.matches.upsert(self._match(materialize(touched)), batch=batch)
 
     def result(self) -> DataFrame:
-        return self.matches.read().drop("fill_week")
+        return self.matches.read().drop("fill_day")
 
     def _match(self, legs: DataFrame) -> DataFrame:
-        """Join on id and time slot, so that a much-repeated id only meets its neighbours in time."""
-        traded_at, transacted_at = F.col("traded_at"), F.col("transacted_at")
-        fills = legs.dropna(subset=["traded_at"]).select("trade_id", "user_id", "traded_at", "fill_week")
+        """Join on id and time slot, so that a much-repeated id only meets its neighbours in time.
+
+        Where these are still many, the fills are cut into blocks, and many tasks share the pairing.
+        """
+        traded_at, transacted_at, slot_key = F.col("traded_at"), F.col("transacted_at"), [*self._KEY, "slot"]
+        fills = legs.dropna(subset=["traded_at"]).withColumn("slot", time_slot(traded_at, self.within))
+        crowds = fills.groupBy(slot_key).agg(F.ceil(F.count("*") / _BLOCK_FILLS).alias("blocks")).where("blocks > 1")
+        blocks = F.coalesce("blocks", F.lit(1))
+
+        # Identical fills have nothing to be told apart by, so they are counted and dealt out in numbered runs.
+        counted = fills.groupBy(*slot_key, "user_id", "traded_at").count()
+        runs = counted.withColumn("rest", F.explode(F.sequence("count", F.lit(1), F.lit(-_BLOCK_FILLS))))
+        placed = lookup(runs, crowds, slot_key).select(
+            *slot_key,
+            "user_id",
+            "traded_at",
+            F.pmod(F.xxhash64("user_id", "traded_at", "rest"), blocks).alias("block"),
+            F.explode(F.sequence(F.lit(1), F.least("rest", F.lit(_BLOCK_FILLS)))),
+        )
         slot = time_slot(transacted_at, self.within)
-        settled = legs.dropna(subset=["transacted_at"]).select(
-            F.col("trade_id").alias("settles"),
-            F.col("fill_week").alias("settles_week"),
-            F.explode(F.array(slot, slot - 1)).alias("settles_slot"),
-            "transaction_id",
-            "transacted_at",
-            "amount",
+        paid = legs.dropna(subset=["transacted_at"]).drop("user_id", "traded_at")
+        spread = lookup(paid.withColumn("slot", F.explode(F.array(slot, slot - 1))), crowds, slot_key)
+        spread = spread.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        in_time = transacted_at.between(traded_at, traded_at + F.lit(self.within))
+        return lookup(placed, spread, [*slot_key, "block"], also=in_time).select(
+            *("trade_id", "user_id", "traded_at", "transaction_id", "transacted_at", "amount"),
+            transacted_at.isNull().alias("overdue"),
+            "fill_day",
         )
-        is_match = [
-            F.col("trade_id") == F.col("settles"),
-            F.col("fill_week") == F.col("settles_week"),
-            time_slot(traded_at, self.within) == F.col("settles_slot"),
-            transacted_at.between(traded_at, traded_at + F.lit(self.within)),
-        ]
-        matched = fills.join(settled, is_match, "left").drop("settles", "settles_week", "settles_slot")
-        return matched.withColumn("overdue", transacted_at.isNull())
 
 
 class SessionStream(StreamingJob):
     """Groups each account's orders into sessions, which an idle time longer than ``gap`` ends.
 
-    A late order extends its session, and may join two stored sessions into one.
+    A late order extends its session, and may join two stored sessions into one. A session is stored
+    under each day that it reaches into, so an order finds its neighbours under its own day or the adjoining one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
         self.gap = gap
-        self.sessions = KeyedTable(
-            spark, f"{folder}/sessions", key=["user_id", "first_order_at", "last_week"], partition_by="last_week"
-        )
+        key = ["user_id", "first_order_at", "day"]
+        self.sessions = KeyedTable(spark, f"{folder}/sessions", key, partition_by="day", bucket_by="user_id")
 
     def transform(self, trades: DataFrame) -> DataFrame:
         is_fill = F.col("status") == "filled"
@@ -132,21 +175,21 @@ class SessionStream(StreamingJob):
         # Orders in one slot as long as the gap always share a session. This leaves an account at most
         # one row per slot, so the windows below are bounded by the calendar rather than by its orders.
         pieces = _combine(rows, time_slot(F.col("first_order_at"), self.gap))
-        neighbours = self._stored_near(rows) if self.sessions.exists else None
-        merged = self._merge(pieces if neighbours is None else union_all([pieces, neighbours]))
-        self.sessions.upsert(merged.withColumn("last_week", week_start("last_order_at")), neighbours, batch)
+        with scratch_scope(self.spark):
+            neighbours = [materialize(self._stored_near(rows))] if self.sessions.exists else []
+            merged, *replaced = map(_under_each_day, [self._merge(union_all([pieces, *neighbours])), *neighbours])
+            self.sessions.upsert(merged, *replaced, batch=batch)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("last_week")
+        return self.sessions.read().where(F.col("day") == F.to_date("first_order_at")).drop("day")
 
     def _stored_near(self, orders: DataFrame) -> DataFrame:
-        """The stored sessions that lie within a gap of the span of their account's new orders."""
-        reach_from, reach_to = F.min("first_order_at") - F.lit(self.gap), F.max("last_order_at") + F.lit(self.gap)
-        (first_week,) = orders.agg(week_start(reach_from)).first()
-        reach = orders.groupBy("user_id").agg(reach_from.alias("reach_from"), reach_to.alias("reach_to"))
-        recent = self.sessions.read().where(F.col("last_week") >= F.lit(first_week))
-        is_near = (F.col("last_order_at") >= F.col("reach_from")) & (F.col("first_order_at") <= F.col("reach_to"))
-        return lookup(recent, reach, "user_id", "left_semi", also=is_near)
+        """The stored sessions that lie within a gap of the span of their account's new orders of some day."""
+        since, until = F.col("first_order_at") - F.lit(self.gap), F.col("last_order_at") + F.lit(self.gap)
+        by_day = orders.withColumn("day", _each_day(since, until)).groupBy("user_id", "day")
+        reach = by_day.agg(F.min(since).alias("since"), F.max(until).alias("until"))
+        is_near = (F.col("last_order_at") >= F.col("since")) & (F.col("first_order_at") <= F.col("until"))
+        return lookup(self.sessions.read(near=reach), reach, ["user_id", "day"], "left_semi", is_near).drop("day").distinct()
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("user_id").orderBy("first_order_at", "last_order_at")
@@ -165,3 +208,24 @@ def _combine(pieces: DataFrame, group: Column) -> DataFrame:
         *(sum_or_zero(name).alias(name) for name in totals),
     )
     return fused.drop("group")
+
+
+def _each_day(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(F.to_date(first), F.to_date(last)))
+
+
+def _under_each_day(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumn("day", _each_day(F.col("first_order_at"), F.col("last_order_at")))
+
+
+def _stored_namesakes(rows: DataFrame, table: Table | KeyedTable) -> DataFrame:
+    """The rows in the folders that ``rows`` touch which have one of their ids. A small batch spares them a shuffle."""
+    return lookup(table.read(near=rows), rows.select(table.bucket_by).distinct(), table.bucket_by, "left_semi")
+
+
+def _unseen(rows: DataFrame, history: Table) -> DataFrame:
+    """The distinct rows that ``history`` lacks. Copies are combined before the shuffle."""
+    seen = [rows.withColumn("is_new", F.lit(True))]
+    if history.exists:
+        seen.append(_stored_namesakes(rows, history).withColumn("is_new", F.lit(False)))
+    return union_all(seen).groupBy(rows.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")

@@ -1,4 +1,4 @@
-"""Running totals per instrument, customer and order.
+"""Running totals per instrument and customer.
 
 Each job aggregates in Spark's state store, one entry per key and combined before the shuffle, and
 upserts only the keys that a batch changed. Static tables are joined after the aggregation.
@@ -89,29 +89,3 @@ class RiskAlertStream(AggregatingJob):
     def result(self) -> DataFrame:
         raised = self.alerts.read().groupBy("user_id").agg(F.count("*").alias("alerts"))
         return self.scores.read().join(raised, "user_id", "left").fillna({"alerts": 0})
-
-
-class OrderStateStream(AggregatingJob):
-    """The current state of every amended order, from updates that come out of order and sometimes twice."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.orders = KeyedTable(spark, f"{folder}/orders", key=["trade_id"])
-
-    def transform(self, updates: DataFrame) -> DataFrame:
-        sequence, state = ["received_at", "update_id"], ["user_id", "quantity", "price", "status"]
-        # Streaming deduplication combines nothing before its shuffle, so copies first meet per input partition.
-        cleaned = clean_trades(updates, *sequence).withColumn("origin", F.spark_partition_id())
-        once = cleaned.dropDuplicates(["update_id", "origin"]).dropDuplicates(["update_id"])
-        first, last = F.min(F.struct(*sequence, "status")), F.max(F.struct(*sequence, *state))
-        return once.groupBy("trade_id").agg(
-            *(last[name].alias(name) for name in ("update_id", "received_at", *state)),
-            first["status"].alias("first_status"),
-            F.count("*").alias("update_count"),
-        )
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        self.orders.upsert(rows, batch=batch)
-
-    def result(self) -> DataFrame:
-        return self.orders.read()

@@ -13,6 +13,7 @@ from fillbook.models.book import Book
 from fillbook.operators.frames import literal_frame
 from fillbook.operators.running import HOT_KEY_ROWS_SETTING
 from fillbook.schemas import ENTITIES, INPUT_SCHEMAS
+from fillbook.sources.tables import KEY_BUCKETS_SETTING
 
 _serial = count(1)
 NOON = "2025-03-04 12:00:00"
@@ -20,6 +21,7 @@ NOON = "2025-03-04 12:00:00"
 # Makes small data take the paths of large data: hot keys are sliced, and nothing is coalesced or broadcast.
 AS_IF_LARGE = {
     HOT_KEY_ROWS_SETTING: "3",
+    KEY_BUCKETS_SETTING: "3",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }

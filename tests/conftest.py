@@ -5,6 +5,7 @@ import os
 import pytest
 
 from fillbook.session import build_session, configured
+from fillbook.sources.tables import KEY_BUCKETS_SETTING, Table
 from fillbook.sources.warehouse import Warehouse
 from tests.builders import AS_IF_LARGE
 from tests.odd_book import write_odd_book
@@ -57,3 +58,17 @@ def warehouse(spark) -> Warehouse:
 def as_if_large(spark):
     with configured(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture
+def scanned_folders(spark, monkeypatch) -> list[set[str]]:
+    """For each scan of a stored table from now on, its folders below the version. New tables get four buckets."""
+    scans, scan = [], Table.__base__._scan
+
+    def record(table, folders, schema):
+        scans.append({folder.partition("/")[2] for folder in folders})
+        return scan(table, folders, schema)
+
+    monkeypatch.setattr(Table.__base__, "_scan", record)
+    with configured(spark, {KEY_BUCKETS_SETTING: "4"}):
+        yield scans

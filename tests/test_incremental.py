@@ -10,7 +10,7 @@ from fillbook.incremental.trades import TradeStore, in_batches
 from fillbook.models.book import Book
 from fillbook.operators.frames import distinct_dates
 from fillbook.sources.parquet import read_input
-from tests.builders import at, book_of, table, trade, update, user
+from tests.builders import at, book_of, table, trade, transaction, update, user
 from tests.comparison import assert_matches_sql, rows_of
 
 RECEIVED = "2025-07-01 00:15:00"
@@ -63,6 +63,26 @@ def test_only_touched_days_and_customers_are_rebuilt_even_after_a_crash(spark, c
     assert rows_of(mart.table.read().select("user_id")) == [("U1",), ("U4",)]
 
 
+def test_one_update_reads_whole_rows_from_its_week_and_its_user_bucket_only(spark, tmp_path, scanned_folders):
+    names = [f"U{number}" for number in range(20)]
+    fills = [trade(user_id=name, time=f"2025-03-{day} 12:00:00") for day in (11, 18, 25) for name in names]
+    book = book_of(spark, users=list(map(user, names)), trades=fills, transactions=[transaction(user_id="U0")])
+    store = TradeStore(spark, str(tmp_path / "trades"))
+    volume, mart = DailyVolume(book, str(tmp_path / "volume")), CustomerMart(book, str(tmp_path / "mart"))
+    store.load(book.trades)
+    volume.build()
+    mart.build()
+    book.transactions = book.risk_events = book.users = None
+    scanned_folders.clear()
+
+    store.merge(table(spark, "trade_updates", [update(1, RECEIVED, fills[0], price=70)]), [volume.refresh, mart.refresh])
+    ids_only, old_row, its_week, its_user, profiles, totals = scanned_folders
+    assert len(ids_only) == 3 * 4
+    assert old_row == its_week == {f"trade_week=2025-03-10/bucket={bucket}" for bucket in range(4)}
+    assert len(profiles) == 1 and profiles == totals == {folder.split("/")[1] for folder in its_user}
+    assert rows_of(mart.table.read().where("user_id = 'U0'").select("total_notional", "total_deposits")) == [(90, 100)]
+
+
 def test_segment_movements(spark):
     small, large, only = trade(user_id="up"), trade(user_id="down", price="400000"), trade(user_id="left")
     changes = [

@@ -10,11 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from fillbook.models.book import Book
 from fillbook.sources.parquet import read_input_stream
-from fillbook.streaming.history import DistinctTradeStream, SessionStream, SettlementStream
+from fillbook.streaming.history import DistinctTradeStream, OrderStateStream, SessionStream, SettlementStream
 from fillbook.streaming.ingest import CsvIngestStream, landed_files
 from fillbook.streaming.job import StreamingJob
-from fillbook.streaming.totals import OrderStateStream, RiskAlertStream, SegmentStream, VolumeStream
-from tests.builders import book_of, event, trade, transaction
+from fillbook.streaming.totals import RiskAlertStream, SegmentStream, VolumeStream
+from tests.builders import at, book_of, event, table, trade, transaction
 from tests.comparison import assert_same_rows, rows_of
 from tests.odd_book import write_table
 
@@ -146,11 +146,43 @@ def test_late_orders_extend_and_join_sessions(spark, book, tmp_path):
     assert_same_rows(replay(job, tmp_path, raw_trades=shuffled_waves(book, "raw_trades")), map(describe, sessions))
 
 
+@pytest.mark.parametrize("kind", [DistinctTradeStream, SettlementStream, SessionStream])
+def test_a_late_batch_reads_only_the_day_and_bucket_that_it_touches(spark, tmp_path, scanned_folders, kind):
+    def store(rows: list[dict], batch: int) -> None:
+        others = [table(spark, "raw_transactions", [])] if kind is SettlementStream else []
+        job.store(job.transform(table(spark, "raw_trades", rows), *others), batch)
+
+    job = kind(spark, str(tmp_path))
+    history = [trade(user_id=f"U{n}", time=f"2025-03-{day} 12:00:00") for day in (11, 12, 25) for n in range(12)]
+    store(history, 0)
+    scanned_folders.clear()
+    store(history[:1], 1)
+    (folder,) = set().union(*scanned_folders)
+    assert "day=2025-03-11/bucket=" in folder
+
+
+def test_a_session_over_midnight_is_extended_from_either_day(spark, tmp_path):
+    job = SessionStream(spark, str(tmp_path))
+    for batch, times in enumerate([["04 23:40", "05 00:35"], ["05 00:05"], ["05 01:05"], ["04 23:10"]]):
+        job.store(job.transform(table(spark, "raw_trades", [trade(time=f"2025-03-{time}") for time in times])), batch)
+    assert [row[1:4] for row in job.result().collect()] == [(at("2025-03-04 23:10"), at("2025-03-05 01:05"), 5)]
+
+
+def test_a_crowd_of_fills_with_one_id_is_matched_in_blocks_without_losing_a_pair(spark, tmp_path):
+    fills = [trade(trade_id="T")] * 150 + [trade(trade_id="T", user_id=f"U{number}") for number in range(2, 52)]
+    paid = [transaction("trade_settlement", trade_id="T") for _ in range(3)]
+    job = SettlementStream(spark, str(tmp_path))
+    job.store(job.transform(table(spark, "raw_trades", fills), table(spark, "raw_transactions", paid)), 0)
+    expected = [(fill["user_id"], settlement["transaction_id"]) for fill in fills for settlement in paid]
+    assert_same_rows(job.result().select("user_id", "transaction_id").collect(), expected)
+
+
 def test_files_are_ingested_once_and_faulty_ones_rejected_whole(spark, tmp_path):
-    # Made-up files; two of them are corrupt on purpose.
+    # Made-up files; three of them are corrupt on purpose.
     waves = [
         {"trades_1.csv": "price,trade_id\n1,a\n1,a", "users.csv": "user_id\n", "notes.txt": "not an entity"},
         {"trades_2.csv": "trade_id,price\nb,2\nc,oops", "trades_3 [x].csv": "trade_id\nd", "users_2.csv": "desk\n1"},
+        {"users_3.csv": 'name\r\na 5" screen\nb\n', "users_4.csv": 'name\r\n"two\r\nlines"', "users_5.csv": 'name\n"open'},
     ]
     landing, job = tmp_path / "landing", CsvIngestStream(spark, str(tmp_path / "job"))
     landing.mkdir()
@@ -164,5 +196,8 @@ def test_files_are_ingested_once_and_faulty_ones_rejected_whole(spark, tmp_path)
         ("trades", "loaded", 2, 2),
         ("trades", "rejected", 2, 0),
         ("users", "empty", 0, 0),
+        ("users", "loaded", 1, 1),
+        ("users", "loaded", 2, 2),
+        ("users", "rejected", 0, 0),
         ("users", "rejected", 1, 0),
     ]
