@@ -9,7 +9,7 @@ from fillbook.operators.joins import lookup
 from fillbook.operators.running import with_running
 from fillbook.schemas import QUANTITY
 
-_POSITION = ["user_id", "instrument_id"]
+POSITION_KEY = ["user_id", "instrument_id"]
 
 # Narrow enough that differences of summed quantities keep all their places.
 _SUMMED_QUANTITY = "decimal(32,8)"
@@ -17,14 +17,14 @@ _SUMMED_QUANTITY = "decimal(32,8)"
 
 def open_positions(fills: DataFrame) -> DataFrame:
     """Every non-zero net holding, valued at the instrument's last traded price. Negative ones are short."""
-    holdings = _position_fills(fills).groupBy(_POSITION).agg(
-        F.sum(_signed(F.col("quantity"))).alias("net_quantity"),
-        F.sum(_signed(F.col("notional_value"))).alias("net_cost"),
+    holdings = position_fills(fills).groupBy(POSITION_KEY).agg(
+        F.sum(signed(F.col("quantity"))).alias("net_quantity"),
+        F.sum(signed(F.col("notional_value"))).alias("net_cost"),
     )
     priced = lookup(holdings.where(F.col("net_quantity") != 0), last_prices(fills), "instrument_id")
     valued = priced.withColumn("market_value", exact_value(F.col("net_quantity"), F.col("last_price")))
     return valued.select(
-        *_POSITION,
+        *POSITION_KEY,
         F.col("net_quantity").cast(TOTAL_QUANTITY),
         "last_price",
         round_money("net_cost").alias("net_cost"),
@@ -43,8 +43,8 @@ def fifo_realized_pnl(fills: DataFrame) -> DataFrame:
     bought, sold = F.when(is_buy, quantity).otherwise(0), F.when(is_buy, 0).otherwise(quantity)
     order = ["traded_at", "trade_id", "price", "quantity", "trade_type"]
     lots = with_running(
-        _position_fills(fills).select(*_POSITION, *order),
-        _POSITION,
+        position_fills(fills).select(*POSITION_KEY, *order),
+        POSITION_KEY,
         order,
         sums={"bought_through": bought, "sold_through": sold},
         totals={"all_bought": bought, "all_sold": sold},
@@ -53,18 +53,19 @@ def fifo_realized_pnl(fills: DataFrame) -> DataFrame:
     still_to_match = F.least("all_bought", "all_sold").cast(_SUMMED_QUANTITY) - (side_through - quantity)
     matched = F.col("matched")
     lots = lots.withColumn("matched", F.greatest(F.least(still_to_match, quantity), F.lit(0)).cast(QUANTITY))
-    return lots.groupBy(_POSITION).agg(
+    return lots.groupBy(POSITION_KEY).agg(
         F.sum(F.when(is_buy, matched).otherwise(0)).cast(TOTAL_QUANTITY).alias("matched_quantity"),
-        round_money(-F.sum(_signed(matched * price))).alias("realized_pnl"),
-        F.sum(_signed(quantity)).cast(TOTAL_QUANTITY).alias("open_quantity"),
-        round_money(F.sum(_signed((quantity - matched) * price))).alias("open_cost"),
+        round_money(-F.sum(signed(matched * price))).alias("realized_pnl"),
+        F.sum(signed(quantity)).cast(TOTAL_QUANTITY).alias("open_quantity"),
+        round_money(F.sum(signed((quantity - matched) * price))).alias("open_cost"),
     )
 
 
-def _position_fills(fills: DataFrame) -> DataFrame:
+def position_fills(fills: DataFrame) -> DataFrame:
+    """The priced purchases and sales of a named account."""
     return priced_fills(fills).where(F.isnotnull("user_id") & F.col("trade_type").isin("buy", "sell"))
 
 
-def _signed(amount: Column) -> Column:
+def signed(amount: Column) -> Column:
     """Positive for a purchase, negative for a sale."""
     return F.when(F.col("trade_type") == "buy", amount).otherwise(-amount)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillbook.accounts import cash, currency, positions
+from fillbook.accounts import cash, currency, positions, valuation
+from fillbook.markets.prices import daily_price_bars, rolling_volatility
 from fillbook.models.book import Book
 from fillbook.sources.scratch import scratch_path
 
@@ -40,3 +41,14 @@ def usd_notional_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's trading in dollars, at the rate of the moment of each trade."""
     book = Book.from_folder(spark, folder)
     return currency.usd_notional_by_customer(book.fills, book.instruments)
+
+
+def daily_account_valuation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account marked to market at the close of each trading day, with its exposure and the day's profit."""
+    return valuation.daily_account_valuation(Book.from_folder(spark, folder).fills)
+
+
+def portfolio_value_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """What each account could lose in a day at 95% confidence, by replaying past price moves on its positions."""
+    fills = Book.from_folder(spark, folder).fills
+    return valuation.value_at_risk(positions.open_positions(fills), rolling_volatility(daily_price_bars(fills)))

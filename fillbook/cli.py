@@ -20,6 +20,7 @@ from fillbook.plans.refresh import RefreshOptions, daily_refresh, last_run
 from fillbook.plans.status import run_totals, step_report
 from fillbook.quality.gate import run_gate
 from fillbook.session import build_session
+from fillbook.sources.changes import ChangeLog
 from fillbook.sources.delivery import delivery_faults, load_delivery, load_receipt
 from fillbook.sources.parquet import read_input_stream
 from fillbook.streaming.history import DistinctTradeStream, OrderStateStream, SessionStream, SettlementStream
@@ -40,6 +41,7 @@ REPORTS = {
     "risks": lambda warehouse: rankings.risk_by_event_count(warehouse.table("mart_risk_signals")),
     "summary": whole_summary,
     "insight": latest_insight,
+    "changes": lambda warehouse: ChangeLog(warehouse).by_id(),
 }
 
 # Each streaming job, the static models of the book that it needs, and the inputs that it streams.
@@ -85,8 +87,12 @@ def queries_in(module: ModuleType) -> dict[str, Query]:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Run or resume the daily job: load, build, check and summarize."""
     warehouse = open_warehouse(spark, options.warehouse, options.prefix)
-    model = ChatService.from_environment()
-    settings = RefreshOptions(options.format, language_model=model, model_concurrency=options.concurrency)
+    settings = RefreshOptions(
+        source_format=options.format,
+        language_model=ChatService.from_environment(),
+        model_concurrency=options.concurrency,
+        log_changes=options.log_changes,
+    )
     run = daily_refresh(options.source, warehouse, options.date, settings)
     return run_totals(warehouse, run), run.succeeded
 
@@ -177,7 +183,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add(_refresh, source, warehouse, dated).add_argument("--format", choices=["csv", "parquet"], default="csv")
+    refresh = add(_refresh, source, warehouse, dated)
+    refresh.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    refresh.add_argument("--log-changes", action="store_true", help="log what a CSV delivery adds, removes or rewrites")
     add(_status, warehouse)
     add(_load, source, warehouse)
     add(_faults, source)

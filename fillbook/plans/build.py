@@ -98,3 +98,13 @@ def model_inventory(warehouse: Warehouse) -> DataFrame:
         )
 
     return union_all(map(measure, MODELS))
+
+
+def served_models(session: SparkSession, prefix: str = "") -> DataFrame:
+    """Each model as a plain SQL ``session`` finds it in the catalog: its ``sql_name``, kind and ``row_count``."""
+
+    def measure(sql_name: str) -> str:
+        kind = "view" if session.catalog.getTable(prefix + sql_name).tableType == "VIEW" else "table"
+        return f"SELECT '{sql_name}' AS sql_name, '{kind}' AS materialized, count(*) AS row_count FROM {prefix}{sql_name}"
+
+    return session.sql(" UNION ALL ".join(measure(f"{model.layer}.{model.name}") for model in MODELS))

@@ -11,6 +11,7 @@ from fillbook.functions.rules import STANDARD_RULES, Rules
 from fillbook.plans.build import build_models, publish_views
 from fillbook.quality.gate import run_gate
 from fillbook.schemas import ENTITIES
+from fillbook.sources.changes import ChangeLog
 from fillbook.sources.delivery import RAW_LAYER, load_delivery
 from fillbook.sources.files import Manifest
 from fillbook.sources.parquet import read_input
@@ -28,12 +29,13 @@ STEPS = ("load", "build", "check", "summarize")
 
 @dataclass(frozen=True)
 class RefreshOptions:
-    """How a run reads its source, grades customers, gets its insight and retries a step that raises."""
+    """How a run reads its source, logs what that changed, grades customers, gets its insight and retries."""
 
     source_format: str = "csv"
     rules: Rules = STANDARD_RULES
     language_model: LanguageModel | None = None
     model_concurrency: int = CONCURRENCY
+    log_changes: bool = False
     retries: int = 2
     retry_delay_seconds: float = 180
 
@@ -129,7 +131,10 @@ class _Refresh:
         if self.options.source_format == "parquet":
             self.warehouse.store(RAW_LAYER, {e.table: read_input(spark, source, e.table) for e in ENTITIES})
             return "copied from Parquet"
-        report = load_delivery(self.warehouse, source)
+        if self.options.log_changes:
+            report = ChangeLog(self.warehouse).load(source, date.fromisoformat(self.run.run_date))
+        else:
+            report = load_delivery(self.warehouse, source)
         if report.failed:
             raise _Rejected("load_failed", f"faulty headers and records: {report.faulty}")
         return f"records: {report.records}"

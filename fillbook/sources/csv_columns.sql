@@ -1,7 +1,7 @@
 -- The raw columns: a number is a length limit, 'd8' and 'd2' are decimals of that scale.
-SELECT entity, split_part(spec, ':', 1) AS column_name, split_part(spec, ':', 2) AS kind
+SELECT entity, split_part(spec, ':', 1) AS column_name, split_part(spec, ':', 2) AS kind, place
 FROM (
-    SELECT entity, unnest(string_split(specs, ' ')) AS spec
+    SELECT entity, unnest(string_split(specs, ' ')) AS spec, generate_subscripts(string_split(specs, ' '), 1) AS place
     FROM (VALUES
         ('users', 'user_id:20 name:100 email:150 country:10 account_type:20 risk_profile:20 created_at:time'),
         ('instruments', 'instrument_id:20 symbol:20 name:100 instrument_type:20 currency:10'),

@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -53,11 +53,17 @@ def find_files(spark: SparkSession, folder: str, entity: Entity) -> list[str]:
     return [f"{folder}/{name}" for name in visible_names(spark, folder) if belongs_to(name, entity)]
 
 
-def load_delivery(warehouse: Warehouse, folder: str, entities: Sequence[Entity] = ENTITIES) -> LoadReport:
+def load_delivery(
+    warehouse: Warehouse,
+    folder: str,
+    entities: Sequence[Entity] = ENTITIES,
+    before_publishing: Callable[[dict[Entity, DataFrame]], None] | None = None,
+) -> LoadReport:
     """Replace all raw tables with a delivery, or none of them if it has any fault.
 
     An entity without files or records becomes empty. Files are converted, checked and written in
-    the same pass, and the tables are switched over only afterwards.
+    the same pass, and the tables are switched over only afterwards. ``before_publishing`` is shown
+    the rows of a sound delivery while the warehouse still has the old ones.
     """
     if not exists(warehouse.spark, folder):
         raise FileNotFoundError(f"there is no delivery at {folder}")
@@ -67,8 +73,10 @@ def load_delivery(warehouse: Warehouse, folder: str, entities: Sequence[Entity]
     report = LoadReport(dict(zip(names, records)), dict(zip(names, faulty)))
     if report.failed:
         logger.error("The delivery at %s was not loaded. Faulty headers and records: %s", folder, report.faulty)
-    else:
-        warehouse.publish(staged)
+        return report
+    if before_publishing:
+        before_publishing(dict(zip(entities, map(warehouse.preview, staged))))
+    warehouse.publish(staged)
     return report
 
 

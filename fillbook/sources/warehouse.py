@@ -52,6 +52,11 @@ class Warehouse:
         """An empty warehouse that lasts until the application ends."""
         return cls(spark, scratch_path(spark, "warehouse"), prefix=f"w{uuid4().hex[:12]}_")
 
+    @property
+    def version(self) -> int:
+        """A number that grows whenever tables are published."""
+        return self._manifest.version()
+
     def exists(self, name: str) -> bool:
         """Whether a table or view of that name can be read."""
         return name in self._catalog_names and self.spark.catalog.tableExists(self._catalog_names[name])
@@ -96,6 +101,10 @@ class Warehouse:
         rows.write.parquet(f"{self.path}/{staged.folder}")
         return staged
 
+    def preview(self, staged: StagedTable) -> DataFrame:
+        """The rows that a table will have once it is published."""
+        return self.spark.read.schema(staged.schema).parquet(f"{self.path}/{staged.folder}")
+
     def publish(self, staged: Iterable[StagedTable]) -> None:
         """Make staged contents current, in one change of the manifest."""
         staged = list(staged)

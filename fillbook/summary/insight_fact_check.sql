@@ -4,7 +4,8 @@ WITH words AS (
     FROM parse_insights UNPIVOT (text FOR part IN (anomaly_summary, risk_explanation, operational_insight))
 ), mentions AS (
     SELECT reply_id, user_id, user_id NOT IN (SELECT user_id FROM user_attributes) AS is_unknown,
-           NOT is_unknown AND bool_or(part = 'risk_explanation') AND user_id NOT IN (SELECT user_id FROM risk_mart) AS is_unflagged
+           bool_or(part = 'risk_explanation')
+               AND user_id IN (SELECT user_id FROM user_attributes EXCEPT SELECT user_id FROM risk_mart) AS is_unflagged
     FROM words
     WHERE regexp_replace(user_id, '\d+', '0') IN (SELECT regexp_replace(user_id, '\d+', '0', 'g') FROM user_attributes)
     GROUP BY reply_id, user_id

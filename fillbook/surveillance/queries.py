@@ -13,6 +13,12 @@ def rapid_trading_signals(spark: SparkSession, folder: str) -> DataFrame:
     return signals.rapid_trading_signals(book.fills, book.risk_events)
 
 
+def large_position_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which one position of an account was worth over 100,000, and whether monitoring reported them."""
+    book = Book.from_folder(spark, folder)
+    return signals.large_position_signals(book.fills, book.risk_events)
+
+
 def concentration_signals(spark: SparkSession, folder: str) -> DataFrame:
     """How concentrated each account's exposure is, and whether monitoring reported it."""
     book = Book.from_folder(spark, folder)

@@ -5,11 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillbook.functions.money import exact_multiple, ratio, round_money, sum_or_zero
+from fillbook.accounts.positions import POSITION_KEY, position_fills, signed
+from fillbook.functions.money import exact_multiple, exact_value, ratio, round_money, sum_or_zero
 from fillbook.markets.prices import priced_fills
 from fillbook.operators.frames import union_all
-from fillbook.operators.running import as_of_join, trailing_totals
+from fillbook.operators.running import as_of_join, trailing_totals, with_running
 from fillbook.schemas import QUANTITY
+from fillbook.sources.scratch import materialize
 
 
 def rapid_trading_signals(
@@ -29,6 +31,29 @@ def rapid_trading_signals(
     return _with_reported(days, events, "rapid_trading", ["user_id", "trade_date"])
 
 
+def large_position_signals(fills: DataFrame, events: DataFrame, limit: int = 100_000) -> DataFrame:
+    """Each period in which an account's holding of one instrument was worth more than ``limit``, long or short.
+
+    A holding is judged whenever the account trades it, at the highest price of that moment. ``reported`` tells
+    whether monitoring raised a 'large_position' event for the account on the day that the breach began.
+    """
+    ticks = position_fills(fills).groupBy(*POSITION_KEY, "traded_at")
+    ticks = materialize(ticks.agg(F.sum(signed(F.col("quantity"))).alias("change"), F.max("price").alias("price")))
+    held = with_running(ticks, POSITION_KEY, ["traded_at"], sums={"held": F.col("change")})
+    exposed = materialize(held.withColumn("exposure", exact_value(F.abs("held"), F.col("price"))))
+    # A breach and the moment that ends it have the same number of calm moments before them.
+    is_calm, time = F.col("exposure") <= limit, F.col("traded_at")
+    numbered = with_running(exposed, POSITION_KEY, ["traded_at"], sums={"calm": is_calm.cast("int")})
+    periods = numbered.groupBy(*POSITION_KEY, (F.col("calm") - is_calm.cast("int")).alias("period")).agg(
+        F.min(F.when(~is_calm, time)).alias("started_at"),
+        F.max(F.when(is_calm, time)).alias("ended_at"),
+        round_money(F.max("exposure")).alias("peak_exposure"),
+    )
+    breaches = periods.drop("period").dropna(subset="started_at")
+    dated = breaches.withColumn("trade_date", F.to_date("started_at"))
+    return _with_reported(dated, events, "large_position", ["user_id", "trade_date"]).select(*breaches.columns, "reported")
+
+
 def concentration_signals(positions: DataFrame, events: DataFrame) -> DataFrame:
     """How much of each account's gross exposure lies in its largest position.
 

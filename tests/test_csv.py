@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import random
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -11,6 +12,7 @@ import pytest
 from fillbook.schemas import ENTITIES, TRADES, TRANSACTIONS
 from fillbook.session import configured
 from fillbook.sources import csv_lines
+from fillbook.sources.changes import ChangeLog
 from fillbook.sources.csv_files import scan_files
 from fillbook.sources.csv_types import convert, list_faults, split_records
 from fillbook.sources.delivery import (
@@ -161,6 +163,22 @@ def test_a_reload_replaces_and_a_faulty_delivery_changes_nothing(spark, warehous
     assert rows_of(delivery_faults(spark, bad).select("column_name", "fault")) == [("trade_id", "too_long")]
 
 
+def test_the_change_log_names_what_a_reload_altered_and_a_rerun_adds_nothing(warehouse, tmp_path):
+    same, rewritten, doubled, gone = (trade(trade_id=name) for name in ("same", "rewritten", "doubled", None))
+    later = [same | {"price": "+10.00"}, rewritten | {"status": "Filled", "price": None}, doubled, doubled]
+    log, first_day, second_day = ChangeLog(warehouse), date(2025, 7, 1), date(2025, 7, 2)
+    log.load(write_delivery(tmp_path / "first", trades=[same, rewritten, doubled, gone]), first_day)
+    second = write_delivery(tmp_path / "second", trades=later)
+    for _ in range(2):
+        log.load(second, second_day)
+    changes = log.by_id().collect()
+    assert [row.change_type for row in changes if row.delivery_date == first_day] == ["added"] * 6
+    assert_same_rows(
+        (row[2:] for row in changes if row.delivery_date == second_day),
+        [("rewritten", "changed", 1, 1, "price,status"), ("doubled", "changed", 1, 2, None), (None, "removed", 1, 0, None)],
+    )
+
+
 def test_missing_and_empty_files_empty_their_tables(warehouse, tmp_path, caplog):
     load_delivery(warehouse, write_delivery(tmp_path / "full", trades=[trade()]))
     sparse = tmp_path / "sparse"
