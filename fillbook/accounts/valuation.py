@@ -29,7 +29,8 @@ def daily_account_valuation(fills: DataFrame) -> DataFrame:
         numbered = rows.withColumn("day", F.array_position(days, F.col("trade_date")).cast("int"))
         return numbered.withColumn("lasts", F.coalesce(following, F.size(days) + 1) - F.col("day"))
 
-    stretches = F.sort_array(F.collect_list(F.struct("day", F.array_repeat("close_price", F.col("lasts")).alias("closes"))))
+    stretch = F.struct("day", F.array_repeat("close_price", F.col("lasts")).alias("closes"))
+    stretches = F.sort_array(F.collect_list(stretch))
     prices = with_span(bars, "instrument_id").groupBy("instrument_id")
     prices = prices.agg(F.min("day").alias("first_day"), F.flatten(stretches["closes"]).alias("closes"))
 

@@ -3,11 +3,9 @@
 import argparse
 import inspect
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
-from importlib import import_module
-from importlib.util import find_spec
+from importlib import import_module, resources
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,8 +71,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def named_queries() -> dict[str, Query]:
     """The queries of every subpackage's ``queries`` module, by name."""
-    candidates = (f"fillbook.{found.name}.queries" for found in pkgutil.iter_modules(fillbook.__path__) if found.ispkg)
-    modules = map(import_module, filter(find_spec, candidates))
+    packages = sorted(found.name for found in resources.files(fillbook).iterdir() if (found / "queries.py").is_file())
+    modules = (import_module(f"fillbook.{package}.queries") for package in packages)
     return {name: query for module in modules for name, query in queries_in(module).items()}
 
 

@@ -35,7 +35,8 @@ class DailyVolume:
         """Replace the days on which a changed trade was or is a fill. Only those days' weeks are read."""
         changed = filled_trades(touched)
         if days := distinct_dates(changed, F.to_date("traded_at")):
-            fills = filled_trades(trades_near(changed.select("trade_week"))).where(is_one_of(F.to_date("traded_at"), days))
+            of_weeks = filled_trades(trades_near(changed.select("trade_week")))
+            fills = of_weeks.where(is_one_of(F.to_date("traded_at"), days))
             self.table.replace(trading_volume(fills, self.book.instruments), partitions=days)
 
 
@@ -63,7 +64,8 @@ class CustomerMart:
         Only their buckets are read, and no transaction or risk event at all.
         """
         customers = materialize(filled_trades(touched).select("user_id").dropna().distinct())
-        inputs = (filled_trades(trades_near(customers)), self.users.read(near=customers), self.totals.read(near=customers))
+        stored = (table.read(near=customers) for table in (self.users, self.totals))
+        inputs = (filled_trades(trades_near(customers)), *stored)
         theirs = (lookup(rows, customers, "user_id", "left_semi") for rows in inputs)
         self.table.upsert(mart_from_totals(*theirs, self.book.rules), removed=customers)
 

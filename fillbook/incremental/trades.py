@@ -71,7 +71,8 @@ class TradeStore:
         version = F.struct("received_at", "update_id")
         applied = earlier.where(F.isnotnull("update_id")).select("trade_id", version.alias("applied"))
         is_newer = F.isnull("applied") | (version > F.col("applied"))
-        changes, count = materialize_counted(candidates.join(applied, "trade_id", "left").where(is_newer).drop("applied"))
+        winners = candidates.join(applied, "trade_id", "left").where(is_newer).drop("applied")
+        changes, count = materialize_counted(winners)
         if count == 0:
             return 0
 

@@ -46,7 +46,8 @@ def predict_types(events: DataFrame, model: DataFrame) -> DataFrame:
     Texts with the same words are scored once. Both columns are null if the model is empty.
     """
     keyed = events.withColumn("wording", F.sha2(F.array_join(_words(), " "), 256))
-    words = keyed.select("wording", _words().alias("words")).distinct().select("wording", F.explode("words").alias("word"))
+    wordings = keyed.select("wording", _words().alias("words")).distinct()
+    words = wordings.select("wording", F.explode("words").alias("word"))
     matches = lookup(words, model, "word", "inner")
     known = lookup(words, model.select("word").distinct(), "word", "left_semi").groupBy("wording").count()
     candidates = matches.groupBy("wording", "predicted_type", "log_prior", "unseen").agg(F.sum("gain").alias("gain"))
@@ -69,4 +70,5 @@ def event_type_from_description(events: DataFrame, train_before: date) -> DataFr
 
 def _words() -> Column:
     """Each word of the description once, so that a long note cannot drown its own first line in repeated filler."""
-    return F.sort_array(F.array_union(F.regexp_extract_all(F.lower("description"), F.lit(_WORD), 0), F.lit([_ANY_TEXT])))
+    written = F.regexp_extract_all(F.lower("description"), F.lit(_WORD), 0)
+    return F.sort_array(F.array_union(written, F.lit([_ANY_TEXT])))

@@ -55,7 +55,11 @@ def publish_views(warehouse: Warehouse) -> None:
 
 def build_marts(warehouse: Warehouse, book: Book) -> None:
     """Store the marts of ``book`` in place of earlier ones."""
-    concurrently(warehouse.spark, lambda mart: warehouse.store(mart.layer, {mart.name: getattr(book, mart.definition)}), MARTS)
+
+    def store(mart: Model) -> None:
+        warehouse.store(mart.layer, {mart.name: getattr(book, mart.definition)})
+
+    concurrently(warehouse.spark, store, MARTS)
 
 
 def open_warehouse(spark: SparkSession, path: str, prefix: str = "") -> Warehouse:
@@ -105,6 +109,7 @@ def served_models(session: SparkSession, prefix: str = "") -> DataFrame:
 
     def measure(sql_name: str) -> str:
         kind = "view" if session.catalog.getTable(prefix + sql_name).tableType == "VIEW" else "table"
-        return f"SELECT '{sql_name}' AS sql_name, '{kind}' AS materialized, count(*) AS row_count FROM {prefix}{sql_name}"
+        columns = f"'{sql_name}' AS sql_name, '{kind}' AS materialized, count(*) AS row_count"
+        return f"SELECT {columns} FROM {prefix}{sql_name}"
 
     return session.sql(" UNION ALL ".join(measure(f"{model.layer}.{model.name}") for model in MODELS))

@@ -14,7 +14,8 @@ from fillbook.sources.delivery import LoadReport, load_delivery
 from fillbook.sources.tables import Table
 from fillbook.sources.warehouse import Warehouse
 
-_SCHEMA = "delivery_date date, entity string, row_id string, fields array<string>, copies_before long, copies_after long"
+_KEY = "delivery_date date, entity string, row_id string"
+_SCHEMA = f"{_KEY}, fields array<string>, copies_before bigint, copies_after bigint"
 
 
 class ChangeLog:
@@ -52,16 +53,18 @@ class ChangeLog:
             F.when((before == 1) & (after == 1), F.zip_with(old, new, F.equal_null)).alias("agrees"),
         )
         differing = F.filter(names[F.col("entity")], lambda _, number: ~F.col("agrees")[number])
-        return ids.withColumn("changed_columns", F.when(F.isnotnull("agrees"), F.array_join(differing, ","))).drop("agrees")
+        listed = F.when(F.isnotnull("agrees"), F.array_join(differing, ","))
+        return ids.withColumn("changed_columns", listed).drop("agrees")
 
     def _changed_rows(self, delivered: Mapping[Entity, DataFrame]) -> DataFrame:
         def side(entity: Entity, rows: DataFrame, is_new: bool) -> DataFrame:
             fields = F.array(*(F.col(name).try_cast("string") for name in entity.columns))
-            return rows.select(F.lit(entity.name).alias("entity"), fields.alias("fields"), F.lit(is_new).alias("is_new"))
+            return rows.select(F.lit(entity.name), fields, F.lit(is_new)).toDF("entity", "fields", "is_new")
 
         sides = [side(entity, rows, True) for entity, rows in delivered.items()]
         sides += [side(entity, self.warehouse.table(entity.table), False) for entity in delivered]
         counted = union_all(sides).groupBy("entity", F.col("fields")[0].alias("row_id"), "fields")
-        counted = counted.agg(F.count_if(~F.col("is_new")).alias("copies_before"), F.count_if("is_new").alias("copies_after"))
+        before, after = F.count_if(~F.col("is_new")), F.count_if("is_new")
+        counted = counted.agg(before.alias("copies_before"), after.alias("copies_after"))
         changed = counted.where("copies_before != copies_after").select("entity", "row_id").distinct()
         return join_null_safe(counted, changed, changed.columns, "left_semi")

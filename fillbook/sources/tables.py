@@ -96,7 +96,7 @@ class _ManifestTable:
             arranged = arranged.hint("rebalance", *levels)
         arranged.write.partitionBy(*levels).parquet(f"{root}/{folders[0]}")
         for _ in levels:
-            folders = [f"{folder}/{name}" for folder in folders for name in visible_names(self.spark, f"{root}/{folder}")]
+            folders = [f"{above}/{name}" for above in folders for name in visible_names(self.spark, f"{root}/{above}")]
         return folders
 
     def _levels(self, rows: DataFrame) -> dict[str, Column]:

@@ -67,14 +67,15 @@ class OrderStateStream(StreamingJob):
         ]
         if self.orders.exists:
             parts.append(_stored_namesakes(rows, self.orders))
-        combined = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("update_count").alias("update_count")]
+        combine = {"first": F.min, "last": F.max, "update_count": F.sum}
+        combined = [aggregate(name).alias(name) for name, aggregate in combine.items()]
         # The ids are noted last: after a crash in between they still count as new, and the orders skip the batch.
         self.orders.upsert(union_all(parts).groupBy("trade_id").agg(*combined), batch=batch)
         self.seen.append(new_ids, batch)
 
     def result(self) -> DataFrame:
         latest = (f"last.{name}" for name in ("update_id", "received_at", *self._STATE))
-        return self.orders.read().select("trade_id", *latest, F.col("first.status").alias("first_status"), "update_count")
+        return self.orders.read().selectExpr("trade_id", *latest, "first.status AS first_status", "update_count")
 
 
 class SettlementStream(StreamingJob):
@@ -189,7 +190,8 @@ class SessionStream(StreamingJob):
         by_day = orders.withColumn("day", _each_day(since, until)).groupBy("user_id", "day")
         reach = by_day.agg(F.min(since).alias("since"), F.max(until).alias("until"))
         is_near = (F.col("last_order_at") >= F.col("since")) & (F.col("first_order_at") <= F.col("until"))
-        return lookup(self.sessions.read(near=reach), reach, ["user_id", "day"], "left_semi", is_near).drop("day").distinct()
+        found = lookup(self.sessions.read(near=reach), reach, ["user_id", "day"], "left_semi", also=is_near)
+        return found.drop("day").distinct()
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("user_id").orderBy("first_order_at", "last_order_at")
@@ -228,4 +230,5 @@ def _unseen(rows: DataFrame, history: Table) -> DataFrame:
     seen = [rows.withColumn("is_new", F.lit(True))]
     if history.exists:
         seen.append(_stored_namesakes(rows, history).withColumn("is_new", F.lit(False)))
-    return union_all(seen).groupBy(rows.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
+    distinct = union_all(seen).groupBy(rows.columns).agg(F.bool_and("is_new").alias("is_new"))
+    return distinct.where("is_new").drop("is_new")

@@ -123,8 +123,9 @@ def whole_summary(warehouse: Warehouse) -> DataFrame:
     This needs no stored summary or passed gate, changes nothing in the warehouse and asks no language model.
     """
     kinds = {POSITION: "bigint"} | {name: kind for section in SECTIONS for name, kind in section.columns.items()}
+    widened = {name: F.col(name).cast(kind) for name, kind in kinds.items()}
     return union_all(
-        entries.select(F.lit(section.name).alias("section"), *(F.col(name).cast(kinds[name]) for name in entries.columns))
+        entries.select(F.lit(section.name).alias("section"), *map(widened.get, entries.columns))
         for section, entries in read_summary(warehouse).items()
     )
 

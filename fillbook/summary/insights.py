@@ -125,7 +125,8 @@ def _ask_until_valid(prompts: DataFrame, model: LanguageModel, concurrency: int)
         waiting = materialize(prompts.join(log.read().where("valid"), "page", "left_anti")) if attempt else prompts
         waves = math.ceil(unanswered / (concurrency * _PAGES_PER_TASK))
         for wave in range(waves):
-            replies = with_insights(ask(waiting.where(F.col("page") % waves == wave), model, min(concurrency, unanswered)))
+            its_pages = waiting.where(F.col("page") % waves == wave)
+            replies = with_insights(ask(its_pages, model, min(concurrency, unanswered)))
             _, seen = log.add(replies, usable=F.count_if("valid"), reason=F.max("unreachable"))
             if seen["reason"]:
                 logger.warning("No insight was generated, as the language model is unreachable: %s", seen["reason"])

@@ -51,7 +51,8 @@ def large_position_signals(fills: DataFrame, events: DataFrame, limit: int = 100
     )
     breaches = periods.drop("period").dropna(subset="started_at")
     dated = breaches.withColumn("trade_date", F.to_date("started_at"))
-    return _with_reported(dated, events, "large_position", ["user_id", "trade_date"]).select(*breaches.columns, "reported")
+    judged = _with_reported(dated, events, "large_position", ["user_id", "trade_date"])
+    return judged.select(*breaches.columns, "reported")
 
 
 def concentration_signals(positions: DataFrame, events: DataFrame) -> DataFrame:

@@ -92,7 +92,8 @@ def test_an_open_quote_spoils_only_its_own_file(spark, tmp_path, monkeypatch, sp
     (tmp_path / "never.csv").write_text(f'trade_id,status\nT3,ok\nT4,"{lines[:900]}')
     with in_splits_of(spark, split_bytes):
         scan = scan_files(spark, [str(tmp_path)])
-        assert rows_of(scan.bind(["trade_id", "status"]).drop("file")) == [("T1", "ok"), ("T3", "ok"), (long_field, lines)]
+        rows = rows_of(scan.bind(["trade_id", "status"]).drop("file"))
+        assert rows == [("T1", "ok"), ("T3", "ok"), (long_field, lines)]
     broken = list_faults(scan, TRADES).where("fault = 'broken_quoting'").collect()
     assert sorted(row.file.rsplit("/", 1)[1] for row in broken) == ["late.csv", "never.csv"]
 
@@ -175,7 +176,11 @@ def test_the_change_log_names_what_a_reload_altered_and_a_rerun_adds_nothing(war
     assert [row.change_type for row in changes if row.delivery_date == first_day] == ["added"] * 6
     assert_same_rows(
         (row[2:] for row in changes if row.delivery_date == second_day),
-        [("rewritten", "changed", 1, 1, "price,status"), ("doubled", "changed", 1, 2, None), (None, "removed", 1, 0, None)],
+        [
+            ("rewritten", "changed", 1, 1, "price,status"),
+            ("doubled", "changed", 1, 2, None),
+            (None, "removed", 1, 0, None),
+        ],
     )
 
 

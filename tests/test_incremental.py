@@ -75,7 +75,8 @@ def test_one_update_reads_whole_rows_from_its_week_and_its_user_bucket_only(spar
     book.transactions = book.risk_events = book.users = None
     scanned_folders.clear()
 
-    store.merge(table(spark, "trade_updates", [update(1, RECEIVED, fills[0], price=70)]), [volume.refresh, mart.refresh])
+    correction = table(spark, "trade_updates", [update(1, RECEIVED, fills[0], price=70)])
+    store.merge(correction, [volume.refresh, mart.refresh])
     ids_only, old_row, its_week, its_user, profiles, totals = scanned_folders
     assert len(ids_only) == 3 * 4
     assert old_row == its_week == {f"trade_week=2025-03-10/bucket={bucket}" for bucket in range(4)}

@@ -182,7 +182,11 @@ def test_files_are_ingested_once_and_faulty_ones_rejected_whole(spark, tmp_path)
     waves = [
         {"trades_1.csv": "price,trade_id\n1,a\n1,a", "users.csv": "user_id\n", "notes.txt": "not an entity"},
         {"trades_2.csv": "trade_id,price\nb,2\nc,oops", "trades_3 [x].csv": "trade_id\nd", "users_2.csv": "desk\n1"},
-        {"users_3.csv": 'name\r\na 5" screen\nb\n', "users_4.csv": 'name\r\n"two\r\nlines"', "users_5.csv": 'name\n"open'},
+        {
+            "users_3.csv": 'name\r\na 5" screen\nb\n',
+            "users_4.csv": 'name\r\n"two\r\nlines"',
+            "users_5.csv": 'name\n"never closed',
+        },
     ]
     landing, job = tmp_path / "landing", CsvIngestStream(spark, str(tmp_path / "job"))
     landing.mkdir()

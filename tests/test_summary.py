@@ -138,9 +138,13 @@ def test_a_member_that_is_no_string_spoils_a_reply_and_displaces_nothing(spark):
         f'{{"anomaly_summary": "first", "anomaly_summary": {twice}}}': None,
         '{"anomaly_summary": "first", "anomaly_summary": null}': None,
     }
-    replies = [{"reply_id": n, "generated_at": at(f"2025-07-01 0{n}:00"), "reply_text": text} for n, text in enumerate(cases)]
+    replies = [
+        {"reply_id": number, "generated_at": at(f"2025-07-01 0{number}:00"), "reply_text": text}
+        for number, text in enumerate(cases)
+    ]
     parsed = parse_insights(table(spark, "insight_replies", replies))
-    assert [(row.anomaly_summary, row.valid) for row in sorted(parsed.collect())] == [(t, bool(t)) for t in cases.values()]
+    expected = [(text, text is not None) for text in cases.values()]
+    assert [(row.anomaly_summary, row.valid) for row in sorted(parsed.collect())] == expected
     assert latest_insights(parsed).first().reply_id == 0
 
 

@@ -99,7 +99,8 @@ def test_fill_rates_count_each_order_once_under_the_least_account_type(run):
 
 
 def test_weeks_begin_on_monday_and_a_trader_is_new_once(run):
-    fills = [trade(time="2025-03-09 23:59:59"), *(trade(time="2025-03-10", user_id=name) for name in ("U1", "U1", "U2", "U3"))]
+    fills = [trade(time="2025-03-10", user_id=name) for name in ("U1", "U1", "U2", "U3")]
+    fills.append(trade(time="2025-03-09 23:59:59"))
     assert_same_rows(
         run("weekly_traders_by_risk_profile", users=[user(), user("U2")], trades=fills),
         [(date(2025, 3, 3), "low", "equity", 1, 1, 1), (date(2025, 3, 10), "low", "equity", 3, 2, 1)],
@@ -129,7 +130,8 @@ def test_country_ties_go_by_id_and_shares_count_the_customers_below_the_cut(run)
     names = list("abcdefghijkl")
     fills = [trade(user_id=name, price={"a": None, "l": "100"}.get(name, "10")) for name in names]
     users = [user(name, country=None) for name in names]
-    leaders = run("top_customers_per_country", "country_position", "user_id", "country_share", users=users, trades=fills)
+    columns = ["country_position", "user_id", "country_share"]
+    leaders = run("top_customers_per_country", *columns, users=users, trades=fills)
     assert_same_rows(leaders, [(1, "l", 0.5), *((place, name, 0.05) for place, name in enumerate("bcdefghij", 2))])
 
 
@@ -137,7 +139,11 @@ def test_no_risk_event_differs_from_a_low_tier(run):
     users = [user(), user(name="Again", risk_profile="high"), user("U2"), user("U3")]
     assert_same_rows(
         run("segment_tier_matrix", users=users, trades=[trade(price="30000")], risk_events=[event(user_id="U2")]),
-        [("high", "active", "none", 1, 30_000, None), ("low", "none", "low", 1, 0, 3.0), ("low", "none", "none", 1, 0, None)],
+        [
+            ("high", "active", "none", 1, 30_000, None),
+            ("low", "none", "low", 1, 0, 3.0),
+            ("low", "none", "none", 1, 0, None),
+        ],
     )
 
 
@@ -151,10 +157,11 @@ def test_exactly_half_the_exposure_is_not_concentrated(run):
 
 
 def test_a_reversal_may_be_simultaneous_or_exactly_ten_minutes_later(run):
-    buys = [trade(trade_id="A", price="9"), trade(trade_id="B", price="4"), trade(quantity="2", trade_id="B", price="6")]
+    buys = [trade("buy", quantity, price, trade_id=name) for name, quantity, price in ("A19", "B14", "B26")]
     times = ["11:59:59", "12:00:00", "12:10:00", "12:10:00.000001"]
     sales = [trade("sell", time=f"2025-03-04 {time}", trade_id=time) for time in times]
-    found = run("quick_reversals", "sell_trade_id", "buy_trade_id", "same_quantity", "price_change", trades=buys + sales)
+    columns = ["sell_trade_id", "buy_trade_id", "same_quantity", "price_change"]
+    found = run("quick_reversals", *columns, trades=buys + sales)
     assert_same_rows(found, [(time, "B", False, 4) for time in times[1:3]])
 
 
@@ -183,7 +190,7 @@ def test_simultaneous_events_can_skip_a_tier(run):
 
 def test_a_profile_holds_from_its_extract_to_just_before_the_next(run):
     profiles = {"2025-03-01": "low", "2025-04-01": "HIGH "}
-    extracts = [{"user_id": "U1", "risk_profile": profile, "extracted_at": at(day)} for day, profile in profiles.items()]
+    extracts = [{"user_id": "U1", "risk_profile": profiles[day], "extracted_at": at(day)} for day in profiles]
     fills = [trade(time=time) for time in ("2025-03-01", "2025-03-31 23:59:59", "2025-04-01", None)]
     fills.append(trade(price=None, time="2025-02-28 23:59:59"))
     assert_same_rows(
@@ -193,9 +200,10 @@ def test_a_profile_holds_from_its_extract_to_just_before_the_next(run):
 
 
 def test_of_simultaneous_valid_replies_the_greatest_id_is_latest(run):
-    listed = [(9, "day", "01", "{}"), (2, "day", "02", "{}"), (3, "day", "02", "{}"), (4, "day", "03", "["), (5, None, "01", "")]
+    valid = [(9, "day", "01", "{}"), (2, "day", "02", "{}"), (3, "day", "02", "{}")]
+    listed = [*valid, (4, "day", "03", "["), (5, None, "01", "")]
     replies = [
-        {"reply_id": n, "execution_date": label, "generated_at": at(f"2025-07-{day}"), "reply_text": text, "prompt_tokens": n}
+        dict(reply_id=n, execution_date=label, generated_at=at(f"2025-07-{day}"), reply_text=text, prompt_tokens=n)
         for n, label, day, text in listed
     ]
     latest = run("latest_insights", insight_replies=replies)
@@ -223,7 +231,8 @@ def test_risk_rows_rank_by_count_not_score_and_null_names_come_last(run):
 
 
 def test_accounts_are_valued_on_idle_days_and_after_closing(run):
-    others = [trade(price="12", time="2025-03-05", user_id=None), trade(time="2025-03-08", user_id=None, instrument_id="I2")]
+    others = [trade(price="12", time="2025-03-05", user_id=None)]
+    others.append(trade(time="2025-03-08", user_id=None, instrument_id="I2"))
     fills = [trade("sell", "2"), trade("buy", "2", "11", time="2025-03-06"), *others]
     assert sorted(row[1:] for row in run("daily_account_valuation", trades=fills)) == [
         (TUESDAY, 1, -20, 20, 0, 0),
@@ -245,7 +254,8 @@ def test_value_at_risk_takes_the_second_worst_of_twenty_one_days(run):
 def test_a_position_on_the_limit_is_no_breach_and_ends_one(run):
     moves = [(1, "buy", "10000"), (2, "buy", "1"), (3, "buy", "4"), (4, "sell", "5"), (5, "buy", "9"), (5, "sell", "9")]
     fills = [trade(side, quantity, time=f"2025-03-0{day}") for day, side, quantity in [*moves, (6, "sell", "30000")]]
-    assert sorted(row[2:] for row in run("large_position_signals", trades=fills, risk_events=[event(time="2025-03-06")])) == [
+    breaches = run("large_position_signals", trades=fills, risk_events=[event(time="2025-03-06")])
+    assert sorted(row[2:] for row in breaches) == [
         (at("2025-03-02"), at("2025-03-04"), 100_050, False),
         (at("2025-03-06"), None, 200_000, True),
     ]
