@@ -155,8 +155,10 @@ class _Join:
         dealt = texts.drop("doc_id").mapInArrow(
             lambda batches: tasks.deal_shingles(batches, buckets), "bucket long, prints binary, owners binary"
         )
-        tallies = dealt.groupBy("bucket").applyInArrow(_count_shared, "owner binary, shared long")
-        shared = tallies.groupBy("owner").agg(F.sum("shared").alias("shared"))
+        tallies = dealt.groupBy("bucket").applyInArrow(
+            lambda bucket: _count_shared(bucket, buckets), "bucket long, owners binary, counts binary"
+        )
+        shared = tallies.groupBy("bucket").applyInArrow(_add_counts, "owner binary, shared long")
         kinds = rows.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size"))
         hopeful, count = store(
             kinds.join(shared, F.substring("text_key", 1, 8) == F.col("owner"))
@@ -307,7 +309,7 @@ class _Tasks:
         return {"partners": _lists(names[partners], ends), "overlaps": _lists(overlaps, ends)}
 
 
-def _count_shared(bucket: pa.Table) -> pa.Table:
+def _count_shared(bucket: pa.Table, buckets: int) -> pa.Table:
     """How many of each owner's shingles another owner has too. Collisions can only raise the count, which is safe."""
     prints, owners = unpack(bucket["prints"], np.uint32), unpack(bucket["owners"], np.uint64)
     codes, kinds = pd.factorize(prints)
@@ -315,7 +317,13 @@ def _count_shared(bucket: pa.Table) -> pa.Table:
     some_owner[codes] = owners
     is_shared[codes[some_owner[codes] != owners]] = True
     sharers, counts = np.unique(owners[is_shared[codes] & (owners != 0)], return_counts=True)
-    return pa.table({"owner": pack(sharers, np.arange(len(sharers) + 1)), "shared": counts})
+    return pa.table(deal(bucket_of(sharers, buckets), owners=sharers, counts=counts.astype(np.int32)))
+
+
+def _add_counts(bucket: pa.Table) -> pa.Table:
+    codes, owners = pd.factorize(unpack(bucket["owners"], np.uint64))
+    totals = np.bincount(codes, unpack(bucket["counts"], np.int32)).astype(np.int64)
+    return pa.table({"owner": pack(owners, np.arange(len(owners) + 1)), "shared": totals})
 
 
 def _sets_of(rows: pa.Table) -> Sets:
