@@ -110,14 +110,14 @@ class _Join:
         rows, sets, placed = self._prepare(docs)
         routes, _ = store(self._routes(placed))
         # One visit each connects a group of copies that fills many blocks, and spares it most of the others.
-        first_visits = routes.groupBy("local_group").agg(F.min("block").alias("block"))
-        first_links = self._visit(placed, first_visits).select("a", "b")
+        nearest = routes.groupBy("local_group").agg(F.min("block").alias("block"))
+        first_links = self._visit(placed, routes.join(nearest, nearest.columns, "left_semi")).select("a", "b")
         leaders = _leaders(first_links)
-        is_apart = F.isnull("holder") | (F.col("visitor") != F.col("holder"))
-        open_routes = _follow(_follow(routes.withColumn("visitor", F.col("local_group")), "visitor", leaders), "holder", leaders)
-        other_visits, count = store(open_routes.where(is_apart).select("local_group", "block").subtract(first_visits))
+        others = routes.join(nearest, nearest.columns, "left_anti").withColumn("visitor", F.col("local_group"))
+        others = _follow(_follow(others, "visitor", leaders), "holder", leaders)
+        open_routes, count = store(others.where(~F.col("visitor").eqNullSafe(F.col("holder"))))
         if count:
-            leaders = _leaders(union_all([first_links, self._visit(placed, other_visits).select("a", "b")]))
+            leaders = _leaders(union_all([first_links, self._visit(placed, open_routes).select("a", "b")]))
         nodes = _follow(placed.select("node", "local_group"), "local_group", leaders)
         labels = sets.select("text_key", "node").join(nodes, "node")
         alone = F.when(F.col("n_shingles") > 0, F.col("text_key")).otherwise(F.concat(F.lit(b"-"), "row_key"))
@@ -126,7 +126,7 @@ class _Join:
 
     def pairs(self, docs: DataFrame) -> DataFrame:
         _, sets, placed = self._prepare(docs)
-        visited = self._visit(placed, self._routes(placed).select("local_group", "block").distinct())
+        visited = self._visit(placed, store(self._routes(placed))[0])
         links = union_all([_link_rows(placed), visited])
         for end in "ab":
             ends = sets.select(F.col("node").alias(end), F.struct("first_id", "size").alias(f"text_{end}"))
@@ -178,20 +178,21 @@ class _Join:
         return attach(located, parts, cells, "cell", "inner").select(block.alias("block"), *_SET_COLUMNS[1:5])
 
     def _routes(self, placed: DataFrame) -> DataFrame:
-        """The other blocks where a ``local_group`` has candidates, with their ``holder`` group if there is only one."""
+        """The other blocks that hold ``signatures`` a ``local_group`` wants, with the ``holder`` if it is one group."""
         wanted = placed.select("local_group", F.col("block").alias("home"), F.explode("wanted").alias("signature"))
         held = placed.select("local_group", "block", F.explode("held").alias("signature"))
         holder = F.when(F.min("local_group") == F.max("local_group"), F.min("local_group"))
         holders = held.groupBy("signature", "block").agg(holder.alias("holder"))
         routes = lookup(wanted.distinct(), holders, "signature", "inner", also=F.col("block") != F.col("home"))
-        return routes.select("local_group", "block", "holder").distinct()
+        return routes.groupBy("local_group", "block", "holder").agg(F.collect_list("signature").alias("signatures"))
 
-    def _visit(self, placed: DataFrame, visits: DataFrame) -> DataFrame:
-        """The links between local groups that turn up when these groups visit these blocks."""
+    def _visit(self, placed: DataFrame, routes: DataFrame) -> DataFrame:
+        """The links between local groups that turn up when each set follows the routes of its own signatures."""
         tasks = _Tasks(self.width, self.threshold, self.wants_all_links)
-        sets = placed.select(*_SET_COLUMNS)
-        visitors = lookup(sets.drop("block"), visits, "local_group", "inner").withColumn("resides", F.lit(False))
-        hosts = sets.join(visits.select("block").distinct(), "block", "left_semi").withColumn("resides", F.lit(True))
+        visits = routes.groupBy("local_group", "block").agg(F.flatten(F.collect_list("signatures")).alias("there"))
+        visitors = lookup(placed.drop("block"), visits, "local_group", "inner", also=F.arrays_overlap("wanted", "there"))
+        hosts = placed.join(routes.select("block").distinct(), "block", "left_semi")
+        hosts, visitors = hosts.selectExpr(*_SET_COLUMNS, "true AS resides"), visitors.selectExpr(*_SET_COLUMNS, "false AS resides")
         meetings = union_all([hosts, visitors]).repartition("block").sortWithinPartitions("block", F.desc("resides"))
         return store(_link_rows(meetings.mapInArrow(tasks.match_visitors, f"local_group long, {_LINKS_SCHEMA}")))[0]
 
