@@ -13,7 +13,10 @@ from fillbook.sources.scratch import materialize_measured
 # The most entries of fixed width that may be broadcast; a larger table is joined by a shuffle.
 BROADCAST_ENTRIES_SETTING = "spark.fillbook.broadcastEntries"
 _BROADCAST_ENTRIES = 400_000
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+}
 
 
 class CorpusSize(NamedTuple):
@@ -62,8 +65,9 @@ def store(rows: DataFrame, entries: Column | None = None) -> tuple[DataFrame, in
     """Write ``rows`` to the shared checkpoint folder, and return the table and the sum of ``entries`` (or its rows).
 
     Nothing can need the shuffles behind a stored table again, so Spark is told to free their files at once.
+    Tasks work on a few megabytes of text at a time, so they are not sent much more.
     """
-    with configured(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with configured(rows.sparkSession, _WHILE_STORING):
         stored, measured = materialize_measured(rows, total=F.count("*") if entries is None else F.sum(entries))
     return stored, measured["total"] or 0
 
