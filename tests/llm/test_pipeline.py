@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from fillbook.cli import queries_in
 from fillbook.llm import corpus_queries
-from fillbook.llm.corpus import store
+from fillbook.llm.__main__ import main
+from fillbook.llm.corpus import read_table, store
 from tests.comparison import assert_same_rows
 from tests.llm.texts import documents, edited, odd_rows, prose, with_clashing_columns
 
@@ -51,3 +52,9 @@ def empty_folder(sample_folder, tmp_path_factory) -> str:
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_an_empty_result(spark, empty_folder, name):
     assert QUERIES[name](spark, empty_folder).collect() == []
+
+
+def test_the_command_line_writes_a_result(spark, sample_folder, tmp_path):
+    main(["page_texts", "--source", sample_folder, "--output", f"{tmp_path}/texts"])
+    written = spark.read.parquet(f"{tmp_path}/texts").where("n_chars > 0")
+    assert written.count() == read_table(spark, sample_folder, "pages").count()
