@@ -11,43 +11,28 @@
 Pairs of candidates never become rows. Shingles are compared as 64-bit hashes.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.llm.corpus import attach, digest, ids_and_texts, parts_needed, row_key, store, without_rows
-from fillbook.llm.exchange import (
-    QUESTION_SCHEMA,
-    answer_totals,
-    ask_totals,
-    bucket_count,
-    bucket_of,
-    deal,
-    pack,
-    read_totals,
-    unpack,
-)
-from fillbook.llm.pigeonhole import Matcher, ProbeOptions, Sets, Signatures, Threshold, index_signatures, shingle_sets
-from fillbook.llm.words import bounds_of, joined_bytes, ranked, text_batches
+from fillbook.llm.exchange import QUESTION_SCHEMA, answer_totals, bucket_count
+from fillbook.llm.jaccard_tasks import SET_OVERHEAD, JoinTasks, add_tallies, tally_shared
+from fillbook.llm.pigeonhole import Threshold
 from fillbook.operators.frames import union_all
 from fillbook.operators.graph import connected_components
 from fillbook.operators.joins import lookup
 
 _SIGNATURES_PER_SHINGLE = 4
-_SET_OVERHEAD = 16
-_VISITING_SHINGLES = 500_000
+_BLOCK_SHINGLES = 150_000
 _SET_SCHEMA = "block long, node long, size long, shared long, shingles binary, local_group long, probes binary"
 _SET_COLUMNS = [field.split()[0] for field in _SET_SCHEMA.split(", ")]
 _LINKS_SCHEMA = "partners array<long>, overlaps array<long>"
 
 
 def near_duplicate_groups(
-    docs: DataFrame, width: int = 5, percent: int = 75, block_shingles: int = 150_000
+    docs: DataFrame, width: int = 5, percent: int = 75, block_shingles: int = _BLOCK_SHINGLES
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to, for every row.
 
@@ -56,7 +41,9 @@ def near_duplicate_groups(
     A null or blank text links with nothing. Rows are judged by their texts: repeated rows return each time, and a
     null id takes part but never names a component. Other columns are ignored; an empty table gives an empty result.
     """
-    return _Join(width, Threshold(percent), block_shingles).groups(docs).drop("row_key")
+    rows = _Join(JoinTasks(width, Threshold(percent)), block_shingles).labelled_rows(docs)
+    least = rows.groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    return lookup(rows, least, "label").select("doc_id", "n_shingles", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -64,7 +51,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
 
     A null id ranks last, and a hash decides between texts that share an id. Of repeated rows one stays.
     """
-    rows = _Join(width, Threshold(percent)).labelled_rows(docs)
+    rows = _Join(JoinTasks(width, Threshold(percent))).labelled_rows(docs)
     rank = F.struct(F.isnull("doc_id"), "doc_id", "row_key")
     winners = rows.groupBy("label").agg(F.min(rank)["row_key"].alias("winner"))
     surplus = lookup(rows.groupBy("label", "row_key").count(), winners, "label").select(
@@ -79,31 +66,20 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     return kept.union(repeated.dropDuplicates(["row_key"]).select("row.*"))
 
 
-def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 75, block_shingles: int = 150_000) -> DataFrame:
+def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 75, block_shingles: int = _BLOCK_SHINGLES) -> DataFrame:
     """Every link between different texts, as ``doc_id``, ``other_id`` and ``jaccard``; a text goes by its least id.
 
     A group of n near copies has up to n * n / 2 of these, so prefer :func:`near_duplicate_groups` where it will do.
     """
-    return _Join(width, Threshold(percent), block_shingles, wants_all_links=True).pairs(docs)
+    return _Join(JoinTasks(width, Threshold(percent), wants_all_links=True), block_shingles).pairs(docs)
 
 
 @dataclass(frozen=True)
 class _Join:
     """The Spark jobs of the join."""
 
-    width: int
-    threshold: Threshold
-    block_shingles: int = 150_000
-    wants_all_links: bool = False
-
-    def __post_init__(self) -> None:
-        if self.width < 1 or not 0 < self.threshold.percent <= 100:
-            raise ValueError("the width must be positive, and the similarity between 1 and 100 percent")
-
-    def groups(self, docs: DataFrame) -> DataFrame:
-        rows = self.labelled_rows(docs)
-        least = rows.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-        return lookup(rows, least, "label").drop("label")
+    tasks: JoinTasks
+    block_shingles: int = _BLOCK_SHINGLES
 
     def labelled_rows(self, docs: DataFrame) -> DataFrame:
         """Each row with a ``label`` that exactly the rows of its component share."""
@@ -122,7 +98,8 @@ class _Join:
         labels = sets.select("text_key", "node").join(nodes, "node")
         alone = F.when(F.col("n_shingles") > 0, F.col("text_key")).otherwise(F.concat(F.lit(b"-"), "row_key"))
         label = F.coalesce(F.col("local_group").cast("string").cast("binary"), alone)
-        return store(lookup(rows, labels, "text_key").select("doc_id", "n_shingles", "row_key", label.alias("label")))[0]
+        labelled = lookup(rows, labels, "text_key").withColumn("label", label)
+        return store(labelled.select("doc_id", "n_shingles", "row_key", "label"))[0]
 
     def pairs(self, docs: DataFrame) -> DataFrame:
         _, sets, placed = self._prepare(docs)
@@ -137,43 +114,46 @@ class _Join:
 
     def _prepare(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """All rows, the sets that may have a partner, and these sets after matching within their blocks."""
-        tasks = _Tasks(self.width, self.threshold, self.wants_all_links)
+        tasks = self.tasks
         texts = ids_and_texts(docs).withColumn("text_key", digest(F.coalesce("text", F.lit(""))))
         schema = "doc_id long, text_key binary, row_key binary, n_shingles long"
-        rows, total = store(texts.withColumn("row_key", row_key()).mapInArrow(tasks.measure, schema), F.col("n_shingles"))
-        sets, total = self._hopeful_sets(tasks, texts, rows, bucket_count(total))
+        measured = texts.withColumn("row_key", row_key()).mapInArrow(tasks.measure, schema)
+        rows, total = store(measured, F.col("n_shingles"))
+        sets, total = self._hopeful_sets(texts, rows, bucket_count(total))
         buckets = bucket_count(total * _SIGNATURES_PER_SHINGLE)
         blocks = self._in_blocks(sets, total)
         asked = blocks.groupBy("block").applyInArrow(lambda block: tasks.ask_postings(block, buckets), QUESTION_SCHEMA)
-        answered = self._in_blocks(sets, total).groupBy("block").cogroup(store(answer_totals(asked))[0].groupBy("block"))
+        answers, _ = store(answer_totals(asked))
+        answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
         schema = f"{_SET_SCHEMA}, wanted array<long>, held array<long>, {_LINKS_SCHEMA}"
         placed, _ = store(answered.applyInArrow(lambda block, answers: tasks.match_at_home(block, answers), schema))
         return rows, sets, placed
 
-    def _hopeful_sets(self, tasks: "_Tasks", texts: DataFrame, rows: DataFrame, buckets: int) -> tuple[DataFrame, int]:
+    def _hopeful_sets(self, texts: DataFrame, rows: DataFrame, buckets: int) -> tuple[DataFrame, int]:
         """The distinct texts that share enough shingles with the rest of the corpus, and their total weight."""
+        tasks = self.tasks
         dealt = texts.drop("doc_id").mapInArrow(
             lambda batches: tasks.deal_shingles(batches, buckets), "bucket long, prints binary, owners binary"
         )
         tallies = dealt.groupBy("bucket").applyInArrow(
-            lambda bucket: _count_shared(bucket, buckets), "bucket long, owners binary, counts binary"
+            lambda bucket: tally_shared(bucket, buckets), "bucket long, owners binary, counts binary"
         )
-        shared = tallies.groupBy("bucket").applyInArrow(_add_counts, "owner binary, shared long")
+        shared = tallies.groupBy("bucket").applyInArrow(add_tallies, "owner binary, shared long")
         kinds = rows.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size"))
         hopeful, count = store(
             kinds.join(shared, F.substring("text_key", 1, 8) == F.col("owner"))
-            .where(100 * F.col("shared") >= self.threshold.percent * F.col("size"))
+            .where(100 * F.col("shared") >= tasks.threshold.percent * F.col("size"))
             .select("text_key", "first_id", "size", F.least("shared", "size").alias("shared"))
         )
         once = attach(texts, hopeful, count, "text_key", "inner").where("doc_id <=> first_id").drop("doc_id").distinct()
         schema = "text_key binary, first_id long, size long, shared long, shingles binary, least long"
         sets = once.mapInArrow(tasks.shingle, schema).withColumn("node", F.monotonically_increasing_id())
-        return store(sets, F.col("size") + _SET_OVERHEAD)
+        return store(sets, F.col("size") + SET_OVERHEAD)
 
     def _in_blocks(self, sets: DataFrame, total: int) -> DataFrame:
         cells = total // self.block_shingles + 1
         located = sets.withColumn("cell", F.pmod("least", F.lit(cells)))
-        parts = parts_needed(located, "cell", F.col("size") + _SET_OVERHEAD, 2 * self.block_shingles)
+        parts = parts_needed(located, "cell", F.col("size") + SET_OVERHEAD, 2 * self.block_shingles)
         block = F.col("cell") + cells * F.pmod(F.xxhash64("text_key"), "parts")
         return attach(located, parts, cells, "cell", "inner").select(block.alias("block"), *_SET_COLUMNS[1:5])
 
@@ -188,13 +168,15 @@ class _Join:
 
     def _visit(self, placed: DataFrame, routes: DataFrame) -> DataFrame:
         """The links between local groups that turn up when each set follows the routes of its own signatures."""
-        tasks = _Tasks(self.width, self.threshold, self.wants_all_links)
         visits = routes.groupBy("local_group", "block").agg(F.flatten(F.collect_list("signatures")).alias("there"))
-        visitors = lookup(placed.drop("block"), visits, "local_group", "inner", also=F.arrays_overlap("wanted", "there"))
+        has_business = F.arrays_overlap("wanted", "there")
+        visitors = lookup(placed.drop("block"), visits, "local_group", "inner", also=has_business)
         hosts = placed.join(routes.select("block").distinct(), "block", "left_semi")
-        hosts, visitors = hosts.selectExpr(*_SET_COLUMNS, "true AS resides"), visitors.selectExpr(*_SET_COLUMNS, "false AS resides")
-        meetings = union_all([hosts, visitors]).repartition("block").sortWithinPartitions("block", F.desc("resides"))
-        return store(_link_rows(meetings.mapInArrow(tasks.match_visitors, f"local_group long, {_LINKS_SCHEMA}")))[0]
+        everyone = union_all([hosts.withColumn("resides", F.lit(True)), visitors.withColumn("resides", F.lit(False))])
+        meetings = everyone.select(*_SET_COLUMNS, "resides").repartition("block")
+        in_order = meetings.sortWithinPartitions("block", F.desc("resides"))
+        matched = in_order.mapInArrow(self.tasks.match_visitors, f"local_group long, {_LINKS_SCHEMA}")
+        return store(_link_rows(matched))[0]
 
 
 def _link_rows(matched: DataFrame) -> DataFrame:
@@ -210,126 +192,3 @@ def _follow(rows: DataFrame, group: str, leaders: DataFrame) -> DataFrame:
     """Replace each local group in the column ``group`` by the leader of its component."""
     led = lookup(rows, leaders.withColumnRenamed("member", group), group)
     return led.withColumn(group, F.coalesce("leader", group)).drop("leader")
-
-
-@dataclass(frozen=True)
-class _Tasks:
-    """What the executors do with one batch of texts or one block of sets."""
-
-    width: int
-    threshold: Threshold
-    wants_all_links: bool
-
-    def measure(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            sizes = shingle_sets(batch["text"], self.width).sizes
-            yield batch.drop_columns("text").append_column("n_shingles", pa.array(sizes))
-
-    def deal_shingles(self, batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-        """Send each shingle's fingerprint and owner to its bucket.
-
-        A shingle that several texts of a batch share goes there once, ownerless, however frequent it is. Its owners
-        get their credit through the fingerprint 0, which always counts as shared.
-        """
-        for batch in text_batches(batches, 4 << 20):
-            owners, firsts = np.unique(unpack(batch["text_key"], np.uint64)[::2], return_index=True)
-            tokens, sizes = shingle_sets(batch["text"].take(firsts), self.width)
-            codes, kinds = pd.factorize(tokens)
-            is_common = np.bincount(codes) > 1
-            owners, common, is_credit = np.repeat(owners, sizes), kinds[is_common], is_common[codes]
-            keys = np.concatenate([np.where(is_credit, owners << np.uint64(32), tokens), common])
-            owners = np.concatenate([owners, np.zeros_like(common)])
-            yield deal(bucket_of(keys, buckets), prints=keys.astype(np.uint32), owners=owners)
-
-    def shingle(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            tokens, sizes = shingle_sets(batch["text"], self.width)
-            bounds = bounds_of(sizes)
-            sets = batch.drop_columns("text").append_column("shingles", pack(tokens, bounds))
-            yield sets.append_column("least", pa.array(tokens[bounds[:-1]].view(np.int64)))
-
-    def ask_postings(self, block: pa.Table, buckets: int) -> pa.Table:
-        sets = _sets_of(block)
-        index, options = index_signatures(sets, self.threshold), ProbeOptions(sets, self.threshold)
-        keys, places = ranked(np.concatenate([index.keys, options.keys]))
-        postings = np.bincount(places[: len(index.keys)], minlength=len(keys))
-        return pa.table(ask_totals(block["block"][0].as_py(), keys, postings, buckets))
-
-    def match_at_home(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        """Choose each set's probes, link the block's own sets, and list the signatures that concern other blocks."""
-        sets, nodes = _sets_of(block), block["node"].to_numpy()
-        index, options = index_signatures(sets, self.threshold), ProbeOptions(sets, self.threshold)
-        indexed, optional = np.split(ranked(np.concatenate([index.keys, options.keys]))[1], [len(index.keys)])
-        postings, is_named_elsewhere = read_totals(answers)
-        chosen, probers = options.cheapest(postings[optional])
-        probes = Signatures(options.keys[chosen], probers)
-        matcher = Matcher(sets, index, self.threshold, nodes, block["shared"].to_numpy(), nodes)
-        links = self._links(matcher, range(len(nodes)), *probes.by_owner(len(nodes)), nodes)
-
-        is_held_elsewhere = (postings > np.bincount(indexed, minlength=len(postings)))[optional[chosen]]
-        wanted = Signatures(*(part[is_held_elsewhere] for part in probes)).by_owner(len(nodes))
-        held = Signatures(*(part[is_named_elsewhere[indexed]] for part in index)).by_owner(len(nodes))
-        groups = nodes if self.wants_all_links else nodes[matcher.roots(np.arange(len(nodes)))]
-        columns = {"local_group": groups, "probes": pack(*wanted), "wanted": _lists(*wanted), "held": _lists(*held)}
-        return pa.table({**dict(zip(block.column_names, block.columns)), **columns, **links})
-
-    def match_visitors(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Link visitors to the sets of a block. These come first; any number of visitors then stream past them."""
-        block, residents, index = None, [], None
-        for batch in batches:
-            weights = batch["size"].to_numpy() + _SET_OVERHEAD
-            piece = batch["block"].to_numpy() * (len(batch) + weights.sum()) + np.cumsum(weights) // _VISITING_SHINGLES
-            cuts = np.flatnonzero(np.diff(piece, prepend=-1, append=-1))
-            for rows in (batch.slice(first, end - first) for first, end in zip(cuts, cuts[1:])):
-                if rows["block"][0] != block:
-                    block, residents, index = rows["block"][0], [], None
-                n_residents = rows["resides"].true_count
-                residents += [rows[:n_residents]] if n_residents else []
-                if n_residents < len(rows):
-                    index = index or index_signatures(_sets_of(pa.Table.from_batches(residents)), self.threshold)
-                    yield self._receive(residents, index, rows[n_residents:])
-
-    def _receive(self, residents: list[pa.RecordBatch], index: Signatures, visitors: pa.RecordBatch) -> pa.RecordBatch:
-        everyone = pa.Table.from_batches([*residents, visitors])
-        nodes, shared, groups = (everyone[name].to_numpy() for name in ("node", "shared", "local_group"))
-        matcher = Matcher(_sets_of(everyone), index, self.threshold, nodes, shared, groups)
-        probes, offsets = joined_bytes(visitors["probes"])
-        members = range(len(everyone) - len(visitors), len(everyone))
-        links = self._links(matcher, members, np.frombuffer(probes, np.uint64), offsets // 8, groups)
-        return pa.record_batch({"local_group": visitors["local_group"], **links})
-
-    def _links(self, matcher: Matcher, members: range, keys: np.ndarray, bounds: np.ndarray, names: np.ndarray) -> dict:
-        """For each member, the ``names`` of the partners that its keys lead to, and the overlaps."""
-        search = matcher.all_links if self.wants_all_links else matcher.spanning_links
-        found = [
-            list(search(member, keys[first:end])) if first < end else []
-            for member, first, end in zip(members, bounds, bounds[1:])
-        ]
-        partners, overlaps = np.array([link for links in found for link in links], np.int64).reshape(-1, 2).T
-        ends = bounds_of([len(links) for links in found])
-        return {"partners": _lists(names[partners], ends), "overlaps": _lists(overlaps, ends)}
-
-
-def _count_shared(bucket: pa.Table, buckets: int) -> pa.Table:
-    """How many of each owner's shingles another owner has too. Collisions can only raise the count, which is safe."""
-    prints, owners = unpack(bucket["prints"], np.uint32), unpack(bucket["owners"], np.uint64)
-    codes, kinds = pd.factorize(prints)
-    some_owner, is_shared = np.empty(len(kinds), np.uint64), kinds == 0
-    some_owner[codes] = owners
-    is_shared[codes[some_owner[codes] != owners]] = True
-    sharers, counts = np.unique(owners[is_shared[codes] & (owners != 0)], return_counts=True)
-    return pa.table(deal(bucket_of(sharers, buckets), owners=sharers, counts=counts.astype(np.int32)))
-
-
-def _add_counts(bucket: pa.Table) -> pa.Table:
-    codes, owners = pd.factorize(unpack(bucket["owners"], np.uint64))
-    totals = np.bincount(codes, unpack(bucket["counts"], np.int32)).astype(np.int64)
-    return pa.table({"owner": pack(owners, np.arange(len(owners) + 1)), "shared": totals})
-
-
-def _sets_of(rows: pa.Table) -> Sets:
-    return Sets(unpack(rows["shingles"], np.uint64), rows["size"].to_numpy())
-
-
-def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(bounds.astype(np.int32), values.astype(np.int64))
