@@ -48,7 +48,7 @@ class LeakRules:
 
 @dataclass(frozen=True)
 class IndexOptions:
-    """The latent space of each ``block_bytes`` of benchmark is fitted to it and to about ``fit_words`` of the corpus."""
+    """Each ``block_bytes`` of benchmark get a latent space, fitted to them and to about ``fit_words`` of corpus."""
 
     rank: int = 128
     passes: int = 3

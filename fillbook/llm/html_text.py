@@ -202,7 +202,8 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
     for element in elements[1:]:
         if element.tag in ("article", "main") or element.parent in in_article:
             in_article.add(element)
-        holds_story = element in holding["h1"] and element.tag in _LAYOUT_TAGS and 2 * chars[element] > chars[elements[0]]
+        is_large = element.tag in _LAYOUT_TAGS and 2 * chars[element] > chars[elements[0]]
+        holds_story = is_large and element in holding["h1"]
         is_marked = not (holds_story or element in holding["main"]) and _is_marked(element, element in in_article)
         is_link_list = element.tag in ("ul", "ol") and link_chars[element] > _MAX_LINK_SHARE * chars[element]
         if is_marked or is_link_list or element.parent in furniture:

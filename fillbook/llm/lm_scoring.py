@@ -170,7 +170,7 @@ def _encode(batches: Iterable[pa.RecordBatch], spellings: list[bytes]) -> Iterat
                 "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
                 "n_keys": [len(keys)],
                 "train_tokens": [arrays["train_counts"].sum()],
-                **{name: [zstandard.compress(arrays[name].astype(kind).tobytes(), 1)] for name, kind in _ARRAYS.items()},
+                **{name: [zstandard.compress(arrays[name].astype(kind), 1)] for name, kind in _ARRAYS.items()},
             }
         )
 

@@ -88,7 +88,8 @@ def _state(mass: Column, total: Column, passed: Column) -> Column:
 def _replicate(docs: DataFrame, rates: DataFrame | None, seed: int) -> DataFrame:
     rates = (source_rates(docs) if rates is None else rates).select(_source_key(), "rate")
     n_sources, top_rate = rates.agg(F.count("*"), F.max("rate")).first()
-    rows = docs.select(F.struct("*").alias("row"), _source_key(), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
+    rows = docs.select(F.struct("*").alias("row"), _source_key(), draw)
     copies = F.explode(F.array(poisson_quantile(F.col("rate"), uniform("draw")))).alias("copies")
     drawn = attach(rows, rates, n_sources, "source_key", "inner").select("row", "draw", copies).where("copies > 0")
     runs = drawn.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_RUN))))

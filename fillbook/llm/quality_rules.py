@@ -156,7 +156,8 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated_starts(hashes: Column) -> Column:
         suspects = _starts_of_repeats(F.transform(hashes, lambda value, start: _keyed(value, start)))
-        return _starts_of_repeats(F.transform(suspects, lambda start: _keyed(F.slice(words, start + 1, _WINDOW), start)))
+        spelled_out = F.transform(suspects, lambda start: _keyed(F.slice(words, start + 1, _WINDOW), start))
+        return _starts_of_repeats(spelled_out)
 
     return F.when(n_windows > 1, _let(F.transform(windows, lambda window: F.xxhash64(window)), count)).otherwise(0)
 

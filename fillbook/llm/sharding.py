@@ -12,20 +12,22 @@ from dataclasses import dataclass
 from heapq import heapify, heapreplace
 from itertools import accumulate
 from typing import NamedTuple
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fillbook.llm.corpus import attach, store
 from fillbook.llm.transfers import Transfer, cheapest_transfers, pair_off
-from fillbook.sources.files import Manifest
+from fillbook.operators.frames import local_frame
+from fillbook.sources.files import Manifest, path_of, without_wildcards
 
 # What a document costs in a shard besides its text.
 ROW_OVERHEAD_BYTES = 16
 
+# A number of bytes for each of some shards.
+_ByShard = dict[int, int]
+
 
 class ShardFile(NamedTuple):
     uri: str
@@ -76,8 +78,8 @@ class Layout:
         return rows.select(*own, "shard", (F.col("first_slot") + F.col("position")).alias("slot"))
 
     def rows_with(self, per_file: Sequence[tuple], schema: str) -> DataFrame:
-        """Each ``row`` of some files, with its ``position`` and ``size`` and its file's entry, which starts with ``uri``."""
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri, *_ in per_file]
+        """Each ``row`` of some files with its ``position``, its ``size`` and the entry for its file's ``uri``."""
+        paths = [without_wildcards(path_of(uri)) for uri, *_ in per_file]
         rows = _located(self.spark.read.schema(self.schema).parquet(*paths))
         return attach(rows, _small_frame(self.spark, per_file, schema), len(per_file), "uri", "inner")
 
@@ -131,7 +133,7 @@ def reshard(
     return Resharding(new, transfers, list(to_cut))
 
 
-def _portions_by_file(old: Layout, transfers: Iterable[Transfer]) -> dict[ShardFile, dict[int, int]]:
+def _portions_by_file(old: Layout, transfers: Iterable[Transfer]) -> dict[ShardFile, _ByShard]:
     """The bytes that each file owes to each new shard. Transfers use up files in turn, so each cuts at most one."""
     needs, portions = defaultdict(deque), defaultdict(dict)
     for transfer in transfers:
@@ -142,10 +144,11 @@ def _portions_by_file(old: Layout, transfers: Iterable[Transfer]) -> dict[ShardF
     return portions
 
 
-def _rewrite(old: Layout, portions: Mapping[ShardFile, dict[int, int]], block_size: float, path: str) -> list[ShardFile]:
+def _rewrite(old: Layout, portions: Mapping[ShardFile, _ByShard], block_size: float, path: str) -> list[ShardFile]:
     """Write the rows of the files in ``portions`` anew, in a subfolder per shard."""
     cuts = [(file.uri, number, max(int(block_size * file.rows / file.size), 1)) for number, file in enumerate(portions)]
-    rows = old.rows_with(cuts, "uri string, file int, block_rows long").withColumn("block", F.expr("position div block_rows"))
+    rows = old.rows_with(cuts, "uri string, file int, block_rows long")
+    rows = rows.withColumn("block", F.expr("position div block_rows"))
     blocks = defaultdict(list)
     for file, block, size in rows.groupBy("file", "block").agg(F.sum("size")).collect():
         blocks[file].append((size, block))
@@ -165,8 +168,8 @@ def _rewrite(old: Layout, portions: Mapping[ShardFile, dict[int, int]], block_si
     return _measure(old.spark.read.schema(old.schema).option("recursiveFileLookup", True).parquet(path))
 
 
-def _assign_blocks(blocks: list[tuple[int, int]], owed: dict[int, int], surplus: dict[int, int]) -> list[tuple[int, int]]:
-    """Give each block, largest first, to the shard that is owed most. ``surplus`` carries errors on to the next file."""
+def _assign_blocks(blocks: list[tuple[int, int]], owed: _ByShard, surplus: _ByShard) -> list[tuple[int, int]]:
+    """Give each block, largest first, to the shard that is owed most. ``surplus`` carries errors to the next file."""
     balances = [(surplus[shard] - size, shard) for shard, size in owed.items()]
     heapify(balances)
     assigned = []
@@ -193,6 +196,5 @@ def _measure(scan: DataFrame) -> list[ShardFile]:
 
 
 def _small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    fields = StructType.fromDDL(schema)
-    columns = {name: [row[number] for row in rows] for number, name in enumerate(fields.names)}
-    return spark.createDataFrame(pa.table(columns), fields)
+    names = [field.split()[0] for field in schema.split(", ")]
+    return local_frame(spark, (dict(zip(names, row)) for row in rows), schema)

@@ -48,11 +48,12 @@ class ToxicityClassifier:
     intercept: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. A null or empty one gets that of a text without any known term."""
+        """The probability that a whole text is toxic. A null or empty one is a text without any known term."""
 
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
-            parts = [self._log_odds(Words.plain(part["text"])) for part in text_batches([pa.record_batch({"text": texts})])]
+            batches = text_batches([pa.record_batch({"text": texts})])
+            parts = [self._log_odds(Words.plain(batch["text"])) for batch in batches]
             return pa.array(sigmoid(np.concatenate([[], *parts])))
 
         return probability(text)
@@ -129,10 +130,10 @@ def _telling_terms(sample: DataFrame, target: _Target, options: TrainingOptions)
     totals = tallies.agg(F.sum("texts").alias("texts"), (F.sum("toxic") / F.sum("texts")).alias("precision"))
     precision, is_all_texts = F.col("precision"), F.col("stem") < 0
     precise, _ = store(totals.where(is_all_texts | ((precision >= _MIN_PRECISION) & (F.col("texts") > 2))))
-    usual = np.clip(precise.where(is_all_texts).agg(F.max(precision)).first()[0] or 0, 1e-6, 1 - 1e-6)
-    divergence = sum(p * F.log(p / q + 1e-12) for p, q in ((precision, float(usual)), (1 - precision, float(1 - usual))))
+    usual = float(np.clip(precise.where(is_all_texts).agg(F.max(precision)).first()[0] or 0, 1e-6, 1 - 1e-6))
+    divergence = sum(p * F.log(p / q + 1e-12) for p, q in ((precision, usual), (1 - precision, 1 - usual)))
     evidence = F.col("texts") * divergence
-    telling = precise.where(~is_all_texts & (precision > float(usual)) & (evidence >= _MIN_EVIDENCE))
+    telling = precise.where(~is_all_texts & (precision > usual) & (evidence >= _MIN_EVIDENCE))
     best = telling.orderBy(evidence.desc(), "term").limit(options.max_terms).toArrow()
     return pd.DataFrame({"stem": best["stem"].to_numpy(), "term": best["term"].to_numpy().view(np.uint64)})
 
@@ -181,7 +182,8 @@ def _fit_classifier(
             yield from (whole, masked.filter((0 < other_terms) & (other_terms < all_terms)))
 
     encoded = sample.mapInArrow(encode, "terms array<long>, values array<double>, target double")
-    cases = encoded.groupBy("terms", "values").agg(F.count("*").alias("texts"), F.sum("target").alias("toxic")).toArrow()
+    alike = encoded.groupBy("terms", "values")
+    cases = alike.agg(F.count("*").alias("texts"), F.sum("target").alias("toxic")).toArrow()
     rows = pc.list_parent_indices(cases["terms"]).to_numpy()
     terms, values = (pc.list_flatten(cases[name]).to_numpy() for name in ("terms", "values"))
     texts, toxic = cases["texts"].to_numpy(), cases["toxic"].to_numpy()

@@ -18,7 +18,7 @@ WORD_LISTS = {
 }
 # Turns of phrase and ways of writing that do, as RE2 patterns.
 PATTERNS = {
-    "personal_attack": r"(?i)\byou(?:'re| are)? (?:(?:such|so|just|an?|nothing but) )*(?:idiot|moron|loser|stupid|joke)",
+    "personal_attack": r"(?i)\byou(?:'re| are)? (?:(?:such|so|just|an?) )*(?:idiot|moron|loser|stupid|joke)",
     "hostile_order": r"(?i)\b(?:shut up|get lost|go to hell|drop dead|go die|kill yourself|screw you)\b",
     "threat": r"(?i)\b(?:i|we)(?:'ll| will|'m going to| am going to) (?:kill|hurt|beat|destroy) you\b",
     "masked_profanity": r"(?i)\b(?:f[*#@]+(?:ck|k)|sh[*#@!1]t|b[*#@!1]tch|a[*$]{2}hole|id[1!]ot|m0r[o0]n|stup[1!]d)",

@@ -32,7 +32,9 @@ def hidden(seed: int, passage: str) -> str:
 def test_the_common_subsequence_is_that_of_the_recurrence(first, second):
     @cache
     def longest(a: str, b: str) -> int:
-        return a and b and (1 + longest(a[1:], b[1:]) if a[0] == b[0] else max(longest(a[1:], b), longest(a, b[1:]))) or 0
+        if not a or not b:
+            return 0
+        return 1 + longest(a[1:], b[1:]) if a[0] == b[0] else max(longest(a[1:], b), longest(a, b[1:]))
 
     assert longest_common_subsequence(first, second) == longest(first, second)
 

@@ -26,7 +26,8 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{MENU}</nav></header><main><article><header><h1>{TITLE}</h1></header>
         {BODY}<aside>{NOISE}</aside><footer>{NOISE}</footer></article><section id="comments">{REPLIES}</section></main>
         <form><label>{NOISE}</label></form><footer><p>{prose(4, 300)}</p></footer>""",
-    "named divs": f"""<div class="cookieNotice"><p>{NOISE}</div><div class="page has-sidebar"><div id="menu">{MENU}</div>
+    "named divs": f"""<div class="cookieNotice"><p>{NOISE}</div>
+        <div class="page has-sidebar"><div id="menu">{MENU}</div>
         <div class="post"><h1>{TITLE}</h1><div class="post-body">{BODY}<div class="ad-slot">{NOISE}</div></div></div>
         <div class="sidebar"><p>{prose(5, 90)}</p></div><div class="comment-list">{REPLIES}</div></div>""",
     "nameless divs": f"""<div class="k1">{MENU}</div><div class="k2">{NOISE}</div><div class="k3"><h1>{TITLE}</h1>{BODY}
@@ -64,7 +65,7 @@ def test_sections_and_paragraphs_in_divs_of_their_own_stay_together():
         ("<p> in<i>line</i>\n\t <a href='x>y'>link</a><br>next<br> <br>block", ["inline link next", "block"]),
         ('<title>t</title><script>"<p>x</p>"</script><style>p{}</style>a<!-- <p>b --> c', ["a c"]),
         ("<p><b>open<p>next</div></p></p>tail<script>never closed<p>x", ["open", "next", "tail"]),
-        ('a<span hidden>b</span><div style="DISPLAY: none"><p>c</div><button>d</button><svg><path/></svg>e', ["a", "e"]),
+        ('a<i hidden>b</i><div style="DISPLAY: none"><p>c</div><button>d</button><svg><path/></svg>e', ["a", "e"]),
         (f"<p>&#{'9' * 9000};<a href='cut off", ["�"]),
     ],
     ids=["references", "inline", "no prose", "unbalanced", "hidden", "absurd"],
@@ -84,7 +85,8 @@ def test_odd_pages_keep_their_rows_and_columns(spark):
     long = [prose(seed, 30) for seed in range(3000)]
     pages = [(1, None), (2, ""), (3, f"<nav>{MENU}</nav>"), (None, "bare text"), (5, "<div>" * 20_000 + "deep")]
     pages += [(6, "<p>".join(["", *long]))] * 2
-    frame = with_clashing_columns(spark.createDataFrame(pages, "page_id long, html string")).withColumn("text", F.lit(0))
+    frame = spark.createDataFrame(pages, "page_id long, html string")
+    frame = with_clashing_columns(frame).withColumn("text", F.lit(0))
     expected = [(1, ""), (2, ""), (3, ""), (None, "bare text"), (5, "deep"), *[(6, "\n\n".join(long))] * 2]
     assert_same_rows(extract_main_text(frame).select("page_id", "text").collect(), expected)
 

@@ -21,7 +21,8 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path)
         f"{tmp_path}/benchmark.parquet"
     )
     clean = [(number, prose(number, 100), "large" if number % 10 else "small") for number in range(200)]
-    planted = [(300, "too short"), (301, clean[1][1]), (302, edited(clean[2][1], 1, 1)), (303, f"{prose(303, 60)} {item}")]
+    copies = [(301, clean[1][1]), (302, edited(clean[2][1], 1, 1))]
+    planted = [(300, "too short"), *copies, (303, f"{prose(303, 60)} {item}")]
     docs = with_clashing_columns(documents(spark, clean + planted + odd_rows()))
     columns, results = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:

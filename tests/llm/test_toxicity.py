@@ -57,6 +57,7 @@ def test_held_out_documents_are_classified_well(spark, large_folder):
 def test_held_out_labels_change_no_score(spark, sample_folder, tmp_path):
     flipped = F.when(in_fold(4, 2), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     read_table(spark, sample_folder, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    read_table(spark, sample_folder, "documents").select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    texts = read_table(spark, sample_folder, "documents").select("doc_id", "text")
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
     usual, misled = (toxicity_scores(spark, folder).select("doc_id", "score") for folder in (sample_folder, tmp_path))
     assert dict(misled.collect()) == pytest.approx(dict(usual.collect()))
