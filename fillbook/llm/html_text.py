@@ -32,6 +32,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _PUNCTUATION = ".,;:!?。，、；：！？،؟।"
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_CONTENT_NAME = re.compile(r"(?i)(?<!\S)(?:(?:article|body|content|entry|main|post|story|text)[-_]*)+(?!\S)")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+\b")
 _LAYOUT_TAGS = frozenset("article body div form main section td".split())
 _STRUCTURE_TAGS = frozenset("blockquote dl figure ol pre table ul".split())
@@ -71,10 +72,10 @@ class _Path:
         return is_linked_title or self.link_chars < _MAX_LINK_SHARE * self.chars
 
     def fused_score(self) -> float:
-        """The geometric mean of length and of punctuation, each in total, per node and per container."""
+        """The geometric mean of length and punctuation, per node and, with twice the weight, per container."""
         evidence = ((self.chars - self.link_chars + 1) * (self.punctuation + 1)) ** 0.5
         containers = len({element.parent for element in self.elements})
-        return evidence / (self.nodes * containers) ** (1 / 3) * _BONUS ** (self.in_story + self.in_article)
+        return evidence / (self.nodes * containers**2) ** (1 / 3) * _BONUS ** (self.in_story + self.in_article)
 
     def container(self) -> "_Path":
         """The path that this one's text vouches for. Bare text in a single layout element vouches for that alone."""
@@ -185,7 +186,7 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
     """The elements that the markup sets apart from the article, lists of links, and all that lies in either.
 
     Some only sound like furniture, such as ``<div class="has-sidebar">`` or a form around the whole page. They give
-    themselves away by holding ``<main>``, or an ``<h1>`` and most of the text.
+    themselves away by holding ``<main>``, or most of the text and either an ``<h1>`` or a name for content.
     """
     chars, link_chars, holding = Counter(), Counter(), {"main": set(), "h1": set()}
     for block in blocks:
@@ -203,7 +204,7 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
         if element.tag in ("article", "main") or element.parent in in_article:
             in_article.add(element)
         is_large = element.tag in _LAYOUT_TAGS and 2 * chars[element] > chars[elements[0]]
-        holds_story = is_large and element in holding["h1"]
+        holds_story = is_large and (element in holding["h1"] or _CONTENT_NAME.search(element.names))
         is_marked = not (holds_story or element in holding["main"]) and _is_marked(element, element in in_article)
         is_link_list = element.tag in ("ul", "ol") and link_chars[element] > _MAX_LINK_SHARE * chars[element]
         if is_marked or is_link_list or element.parent in furniture:

@@ -37,6 +37,8 @@ LAYOUTS = {
     "table": f"""<table><tr><td colspan=3>{NOISE}<tr><td>{MENU}<td><h1>{TITLE}</h1>{BODY}<td><p>{NOISE}
         <tr><td>&copy; {NOISE}</table>""",
     "all in a form": f"<form><div>{MENU}</div><div class=a><h1>{TITLE}</h1>{BODY}</div><div>{NOISE}</div></form>",
+    "one wrapper": f"<div class=k1><h1>{TITLE}</h1><div class=k2>{BODY}</div><div class=k3>{REPLIES}</div></div>",
+    "misleading name": f'<div><h1>{TITLE}</h1><div class="post-body comments-open">{BODY}</div></div><div>{NOISE}',
     "no container": f"<nav>{MENU}</nav><h1>{TITLE}</h1>{BODY}<footer>{NOISE}",
     "second-level title": f"<div><h1><a href=/>Site</a></h1>{MENU}</div><div><h2>{TITLE}</h2><div>{BODY}</div></div>",
 }
