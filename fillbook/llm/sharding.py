@@ -165,7 +165,7 @@ def _rewrite(old: Layout, portions: Mapping[ShardFile, _ByShard], block_size: fl
     routed = attach(rows, table, len(routes), ["file", "block"], "inner")
     in_order = routed.sortWithinPartitions("shard", "file", "position").select("row.*", F.col("shard").alias(marker))
     in_order.write.partitionBy(marker).parquet(path)
-    return _measure(old.spark.read.schema(old.schema).option("recursiveFileLookup", True).parquet(path))
+    return _measure(old.spark.read.schema(old.schema).parquet(without_wildcards(path), recursiveFileLookup=True))
 
 
 def _assign_blocks(blocks: list[tuple[int, int]], owed: _ByShard, surplus: _ByShard) -> list[tuple[int, int]]:
