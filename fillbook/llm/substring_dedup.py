@@ -20,7 +20,6 @@ from fillbook.llm.corpus import attach, corpus_size, ids_and_texts, parts_needed
 from fillbook.llm.exchange import bucket_count, bucket_of, deal, unpack
 from fillbook.llm.fm_index import FMIndex
 from fillbook.llm.words import Words, bounds_of, distinct, owners_of, ranges, scramble, sequence_hashes, text_batches
-from fillbook.operators.frames import union_all
 from fillbook.operators.joins import lookup
 
 _SECTION_WINDOWS = 512
@@ -42,8 +41,9 @@ def repeated_spans(docs: DataFrame, window: int = 50, shard_sections: int = 1024
     buckets = bucket_count(corpus_size(texts).text_bytes / _BYTES_PER_WORD)
     schema = "bucket long, prints binary, ids binary, sections binary, routes binary"
     dealt = texts.drop("text_key").mapInArrow(lambda batches: tasks.deal_windows(batches, buckets), schema)
-    routes = dealt.groupBy("bucket").applyInArrow(_route_bucket, ", ".join(f"{name} long" for name in _ROUTE_COLUMNS))
-    errands, n_errands = _errands(*store(routes.distinct()), shard_sections)
+    found = dealt.groupBy("bucket").applyInArrow(lambda rows: _route(rows, buckets), "bucket long, routes binary")
+    routes = found.groupBy("bucket").applyInArrow(_distinct_routes, " long, ".join(_ROUTE_COLUMNS) + " long")
+    errands, n_errands = _errands(*store(routes), shard_sections)
 
     schema = "shard long, indexed boolean, doc_id long, text_key long, start long, text binary"
     sections = attach(texts, errands, n_errands, "doc_id", "inner").mapInArrow(tasks.cut_sections, schema)
@@ -104,10 +104,7 @@ class _Tasks:
             sections = (ranges(0, counts) // _SECTION_WINDOWS).astype(np.int32)
             firsts, routes = _earliest(prints, ids, sections)
             windows = {"prints": prints[firsts], "ids": ids[firsts], "sections": sections[firsts]}
-            rows = [
-                deal(bucket_of(windows["prints"], buckets), **windows),
-                deal(np.repeat(bucket_of(scramble(routes[:, 0]), buckets), 4), routes=routes.ravel()),
-            ]
+            rows = [deal(bucket_of(windows["prints"], buckets), **windows), _deal_routes(routes, buckets)]
             yield from pa.concat_tables(map(pa.table, rows), promote_options="default").to_batches()
 
     def cut_sections(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,10 +161,21 @@ def _earliest(prints: np.ndarray, ids: np.ndarray, sections: np.ndarray) -> tupl
     return np.concatenate([firsts, further[once]]), routes
 
 
-def _route_bucket(bucket: pa.Table) -> pa.Table:
+def _route(bucket: pa.Table, buckets: int) -> pa.Table:
     entries = unpack(bucket["prints"], np.uint64), unpack(bucket["ids"], np.int64), unpack(bucket["sections"], np.int32)
     routes = np.concatenate([_earliest(*entries)[1], unpack(bucket["routes"], np.int64).reshape(-1, 4)])
-    return pa.table(dict(zip(_ROUTE_COLUMNS, routes.T)))
+    return pa.table(_deal_routes(routes, buckets))
+
+
+def _deal_routes(routes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Routes packed by their reader. Each window of a passage finds the same route, so most of them are repeats."""
+    readers = scramble(scramble(routes[:, 0]) + routes[:, 1].astype(np.uint64))
+    return deal(np.repeat(bucket_of(readers, buckets), 4), routes=routes.ravel())
+
+
+def _distinct_routes(bucket: pa.Table) -> pa.Table:
+    columns = unpack(bucket["routes"], np.int64).reshape(-1, 4).T
+    return pa.table(dict(zip(_ROUTE_COLUMNS, columns))).group_by(_ROUTE_COLUMNS, use_threads=False).aggregate([])
 
 
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
