@@ -25,6 +25,8 @@ from fillbook.operators.joins import lookup
 _SECTION_WINDOWS = 512
 # Neighbouring sections are indexed together, so that a long copied passage needs few shards.
 _SECTIONS_TOGETHER = 32
+# A section is known by its text's key, with its number in these low bits.
+_SECTION_BITS = (1 << 22) - 1
 _BYTES_PER_WORD = 5
 _ROUTE_COLUMNS = ["doc_id", "section", "source_id", "source_section"]
 
@@ -40,13 +42,13 @@ def repeated_spans(docs: DataFrame, window: int = 50, shard_sections: int = 1024
     tasks, texts = _Tasks(window), _keyed(docs).where(F.isnotnull("doc_id"))
     buckets = bucket_count(corpus_size(texts).text_bytes / _BYTES_PER_WORD)
     schema = "bucket long, prints binary, ids binary, sections binary, routes binary"
-    dealt = texts.drop("text_key").mapInArrow(lambda batches: tasks.deal_windows(batches, buckets), schema)
+    dealt = texts.mapInArrow(lambda batches: tasks.deal_windows(batches, buckets), schema)
     found = dealt.groupBy("bucket").applyInArrow(lambda rows: _route(rows, buckets), "bucket long, routes binary")
     routes = found.groupBy("bucket").applyInArrow(_distinct_routes, " long, ".join(_ROUTE_COLUMNS) + " long")
     errands, n_errands = _errands(*store(routes), shard_sections)
 
     schema = "shard long, indexed boolean, doc_id long, text_key long, start long, text binary"
-    sections = attach(texts, errands, n_errands, "doc_id", "inner").mapInArrow(tasks.cut_sections, schema)
+    sections = attach(texts, errands, n_errands, ["doc_id", "text_key"], "inner").mapInArrow(tasks.cut_sections, schema)
     return sections.distinct().groupBy("shard").applyInArrow(
         lambda shard: tasks.search(shard), "doc_id long, text_key long, start long, end long"
     )
@@ -69,7 +71,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_sections: int = 1024
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return ids_and_texts(docs).withColumn("text_key", F.xxhash64("text"))
+    return ids_and_texts(docs).withColumn("text_key", F.xxhash64("text").bitwiseAND(~_SECTION_BITS))
 
 
 def _errands(routes: DataFrame, n_routes: int, shard_sections: int) -> tuple[DataFrame, int]:
@@ -78,14 +80,15 @@ def _errands(routes: DataFrame, n_routes: int, shard_sections: int) -> tuple[Dat
     A shard with too many readers is built several times, and each copy serves a part of them.
     """
     shards = n_routes // shard_sections + 1
-    neighbourhood = F.floor(F.col("source_section") / _SECTIONS_TOGETHER)
+    neighbourhood = F.col("source_section") - F.pmod("source_section", F.lit(_SECTIONS_TOGETHER))
     routes = routes.withColumn("home", F.pmod(F.xxhash64("source_id", neighbourhood), F.lit(shards)))
     routes = lookup(routes, parts_needed(routes, "home", F.lit(1), 2 * shard_sections), "home", "inner")
     shard = F.col("home") + shards * F.pmod(F.xxhash64("doc_id", "section"), "parts")
     ends = F.stack(F.lit(2), "doc_id", "section", F.lit(False), "source_id", "source_section", F.lit(True))
     errands = routes.select(shard.alias("shard"), ends.alias("id", "section", "indexed")).distinct()
     lists = F.collect_list(F.struct("section", "shard", "indexed")).alias("errands")
-    return store(errands.groupBy(F.col("id").alias("doc_id")).agg(lists), F.size("errands"))
+    text_key = F.col("section").bitwiseAND(~_SECTION_BITS).alias("text_key")
+    return store(errands.groupBy(F.col("id").alias("doc_id"), text_key).agg(lists), F.size("errands"))
 
 
 @dataclass(frozen=True)
@@ -101,7 +104,7 @@ class _Tasks:
             counts = np.maximum(words.counts - self.window + 1, 0)
             prints = sequence_hashes(words.hashes(), ranges(words.bounds[:-1], counts), self.window)
             ids = np.repeat(batch["doc_id"].to_numpy(), counts)
-            sections = (ranges(0, counts) // _SECTION_WINDOWS).astype(np.int32)
+            sections = np.repeat(batch["text_key"].to_numpy(), counts) | ranges(0, counts) // _SECTION_WINDOWS
             firsts, routes = _earliest(prints, ids, sections)
             windows = {"prints": prints[firsts], "ids": ids[firsts], "sections": sections[firsts]}
             rows = [deal(bucket_of(windows["prints"], buckets), **windows), _deal_routes(routes, buckets)]
@@ -111,10 +114,10 @@ class _Tasks:
         for batch in text_batches(batches):
             words, rows = Words(batch["text"]), pc.list_parent_indices(batch["errands"]).to_numpy()
             section, shard, indexed = batch["errands"].flatten().flatten()
-            start = section.to_numpy() * _SECTION_WINDOWS
+            start = (section.to_numpy() & _SECTION_BITS) * _SECTION_WINDOWS
             first = words.bounds[rows] + start
             end = np.minimum(first + _SECTION_WINDOWS + self.window - 1, words.bounds[rows + 1])
-            texts = [words.data[words.starts[a] : words.ends[b - 1]] if a < b else b"" for a, b in zip(first, end)]
+            texts = [words.data[words.starts[a] : words.ends[b - 1]] for a, b in zip(first, end)]
             origin = {name: batch[name].take(rows) for name in ("doc_id", "text_key")}
             yield pa.record_batch({"shard": shard, "indexed": indexed, **origin, "start": start, "text": texts})
 
@@ -157,12 +160,12 @@ def _earliest(prints: np.ndarray, ids: np.ndarray, sections: np.ndarray) -> tupl
     reader, source = pairs >> 32, pairs & 0xFFFFFFFF
     routes = np.column_stack([ids[reader], sections[reader], ids[source], sections[source]])
     further = np.flatnonzero(is_first & (sections != sections[firsts][codes]))
-    _, once = np.unique(codes[further] << 32 | sections[further], return_index=True)
+    _, once = np.unique(prints[further] + scramble(sections[further]), return_index=True)
     return np.concatenate([firsts, further[once]]), routes
 
 
 def _route(bucket: pa.Table, buckets: int) -> pa.Table:
-    entries = unpack(bucket["prints"], np.uint64), unpack(bucket["ids"], np.int64), unpack(bucket["sections"], np.int32)
+    entries = unpack(bucket["prints"], np.uint64), unpack(bucket["ids"], np.int64), unpack(bucket["sections"], np.int64)
     routes = np.concatenate([_earliest(*entries)[1], unpack(bucket["routes"], np.int64).reshape(-1, 4)])
     return pa.table(_deal_routes(routes, buckets))
 
