@@ -14,13 +14,16 @@ def lookup(
     ``also`` is a further join condition. Nothing is forced: Spark broadcasts a side that it finds
     small, and otherwise cuts an oversized join partition into several tasks. It refuses that cut,
     though, if an aggregation before or after the join shares the join's partitioning. So the join is
-    on ``least(key, key)``, the same value, which the planner does not take for the same column.
+    on ``least(key, key)``, the same value, which the planner does not take for the same column. It
+    then cannot infer that null keys match nothing, so their filters are spelled out for the scans.
     """
     renamed = {key: f"_right_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
     conditions = [F.least(key, key) == F.least(other, other) for key, other in renamed.items()]
     if also is not None:
         conditions.append(also)
-    return facts.join(per_key.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+    has_keys = " AND ".join(f"`{key}` IS NOT NULL" for key in renamed)
+    facts = facts.where(has_keys) if how in ("inner", "left_semi") else facts
+    return facts.join(per_key.where(has_keys).withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

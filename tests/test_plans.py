@@ -6,6 +6,7 @@ import pytest
 
 from fillbook.cli import named_queries
 from fillbook.models.book import Book
+from fillbook.operators.joins import lookup
 from fillbook.plans.build import relations_of
 from fillbook.quality.gate import quality_report
 from fillbook.quality.suite import DECLARED_CHECKS
@@ -24,6 +25,13 @@ def test_volume_reads_no_unused_column_and_pushes_its_null_filters(spark, sample
     assert "IsNotNull(trade_id)" in scan
 
 
+def test_a_lookup_keeps_null_keys_out_of_the_scan(spark, sample_folder):
+    book = Book.from_folder(spark, sample_folder)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(lookup(book.fills, book.users.select("user_id"), "user_id", "left_semi"))
+    assert re.search(r"raw_trades.*PushedFilters: .*IsNotNull\(user_id\)", plan)
+
+
 @pytest.mark.parametrize("model", ["trading_volume", "customer_mart", "risk_mart"])
 def test_models_combine_rows_before_their_first_shuffle(spark, sample_folder, as_if_large, model):
     plan = plan_of(getattr(Book.from_folder(spark, sample_folder), model))

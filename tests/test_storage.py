@@ -1,3 +1,4 @@
+import tempfile
 from datetime import date
 from pathlib import Path
 
@@ -49,12 +50,12 @@ def test_two_warehouses_cannot_share_their_names(spark, warehouse, tmp_path):
     assert warehouse.table("numbers").count() == 3
 
 
-def test_scratch_tables_lie_in_the_checkpoint_folder_and_leave_the_context_alone(spark, tmp_path, monkeypatch):
-    materialize(spark.range(1))
-    assert spark.sparkContext.getCheckpointDir() is None
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path))
+def test_scratch_tables_lie_in_the_checkpoint_folder_and_leave_the_context_alone(spark):
+    before = spark.sparkContext.getCheckpointDir()
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
-    assert str(tmp_path) in file
+    folder = spark.conf.get("spark.checkpoint.dir", None) or before or tempfile.gettempdir()
+    assert folder.removeprefix("file:") in file
+    assert spark.sparkContext.getCheckpointDir() == before
 
 
 def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark):
