@@ -37,7 +37,7 @@ def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+def unpack(column: pa.Array | pa.ChunkedArray, dtype: type | np.dtype) -> np.ndarray:
     """The entries of all binary values of a column, concatenated."""
     return np.frombuffer(joined_bytes(column)[0], dtype)
 
@@ -51,6 +51,11 @@ def deal(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": in_order[bounds[:-1]], **packed})
 
 
+def side_by_side(*dealt: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """Rows with different packed columns under one schema, so that they can share a shuffle."""
+    return pa.concat_tables(map(pa.table, dealt), promote_options="default").to_batches()
+
+
 def ask_totals(block: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
     """A block's own counts of its sorted, distinct ``keys``, as rows for :func:`answer_totals`."""
     rows = deal(bucket_of(keys, buckets), keys=keys, counts=counts.astype(np.int32))

@@ -7,13 +7,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from fillbook.llm.exchange import ask_totals, bucket_of, deal, pack, read_totals, unpack
+from fillbook.llm.exchange import ask_totals, bucket_of, deal, pack, read_totals, side_by_side, unpack
 from fillbook.llm.pigeonhole import Matcher, ProbeOptions, Sets, Signatures, Threshold, index_signatures, shingle_sets
 from fillbook.llm.words import bounds_of, joined_bytes, ranked, text_batches
 
 # What a set weighs in a block besides its shingles, which bounds the number of tiny sets in it.
 SET_OVERHEAD = 16
 _VISITING_SHINGLES = 500_000
+_TALLY = np.dtype([("owner", np.uint64), ("shared", np.int64), ("least", np.uint64)])
 
 
 @dataclass(frozen=True)
@@ -37,24 +38,23 @@ class JoinTasks:
         """Send each shingle's fingerprint and owner to its bucket.
 
         A shingle that several texts of a batch share goes there once, ownerless, however frequent it is. Its owners
-        get their credit through the fingerprint 0, which always counts as shared.
+        are tallied here already.
         """
         for batch in text_batches(batches, 4 << 20):
             owners, firsts = np.unique(unpack(batch["text_key"], np.uint64)[::2], return_index=True)
             tokens, sizes = shingle_sets(batch["text"].take(firsts), self.width)
             codes, kinds = pd.factorize(tokens)
-            is_common = np.bincount(codes) > 1
-            owners, common, is_credit = np.repeat(owners, sizes), kinds[is_common], is_common[codes]
-            keys = np.concatenate([np.where(is_credit, owners << np.uint64(32), tokens), common])
-            owners = np.concatenate([owners, np.zeros_like(common)])
-            yield deal(bucket_of(keys, buckets), prints=keys.astype(np.uint32), owners=owners)
+            owners, is_common = np.repeat(owners, sizes), (np.bincount(codes) > 1)[codes]
+            sole_owners = np.zeros_like(kinds)
+            sole_owners[codes] = np.where(is_common, 0, owners)
+            places, prints = bucket_of(kinds, buckets), kinds.astype(np.uint32)
+            tallies = _tallies_of(owners[is_common], prints[codes[is_common]], places[codes[is_common]])
+            yield from side_by_side(deal(places, prints=prints, owners=sole_owners), _deal_tallies(tallies, buckets))
 
     def shingle(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             tokens, sizes = shingle_sets(batch["text"], self.width)
-            bounds = bounds_of(sizes)
-            sets = batch.drop_columns("text").append_column("shingles", pack(tokens, bounds))
-            yield sets.append_column("least", pa.array(tokens[bounds[:-1]].view(np.int64)))
+            yield batch.drop_columns("text").append_column("shingles", pack(tokens, bounds_of(sizes)))
 
     def ask_postings(self, block: pa.Table, buckets: int) -> pa.Table:
         sets = _sets_of(block)
@@ -121,17 +121,36 @@ def tally_shared(bucket: pa.Table, buckets: int) -> pa.Table:
     """How many of each owner's shingles another owner has too. Collisions can only raise the count, which is safe."""
     prints, owners = unpack(bucket["prints"], np.uint32), unpack(bucket["owners"], np.uint64)
     codes, kinds = pd.factorize(prints)
-    some_owner, is_shared = np.empty(len(kinds), np.uint64), kinds == 0
+    some_owner, is_shared = np.empty(len(kinds), np.uint64), np.zeros(len(kinds), bool)
     some_owner[codes] = owners
     is_shared[codes[some_owner[codes] != owners]] = True
-    sharers, counts = np.unique(owners[is_shared[codes] & (owners != 0)], return_counts=True)
-    return pa.table(deal(bucket_of(sharers, buckets), owners=sharers, counts=counts.astype(np.int32)))
+    counts = is_shared[codes] & (owners != 0)
+    tallies = _tallies_of(owners[counts], prints[counts], bucket["bucket"][0].as_py())
+    return pa.table(_deal_tallies(np.concatenate([tallies, unpack(bucket["tallies"], _TALLY)]), buckets))
 
 
 def add_tallies(bucket: pa.Table) -> pa.Table:
-    codes, owners = pd.factorize(unpack(bucket["owners"], np.uint64))
-    totals = np.bincount(codes, unpack(bucket["counts"], np.int32)).astype(np.int64)
-    return pa.table({"owner": pack(owners, np.arange(len(owners) + 1)), "shared": totals})
+    """For each ``owner``, the number of its ``shared`` shingles and a name for the ``least`` of them."""
+    totals = _combined(unpack(bucket["tallies"], _TALLY))
+    owners = pack(totals["owner"], np.arange(len(totals) + 1))
+    return pa.table({"owner": owners, **{name: totals[name].astype(np.int64) for name in ("shared", "least")}})
+
+
+def _tallies_of(owners: np.ndarray, prints: np.ndarray, buckets: np.ndarray | int) -> np.ndarray:
+    least = prints.astype(np.uint64) << np.uint64(32) | np.uint64(buckets)
+    return np.rec.fromarrays([owners, np.ones(len(owners)), least], dtype=_TALLY)
+
+
+def _combined(tallies: np.ndarray) -> np.ndarray:
+    codes, owners = pd.factorize(tallies["owner"])
+    least = np.full(len(owners), np.iinfo(np.uint64).max, np.uint64)
+    np.minimum.at(least, codes, np.ascontiguousarray(tallies["least"]))
+    return np.rec.fromarrays([owners, np.bincount(codes, tallies["shared"]), least], dtype=_TALLY)
+
+
+def _deal_tallies(tallies: np.ndarray, buckets: int) -> pa.RecordBatch:
+    combined = _combined(tallies)
+    return deal(bucket_of(combined["owner"], buckets), tallies=combined)
 
 
 def _sets_of(rows: pa.Table) -> Sets:
