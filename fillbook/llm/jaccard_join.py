@@ -13,7 +13,7 @@ Pairs of candidates never become rows. Shingles are compared as 64-bit hashes.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillbook.llm.corpus import attach, digest, ids_and_texts, parts_needed, row_key, store, without_rows
@@ -26,6 +26,7 @@ from fillbook.operators.joins import lookup
 
 _SIGNATURES_PER_SHINGLE = 4
 _BLOCK_SHINGLES = 150_000
+_EARLY_VISITS = 8
 _SET_SCHEMA = "block long, node long, size long, shared long, shingles binary, local_group long, probes binary"
 _SET_COLUMNS = [field.split()[0] for field in _SET_SCHEMA.split(", ")]
 _LINKS_SCHEMA = "partners array<long>, overlaps array<long>"
@@ -84,16 +85,16 @@ class _Join:
     def labelled_rows(self, docs: DataFrame) -> DataFrame:
         """Each row with a ``label`` that exactly the rows of its component share."""
         rows, sets, placed = self._prepare(docs)
-        routes, _ = store(self._routes(placed))
-        # One visit each connects a group of copies that fills many blocks, and spares it most of the others.
-        nearest = routes.groupBy("local_group").agg(F.min("block").alias("block"))
-        first_links = self._visit(placed, routes.join(nearest, nearest.columns, "left_semi")).select("a", "b")
-        leaders = _leaders(first_links)
-        others = routes.join(nearest, nearest.columns, "left_anti").withColumn("visitor", F.col("local_group"))
-        others = _follow(_follow(others, "visitor", leaders), "holder", leaders)
-        open_routes, count = store(others.where(~F.col("visitor").eqNullSafe(F.col("holder"))))
-        if count:
-            leaders = _leaders(union_all([first_links, self._visit(placed, open_routes).select("a", "b")]))
+        # A few visits each connect a group of copies that fills many blocks, and spare it most of the others.
+        is_early = F.dense_rank().over(Window.partitionBy("local_group").orderBy("block")) <= _EARLY_VISITS
+        routes, n_late = store(self._routes(placed).withColumn("is_early", is_early), F.expr("int(not is_early)"))
+        links = self._visit(placed, routes.where("is_early")).select("a", "b")
+        leaders = _leaders(links)
+        if n_late:
+            late = routes.where("not is_early").withColumn("visitor", F.col("local_group"))
+            late = _follow(_follow(late, "visitor", leaders), "holder", leaders)
+            still_open, n_late = store(late.where("not visitor <=> holder"))
+            leaders = _leaders(links.union(self._visit(placed, still_open).select("a", "b"))) if n_late else leaders
         nodes = _follow(placed.select("node", "local_group"), "local_group", leaders)
         labels = sets.select("text_key", "node").join(nodes, "node")
         alone = F.when(F.col("n_shingles") > 0, F.col("text_key")).otherwise(F.concat(F.lit(b"-"), "row_key"))
