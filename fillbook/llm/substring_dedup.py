@@ -7,28 +7,21 @@ them, and the matching statistics, computed on the words themselves, give the in
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillbook.llm.corpus import attach, corpus_size, ids_and_texts, parts_needed, store
-from fillbook.llm.exchange import bucket_count, bucket_of, deal, unpack
+from fillbook.llm.corpus import attach, ids_and_texts, parts_needed, store
 from fillbook.llm.fm_index import FMIndex
-from fillbook.llm.words import Words, bounds_of, distinct, owners_of, ranges, scramble, sequence_hashes, text_batches
+from fillbook.llm.section_routes import SECTION_BITS, SECTION_WINDOWS, find_routes
+from fillbook.llm.words import Words, bounds_of, owners_of, text_batches
 from fillbook.operators.joins import lookup
 
-_SECTION_WINDOWS = 512
 # Neighbouring sections are indexed together, so that a long copied passage needs few shards.
 _SECTIONS_TOGETHER = 32
-# A section is known by its text's key, with its number in these low bits.
-_SECTION_BITS = (1 << 22) - 1
-_BYTES_PER_WORD = 5
-_ROUTE_COLUMNS = ["doc_id", "section", "source_id", "source_section"]
 
 
 def repeated_spans(docs: DataFrame, window: int = 50, shard_sections: int = 1024) -> DataFrame:
@@ -39,19 +32,12 @@ def repeated_spans(docs: DataFrame, window: int = 50, shard_sections: int = 1024
     """
     if window < 1:
         raise ValueError("the window must hold at least one word")
-    tasks, texts = _Tasks(window), _keyed(docs).where(F.isnotnull("doc_id"))
-    buckets = bucket_count(corpus_size(texts).text_bytes / _BYTES_PER_WORD)
-    schema = "bucket long, prints binary, ids binary, sections binary, routes binary"
-    dealt = texts.mapInArrow(lambda batches: tasks.deal_windows(batches, buckets), schema)
-    found = dealt.groupBy("bucket").applyInArrow(lambda rows: _route(rows, buckets), "bucket long, routes binary")
-    routes = found.groupBy("bucket").applyInArrow(_distinct_routes, " long, ".join(_ROUTE_COLUMNS) + " long")
-    errands, n_errands = _errands(*store(routes), shard_sections)
-
+    texts = _keyed(docs).where(F.isnotnull("doc_id"))
+    errands, n_errands = _errands(*find_routes(texts, window), shard_sections)
+    involved = attach(texts, errands, n_errands, ["doc_id", "text_key"], "inner")
     schema = "shard long, indexed boolean, doc_id long, text_key long, start long, text binary"
-    sections = attach(texts, errands, n_errands, ["doc_id", "text_key"], "inner").mapInArrow(tasks.cut_sections, schema)
-    return sections.distinct().groupBy("shard").applyInArrow(
-        lambda shard: tasks.search(shard), "doc_id long, text_key long, start long, end long"
-    )
+    shards = involved.mapInArrow(lambda batches: _cut_sections(batches, window), schema).distinct().groupBy("shard")
+    return shards.applyInArrow(lambda shard: _search(shard, window), "doc_id long, text_key long, start long, end long")
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, shard_sections: int = 1024) -> DataFrame:
@@ -71,7 +57,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_sections: int = 1024
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return ids_and_texts(docs).withColumn("text_key", F.xxhash64("text").bitwiseAND(~_SECTION_BITS))
+    return ids_and_texts(docs).withColumn("text_key", F.xxhash64("text").bitwiseAND(~SECTION_BITS))
 
 
 def _errands(routes: DataFrame, n_routes: int, shard_sections: int) -> tuple[DataFrame, int]:
@@ -87,58 +73,40 @@ def _errands(routes: DataFrame, n_routes: int, shard_sections: int) -> tuple[Dat
     ends = F.stack(F.lit(2), "doc_id", "section", F.lit(False), "source_id", "source_section", F.lit(True))
     errands = routes.select(shard.alias("shard"), ends.alias("id", "section", "indexed")).distinct()
     lists = F.collect_list(F.struct("section", "shard", "indexed")).alias("errands")
-    text_key = F.col("section").bitwiseAND(~_SECTION_BITS).alias("text_key")
+    text_key = F.col("section").bitwiseAND(~SECTION_BITS).alias("text_key")
     return store(errands.groupBy(F.col("id").alias("doc_id"), text_key).agg(lists), F.size("errands"))
 
 
-@dataclass(frozen=True)
-class _Tasks:
-    """What the executors do with one batch of texts or one shard."""
-
-    window: int
-
-    def deal_windows(self, batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-        """Send each window's fingerprint to its bucket, once per batch. Repeats within a batch are routed at once."""
-        for batch in text_batches(batches, 4 << 20):
-            words = Words(batch["text"])
-            counts = np.maximum(words.counts - self.window + 1, 0)
-            prints = sequence_hashes(words.hashes(), ranges(words.bounds[:-1], counts), self.window)
-            ids = np.repeat(batch["doc_id"].to_numpy(), counts)
-            sections = np.repeat(batch["text_key"].to_numpy(), counts) | ranges(0, counts) // _SECTION_WINDOWS
-            firsts, routes = _earliest(prints, ids, sections)
-            windows = {"prints": prints[firsts], "ids": ids[firsts], "sections": sections[firsts]}
-            rows = [deal(bucket_of(windows["prints"], buckets), **windows), _deal_routes(routes, buckets)]
-            yield from pa.concat_tables(map(pa.table, rows), promote_options="default").to_batches()
-
-    def cut_sections(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            words, rows = Words(batch["text"]), pc.list_parent_indices(batch["errands"]).to_numpy()
-            section, shard, indexed = batch["errands"].flatten().flatten()
-            start = (section.to_numpy() & _SECTION_BITS) * _SECTION_WINDOWS
-            first = words.bounds[rows] + start
-            end = np.minimum(first + _SECTION_WINDOWS + self.window - 1, words.bounds[rows + 1])
-            texts = [words.data[words.starts[a] : words.ends[b - 1]] for a, b in zip(first, end)]
-            origin = {name: batch[name].take(rows) for name in ("doc_id", "text_key")}
-            yield pa.record_batch({"shard": shard, "indexed": indexed, **origin, "start": start, "text": texts})
-
-    def search(self, shard: pa.Table) -> pa.Table:
-        """Index the shard's sources, stream the other sections through the index, and report the long matches."""
-        sources = shard.filter(shard["indexed"]).sort_by("doc_id")
-        readers = shard.filter(pc.invert(shard["indexed"]))
-        source_words, words = Words(sources["text"]), Words(readers["text"])
-        vocabulary = source_words.strings().dictionary_encode()
-        index = FMIndex(_symbols(vocabulary.indices, source_words), owners_of(source_words.counts + 1), self.window)
-
-        pattern = _symbols(pc.index_in(words.strings(), vocabulary.dictionary), words)
-        lengths, earliest = index.matching_statistics(pattern, shortest=self.window)
-        row_of = owners_of(words.counts + 1)
-        is_earlier = sources["doc_id"].to_numpy()[earliest] < readers["doc_id"].to_numpy()[row_of]
-        is_repeat = (lengths >= self.window) & is_earlier
-        first, after_last = np.flatnonzero(np.diff(is_repeat, prepend=False, append=False)).reshape(-1, 2).T
-        rows = row_of[first]
-        shift = readers["start"].to_numpy()[rows] - bounds_of(words.counts + 1)[rows]
-        spans = readers.select(["doc_id", "text_key"]).take(rows).append_column("start", pa.array(first + shift))
-        return spans.append_column("end", pa.array(after_last + shift + self.window - 1))
+def _cut_sections(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    for batch in text_batches(batches):
+        words, rows = Words(batch["text"]), pc.list_parent_indices(batch["errands"]).to_numpy()
+        section, shard, indexed = batch["errands"].flatten().flatten()
+        start = (section.to_numpy() & SECTION_BITS) * SECTION_WINDOWS
+        first = words.bounds[rows] + start
+        end = np.minimum(first + SECTION_WINDOWS + window - 1, words.bounds[rows + 1])
+        texts = [words.data[words.starts[a] : words.ends[b - 1]] for a, b in zip(first, end)]
+        origin = {name: batch[name].take(rows) for name in ("doc_id", "text_key")}
+        yield pa.record_batch({"shard": shard, "indexed": indexed, **origin, "start": start, "text": texts})
+
+
+def _search(shard: pa.Table, window: int) -> pa.Table:
+    """Index the shard's sources, stream the other sections through the index, and report the long matches."""
+    sources = shard.filter(shard["indexed"]).sort_by("doc_id")
+    readers = shard.filter(pc.invert(shard["indexed"]))
+    source_words, words = Words(sources["text"]), Words(readers["text"])
+    vocabulary = source_words.strings().dictionary_encode()
+    index = FMIndex(_symbols(vocabulary.indices, source_words), owners_of(source_words.counts + 1), window)
+
+    pattern = _symbols(pc.index_in(words.strings(), vocabulary.dictionary), words)
+    lengths, earliest = index.matching_statistics(pattern, shortest=window)
+    row_of = owners_of(words.counts + 1)
+    is_earlier = sources["doc_id"].to_numpy()[earliest] < readers["doc_id"].to_numpy()[row_of]
+    is_repeat = (lengths >= window) & is_earlier
+    first, after_last = np.flatnonzero(np.diff(is_repeat, prepend=False, append=False)).reshape(-1, 2).T
+    rows = row_of[first]
+    shift = readers["start"].to_numpy()[rows] - bounds_of(words.counts + 1)[rows]
+    spans = readers.select(["doc_id", "text_key"]).take(rows).append_column("start", pa.array(first + shift))
+    return spans.append_column("end", pa.array(after_last + shift + window - 1))
 
 
 def _symbols(numbers: pa.Array, words: Words) -> np.ndarray:
@@ -146,48 +114,12 @@ def _symbols(numbers: pa.Array, words: Words) -> np.ndarray:
     return np.insert(numbers.fill_null(-1).to_numpy() + 1, words.bounds[1:], 0)
 
 
-def _earliest(prints: np.ndarray, ids: np.ndarray, sections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each fingerprint, an entry per section of its least id; and routes from the other ids' sections there."""
-    codes, kinds = pd.factorize(prints)
-    least, firsts = np.full(len(kinds), np.iinfo(np.int64).max), np.empty(len(kinds), np.int64)
-    np.minimum.at(least, codes, ids)
-    is_first = ids == least[codes]
-    firsts[codes[is_first]] = np.flatnonzero(is_first)
-    # Entries of one section lie together, so the first of each such run can stand for them all.
-    is_new = (ids != np.roll(ids, 1)) | (sections != np.roll(sections, 1))
-    leaders = np.maximum.accumulate(np.arange(len(ids)) * is_new)
-    pairs = distinct(leaders[~is_first] << 32 | leaders[firsts[codes[~is_first]]])
-    reader, source = pairs >> 32, pairs & 0xFFFFFFFF
-    routes = np.column_stack([ids[reader], sections[reader], ids[source], sections[source]])
-    further = np.flatnonzero(is_first & (sections != sections[firsts][codes]))
-    _, once = np.unique(prints[further] + scramble(sections[further]), return_index=True)
-    return np.concatenate([firsts, further[once]]), routes
-
-
-def _route(bucket: pa.Table, buckets: int) -> pa.Table:
-    entries = unpack(bucket["prints"], np.uint64), unpack(bucket["ids"], np.int64), unpack(bucket["sections"], np.int64)
-    routes = np.concatenate([_earliest(*entries)[1], unpack(bucket["routes"], np.int64).reshape(-1, 4)])
-    return pa.table(_deal_routes(routes, buckets))
-
-
-def _deal_routes(routes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Routes packed by their reader. Each window of a passage finds the same route, so most of them are repeats."""
-    readers = scramble(scramble(routes[:, 0]) + routes[:, 1].astype(np.uint64))
-    return deal(np.repeat(bucket_of(readers, buckets), 4), routes=routes.ravel())
-
-
-def _distinct_routes(bucket: pa.Table) -> pa.Table:
-    columns = unpack(bucket["routes"], np.int64).reshape(-1, 4).T
-    return pa.table(dict(zip(_ROUTE_COLUMNS, columns))).group_by(_ROUTE_COLUMNS, use_threads=False).aggregate([])
-
-
 def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         words = Words(batch["text"])
         shift = words.bounds[pc.list_parent_indices(batch["spans"]).to_numpy()]
-        opened, closed = (
-            np.bincount(edge.to_numpy() + shift, minlength=len(words) + 1) for edge in batch["spans"].flatten().flatten()
-        )
+        edges = (edge.to_numpy() + shift for edge in batch["spans"].flatten().flatten())
+        opened, closed = (np.bincount(edge, minlength=len(words) + 1) for edge in edges)
         is_kept = np.cumsum(opened - closed)[:-1] == 0
         bounds = bounds_of(is_kept)[words.bounds]
         kept = pa.LargeListArray.from_arrays(bounds, words.strings().filter(is_kept))
