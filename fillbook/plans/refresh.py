@@ -110,7 +110,7 @@ class _Refresh:
     def execute(self) -> Run:
         self.run.attempts.append([])
         if "build" in self.run.status:
-            publish_views(self.warehouse, self.options.rules)
+            publish_views(self.warehouse)
         try:
             for step in STEPS:
                 if step not in self.run.status:
