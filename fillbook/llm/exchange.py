@@ -52,7 +52,7 @@ def deal(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
 
 
 def side_by_side(*dealt: pa.RecordBatch) -> list[pa.RecordBatch]:
-    """Rows with different packed columns under one schema, so that they can share a shuffle."""
+    """Rows with different packed columns under one schema, in order of appearance, to share a shuffle."""
     return pa.concat_tables(map(pa.table, dealt), promote_options="default").to_batches()
 
 

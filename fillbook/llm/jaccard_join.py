@@ -2,8 +2,8 @@
 
 1. Equal texts become one set. A set too few of whose shingles occur in any other text can have no partner, and is
    left out of the index.
-2. The other sets are dealt into blocks by their least shared shingle, so that most partners meet in one block. A
-   block that a large group would swell is divided.
+2. The other sets are dealt into blocks by a min-hash of their shared shingles, so that most partners meet in one
+   block. A block that a large group would swell is divided.
 3. Blocks learn how many postings each pigeonhole signature has in the whole corpus. Each set picks its cheapest
    probes, and is verified against the candidates in its own block.
 4. A set then visits the other blocks that hold one of its probes, and is verified there.
@@ -67,7 +67,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     return kept.union(repeated.dropDuplicates(["row_key"]).select("row.*"))
 
 
-def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 75, block_shingles: int = _BLOCK_SHINGLES) -> DataFrame:
+def similar_pairs(
+    docs: DataFrame, width: int = 5, percent: int = 75, block_shingles: int = _BLOCK_SHINGLES
+) -> DataFrame:
     """Every link between different texts, as ``doc_id``, ``other_id`` and ``jaccard``; a text goes by its least id.
 
     A group of n near copies has up to n * n / 2 of these, so prefer :func:`near_duplicate_groups` where it will do.
@@ -133,25 +135,30 @@ class _Join:
     def _hopeful_sets(self, texts: DataFrame, rows: DataFrame, buckets: int) -> tuple[DataFrame, int]:
         """The distinct texts that share enough shingles with the rest of the corpus, and their total weight."""
         tasks = self.tasks
-        schema = "bucket long, prints binary, owners binary, tallies binary"
-        dealt = texts.drop("doc_id").mapInArrow(lambda batches: tasks.deal_shingles(batches, buckets), schema)
+        kinds = rows.groupBy("text_key", F.col("n_shingles").alias("size"))
+        kinds = kinds.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
+        copied, count = store(kinds.where("rows > 1").select("text_key", "first_id"))
+        originals = attach(texts, copied, count, "text_key", "left").where("first_id is null or doc_id = first_id")
         schema = "bucket long, tallies binary"
+        dealt = originals.select("text_key", "text").mapInArrow(
+            lambda batches: tasks.deal_shingles(batches, buckets), f"{schema}, prints binary, places binary, base long"
+        )
         tallies = dealt.groupBy("bucket").applyInArrow(lambda bucket: tally_shared(bucket, buckets), schema)
-        shared = tallies.groupBy("bucket").applyInArrow(add_tallies, "owner binary, shared long, least long")
-        kinds = rows.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size"))
+        totals = tallies.groupBy("bucket").applyInArrow(add_tallies, "owner binary, shared long, top long")
+        shared = totals.groupBy("owner").agg(F.max("shared").alias("shared"), F.max("top").alias("top"))
         hopeful, count = store(
             kinds.join(shared, F.substring("text_key", 1, 8) == F.col("owner"))
-            .where(100 * F.col("shared") >= tasks.threshold.percent * F.col("size"))
-            .select("text_key", "first_id", "size", "least", F.least("shared", "size").alias("shared"))
+            .where((F.col("size") > 0) & (100 * F.col("shared") >= tasks.threshold.percent * F.col("size")))
+            .select("text_key", "first_id", "size", "top", F.least("shared", "size").alias("shared"))
         )
         once = attach(texts, hopeful, count, "text_key", "inner").where("doc_id <=> first_id").drop("doc_id").distinct()
-        schema = "text_key binary, first_id long, size long, least long, shared long, shingles binary"
+        schema = "text_key binary, first_id long, size long, top long, shared long, shingles binary"
         sets = once.mapInArrow(tasks.shingle, schema).withColumn("node", F.monotonically_increasing_id())
         return store(sets, F.col("size") + SET_OVERHEAD)
 
     def _in_blocks(self, sets: DataFrame, total: int) -> DataFrame:
         cells = total // self.block_shingles + 1
-        located = sets.withColumn("cell", F.pmod(F.xxhash64("least"), F.lit(cells)))
+        located = sets.withColumn("cell", F.pmod(F.xxhash64("top"), F.lit(cells)))
         parts = parts_needed(located, "cell", F.col("size") + SET_OVERHEAD, 2 * self.block_shingles)
         block = F.col("cell") + cells * F.pmod(F.xxhash64("text_key"), "parts")
         return attach(located, parts, cells, "cell", "inner").select(block.alias("block"), *_SET_COLUMNS[1:5])

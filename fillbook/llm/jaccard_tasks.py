@@ -9,12 +9,14 @@ import pyarrow as pa
 
 from fillbook.llm.exchange import ask_totals, bucket_of, deal, pack, read_totals, side_by_side, unpack
 from fillbook.llm.pigeonhole import Matcher, ProbeOptions, Sets, Signatures, Threshold, index_signatures, shingle_sets
-from fillbook.llm.words import bounds_of, joined_bytes, ranked, text_batches
+from fillbook.llm.words import bounds_of, joined_bytes, owners_of, ranked, scramble, text_batches
 
 # What a set weighs in a block besides its shingles, which bounds the number of tiny sets in it.
 SET_OVERHEAD = 16
 _VISITING_SHINGLES = 500_000
-_TALLY = np.dtype([("owner", np.uint64), ("shared", np.int64), ("least", np.uint64)])
+_NO_PLACE = np.iinfo(np.uint16).max
+# A text's handle is its batch's hash plus its place. Only the tally that introduces it knows its key, as ``owner``.
+_TALLY = np.dtype([(name, np.uint64) for name in ("handle", "owner", "shared", "top")])
 
 
 @dataclass(frozen=True)
@@ -35,21 +37,27 @@ class JoinTasks:
             yield batch.drop_columns("text").append_column("n_shingles", pa.array(sizes))
 
     def deal_shingles(self, batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-        """Send each shingle's fingerprint and owner to its bucket.
+        """Send each shingle to its bucket in six bytes: a fingerprint, and its text's place in the batch.
 
-        A shingle that several texts of a batch share goes there once, ownerless, however frequent it is. Its owners
-        are tallied here already.
+        A shingle that several texts of a batch share goes there once, without a place, however frequent it is. Those
+        texts are tallied here already.
         """
         for batch in text_batches(batches, 4 << 20):
             owners, firsts = np.unique(unpack(batch["text_key"], np.uint64)[::2], return_index=True)
             tokens, sizes = shingle_sets(batch["text"].take(firsts), self.width)
+            base, places = scramble(owners).sum(keepdims=True), owners_of(sizes).view(np.uint64)
             codes, kinds = pd.factorize(tokens)
-            owners, is_common = np.repeat(owners, sizes), (np.bincount(codes) > 1)[codes]
-            sole_owners = np.zeros_like(kinds)
-            sole_owners[codes] = np.where(is_common, 0, owners)
-            places, prints = bucket_of(kinds, buckets), kinds.astype(np.uint32)
-            tallies = _tallies_of(owners[is_common], prints[codes[is_common]], places[codes[is_common]])
-            yield from side_by_side(deal(places, prints=prints, owners=sole_owners), _deal_tallies(tallies, buckets))
+            is_common = (np.bincount(codes) > 1)[codes]
+            sole_places = np.empty(len(kinds), np.uint16)
+            sole_places[codes] = np.where(is_common, _NO_PLACE, places)
+            targets, prints, common = bucket_of(kinds, buckets), kinds.astype(np.uint32), codes[is_common]
+            shingles = deal(targets, prints=prints, places=sole_places)
+            shingles = shingles.append_column("base", pa.array(base.view(np.int64).repeat(len(shingles))))
+
+            introductions = np.zeros(len(owners), _TALLY)
+            introductions["handle"], introductions["owner"] = base + np.arange(len(owners), dtype=np.uint64), owners
+            tallies = _tallies_of(base + places[is_common], prints[common], targets[common])
+            yield from side_by_side(_deal_tallies(np.concatenate([introductions, tallies]), buckets), shingles)
 
     def shingle(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
@@ -118,39 +126,41 @@ class JoinTasks:
 
 
 def tally_shared(bucket: pa.Table, buckets: int) -> pa.Table:
-    """How many of each owner's shingles another owner has too. Collisions can only raise the count, which is safe."""
-    prints, owners = unpack(bucket["prints"], np.uint32), unpack(bucket["owners"], np.uint64)
-    codes, kinds = pd.factorize(prints)
-    some_owner, is_shared = np.empty(len(kinds), np.uint64), np.zeros(len(kinds), bool)
-    some_owner[codes] = owners
-    is_shared[codes[some_owner[codes] != owners]] = True
-    counts = is_shared[codes] & (owners != 0)
-    tallies = _tallies_of(owners[counts], prints[counts], bucket["bucket"][0].as_py())
+    """How many of each text's shingles another text has too. Collisions can only raise the count, which is safe."""
+    content, offsets = joined_bytes(bucket["prints"])
+    prints, places = np.frombuffer(content, np.uint32), unpack(bucket["places"], np.uint16)
+    handles = bucket["base"].fill_null(0).to_numpy().view(np.uint64).repeat(np.diff(offsets) // 4) + places
+    is_shared = pd.Index(prints).duplicated(keep=False) & (places != _NO_PLACE)
+    tallies = _tallies_of(handles[is_shared], prints[is_shared], bucket["bucket"][0].as_py())
     return pa.table(_deal_tallies(np.concatenate([tallies, unpack(bucket["tallies"], _TALLY)]), buckets))
 
 
 def add_tallies(bucket: pa.Table) -> pa.Table:
-    """For each ``owner``, the number of its ``shared`` shingles and a name for the ``least`` of them."""
+    """Per text, by the start of its key: the number of its ``shared`` shingles, and their ``top`` hash."""
     totals = _combined(unpack(bucket["tallies"], _TALLY))
     owners = pack(totals["owner"], np.arange(len(totals) + 1))
-    return pa.table({"owner": owners, **{name: totals[name].astype(np.int64) for name in ("shared", "least")}})
+    return pa.table({"owner": owners, **{name: totals[name].astype(np.int64) for name in ("shared", "top")}})
 
 
-def _tallies_of(owners: np.ndarray, prints: np.ndarray, buckets: np.ndarray | int) -> np.ndarray:
-    least = prints.astype(np.uint64) << np.uint64(32) | np.uint64(buckets)
-    return np.rec.fromarrays([owners, np.ones(len(owners)), least], dtype=_TALLY)
+def _tallies_of(handles: np.ndarray, prints: np.ndarray, buckets: np.ndarray | int) -> np.ndarray:
+    tallies = np.zeros(len(handles), _TALLY)
+    tallies["handle"], tallies["shared"] = handles, 1
+    tallies["top"] = prints.astype(np.uint64) << np.uint64(32) | np.uint64(buckets)
+    return tallies
 
 
 def _combined(tallies: np.ndarray) -> np.ndarray:
-    codes, owners = pd.factorize(tallies["owner"])
-    least = np.full(len(owners), np.iinfo(np.uint64).max, np.uint64)
-    np.minimum.at(least, codes, np.ascontiguousarray(tallies["least"]))
-    return np.rec.fromarrays([owners, np.bincount(codes, tallies["shared"]), least], dtype=_TALLY)
+    codes, handles = pd.factorize(tallies["handle"])
+    combined = np.zeros(len(handles), _TALLY)
+    combined["handle"] = handles
+    for name, combine in (("owner", np.maximum), ("shared", np.add), ("top", np.maximum)):
+        combine.at(combined[name], codes, tallies[name])
+    return combined
 
 
 def _deal_tallies(tallies: np.ndarray, buckets: int) -> pa.RecordBatch:
     combined = _combined(tallies)
-    return deal(bucket_of(combined["owner"], buckets), tallies=combined)
+    return deal(bucket_of(combined["handle"], buckets), tallies=combined)
 
 
 def _sets_of(rows: pa.Table) -> Sets:

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
+# What a row weighs in a batch besides its text, which bounds the number of rows too.
+_ROW_BYTES = 128
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -132,7 +134,7 @@ def joined_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[pa.Buffer, np.ndar
 def text_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``max_bytes`` of ``text``, which bounds a task's memory. No text is cut."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES
         slice_of_row = bounds_of(sizes)[:-1] // max_bytes
         cuts = np.flatnonzero(np.diff(slice_of_row, prepend=-1, append=-1))
         for first, end in zip(cuts, cuts[1:]):
