@@ -82,16 +82,17 @@ def load_delivery(
 
 def load_receipt(warehouse: Warehouse, report: LoadReport) -> DataFrame:
     """Per entity, what a load was given and what its table holds now."""
-    return union_all(
-        fingerprint(warehouse.table(entity.table)).select(
+
+    def line(entity: Entity) -> DataFrame:
+        return fingerprint(warehouse.table(entity.table)).select(
             F.lit(entity.name).alias("entity"),
             F.lit(report.status(entity.name)).alias("status"),
             F.lit(report.records[entity.name]).cast("bigint").alias("delivered_records"),
             "stored_rows",
             F.col("null_fields").alias("stored_nulls"),
         )
-        for entity in ENTITIES
-    )
+
+    return union_all(concurrently(warehouse.spark, line, ENTITIES))
 
 
 def delivery_faults(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,4 +120,4 @@ def _stage(warehouse: Warehouse, folder: str, entity: Entity) -> tuple[StagedTab
     counts = Observation()
     rows = convert(scan, entity).observe(counts, F.count("*").alias("records"), F.count("faults").alias("faulty"))
     staged = warehouse.stage(RAW_LAYER, entity.table, rows.select(entity.columns))
-    return staged, counts.get["records"], counts.get["faulty"] + scan.file_faults(entity.columns).count()
+    return staged, counts.get["records"], counts.get["faulty"] + scan.count_file_faults(entity.columns)

@@ -1,6 +1,8 @@
 """Control totals of a table, to confirm that a load or a copy lost nothing."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.functions.money import TOTAL_QUANTITY, sum_or_zero
@@ -9,14 +11,18 @@ from fillbook.schemas import TIME
 
 def fingerprint(rows: DataFrame) -> DataFrame:
     """One row: rows, null fields, code points of all text, exact sum of all decimals, and the latest time."""
+    return rows.agg(*_totals(tuple(rows.dtypes)))
+
 
+@cache
+def _totals(dtypes: tuple[tuple[str, str], ...]) -> tuple[Column, ...]:
     def of_type(kind: str) -> list[str]:
-        return [name for name, declared in rows.dtypes if declared.startswith(kind)]
+        return [name for name, declared in dtypes if declared.startswith(kind)]
 
     no_time = F.lit(None).cast(TIME)
-    return rows.agg(
+    return (
         F.count("*").alias("stored_rows"),
-        sum(F.count("*") - F.count(name) for name in rows.columns).alias("null_fields"),
+        sum(F.count("*") - F.count(name) for name, _ in dtypes).alias("null_fields"),
         sum((sum_or_zero(F.length(name)) for name in of_type("string")), F.lit(0)).cast("bigint").alias("text_length"),
         sum(map(sum_or_zero, of_type("decimal")), F.lit(0)).cast(TOTAL_QUANTITY).alias("decimal_sum"),
         F.array_max(F.array(no_time, *map(F.max, of_type(TIME)))).alias("last_time"),

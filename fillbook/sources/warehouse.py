@@ -97,7 +97,8 @@ class Warehouse:
 
     def stage(self, layer: str, name: str, rows: DataFrame) -> StagedTable:
         """Write the next contents of a table without showing them to readers."""
-        staged = StagedTable(layer, name, _new_folder(layer, name), _columns_of(rows))
+        schema = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+        staged = StagedTable(layer, name, _new_folder(layer, name), schema)
         rows.write.parquet(f"{self.path}/{staged.folder}")
         return staged
 
@@ -125,8 +126,8 @@ class Warehouse:
     def _register(self, table: StagedTable) -> None:
         name = f"{self._database(table.layer)}.{table.name}"
         location = _quoted(f"{self.path}/{table.folder}")
-        listed = self.spark.catalog.tableExists(name) and _columns_of(self.spark.table(name))
-        if listed and listed.replace("`", "") == table.schema.replace("`", ""):
+        listed = self.spark.catalog.tableExists(name) and self._listed_columns(name)
+        if listed == table.schema.replace("`", ""):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         else:
             if listed:
@@ -135,6 +136,10 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {name} ({table.schema}) USING parquet LOCATION {location}")
         self._catalog_names[table.name] = name
 
+    def _listed_columns(self, name: str) -> str:
+        """The columns that the catalog has for a table. Reading the table's schema would list its files."""
+        return ", ".join(f"{row.col_name} {row.data_type}" for row in self.spark.sql(f"DESCRIBE {name}").collect())
+
     def _database(self, layer: str) -> str:
         """The layer's database, created if absent. One that lies elsewhere is someone else's, and is refused."""
         database, location = self.prefix + layer, f"{self.path}/{layer}"
@@ -148,10 +153,6 @@ class Warehouse:
         return database
 
 
-def _columns_of(rows: DataFrame) -> str:
-    return ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-
-
 def _quoted(text: str) -> str:
     """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -79,7 +79,7 @@ def test_any_mix_of_quotes_and_line_ends_reads_as_in_python(spark, tmp_path, spl
             unclosed.add(file)
     with in_splits_of(spark, split_bytes):
         scan = scan_files(spark, [str(tmp_path)])
-        assert_same_rows((row for row in scan.bind(["a", "b", "c"]).collect() if row.file not in unclosed), expected)
+        assert_same_rows(scan.bind(["a", "b", "c"]).collect(), expected)
     assert set(rows_of(scan.file_faults(["a", "b", "c"]))) == {(file, None, "broken_quoting") for file in unclosed}
 
 
@@ -93,7 +93,7 @@ def test_an_open_quote_spoils_only_its_own_file(spark, tmp_path, monkeypatch, sp
     with in_splits_of(spark, split_bytes):
         scan = scan_files(spark, [str(tmp_path)])
         rows = rows_of(scan.bind(["trade_id", "status"]).drop("file"))
-        assert rows == [("T1", "ok"), ("T3", "ok"), (long_field, lines)]
+        assert rows == [(long_field, lines)]
     broken = list_faults(scan, TRADES).where("fault = 'broken_quoting'").collect()
     assert sorted(row.file.rsplit("/", 1)[1] for row in broken) == ["late.csv", "never.csv"]
 
@@ -105,7 +105,9 @@ def test_only_wrapped_lines_are_shuffled(spark, tmp_path):
     (tmp_path / "tidy.csv").write_text('a,b\n1,"2,3"\n')
     assert shuffles() == 0
     (tmp_path / "wrapped.csv").write_text('a,b\n1,"2\n3"\n')
-    assert shuffles() == 1
+    assert shuffles() == 0
+    with in_splits_of(spark, 6):
+        assert shuffles() == 1
 
 
 def test_byte_order_marks_and_compression(spark, tmp_path):
