@@ -13,8 +13,8 @@ import numpy as np
 
 from fillbook.llm.words import bounds_of, owners_of, ranges
 
-# Exponents are clipped to this size, which spares the softmax its pass for the maximum.
-_MAX_EXPONENT = np.float32(30)
+# Sums of plain exponentials in this range are safe to compute with in single precision.
+_SAFE_TOTALS = (1e-12, 1e12)
 
 
 @dataclass(frozen=True)
@@ -42,12 +42,13 @@ def windows_over(
 ) -> Iterator[Windows]:
     """Batches of windows that count each token of each text exactly once, shuffled if ``random`` is given.
 
-    Every text ends with the same end token, which thereby also opens the next. No window spans two texts.
+    Otherwise the texts' opening windows come first. Every text ends with the same end token, which thereby also
+    opens the next. No window spans two texts.
     """
     stride, steps, bounds = shape.window - overlap, np.arange(shape.window), bounds_of(lengths)
     counts = np.maximum(-((overlap - lengths) // stride), 1)
     texts, offsets = owners_of(counts), stride * ranges(0, counts)
-    order = np.arange(len(texts)) if random is None else random.permutation(len(texts))
+    order = np.argsort(offsets > 0, kind="stable") if random is None else random.permutation(len(texts))
     for first in range(0, len(order), shape.batch_windows):
         chosen = order[first : first + shape.batch_windows]
         text, offset = texts[chosen], offsets[chosen, None]
@@ -105,67 +106,88 @@ class AttentionModel:
         """The natural logarithm of each text's probability."""
         totals, parts = np.zeros(len(lengths)), self.parts(self.weights)
         for batch in windows_over(tokens, lengths, self.shape, self.shape.overlap):
-            step = _Pass(parts, batch.inputs)
-            chances = step.odds.ravel()[self._cells(batch.targets)] / step.total_odds
-            scores = np.log(chances).reshape(batch.targets.shape) + self._log_share[batch.targets]
-            np.add.at(totals, batch.texts, (scores * batch.counted).sum(axis=1))
+            context = batch.counted.any(axis=0).argmax()
+            targets, hidden = batch.targets[:, context:].ravel(), _Attention(parts, batch.inputs, context).hidden
+            scores = _Softmax(parts, hidden, self._class_of.take(targets)).log_chances() + self._log_share.take(targets)
+            np.add.at(totals, batch.texts, _row_sums(scores.reshape(len(batch.texts), -1) * batch.counted[:, context:]))
         return totals
 
     def gradients(self, parts: dict[str, np.ndarray], batch: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the batch's summed loss: the gradient of all but the embeddings; the rows of these, and theirs."""
-        step = _Pass(parts, batch.inputs)
-        counted = batch.counted.ravel().astype(step.odds.dtype)
-        d_logits = step.odds
-        d_logits *= (counted / step.total_odds)[:, None]
-        d_logits.ravel()[self._cells(batch.targets)] -= counted
-        dense, d_inputs = step.backward(parts, d_logits)
-        order = np.argsort(batch.inputs.ravel())
-        rows = batch.inputs.ravel()[order]
+        attention, dense = _Attention(parts, batch.inputs), {}
+        softmax = _Softmax(parts, attention.hidden, self._class_of.take(batch.targets.ravel()))
+        d_inputs = attention.backward(softmax.backward(batch.counted.ravel(), dense), dense)
+        order = np.argsort(batch.inputs.ravel().astype(np.min_scalar_type(len(self._class_of))), kind="stable")
+        rows = batch.inputs.take(order)
         firsts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
         flat = np.concatenate([dense[name].ravel() for name in self._shapes if name in dense])
         return flat, rows[firsts], np.add.reduceat(d_inputs.take(order, axis=0), firsts)
 
-    def _cells(self, targets: np.ndarray) -> np.ndarray:
-        return self._shapes["bias"][0] * np.arange(targets.size) + self._class_of[targets.ravel()]
 
+class _Attention:
+    """The masked attention layer with its residual connection, applied to a batch of windows.
 
-class _Pass:
-    """One forward pass over a batch of windows, kept for the backward pass."""
+    The products are bracketed so that the inputs themselves serve as keys and values: the key matrix is folded into
+    the queries, and the value matrix is applied after mixing. Rows are normalized then too, when they are short.
+    """
 
-    def __init__(self, parts: dict[str, np.ndarray], inputs: np.ndarray):
+    def __init__(self, parts: dict[str, np.ndarray], tokens: np.ndarray, context: int = 0):
+        """The first ``context`` positions are only attended to, and get no ``hidden`` row."""
         window, width = parts["positions"].shape
-        self._cube = (len(inputs), window, width)
-        self._inputs = (parts["embeddings"].take(inputs, axis=0) + parts["positions"]).reshape(-1, width)
-        self._query, self._key, self._value = (
-            (self._inputs @ parts[name]).reshape(self._cube) for name in ("query", "key", "value")
-        )
-        self._query *= width**-0.5
-        self._attention = _exponentiate(self._query @ _transposed(self._key))
-        self._attention *= np.tri(window, dtype=self._inputs.dtype)
-        self._attention /= _row_sums(self._attention)[..., None]
-        self._hidden = self._inputs + (self._attention @ self._value).reshape(-1, width)
-        logits = self._hidden @ parts["output"]
-        logits += parts["bias"]
-        self.odds = _exponentiate(logits)
-        self.total_odds = _row_sums(self.odds)
-
-    def backward(self, parts: dict[str, np.ndarray], d_logits: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        d_inputs = d_logits @ parts["output"].T
-        d_context = d_inputs.reshape(self._cube)
-        d_scores = d_context @ _transposed(self._value)
-        d_scores -= _row_sums(d_scores * self._attention)[..., None]
-        d_scores *= self._attention
-        projected = {
-            "query": d_scores @ self._key * self._cube[-1] ** -0.5,
-            "key": _transposed(d_scores) @ self._query,
-            "value": _transposed(self._attention) @ d_context,
-        }
-        gradients = {"output": self._hidden.T @ d_logits, "bias": _row_sums(d_logits.T)}
-        for name, gradient in projected.items():
-            gradient = gradient.reshape(d_inputs.shape)
-            gradients[name] = self._inputs.T @ gradient
-            d_inputs += gradient @ parts[name].T
-        return {**gradients, "positions": d_inputs.reshape(self._cube).sum(axis=0)}, d_inputs
+        self._parts, self._scale = parts, width**-0.5
+        self._affinity = parts["query"] @ parts["key"].T * self._scale
+        self._inputs = parts["embeddings"].take(tokens, axis=0)
+        self._inputs += parts["positions"]
+        asking = np.ascontiguousarray(self._inputs[:, context:])
+        mask = np.tri(window, dtype=asking.dtype)[context:]
+        self._queries = _project(asking, self._affinity)
+        self._odds, totals = _odds_and_totals(self._queries, self._inputs.mT, np.ones_like(mask[0]), mask)
+        self._norms = 1 / totals[..., None]
+        self._mixed = self._odds @ self._inputs
+        self._mixed *= self._norms
+        self.hidden = _rows(asking + _project(self._mixed, parts["value"]))
+
+    def backward(self, d_hidden: np.ndarray, gradients: dict[str, np.ndarray]) -> np.ndarray:
+        """Note the gradients of the layer's parameters, and return that of its inputs."""
+        d_sums = _project(d_hidden.reshape(self._inputs.shape), self._parts["value"].T)
+        d_sums *= self._norms
+        d_scores = d_sums @ self._inputs.mT
+        d_scores -= _row_sums(d_sums * self._mixed)[..., None]
+        d_scores *= self._odds
+        d_queries = _rows(d_scores @ self._inputs)
+        d_inputs = d_queries @ self._affinity.T
+        for path in (d_hidden, d_scores.mT @ self._queries, self._odds.mT @ d_sums):
+            d_inputs += _rows(path)
+        d_affinity = _rows(self._inputs).T @ d_queries * self._scale
+        gradients["query"], gradients["key"] = d_affinity @ self._parts["key"], d_affinity.T @ self._parts["query"]
+        gradients["value"] = _rows(self._mixed).T @ d_hidden
+        gradients["positions"] = d_inputs.reshape(self._inputs.shape).sum(axis=0)
+        return d_inputs
+
+
+class _Softmax:
+    """The output layer: the chance that each hidden row gives to its class.
+
+    The table of odds is the model's widest, so bias and normalization are applied to what it is multiplied with.
+    """
+
+    def __init__(self, parts: dict[str, np.ndarray], hidden: np.ndarray, classes: np.ndarray):
+        self._output, self._hidden, self._classes = parts["output"], hidden, classes
+        self._priors = np.exp(parts["bias"])
+        self._odds, self._totals = _odds_and_totals(hidden, self._output, self._priors)
+        self._cells = np.arange(0, self._odds.size, len(self._priors)) + classes
+
+    def log_chances(self) -> np.ndarray:
+        chances = self._odds.take(self._cells) * self._priors.take(self._classes) / self._totals
+        return np.log(np.maximum(chances, np.finfo(chances.dtype).tiny))
+
+    def backward(self, counted: np.ndarray, gradients: dict[str, np.ndarray]) -> np.ndarray:
+        """Note the gradients of the layer's parameters for the ``counted`` rows, and return that of its inputs."""
+        self._odds.ravel()[self._cells] -= self._totals / self._priors.take(self._classes)
+        norms = counted / self._totals
+        gradients["output"] = (self._odds.T @ (self._hidden * norms[:, None])).T * self._priors
+        gradients["bias"] = norms @ self._odds * self._priors
+        return self._odds @ (self._output * self._priors).T * norms[:, None]
 
 
 class Trainer:
@@ -191,19 +213,39 @@ class Trainer:
             self._mean += (dense - self._mean) / min(self._steps, 10)
             self._square += (dense**2 - self._square) / min(self._steps, 200)
             self.weights[: len(dense)] -= self._rates[: len(dense)] * self._mean / (np.sqrt(self._square) + 1e-3)
-            self._row_squares[rows] += _row_sums(sparse**2)
-            self._parts["embeddings"][rows] -= sparse * (100 * self._rate / np.sqrt(self._row_squares[rows]))[:, None]
+            self._row_squares[rows] = squares = self._row_squares.take(rows) + _row_sums(sparse**2)
+            sparse *= (100 * self._rate / np.sqrt(squares))[:, None]
+            self._parts["embeddings"][rows] = self._parts["embeddings"].take(rows, axis=0) - sparse
+
 
+def _odds_and_totals(
+    left: np.ndarray, right: np.ndarray, weights: np.ndarray, mask: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """``exp(left @ right)`` under a mask, up to a factor per row, and the weighted sum of each row.
 
-def _exponentiate(exponents: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(exponents, -_MAX_EXPONENT, _MAX_EXPONENT, out=exponents), out=exponents)
+    Subtracting each row's maximum costs as much as all the rest, so it is done only when the sums call for it.
+    """
+    with np.errstate(over="ignore", invalid="ignore"):
+        odds = left @ right
+        np.exp(odds, out=odds)
+        if mask is not None:
+            odds *= mask
+        totals = _rows(odds) @ weights
+    if not _SAFE_TOTALS[0] < totals.min() <= totals.max() < _SAFE_TOTALS[1]:
+        exponents = left @ right if mask is None else np.where(mask, left @ right, -np.inf)
+        odds = np.exp(exponents - exponents.max(axis=-1, keepdims=True))
+        totals = _rows(odds) @ weights
+    return odds, totals.reshape(odds.shape[:-1])
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums over the last axis. For short rows, a matrix product is several times faster than ``sum``."""
-    length = values.shape[-1]
-    return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(values.shape[:-1])
+    return (_rows(values) @ np.ones(values.shape[-1], values.dtype)).reshape(values.shape[:-1])
+
+
+def _rows(values: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, values.shape[-1])
 
 
-def _transposed(matrices: np.ndarray) -> np.ndarray:
-    return matrices.transpose(0, 2, 1)
+def _project(values: np.ndarray, square: np.ndarray) -> np.ndarray:
+    return (_rows(values) @ square).reshape(values.shape)

@@ -42,15 +42,19 @@ def test_overlapping_windows_count_each_token_once_with_context():
         counted += batch.targets[batch.counted].tolist()
         starts = (lengths.cumsum() - lengths)[batch.texts]
         assert ((batch.targets[:, 0] == starts) | (batch.counted.argmax(axis=1) == SHAPE.overlap)).all()
-    assert counted == list(range(lengths.sum()))
+    places = np.concatenate([np.arange(length) for length in lengths])
+    assert counted == sorted(range(lengths.sum()), key=lambda token: places[token] >= SHAPE.window)
 
 
-def test_the_chances_of_all_next_tokens_add_up_to_that_of_the_prefix(model):
+@pytest.mark.parametrize("size", [1, 6], ids=["ordinary weights", "weights that overflow a plain softmax"])
+def test_the_chances_of_all_next_tokens_add_up_to_that_of_the_prefix(model, size):
+    model.weights *= size
+
     def chance(text: list[int]) -> float:
         return math.exp(model.log_probabilities(np.array([*text, END]), np.array([len(text), 1]))[0])
 
     for prefix in ([2], [1, 4, 0, 3, 3, 5, 2, 1, 0, 4, 4]):
-        assert sum(chance([*prefix, token]) for token in range(7)) == pytest.approx(chance(prefix), rel=1e-9)
+        assert sum(chance([*prefix, token]) for token in range(7)) == pytest.approx(chance(prefix), rel=1e-9, abs=0)
 
 
 def test_a_score_does_not_depend_on_the_other_texts_of_a_batch(model):
