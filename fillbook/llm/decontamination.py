@@ -2,13 +2,18 @@
 
 Every passage of every document is placed in a latent semantic space and compared with the benchmark's passages by
 cosine. Where they are close, the words around the passage are held against the item: by their longest common
-subsequence, by their longest common run, and by whether the item's answer is there. The benchmark is taken in blocks
-of bounded size, and the documents are never shuffled.
+subsequence, by their longest common run, and by whether the item's answer is there. The words around a short leak can
+drown its cosine, so an exact index adds every passage that has enough of an item's words to meet one of these rules.
+The result is that of holding every passage against every item. The benchmark is taken in blocks of bounded size, and
+the documents are never shuffled.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fillbook.llm.clue_index import Clue, ClueIndex
 from fillbook.llm.corpus import corpus_size, ids_and_texts, row_key, store, uniform, without_rows
 from fillbook.llm.latent_space import STRIDE, LatentSpace, Passages, inverse_document_frequencies
 from fillbook.llm.words import Words, text_batches
@@ -26,6 +32,10 @@ from fillbook.operators.joins import lookup
 _EXCERPT_WORDS = 64
 # Where an item names no answer, its closing words stand in, as they do in a completion test.
 _CLOSING_WORDS = 3
+# An excerpt is looked for up to so many words to either side of where a passage puts it.
+_SLACK_WORDS = 2 * STRIDE
+# An excerpt's commonest words are taken as present, up to this share of what a rule asks for. Only speed depends on it.
+_GRANTED_SHARE = 0.6
 _COSINES_AT_ONCE = 1 << 20
 _LEAK_SCHEMA = "row_key binary, item_id long, lcs_share double, answer_found boolean, cosine double"
 
@@ -36,7 +46,8 @@ class LeakRules:
 
     It is a leak if it has ``min_lcs_share`` of the item's words in order, or ``min_run_words`` in an unbroken run, or
     both the answer and ``min_term_share`` of the item's TF-IDF weight in any order. Fewer than ``min_words`` shared
-    words never are, so an item as short as "Yes." condemns nothing.
+    words never are, so an item as short as "Yes." condemns nothing. A passage that could be a leak is a candidate
+    even below ``min_cosine``.
     """
 
     min_cosine: float = 0.5
@@ -142,17 +153,24 @@ class _Search:
     def __init__(self, benchmark: Benchmark, space: LatentSpace, rules: LeakRules):
         self._benchmark, self._space, self._rules = benchmark, space, rules
         self._targets = space.embed(benchmark.passages).T
+        by_length = defaultdict(list)
+        for target in range(len(benchmark.passages.rows)):
+            excerpt = benchmark.excerpt(target)
+            reach = excerpt.lead + _SLACK_WORDS, len(excerpt.words) - excerpt.lead + _SLACK_WORDS
+            for words, length, needed in _clues(excerpt, rules):
+                by_length[length].append(Clue(target, words, needed, *reach))
+        self._indexes = [ClueIndex(clues, length) for length, clues in by_length.items()]
 
     def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         excerpt_of = lru_cache(4096)(self._benchmark.excerpt)
         for batch in text_batches(batches):
             words = Words.plain(batch["text"])
             hashes, best = words.hashes(), {}
-            for row, start, target, cosine in self._candidates(Passages(words, hashes)):
+            for row, start, target, cosine in self._candidates(words, hashes):
                 excerpt = excerpt_of(target)
-                first, slack = start - excerpt.lead, 2 * STRIDE
+                first = start - excerpt.lead
                 text = hashes[words.bounds[row] : words.bounds[row + 1]]
-                around = text[max(first - slack, 0) : first + len(excerpt.words) + slack].tolist()
+                around = text[max(first - _SLACK_WORDS, 0) : first + len(excerpt.words) + _SLACK_WORDS].tolist()
                 if evidence := self._verify(excerpt, around):
                     leak = (evidence[0], -excerpt.item, evidence[1], cosine)
                     best[row] = max(best.get(row, leak), leak)
@@ -162,16 +180,27 @@ class _Search:
                 columns = [batch["row_key"].take(list(best)), item_ids, shares, answers, cosines]
                 yield pa.record_batch(columns, names=[field.split()[0] for field in _LEAK_SCHEMA.split(", ")])
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
-        """The text and first word of each passage, with every benchmark passage that is close, and their cosine."""
+    def _candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """The text and first word of each passage, with every benchmark passage that it may leak, and their cosine."""
+        passages = Passages(words, hashes)
         vectors = self._space.embed(passages)
+        clued = (pairs for index in self._indexes for pairs in index.search(words, hashes, passages))
+        for own, target, cosines in chain(self._close_pairs(vectors), self._with_cosines(clued, vectors)):
+            columns = passages.texts[own], passages.starts[own], target, cosines
+            yield from zip(*(column.tolist() for column in columns))
+
+    def _close_pairs(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         long_enough = np.flatnonzero(np.einsum("ij,ij->i", vectors, vectors) >= max(self._rules.min_cosine, 0) ** 2)
         for part in np.array_split(long_enough, len(long_enough) * self._targets.shape[1] // _COSINES_AT_ONCE + 1):
             cosines = (vectors[part] @ self._targets).ravel()
             close = np.flatnonzero(cosines >= self._rules.min_cosine)
             own, target = np.divmod(close, self._targets.shape[1])
-            columns = passages.texts[part[own]], passages.starts[part[own]], target, cosines[close]
-            yield from zip(*(column.tolist() for column in columns))
+            yield part[own], target, cosines[close]
+
+    def _with_cosines(self, pairs: Iterable[tuple], vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        for some in map(np.array, pairs):
+            for own, target in np.array_split(some, some.size * vectors.shape[1] // _COSINES_AT_ONCE + 1, axis=1):
+                yield own, target, np.einsum("ij,ij->i", vectors[own], self._targets.T[target])
 
     def _verify(self, excerpt: Excerpt, around: list[int]) -> tuple[float, bool] | None:
         """For a leak, the share of the excerpt that is there in order, and whether the answer is."""
@@ -191,6 +220,27 @@ class _Search:
         return in_order / len(excerpt.words), _share_a_run(excerpt.answer, around, len(excerpt.answer))
 
 
+def _clues(excerpt: Excerpt, rules: LeakRules) -> Iterator[tuple[list[int], int, int]]:
+    """For each rule, what no leak by it can lack: out of which words, runs of what length, and how many of them."""
+    if len(excerpt.words) < rules.min_words:
+        return
+    common_first = sorted(excerpt.weights, key=excerpt.weights.get)
+
+    def rare_words(worth: Mapping[int, float], total: float) -> tuple[list[int], int, int]:
+        n_granted = bisect_left(list(accumulate(map(worth.get, common_first))), _GRANTED_SHARE * total)
+        rare, lacking = common_first[n_granted:], total - sum(map(worth.get, common_first[:n_granted]))
+        at_best = list(accumulate(sorted(map(worth.get, rare), reverse=True)))
+        return rare, 1, bisect_left(at_best, lacking - 1e-9) + 1
+
+    yield rare_words(Counter(excerpt.words), max(rules.min_lcs_share * len(excerpt.words), rules.min_words))
+    yield excerpt.words, rules.min_run_words, 1
+    # The last rule asks for both the answer and the terms, so either will do. A short answer may be everywhere.
+    if len(excerpt.answer) >= _CLOSING_WORDS:
+        yield excerpt.answer[-_CLOSING_WORDS:], _CLOSING_WORDS, 1
+    else:
+        yield rare_words(excerpt.weights, rules.min_term_share * sum(excerpt.weights.values()))
+
+
 def longest_common_subsequence(first: Sequence, second: Sequence) -> int:
     """Its length, with a row of the usual table kept in the bits of one integer (Crochemore et al., 2001)."""
     places: dict = {}

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from fillbook.llm.corpus import read_table
 from fillbook.llm.corpus_queries import benchmark_contamination
-from fillbook.llm.decontamination import IndexOptions, drop_contaminated, find_contamination, longest_common_subsequence
+from fillbook.llm.decontamination import (
+    IndexOptions,
+    LeakRules,
+    drop_contaminated,
+    find_contamination,
+    longest_common_subsequence,
+)
 from fillbook.llm.latent_space import STRIDE, LatentSpace, Passages, inverse_document_frequencies
 from fillbook.llm.words import Words
 from tests.comparison import assert_same_rows
@@ -67,6 +73,47 @@ def test_copies_and_edits_are_found_with_far_more_items_than_dimensions(spark, a
     assert sum(row.doc_id >= 150 for row in found) >= 0.95 * 150
 
 
+def test_short_items_and_runs_are_all_found_in_a_full_block(spark):
+    def runs(text: str, lengths) -> set[tuple]:
+        words = text.replace(",", "").replace(".", "").split()
+        return {tuple(words[first : first + n]) for n in lengths for first in range(len(words) - n + 1)}
+
+    items = [prose(20_000 + seed, 6 + seed % 9 if seed < 900 else 15 + seed % 45) for seed in range(6300)]
+    assert 0.9 < sum(map(len, items)) / IndexOptions().block_bytes < 1
+    parts = [" ".join(item.split()[1:14]) for item in items[900:990]]
+    texts = [hidden(seed, passage) for seed, passage in enumerate(items[:180] + parts + [""] * 50)]
+    leaked = set().union(*(runs(item, [min(len(item.split()), 13)]) for item in items))
+    expected = {doc_id for doc_id, text in enumerate(texts) if runs(text, range(6, 14)) & leaked}
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark_of(spark, items)).where("contaminated")
+    found = {row.doc_id for row in found.collect()}
+    assert len(found) == 270 and found == expected
+
+
+def test_the_result_is_that_of_holding_every_passage_against_every_item(spark):
+    rng, vocabulary = random.Random(2), prose(2, 300).split()
+
+    def skewed(n_words: int) -> list[str]:
+        return rng.choices(vocabulary, [1 / rank for rank in range(1, 301)], k=n_words)
+
+    items = [(n, skewed(rng.choice([5, 6, 8, 12, 20, 40, 70, 150])), skewed(n % 5)) for n in range(60)]
+    texts = []
+    for seed, (_, words, answer) in enumerate(items * 5):
+        first = rng.randrange(len(words))
+        reworded = edited(" ".join(words), seed, len(words) // 3).split()
+        spread = [word for own in words for word in (own, *skewed(rng.randrange(12)))]
+        shuffled = rng.sample(words, len(words) * 2 // 3) + skewed(rng.randrange(50)) + (answer or words[-3:])
+        passage = rng.choice([words[first : first + 13], reworded, spread, shuffled])
+        texts.append(" ".join(skewed(seed % 70) + passage + skewed(seed % 40)))
+    rows = [(n, " ".join(words), " ".join(answer)) for n, words, answer in items]
+    inputs = documents(spark, enumerate(texts)), spark.createDataFrame(rows, "item_id long, text string, answer string")
+    found, expected = (
+        find_contamination(*inputs, rules).where("contaminated").drop("cosine").collect()
+        for rules in (LeakRules(), LeakRules(min_cosine=-2))
+    )
+    assert 100 < len(expected) == len(found) < len(texts)
+    assert_same_rows(found, expected)
+
+
 def test_a_reordered_question_leaks_only_with_its_answer_and_a_part_of_a_long_item_leaks(spark):
     question = "Which harbour town did the cartographer Ilsa Brandt reach after crossing the Vennic marshes in winter?"
     reworded = "In winter, after crossing the Vennic marshes, cartographer Ilsa Brandt came to the harbour town"
