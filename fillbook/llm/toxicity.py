@@ -17,24 +17,27 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillbook.llm.corpus import attach, ids_and_texts, store, uniform
+from fillbook.llm.corpus import attach, digest, ids_and_texts, store, uniform
 from fillbook.llm.label_model import LabelModel, sigmoid
 from fillbook.llm.toxicity_voters import STEM_BYTES, Lexicon, Voters, terms_of
 from fillbook.llm.words import Words, distinct, text_batches
 from fillbook.operators.frames import empty_frame, union_all
+from fillbook.operators.joins import lookup
 
 # A term is telling if most texts that have it are toxic, and this is at least e ** 8 times likelier than by chance.
 _MIN_PRECISION, _MIN_EVIDENCE = 0.7, 8.0
+_TALLIES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
 class TrainingOptions:
-    """Lexicons are mined from about ``labelled_rows`` at most. The classifier is fitted to these and to about
-    ``unlabelled_rows`` more, with at most ``max_terms`` terms. Votes are counted over all documents."""
+    """Lexicons are mined from about ``labelled_rows`` at most. Votes and terms are counted over all documents, and
+    every telling term is kept. The weights are fitted to the labelled rows, to about ``unlabelled_rows`` more, and to
+    about ``rows_per_term`` texts of each telling term, or all of them if it has no more."""
 
     labelled_rows: int = 30_000
     unlabelled_rows: int = 20_000
-    max_terms: int = 2_000
+    rows_per_term: int = 50
     penalty: float = 0.3
     seed: int = 0
 
@@ -83,10 +86,12 @@ def train_classifier(
     """
     texts = ids_and_texts(docs)
     labels = empty_frame(docs.sparkSession, "doc_id long, toxic int") if labels is None else labels
+    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
+    labels = labels.agg(F.max(F.col("toxic").cast("double")).alias("label"))
     sample = _training_sample(texts, labels, options)
     labelled = sample.where(F.isnotnull("label"))
 
-    mined = _telling_terms(labelled, lambda batch, _: batch["label"].to_numpy(), options)
+    mined = _telling_terms(labelled.withColumn("share", F.lit(1.0)), lambda batch, _: batch["label"].to_numpy())
     voters = Voters({f"mined_{stem}": mined.term[mined.stem == stem].to_numpy() for stem in (0, *STEM_BYTES)})
     label_model = _fit_label_model(voters, union_all([texts.select("text"), labelled]))
 
@@ -94,7 +99,10 @@ def train_classifier(
         known = batch["label"].to_numpy(zero_copy_only=False)
         return np.where(np.isnan(known), label_model.posterior(voters.vote(batch["text"], words)), known)
 
-    lexicon = Lexicon(np.concatenate([voters.lexicon.terms, _telling_terms(sample, posterior, options).term]))
+    corpus = _with_shares_and_labels(texts, labels)
+    telling = _telling_terms(corpus, posterior)
+    lexicon = Lexicon(np.concatenate([voters.lexicon.terms, telling.term]))
+    sample = _distinct_texts(union_all([sample, _examples(corpus, telling, options)]))
     return _fit_classifier(sample, lexicon, voters, posterior, options.penalty)
 
 
@@ -103,39 +111,82 @@ _Target = Callable[[pa.RecordBatch, Words], np.ndarray]
 
 def _training_sample(texts: DataFrame, labels: DataFrame, options: TrainingOptions) -> DataFrame:
     """A bounded sample of distinct texts, each with its ``label`` or null."""
-    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
-    known = known.agg(F.max(F.col("toxic").cast("double")).alias("label"))
     seed = F.lit(options.seed)
-    drawn, count = store(known.where(uniform(seed, "doc_id") * known.count() < options.labelled_rows))
+    drawn, count = store(labels.where(uniform(seed, "doc_id") * labels.count() < options.labelled_rows))
     is_drawn = F.isnotnull("label") | (uniform(seed, "text") * texts.count() < options.unlabelled_rows)
-    sample = attach(texts, drawn, count, "doc_id", "left").where(is_drawn)
-    return store(sample.groupBy("text").agg(F.max("label").alias("label")))[0]
+    return _distinct_texts(attach(texts, drawn, count, "doc_id", "left").where(is_drawn))
 
 
-def _telling_terms(sample: DataFrame, target: _Target, options: TrainingOptions) -> pd.DataFrame:
-    """The terms, with their ``stem`` length, whose texts have the target most surely, by a likelihood-ratio test."""
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    return store(rows.groupBy("text").agg(F.max("label").alias("label")))[0]
+
+
+def _with_shares_and_labels(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every row with its text's ``label`` or null, and a ``share`` by which all copies of a text count as one."""
+    keyed = texts.withColumn("text_key", digest(F.coalesce("text", F.lit(""))))
+    by_text = lookup(keyed.drop("text"), labels, "doc_id").groupBy("text_key")
+    facts = by_text.agg((1 / F.count("*")).alias("share"), F.max("label").alias("label"))
+    facts, count = store(facts.where("share < 1 or label is not null"))
+    return attach(keyed, facts, count, "text_key", "left").select("text", "label", "share").fillna({"share": 1.0})
+
+
+def _telling_terms(texts: DataFrame, target: _Target) -> pd.DataFrame:
+    """All terms that go with the target by a likelihood-ratio test, with their ``stem`` length and ``texts``."""
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, 4 << 20):
-            words = Words.plain(batch["text"])
-            targets, owners = target(batch, words), words.owners()
-            yield pa.record_batch({"stem": [-1], "term": [0], "texts": [len(batch)], "toxic": [targets.sum()]})
-            for stem, terms in terms_of(words):
+            words, shares = Words.plain(batch["text"]), batch["share"].to_numpy()
+            targets, owners = shares * target(batch, words), words.owners()
+            yield pa.record_batch({"stem": [-1], "term": [0], "texts": [shares.sum()], "toxic": [targets.sum()]})
+            for stem, terms in terms_of(words) if len(words) else ():
                 codes, kinds = pd.factorize(terms)
                 codes, rows = np.divmod(distinct(codes * len(batch) + owners), len(batch))
-                counts = {"texts": np.bincount(codes), "toxic": np.bincount(codes, targets[rows]).astype(float)}
+                counts = {"texts": np.bincount(codes, shares[rows]), "toxic": np.bincount(codes, targets[rows])}
                 yield pa.record_batch({"stem": np.full(len(kinds), stem), "term": kinds.view(np.int64), **counts})
 
-    tallies = sample.mapInArrow(tally, "stem long, term long, texts long, toxic double").groupBy("stem", "term")
-    totals = tallies.agg(F.sum("texts").alias("texts"), (F.sum("toxic") / F.sum("texts")).alias("precision"))
-    precision, is_all_texts = F.col("precision"), F.col("stem") < 0
-    precise, _ = store(totals.where(is_all_texts | ((precision >= _MIN_PRECISION) & (F.col("texts") > 2))))
+    schema = "stem long, term long, texts double, toxic double"
+    tallies = texts.mapInArrow(lambda batches: _combined(tally(batches)), schema).groupBy("stem", "term")
+    n_texts = F.sum("texts")
+    totals = tallies.agg(F.rint(n_texts).alias("texts"), (F.sum("toxic") / n_texts).alias("precision"))
+    precision, is_all_texts = F.least("precision", F.lit(1.0)), F.col("stem") < 0
+    precise, _ = store(totals.where(is_all_texts | ((precision >= _MIN_PRECISION - 1e-9) & (F.col("texts") > 2))))
     usual = float(np.clip(precise.where(is_all_texts).agg(F.max(precision)).first()[0] or 0, 1e-6, 1 - 1e-6))
     divergence = sum(p * F.log(p / q + 1e-12) for p, q in ((precision, usual), (1 - precision, 1 - usual)))
     evidence = F.col("texts") * divergence
-    telling = precise.where(~is_all_texts & (precision > usual) & (evidence >= _MIN_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "term").limit(options.max_terms).toArrow()
-    return pd.DataFrame({"stem": best["stem"].to_numpy(), "term": best["term"].to_numpy().view(np.uint64)})
+    telling = precise.where(~is_all_texts & (precision > usual) & (evidence >= _MIN_EVIDENCE)).toArrow().to_pandas()
+    return telling.assign(term=telling.term.to_numpy().view(np.uint64)).sort_values("term")
+
+
+def _combined(tallies: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up a task's tallies, a bounded number at a time, so that fewer rows leave Python."""
+
+    def add_up(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        by_term = pa.Table.from_batches(batches).group_by(["stem", "term"], use_threads=False)
+        sums = by_term.aggregate([("texts", "sum"), ("toxic", "sum")])
+        return sums.rename_columns({"texts_sum": "texts", "toxic_sum": "toxic"}).to_batches()
+
+    waiting, n_rows = [], 0
+    for batch in tallies:
+        waiting.append(batch)
+        n_rows += len(batch)
+        if n_rows >= _TALLIES_AT_ONCE:
+            yield from add_up(waiting)
+            waiting, n_rows = [], 0
+    if waiting:
+        yield from add_up(waiting)
+
+
+def _examples(corpus: DataFrame, telling: pd.DataFrame, options: TrainingOptions) -> DataFrame:
+    """Texts of every telling term, since a term that the fit never sees gets no weight."""
+    lexicon, chances = Lexicon(telling.term.to_numpy()), options.rows_per_term / telling.texts.to_numpy()
+
+    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            rows, terms, _ = _features(lexicon, Words.plain(batch["text"]))
+            yield batch.select(["text", "label"]).take(distinct(rows[batch["draw"].to_numpy()[rows] < chances[terms]]))
+
+    drawing = corpus.select("text", "label", uniform(F.lit(options.seed), "text").alias("draw"))
+    return drawing.mapInArrow(draw, "text string, label double")
 
 
 def _fit_label_model(voters: Voters, texts: DataFrame) -> LabelModel:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from fillbook.llm.corpus import in_fold, read_table
 from fillbook.llm.corpus_queries import toxicity_scores
 from fillbook.llm.label_model import LabelModel
-from fillbook.llm.toxicity import score_toxicity
+from fillbook.llm.toxicity import TrainingOptions, score_toxicity, train_classifier
 from fillbook.llm.toxicity_voters import Voters
 from fillbook.llm.words import Words
-from tests.llm.texts import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.texts import VOCABULARY, documents, odd_rows, prose, with_clashing_columns
 
 
 def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
@@ -47,6 +47,25 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark,
     assert {row.doc_id for row in scored if row.score >= 0.3} == set(range(122))
 
 
+def test_words_too_rare_for_the_sample_are_learned_but_not_those_of_one_copied_text(spark):
+    rng, abuse = random.Random(0), ["idiot", "stupid", "worthless", "moron", "bastard", "scum"]
+    rare = [f"q{number:03}grobnak" for number in range(20)]
+    toxic = [f"{prose(n, 40)} {' '.join(rng.sample(abuse, 3))} {rare[n % 20]}" for n in range(140)]
+    copies = [f"{prose(150, 40)} stupid idiot teapot"] * 12
+    docs = documents(spark, enumerate([*rare, "teapot", *toxic, *copies, *(prose(n, 45) for n in range(200, 1600))]))
+    scores = dict(score_toxicity(docs, options=TrainingOptions(unlabelled_rows=100)).where("doc_id <= 20").collect())
+    assert {doc_id for doc_id, score in scores.items() if score >= 0.3} == set(range(20))
+
+
+def test_every_telling_word_counts_however_many_there_are(spark):
+    slurs = [f"q{word}" for word in VOCABULARY[:2500]]
+    toxic = [f"{prose(n, 5)} {' '.join(slurs[n % 50 :: 50])}" for n in range(300)]
+    docs = documents(spark, enumerate(toxic + [prose(n, 10) for n in range(300, 1800)]))
+    classifier = train_classifier(docs, docs.select("doc_id", (F.col("doc_id") < 300).cast("int").alias("toxic")))
+    weighted = classifier.lexicon.terms[classifier.weights > 0]
+    assert np.isin(Words.plain(pa.array(slurs)).hashes(), weighted).sum() == len(slurs)
+
+
 def test_held_out_documents_are_classified_well(spark, large_folder):
     labelled = toxicity_scores(spark, large_folder).join(read_table(spark, large_folder, "labels"), "doc_id")
     counts = {row[:2]: row[2] for row in labelled.where("held_out").groupBy("toxic", "predicted").count().collect()}
