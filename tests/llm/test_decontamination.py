@@ -82,11 +82,14 @@ def test_short_items_and_runs_are_all_found_in_a_full_block(spark):
     assert 0.9 < sum(map(len, items)) / IndexOptions().block_bytes < 1
     parts = [" ".join(item.split()[1:14]) for item in items[900:990]]
     texts = [hidden(seed, passage) for seed, passage in enumerate(items[:180] + parts + [""] * 50)]
+    for seed, passage in enumerate(items[:900] + parts):
+        around = " ".join("x" * (seed % 2) + word for word in prose(40_000 + seed, 32 + seed % 17).split())
+        texts.append(f"{around} {passage} {around}")
     leaked = set().union(*(runs(item, [min(len(item.split()), 13)]) for item in items))
     expected = {doc_id for doc_id, text in enumerate(texts) if runs(text, range(6, 14)) & leaked}
     found = find_contamination(documents(spark, enumerate(texts)), benchmark_of(spark, items)).where("contaminated")
     found = {row.doc_id for row in found.collect()}
-    assert len(found) == 270 and found == expected
+    assert len(found) == 1260 and found == expected
 
 
 def test_the_result_is_that_of_holding_every_passage_against_every_item(spark):
