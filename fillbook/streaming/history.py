@@ -15,7 +15,7 @@ from fillbook.functions.money import sum_or_zero
 from fillbook.models.staging import clean_trades, clean_transactions, filled_trades, settlements
 from fillbook.operators.frames import union_all
 from fillbook.operators.joins import lookup
-from fillbook.sources.scratch import materialize, scratch_scope
+from fillbook.sources.scratch import materialize, materialize_counted, scratch_scope
 from fillbook.sources.tables import KeyedTable, Table
 from fillbook.streaming.job import StreamingJob
 
@@ -91,7 +91,7 @@ class SettlementStream(StreamingJob):
             raise ValueError("the settlement deadline must be between a second and a week")
         super().__init__(spark, folder)
         self.within = within
-        layout = {"partition_by": "fill_day", "bucket_by": "trade_id"}
+        layout = {"partition_by": "fill_day", "bucket_by": "trade_id", "compression": "zstd"}
         self.legs = Table(spark, f"{folder}/legs", **layout)
         self.matches = KeyedTable(spark, f"{folder}/matches", key=self._KEY, **layout)
 
@@ -108,14 +108,42 @@ class SettlementStream(StreamingJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.legs.append(rows, batch)
-        touched = lookup(self.legs.read(near=rows), rows.select(self._KEY).distinct(), self._KEY, "left_semi")
+        near, keys = self.legs.read(near=rows), rows.select(self._KEY).distinct()
         with scratch_scope(self.spark):
-            self.matches.upsert(self._match(materialize(touched)), batch=batch)
+            self.matches.upsert(self._match(near, keys), batch=batch)
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("fill_day")
 
-    def _match(self, legs: DataFrame) -> DataFrame:
+    def _match(self, legs: DataFrame, keys: DataFrame) -> DataFrame:
+        """The matches and overdue fills of ``keys``. Only keys with a crowd of legs pay for being spread over tasks."""
+        sizes = legs.groupBy(self._KEY).count()
+        crowds, n_crowds = materialize_counted(sizes.where(F.col("count") > _BLOCK_FILLS).select(self._KEY))
+        if n_crowds:
+            crowded = materialize(lookup(legs, crowds.join(keys, self._KEY, "left_semi"), self._KEY, "left_semi"))
+            few = lookup(legs, crowds, self._KEY, "left_anti")
+            pairs = union_all([self._pair_by_key(few, keys), self._pair_in_blocks(crowded)])
+        else:
+            pairs = self._pair_by_key(legs, keys)
+        return pairs.select(
+            *("trade_id", "user_id", "traded_at", "transaction_id", "transacted_at", "amount"),
+            F.isnull("transacted_at").alias("overdue"),
+            "fill_day",
+        )
+
+    def _is_in_time(self) -> Column:
+        return F.col("transacted_at").between(F.col("traded_at"), F.col("traded_at") + F.lit(self.within))
+
+    def _pair_by_key(self, legs: DataFrame, keys: DataFrame) -> DataFrame:
+        """All three joins share one partitioning, so a leg is shuffled at most once."""
+        fills = legs.dropna(subset=["traded_at"]).select(*self._KEY, "user_id", "traded_at")
+        paid = legs.dropna(subset=["transacted_at"]).drop("user_id", "traded_at")
+        fills, paid = (side.join(keys, self._KEY, "left_semi") for side in (fills, paid))
+        same_key = [F.col(f"fills.{name}") == F.col(f"paid.{name}") for name in self._KEY]
+        pairs = fills.alias("fills").join(paid.alias("paid"), [*same_key, self._is_in_time()], "left")
+        return pairs.select("fills.*", "transaction_id", "transacted_at", "amount")
+
+    def _pair_in_blocks(self, legs: DataFrame) -> DataFrame:
         """Join on id and time slot, so that a much-repeated id only meets its neighbours in time.
 
         Where these are still many, the fills are cut into blocks, and many tasks share the pairing.
@@ -139,12 +167,7 @@ class SettlementStream(StreamingJob):
         paid = legs.dropna(subset=["transacted_at"]).drop("user_id", "traded_at")
         spread = lookup(paid.withColumn("slot", F.explode(F.array(slot, slot - 1))), crowds, slot_key)
         spread = spread.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        in_time = transacted_at.between(traded_at, traded_at + F.lit(self.within))
-        return lookup(placed, spread, [*slot_key, "block"], also=in_time).select(
-            *("trade_id", "user_id", "traded_at", "transaction_id", "transacted_at", "amount"),
-            transacted_at.isNull().alias("overdue"),
-            "fill_day",
-        )
+        return lookup(placed, spread, [*slot_key, "block"], also=self._is_in_time())
 
 
 class SessionStream(StreamingJob):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fillbook.models.book import Book
+from fillbook.session import configured
 from fillbook.sources.parquet import read_input_stream
 from fillbook.streaming.history import DistinctTradeStream, OrderStateStream, SessionStream, SettlementStream
 from fillbook.streaming.ingest import CsvIngestStream, landed_files
@@ -177,6 +178,27 @@ def test_a_crowd_of_fills_with_one_id_is_matched_in_blocks_without_losing_a_pair
     assert_same_rows(job.result().select("user_id", "transaction_id").collect(), expected)
 
 
+def test_ordinary_fills_and_settlements_are_shuffled_once_to_be_matched(spark, tmp_path, as_if_large):
+    fills, paid = [trade(trade_id="T")], [transaction("trade_settlement", trade_id="T")]
+    job, plans = SettlementStream(spark, str(tmp_path)), []
+    job.matches.upsert = lambda rows, batch: plans.append(rows._jdf.queryExecution().executedPlan().toString())
+    # Partition pruning would print parts of the plan a second time.
+    with configured(spark, {"spark.sql.optimizer.dynamicPartitionPruning.enabled": "false"}):
+        job.store(job.transform(table(spark, "raw_trades", fills), table(spark, "raw_transactions", paid)), 0)
+    # Each of the two sides, and the batch's keys for each.
+    assert plans[0].count("Exchange hashpartitioning") == 4
+
+
+def test_an_id_that_grows_into_a_crowd_is_matched_beside_ordinary_ones(spark, tmp_path, as_if_large):
+    job = SettlementStream(spark, str(tmp_path))
+    for batch, (filled, settled) in enumerate([("A" * 64 + "BC", ""), ("A", "AB"), ("D", "D")]):
+        fills = table(spark, "raw_trades", [trade(trade_id=name) for name in filled])
+        paid = table(spark, "raw_transactions", [transaction("trade_settlement", trade_id=name) for name in settled])
+        job.store(job.transform(fills, paid), batch)
+    expected = [("A", False)] * 65 + [("B", False), ("C", True), ("D", False)]
+    assert_same_rows(job.result().select("trade_id", "overdue").collect(), expected)
+
+
 def test_files_are_ingested_once_and_faulty_ones_rejected_whole(spark, tmp_path):
     # Made-up files; three of them are corrupt on purpose.
     waves = [
