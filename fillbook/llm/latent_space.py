@@ -2,8 +2,8 @@
 
 A passage is a window of 32 words, and one begins every 16. Only the benchmark's terms get a column, since no other
 term can bring a passage closer to the benchmark; the others still lengthen it. The SVD is randomized subspace
-iteration (Halko, Martinsson and Tropp, 2011): tasks multiply their passages with a thin matrix, and only the sum of
-these products, which has a row per term, is collected.
+iteration (Halko, Martinsson and Tropp, 2011) over all passages, which are stored once as a column number per word.
+Tasks multiply theirs with a thin matrix, and only the sum of these products, which has a row per term, is collected.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,8 +12,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fillbook.llm.exchange import SLICE_SCHEMA, slices, sum_slices
+from fillbook.llm.corpus import store
+from fillbook.llm.exchange import SLICE_SCHEMA, pack, slices, sum_slices, unpack
 from fillbook.llm.words import Words, bounds_of, distinct, owners_of, ranges, text_batches
 
 STRIDE = 16
@@ -23,6 +25,8 @@ _TERMS = 1 << _TERM_BITS
 _MAX_IDF = 5.0
 _OVERSAMPLING = 10
 _STRIDES_AT_ONCE = 64
+_STRIDES_PER_PRODUCT = 1 << 12
+_MATRIX_SCHEMA = "row_hash long, columns binary, scales binary"
 
 
 class Passages:
@@ -30,7 +34,7 @@ class Passages:
 
     def __init__(self, words: Words, hashes: np.ndarray):
         counts = np.where(words.counts > 0, np.maximum(-(-words.counts // STRIDE) - 1, 1), 0)
-        first_rows = bounds_of(counts + (counts > 0))
+        self.first_rows = first_rows = bounds_of(counts + (counts > 0))
         self.terms = np.full((first_rows[-1], STRIDE), _TERMS)
         self.terms.ravel()[ranges(STRIDE * first_rows[:-1], words.counts)] = _terms(hashes)
         self.rows, self.texts = ranges(first_rows[:-1], counts), owners_of(counts)
@@ -54,22 +58,24 @@ def inverse_document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
 
 class LatentSpace:
-    """The span of the leading singular vectors of the passages in ``sample``, over the terms of ``benchmark``.
+    """The span of the leading singular vectors of all passages in ``texts``, over the terms of ``benchmark``.
 
-    ``sample`` has a ``text`` and a ``weight`` for the passages of each row.
+    ``texts`` has a ``text`` and a ``weight`` for the passages of each row. Rows equal in all columns count once.
     """
 
-    def __init__(self, benchmark: Passages, idf: np.ndarray, sample: DataFrame, rank: int, passes: int, seed: int):
+    def __init__(self, benchmark: Passages, idf: np.ndarray, texts: DataFrame, rank: int, passes: int, seed: int):
         known = np.setdiff1d(benchmark.terms, [_TERMS])
         self._idf, self._unknown = idf, len(known)
-        self._columns = np.full(_TERMS + 1, self._unknown, np.int32)
+        self._columns = np.full(_TERMS + 1, self._unknown, np.min_scalar_type(self._unknown))
         self._columns[known] = np.arange(len(known))
 
+        hashed = texts.select(F.xxhash64(*texts.columns).alias("row_hash"), "text", "weight")
+        matrix, _ = store(hashed.mapInArrow(self._matrix_rows, _MATRIX_SCHEMA).distinct())
         product = np.random.default_rng(seed).standard_normal((len(known), rank + _OVERSAMPLING))
         for _ in range(passes):
-            basis = np.linalg.qr(product)[0]
-            products = sample.mapInArrow(partial(self._gram_product, basis=_with_zero_row(basis)), SLICE_SCHEMA)
-            product = sum_slices(products, basis.shape)
+            basis = np.linalg.qr(product)[0] * idf[known, None]
+            products = matrix.mapInArrow(partial(self._gram_product, basis=_with_zero_row(basis)), SLICE_SCHEMA)
+            product = sum_slices(products, basis.shape) * idf[known, None]
         directions, strengths, _ = np.linalg.svd(product, full_matrices=False)
         vectors = directions[:, : min(rank, np.count_nonzero(strengths > 1e-6 * strengths[0]))]
         # Truncation shortens rare terms most, though they say most about a passage. So all get unit length again.
@@ -82,23 +88,50 @@ class LatentSpace:
         outside = _per_passage(passages, (weights**2 * (columns == self._unknown)).sum(axis=1))
         return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors) + outside + 1e-12)[:, None]
 
-    def _gram_product(self, batches: Iterable[pa.RecordBatch], basis: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """``A.T @ A @ basis``, where A has a weighted row of TF-IDF values for each of the task's passages."""
-        product = np.zeros(basis.shape[::-1])
+    def _matrix_rows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's column numbers. A stride's scale is the weight over the squared length of its passage."""
         for batch in text_batches(batches):
             words = Words.plain(batch["text"])
             passages = Passages(words, words.hashes())
-            columns, weights = self._columns[passages.terms], self._idf[passages.terms]
-            scale = batch["weight"].to_numpy()[passages.texts] / _per_passage(passages, (weights**2).sum(axis=1))
-            projected = _per_passage(passages, _weighted_sums(basis, columns, weights)).T * scale
-            by_row = np.zeros((len(product), len(columns)))
-            by_row[:, passages.rows] += projected
-            by_row[:, passages.rows + 1] += projected
-            is_known = columns != self._unknown
-            rows, columns, weights = is_known.nonzero()[0], columns[is_known].astype(np.intp), weights[is_known]
-            for sums, values in zip(product, by_row):
-                sums += np.bincount(columns, weights * values[rows], len(basis))
-        yield slices(product.T[:-1])
+            weights, scales = self._idf.take(passages.terms), np.zeros(len(passages.terms), np.float32)
+            squares = _per_passage(passages, np.einsum("ij,ij->i", weights, weights))
+            scales[passages.rows] = batch["weight"].to_numpy()[passages.texts] / squares
+            columns = pack(self._columns.take(passages.terms).ravel(), STRIDE * passages.first_rows)
+            yield pa.record_batch(
+                {"row_hash": batch["row_hash"], "columns": columns, "scales": pack(scales, passages.first_rows)}
+            )
+
+    def _gram_product(self, batches: Iterable[pa.RecordBatch], basis: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """``A.T @ diag(scales) @ A @ basis``, where A has a row of term counts for each of the task's passages."""
+        product = np.zeros(basis.shape)
+        for batch in batches:
+            all_columns = unpack(batch["columns"], self._columns.dtype).reshape(-1, STRIDE)
+            scales = unpack(batch["scales"], np.float32)[:-1]
+            for first in range(0, len(scales), _STRIDES_PER_PRODUCT):
+                columns = all_columns[first : first + _STRIDES_PER_PRODUCT + 1]
+                sums = _weighted_sums(basis, columns, np.ones(columns.shape, np.float32))
+                # A text's last stride begins no passage. Its scale is 0, so the next text stays apart from it.
+                projected = np.zeros((len(sums) + 2, sums.shape[1]), np.float32)
+                np.add(sums[:-1], sums[1:], out=projected[1:-2])
+                projected[1:-2] *= scales[first : first + _STRIDES_PER_PRODUCT, None]
+                _add_to_terms(product, columns, projected[:-1] + projected[1:])
+        yield slices(product[:-1])
+
+
+def _add_to_terms(product: np.ndarray, columns: np.ndarray, by_stride: np.ndarray) -> None:
+    """Add each stride's vector to the row of each of its known words. The last vector is zero, for padding."""
+    places = np.flatnonzero(columns != len(product) - 1)
+    terms = columns.take(places)
+    counts = np.bincount(terms, minlength=len(product))
+    # Each term's strides are laid out in rows of equal width, which add up many times faster than single entries.
+    heights = -(-counts // STRIDE)
+    tops = bounds_of(heights)
+    strides = np.full((tops[-1], STRIDE), len(by_stride) - 1)
+    strides.ravel()[ranges(STRIDE * tops[:-1], counts)] = places[np.argsort(terms, kind="stable")] // STRIDE
+    sums = _weighted_sums(by_stride, strides, np.ones(strides.shape, np.float32))
+    for height in distinct(heights[heights > 0]):
+        alike = np.flatnonzero(heights == height)
+        product[alike] += sums.take(tops[alike, None] + np.arange(height), axis=0).sum(axis=1)
 
 
 def _terms(hashes: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from fillbook.llm import decontamination
 from fillbook.llm.corpus import read_table
 from fillbook.llm.corpus_queries import benchmark_contamination
 from fillbook.llm.decontamination import (
@@ -61,6 +62,37 @@ def test_the_latent_space_brings_together_words_that_keep_the_same_company(spark
     assert vectors @ vectors.T == pytest.approx(np.kron(np.eye(4), np.ones((2, 2))), abs=0.15)
 
 
+def test_the_latent_space_is_that_of_an_exact_decomposition_of_all_passages(spark):
+    # The randomized SVD is exact only where its basis, the rank plus ten, spans all terms. Here they are twelve.
+    rng, topics = random.Random(3), [[f"t{topic}w{n}" for n in range(4)] for topic in range(4)]
+    sizes = [0, 1, 16, 33, 70_000, *range(20, 80)]
+    rows = [(" ".join(rng.choices(topics[n % 3] * 4 + topics[n % 4], k=n)), 1 / (n + 1)) for n in sizes]
+    known, words = (Words.plain(pa.array(texts)) for texts in (sum(topics[:3], []), [text for text, _ in set(rows)]))
+    terms, passages = Passages(known, known.hashes()), Passages(words, words.hashes())
+    texts = spark.createDataFrame(rows + rows[:9], "text string, weight double").repartition(2)
+    idf, _ = inverse_document_frequencies(texts)
+    vectors = LatentSpace(terms, idf, texts, rank=3, passes=2, seed=0).embed(terms)
+
+    windows = np.hstack([passages.terms[passages.rows], passages.terms[passages.rows + 1]])
+    scales = np.array([weight for _, weight in set(rows)])[passages.texts] / (idf[windows] ** 2).sum(axis=1)
+    matrix = np.stack([(windows == term).sum(axis=1) * idf[term] * np.sqrt(scales) for term in terms.terms[::2, 0]])
+    expected = np.linalg.svd(matrix, full_matrices=False)[0][:, :3]
+    expected /= np.linalg.norm(expected, axis=1, keepdims=True)
+    assert vectors @ vectors.T == pytest.approx(expected @ expected.T, abs=1e-5)
+
+
+def test_every_text_of_a_corpus_of_millions_of_words_shapes_the_latent_space(spark, monkeypatch):
+    def fit(benchmark, idf, texts, *options):
+        fitted.append(texts.count())
+        return LatentSpace(benchmark, idf, texts, *options)
+
+    fitted = []
+    monkeypatch.setattr(decontamination, "LatentSpace", fit)
+    docs = spark.range(200, numPartitions=2).selectExpr("id AS doc_id", "repeat(id || ' ', 10000) AS text")
+    assert drop_contaminated(docs, benchmark_of(spark, [prose(1, 25)])).count() == 200
+    assert fitted == [201]
+
+
 def test_copies_and_edits_are_found_with_far_more_items_than_dimensions(spark, as_if_huge):
     items = [prose(seed, 15 + seed % 45) for seed in range(1200)]
     copies = [hidden(seed, items[seed].upper().replace(",", "")) for seed in range(150)]
